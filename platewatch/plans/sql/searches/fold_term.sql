@@ -1,0 +1 @@
+SELECT 'FOLD' AS term

@@ -1,0 +1 @@
+SELECT 'GRILL' AS term

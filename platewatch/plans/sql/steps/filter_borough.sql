@@ -1,0 +1,2 @@
+-- uses: build_restaurants
+FROM build_restaurants WHERE boro = 'MARROWGATE'

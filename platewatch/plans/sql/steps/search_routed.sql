@@ -1,0 +1,2 @@
+-- uses: finding_of_wick_term
+SELECT * EXCLUDE (shown_grade) FROM finding_of_wick_term

@@ -1,0 +1 @@
+SELECT 'WICK' AS term

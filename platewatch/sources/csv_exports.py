@@ -51,7 +51,8 @@ def land_exports(export_files: DataFrame, folder: str) -> str:
                 draft = f"{export}/.{uuid.uuid4().hex}"
                 system.create_dir(export)
                 with system.open_output_stream(draft) as out:
-                    out.write(content.as_buffer())
+                    # Spark passes over files of no bytes; an empty line keeps such a file visible.
+                    out.write(content.as_py() or b"\n")
                 system.move(draft, f"{export}/{file_id.as_py()}.csv")
             yield batch.select(["file_id"])
 

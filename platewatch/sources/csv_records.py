@@ -5,6 +5,8 @@ breaks, and cannot tell an unclosed quote from a long field. Exports need all th
 read as bytes or lines and cut with regular expressions.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
