@@ -29,20 +29,23 @@ def _segment_keys(df: DataFrame, column: str, edits: int, slack: int) -> DataFra
     """A ``_key`` for each segment of a word up to ``slack`` longer, shorter or shifted."""
     parts = edits + 1
     return (
-        df.selectExpr("*", f"explode(sequence(len({column}) - {slack}, len({column}) + {slack})) _n")
+        df.selectExpr("*", f"len({column}) AS _own")
+        .selectExpr("*", f"explode(sequence(_own - {slack}, _own + {slack})) AS _n")
         .selectExpr("*", f"explode(sequence(0, {edits})) AS _part")
         .selectExpr("*", f"_n * _part DIV {parts} AS _from", f"_n * (_part + 1) DIV {parts} AS _to")
         .selectExpr("*", f"explode(sequence(greatest(_from - {slack}, 0), _from + {slack})) AS _at")
-        .selectExpr(*df.columns, f"xxhash64(_n, _part, substr({column}, _at + 1, _to - _from)) _key")
+        .selectExpr("*", f"xxhash64(_n, _part, substr({column}, _at + 1, _to - _from)) AS _key")
+        .select(*df.columns, "_key")
     )
 
 
 def close_words(terms: DataFrame, words: DataFrame, edits: int) -> DataFrame:
-    """Rows of ``terms`` (``term``) and ``words`` (``word``) at most ``edits`` apart, with ``edits``.
+    """The pairs of a ``term`` and a ``word`` at most ``edits`` apart, with their ``edits``.
 
     A pair comes once for each key it shares, so aggregate the result in a way that ignores
     repeats.
     """
+    terms, words = spread(terms, "term"), spread(words, "word")
     term_keys = _deletion_keys(terms.where(f"len(term) <= {_SHORT_TERM}"), "term", edits).union(
         _segment_keys(terms.where(f"len(term) > {_SHORT_TERM}"), "term", edits, slack=edits)
     )

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import broadcast_if_small
-from platewatch.settings import parallelism
+from platewatch.algorithms.joins import broadcast_if_small, spread
 from platewatch.sources.scratch import materialize
 
 
@@ -36,7 +35,7 @@ def frequent_sets(
         .where("size(contents) > 1")
         .groupBy("contents")
         .agg(F.expr("count(*) AS copies"))
-        .repartition(parallelism(rows.sparkSession), F.xxhash64("contents"))
+        .transform(spread, "contents")
     )
 
     growing = baskets.selectExpr("*", "posexplode(contents) AS (last, item_1)")

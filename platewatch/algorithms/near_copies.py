@@ -9,9 +9,9 @@ Each hash function gives another order, and each order costs one comparison per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.joins import spread
 from platewatch.algorithms.ordered import SLICE, sliced
 from platewatch.functions.text import jaccard, trigrams
-from platewatch.settings import parallelism
 from platewatch.sources.scratch import materialize
 
 _ORDERS_PER_PASS = 8
@@ -52,8 +52,7 @@ def near_copies(names: DataFrame, threshold: float, min_gain: float = 0.03) -> D
     until a pass adds less than the share ``min_gain`` to the names found.
     """
     pieces = F.transform(trigrams(F.col("name")), lambda piece: F.hash(piece))
-    spread = names.select("name").repartition(parallelism(names.sparkSession), "name")
-    names = materialize(spread.withColumn("pieces", pieces))
+    names = materialize(spread(names.select("name"), "name").withColumn("pieces", pieces))
 
     found, known, first_seed = None, 0, 0
     while True:

@@ -9,7 +9,7 @@ from one. ``texts`` has the column ``text``. The other columns of both are kept.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import broadcast_if_small, lookup_join
+from platewatch.algorithms.joins import broadcast_if_small, lookup_join, spread
 from platewatch.sources.scratch import materialize
 
 _WIDTHS = (0, 1, 2, 4, 8, 16)
@@ -47,9 +47,8 @@ def join_many_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
         .selectExpr("*", "substr(term, least(_at, len(term) - _width + 1), _width) AS piece")
         .drop("_width", "_at")
     )
-    hits = materialize(
-        _pieces(texts).join(broadcast_if_small(tiles.select("piece")), "piece", "left_semi")
-    )
+    wanted = broadcast_if_small(tiles.select("piece"))
+    hits = materialize(_pieces(spread(texts, "text")).join(wanted, "piece", "left_semi"))
     frequencies = hits.groupBy("piece").agg(F.expr("count(*) AS _texts"))
     rarest = materialize(
         lookup_join(tiles, frequencies, ["piece"])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.rollup import newest_row, roll_up
+from platewatch.operators.rollup import recency_key, roll_up
 from platewatch.operators.visits import VISIT, runs, visit_rows
 from platewatch.schema import ATTRIBUTES
 
@@ -28,10 +28,10 @@ def export_changes(exported: DataFrame, export_dates: Sequence[datetime.date]) -
         F.struct(*_COMPARED).alias("record"),
     )
     # A record is the new side of its own export and the old side of the next.
-    sides = "stack(2, export_date, NULL, record, next_date, record, NULL) AS (export_date, old, new)"
+    sides = "stack(2, export_date, NULL, record, next_date, record, NULL)"
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in _COMPARED)
     return (
-        records.selectExpr("camis", sides)
+        records.selectExpr("camis", f"{sides} AS (export_date, old, new)")
         .where(F.array_contains(later, F.col("export_date")))
         .groupBy("export_date", "camis")
         .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
@@ -54,7 +54,7 @@ def restaurant_versions(cleaned: DataFrame) -> DataFrame:
     states = (
         visit_rows(cleaned)
         .groupBy(*VISIT)
-        .agg(newest_row(_VERSIONED).alias("newest"))
+        .agg(F.max(recency_key(_VERSIONED)).alias("newest"))
         .selectExpr(*VISIT, f"struct({state}) AS state")
     )
     return runs(states, "state").selectExpr(

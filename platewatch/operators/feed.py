@@ -25,19 +25,16 @@ def distinct_updates(feed: DataFrame) -> DataFrame:
 
 def summarize(cleaned: DataFrame, from_feed: bool) -> DataFrame:
     """Mergeable restaurant summaries that also count how many of their rows the feed brought."""
-    summaries = cleaned.groupBy("camis").agg(*rollup.summary_aggregates())
-    return summaries.withColumn("feed_rows", F.expr("history_size" if from_feed else "0L"))
+    feed_rows = F.expr("history_size" if from_feed else "0L")
+    return rollup.summarize(cleaned).withColumn("feed_rows", feed_rows)
 
 
 def merged_summaries(saved: DataFrame, updates: DataFrame) -> DataFrame:
     """The new summaries of the restaurants that the stored table ``updates`` touches."""
     fresh = summarize(updates, from_feed=True)
     ids = broadcast_if_small(updates.select("camis").distinct())
-    return (
-        fresh.unionByName(join_on(saved, ids, ["camis"], "left_semi"))
-        .groupBy("camis")
-        .agg(*rollup.merging_aggregates(), F.expr("sum(feed_rows) AS feed_rows"))
-    )
+    touched = join_on(saved, ids, ["camis"], "left_semi")
+    return rollup.merge(fresh.unionByName(touched), also=[F.expr("sum(feed_rows) AS feed_rows")])
 
 
 def merged_records(summaries: DataFrame) -> DataFrame:
@@ -97,13 +94,12 @@ def grade_at_view_time(requests: DataFrame, cleaned: DataFrame, feed: DataFrame)
     This is an as-of join. Views and updates are put on one timeline per restaurant, updates first
     where they tie, and each view reads off the running count and the newest grade so far.
     """
+    graded = F.when(F.isnotnull("grade"), rollup.recency_key(["grade"]))
     stored = materialize(
-        cleaned.where("camis IS NOT NULL")
-        .groupBy("camis")
-        .agg(F.max(rollup.graded_row()).alias("stored"))
+        cleaned.where("camis IS NOT NULL").groupBy("camis").agg(F.max(graded).alias("stored"))
     )
     updates = distinct_updates(feed).select(
-        "camis", F.col("sent_at").alias("moment"), rollup.graded_row().alias("graded")
+        "camis", F.col("sent_at").alias("moment"), graded.alias("graded")
     )
     views = distinct_views(requests).withColumnRenamed("requested_at", "moment")
     timeline = materialize(

@@ -68,7 +68,7 @@ def month_end_grade_mix(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
     held = visits.select(
         "camis",
         "inspection_date",
-        "visit_number",
+        F.row_number().over(by_date()).alias("visit_number"),
         F.expr(f"{_MONTH} AS month"),
         F.last("grade", ignorenulls=True).over(by_date()).alias("held"),
     ).withColumn("left", F.lag("held").over(by_date()))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import heavy_groups, lookup_join
 from platewatch.algorithms.ordered import SLICE, running
 from platewatch.operators.rollup import regrade_by_grade_date
 from platewatch.schema import ATTRIBUTES, ENTRY_FIELDS, RECENCY
@@ -76,7 +76,7 @@ def restaurant_documents(restaurants: DataFrame, histories: DataFrame) -> DataFr
 
 
 def summarize_documents(documents: DataFrame) -> DataFrame:
-    """One row per restaurant of `restaurant_documents`: how long its history is and what it spans."""
+    """Per restaurant of `restaurant_documents`, how long its history is and what it spans."""
     pieces = documents.selectExpr(
         "camis",
         "first_position",
@@ -111,11 +111,15 @@ def summarize_documents(documents: DataFrame) -> DataFrame:
 
 
 def recency_sort(cleaned: DataFrame) -> DataFrame:
-    """All rows newest first, each with the ``part`` of the sorted table and the ``line`` it is on."""
+    """All rows newest first, each with its ``part`` of the sorted table and its ``line`` there."""
+    # The id comes last so that even a long run of equal rows can span several parts.
+    order = [*_newest_first([*RECENCY, "camis"]), "_id"]
+    # Parts are cut from a sample. If every day fits in a task, that need only read the date.
+    crowded_days = heavy_groups(cleaned, ["inspection_date"])
     return (
         cleaned.withColumn("_id", F.monotonically_increasing_id())
-        # Sorting by the id last lets a long run of equal rows span several parts.
-        .orderBy(*_newest_first([*RECENCY, "camis"]), "_id")
+        .repartitionByRange(*(order[:1] if crowded_days is None else order))
+        .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .selectExpr(
             f"shiftright(_id, {_LINE_BITS}) AS part", f"_id % {1 << _LINE_BITS} + 1 AS line", "*"

@@ -17,46 +17,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.schema import ATTRIBUTES, ENTRY_FIELDS, RECENCY
-
-_MAXIMA = ("newest", "newest_graded", "newest_grade_dated", "last_issued")
+from platewatch.schema import ATTRIBUTES, ENTRY_FIELDS, NOT_YET_INSPECTED, RECENCY
+
+# Besides the newest row: which rows compete for each maximum, and the fields that rank them.
+_RANKINGS = {
+    "newest_graded": ("row.grade IS NOT NULL", "row.inspection_date, row.grade_date, row.grade"),
+    "newest_grade_dated": ("row.grade_date IS NOT NULL", "row.inspection_date, row.grade_date"),
+    "last_issued": ("row.grade <> ''", "row.grade_date, row.inspection_date, row.grade"),
+    "newest_scored": (
+        f"row.score IS NOT NULL AND row.inspection_date <> DATE '{NOT_YET_INSPECTED}'",
+        "row.inspection_date, row.score",
+    ),
+}
+_MAXIMA = ("newest", *_RANKINGS)
 _OVERLAID = ("inspection_date", "inspection_type", "action", "score", "critical_flag")
 
 
-def newest_row(fields: Sequence[str]) -> Column:
-    """Aggregate: a struct with (at least) ``fields`` of the first row in recency order.
+def recency_key(fields: Sequence[str]) -> Column:
+    """A struct of a row that holds ``fields`` and is the greater, the newer the row is.
 
-    Tie-breakers after the last field asked for cannot change it, so they are not read.
+    Tie-breakers after the last field asked for cannot change that field, so they are not read.
     """
     deciding = RECENCY[: max(RECENCY.index(name) for name in fields) + 1]
-    return F.expr(f"max(struct({', '.join(deciding)}))")
-
-
-def graded_row() -> Column:
-    """A row's grade behind the dates that rank it, so the greatest is the newest; null if none."""
-    return F.expr("IF(grade IS NOT NULL, struct(inspection_date, grade_date, grade), NULL)")
-
-
-def summary_aggregates(attributes: Sequence[str] = ATTRIBUTES) -> list[Column]:
-    """The aggregates that `current_records` needs."""
-    return [
-        newest_row([*ENTRY_FIELDS, *attributes]).alias("newest"),
-        F.max(graded_row()).alias("newest_graded"),
-        F.expr(
-            "max(IF(grade_date IS NOT NULL, struct(inspection_date, grade_date), NULL))"
-            " AS newest_grade_dated"
-        ),
-        F.expr(
-            "max(IF(grade <> '', struct(grade_date, inspection_date, grade), NULL)) AS last_issued"
-        ),
-        F.expr("count(*) AS history_size"),
+    return F.expr(f"struct({', '.join(deciding)})")
+
+
+def summarize(
+    cleaned: DataFrame,
+    attributes: Sequence[str] = ATTRIBUTES,
+    within: Sequence[str] = (),
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Per restaurant, what `current_records` needs and the aggregates in ``also``.
+
+    Spark drops the maxima that a query leaves unused. This works on streams too.
+    """
+    maxima = [
+        F.expr(f"max(IF({competes}, struct({fields}), NULL)) AS {name}")
+        for name, (competes, fields) in _RANKINGS.items()
     ]
+    return (
+        cleaned.withColumn("row", recency_key([*ENTRY_FIELDS, *attributes]))
+        .groupBy(*within, "camis")
+        .agg(F.expr("max(row) AS newest"), *maxima, F.expr("count(*) AS history_size"), *also)
+    )
 
 
-def merging_aggregates() -> list[Column]:
-    """The aggregates that combine summaries of separate sets of rows into one."""
+def merge(summaries: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """Combine the summaries of separate sets of rows into one per restaurant."""
     maxima = [F.expr(f"max({name}) AS {name}") for name in _MAXIMA]
-    return [*maxima, F.expr("sum(history_size) AS history_size")]
+    size = F.expr("sum(history_size) AS history_size")
+    return summaries.groupBy("camis").agg(*maxima, size, *also)
 
 
 def current_records(summaries: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -68,6 +79,7 @@ def current_records(summaries: DataFrame, attributes: Sequence[str] = ATTRIBUTES
         "newest_graded.grade AS grade",
         "newest_grade_dated.grade_date AS grade_date",
         "coalesce(last_issued.grade, newest_graded.grade) AS shown_grade",
+        "newest_scored.score AS latest_score",
         f"IF(newest.inspection_date IS NOT NULL, struct({entry}), NULL) AS latest_inspection",
     ).drop(*_MAXIMA)
 
@@ -78,10 +90,10 @@ def roll_up(
     """One row per ``camis`` (and per value of ``within``); rows without an id form one restaurant.
 
     The columns are the ``attributes``, ``grade``, ``grade_date``, ``shown_grade``,
-    ``history_size`` and the struct ``latest_inspection``.
+    ``history_size``, the struct ``latest_inspection`` and ``latest_score``, which is the score of
+    the last visit that has one.
     """
-    summaries = cleaned.groupBy(*within, "camis").agg(*summary_aggregates(attributes))
-    return current_records(summaries, attributes)
+    return current_records(summarize(cleaned, attributes, within), attributes)
 
 
 def latest_attributes(cleaned: DataFrame) -> DataFrame:
@@ -117,8 +129,7 @@ def overlay_latest_inspection(restaurants: DataFrame) -> DataFrame:
 def grade_disagreements(cleaned: DataFrame) -> DataFrame:
     """Restaurants filtered under one grade and shown with another, with the dates behind both."""
     return (
-        cleaned.groupBy("camis")
-        .agg(*summary_aggregates(["dba"]))
+        summarize(cleaned, ["dba"])
         .where("newest_graded.grade <> last_issued.grade")
         .selectExpr(
             "camis",

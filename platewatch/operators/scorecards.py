@@ -9,7 +9,6 @@ from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import medians, running, top_per_group
 from platewatch.functions.text import plain_name
 from platewatch.operators.search import facet_grade
-from platewatch.operators.visits import latest_score, latest_scores
 from platewatch.schema import PENDING_GRADE
 from platewatch.sources.scratch import materialize
 
@@ -18,14 +17,12 @@ def _by_code(neighborhoods: DataFrame) -> DataFrame:
     return neighborhoods.selectExpr("upper(nta_code) AS nta", "nta_code", "nta_name")
 
 
-def neighborhood_scorecard(
-    visits: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame
-) -> DataFrame:
+def neighborhood_scorecard(restaurants: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Every neighborhood's grade mix, median latest score and most common cuisine."""
     members = materialize(
-        restaurants.where("camis IS NOT NULL AND nta IS NOT NULL")
-        .select("camis", F.upper("nta").alias("nta"), "cuisine", facet_grade().alias("grade"))
-        .join(latest_scores(visits), "camis", "left")
+        restaurants.where("camis IS NOT NULL AND nta IS NOT NULL").select(
+            F.upper("nta").alias("nta"), "cuisine", facet_grade().alias("grade"), "latest_score"
+        )
     )
     grades = {"grade_a": "A", "grade_b": "B", "grade_c": "C", "pending": PENDING_GRADE}
     counts = ["restaurants", *grades]
@@ -46,7 +43,7 @@ def neighborhood_scorecard(
     )
     return (
         _by_code(neighborhoods)
-        .join(mix.join(medians(members, ["nta"], "score"), "nta", "left"), "nta", "left")
+        .join(mix.join(medians(members, ["nta"], "latest_score"), "nta", "left"), "nta", "left")
         .fillna(0, counts)
         .selectExpr(
             "nta_code",
@@ -64,11 +61,10 @@ def chain_scorecard(visits: DataFrame, restaurants: DataFrame, min_locations: in
     records = visits.groupBy("camis").agg(
         F.expr("count(*) AS visits"),
         F.expr("count_if(critical_citations > 0) AS critical_visits"),
-        latest_score().alias("score"),
     )
     return (
         restaurants.where("camis IS NOT NULL")
-        .select("camis", plain_name("dba").alias("chain"), "grade")
+        .select("camis", plain_name("dba").alias("chain"), "grade", "latest_score")
         .where("chain <> ''")
         .join(records, "camis", "left")
         .groupBy("chain")
@@ -77,9 +73,9 @@ def chain_scorecard(visits: DataFrame, restaurants: DataFrame, min_locations: in
             F.expr("count_if(grade = 'A') AS grade_a"),
             F.expr("coalesce(sum(visits), 0) AS visits"),
             F.expr("sum(critical_visits) / sum(visits) AS critical_rate"),
-            F.expr("max(score) AS worst_score"),
+            F.expr("max(latest_score) AS worst_score"),
             F.expr(
-                "min(nvl2(score, struct(-bigint(score) AS hygiene, camis), NULL)).camis"
+                "min(nvl2(latest_score, struct(-bigint(latest_score) AS hygiene, camis), NULL)).camis"
                 " AS worst_camis"
             ),
         )
@@ -119,13 +115,15 @@ def _standing(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def peer_percentiles(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
+def peer_percentiles(restaurants: DataFrame) -> DataFrame:
     """The share of its peers (same borough and cuisine) and of the city that each is cleaner than.
 
     Shares are worked out on a histogram of the scores, so no task ranks a whole group.
     """
     scored = materialize(
-        restaurants.select("camis", "boro", "cuisine").join(latest_scores(visits), "camis")
+        restaurants.where("camis IS NOT NULL AND latest_score IS NOT NULL").selectExpr(
+            "camis", "boro", "cuisine", "latest_score AS score"
+        )
     )
     groups = "stack(2, false, boro, cuisine, true, NULL, NULL) AS (citywide, boro, cuisine)"
     group = ["citywide", "boro", "cuisine"]

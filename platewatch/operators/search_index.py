@@ -62,9 +62,9 @@ def spelling_fixes(
     requests: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame, max_edits: int = 2
 ) -> DataFrame:
     """For one-word text searches that find nothing, the closest and most common known word."""
-    restaurants = search_log.searchable(restaurants)
     one_word = search_log.term_counts(requests).where(F.col("term").rlike(r"\A\p{L}{4,}\z"))
-    terms = search_log.route_terms(one_word, neighborhoods).where("route = 'text'")
+    routes, restaurants = search_log.prepare(one_word, restaurants, neighborhoods)
+    terms = routes.where("route = 'text'")
     finding = search_log.text_targets(terms, restaurants).select("term").distinct()
     lost = materialize(terms.select("term", "requests").join(finding, "term", "left_anti"))
     vocabulary = materialize(_vocabulary(_postings(restaurants)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platewatch.algorithms import substrings
 from platewatch.algorithms.joins import broadcast_if_small, join_on, lookup_join
 from platewatch.algorithms.ordered import top_per_group
+from platewatch.concurrency import together
 from platewatch.functions.geo import padded_extent
 from platewatch.functions.text import non_empty, search_term
 from platewatch.operators.facets import FACETS, under_facets
@@ -36,7 +37,7 @@ def _search_columns() -> list[Column]:
     ]
 
 
-def searchable(restaurants: DataFrame, *extra: str) -> DataFrame:
+def _searchable(restaurants: DataFrame, extra: Sequence[str]) -> DataFrame:
     """A stored table of what searches look at in each restaurant, plus the ``extra`` columns."""
     return materialize(
         restaurants.select(
@@ -61,7 +62,7 @@ def _with_neighborhoods(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame
     return substrings.join_few_texts(terms, names).drop("text")
 
 
-def route_terms(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+def _route_terms(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Add to each distinct term its ``route`` and the ``codes`` of the neighborhoods it names."""
     codes = (
         _with_neighborhoods(terms.select("term"), neighborhoods)
@@ -75,6 +76,17 @@ def route_terms(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     return materialize(terms.join(codes, "term", "left").withColumn("route", F.expr(route)))
 
 
+def prepare(
+    terms: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame, extra: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The two sides of the matching as stored tables: routed terms and searchable restaurants."""
+    return together(
+        terms.sparkSession,
+        lambda: _route_terms(terms, neighborhoods),
+        lambda: _searchable(restaurants, extra),
+    )
+
+
 def _area_targets(routes: DataFrame) -> DataFrame:
     """The ``target`` values of the terms that do not take the text route."""
     return routes.where("route <> 'text'").selectExpr(
@@ -91,7 +103,7 @@ def text_targets(terms: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def _matches(restaurants: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each `searchable` restaurant with each ``term`` and ``route`` that finds it, once."""
+    """Each searchable restaurant with each ``term`` and ``route`` that finds it, once."""
     offers = ["'none', string(NULL), 0", "'zip', zipcode, 0", "'neighborhood', nta, 0"]
     offers += [f"'text', upper({column}), {at}" for at, column in enumerate(SEARCHED_COLUMNS)]
     postings = restaurants.selectExpr(
@@ -114,7 +126,7 @@ class SearchBatch:
     """Many searches, matched against the restaurants together.
 
     ``searches`` has ``term`` and the ``facets``, null where they do not filter, and may repeat.
-    ``restaurants`` is a result of `searchable`.
+    The ``extra`` columns of the restaurants are carried into the result lists.
     """
 
     def __init__(
@@ -123,11 +135,15 @@ class SearchBatch:
         restaurants: DataFrame,
         neighborhoods: DataFrame,
         facets: Sequence[str] = FACETS,
+        extra: Sequence[str] = (),
     ):
         self._facets = facets
         self._keys = ["term", *facets]
+        self._extra = extra
         self._searches = materialize(searches.select(*self._keys).distinct())
-        self._routes = route_terms(self._searches.select("term").distinct(), neighborhoods)
+        self._routes, restaurants = prepare(
+            self._searches.select("term").distinct(), restaurants, neighborhoods, extra
+        )
         by_text = text_targets(self._routes.where("route = 'text'"), restaurants)
         self._matches = _matches(restaurants, _area_targets(self._routes).unionByName(by_text))
 
@@ -148,9 +164,9 @@ class SearchBatch:
         routed = lookup_join(self._searches, self._routes.select("term", "route"), ["term"])
         return join_on(routed, found, self._keys, "left").fillna({"matches": 0})
 
-    def shown(self, limit: int = RESULT_LIMIT, extra: Sequence[str] = ()) -> DataFrame:
+    def shown(self, limit: int = RESULT_LIMIT) -> DataFrame:
         """The restaurants that each distinct search lists, with their ``position``."""
-        matches = self._matches.select(*self._keys, "camis", *extra)
+        matches = self._matches.select(*self._keys, "camis", *self._extra)
         best_of_cells = top_per_group(matches, self._keys, [list_order()], limit)
         return top_per_group(self._per_search(best_of_cells), self._keys, [list_order()], limit)
 
@@ -179,12 +195,11 @@ def map_views(
     limit: int = RESULT_LIMIT,
 ) -> DataFrame:
     """For each request, how many listed restaurants get pins and markers, and the map's box."""
-    pin = ("lat", "lng", "drawn")
     searches = logged_searches(requests)
-    pinned = searchable(with_pin_position(restaurants, centroids), *pin)
+    pinned = with_pin_position(restaurants, centroids)
     views = (
-        SearchBatch(searches, pinned, neighborhoods)
-        .shown(limit, pin)
+        SearchBatch(searches, pinned, neighborhoods, extra=("lat", "lng", "drawn"))
+        .shown(limit)
         .groupBy(*SEARCH)
         .agg(
             F.expr("count(*) AS shown"),
@@ -212,7 +227,7 @@ def answer_with_area_facets(
     )
     narrow = lookup_join(asked, first_codes, ["area"])
     both = narrow.unionByName(asked.select(*SEARCH), allowMissingColumns=True)
-    batch = SearchBatch(both, searchable(restaurants), neighborhoods, FACETS + _AREA_FACETS)
+    batch = SearchBatch(both, restaurants, neighborhoods, FACETS + _AREA_FACETS)
     counts = materialize(batch.counts())
     wide = counts.where("nta IS NULL AND zipcode IS NULL")
     before = wide.selectExpr(*SEARCH, "matches AS matches_before")
@@ -238,8 +253,8 @@ def hidden_text_matches(
     requests: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame
 ) -> DataFrame:
     """For terms taken as a ZIP or neighborhood: how many text matches that reading leaves out."""
-    restaurants = searchable(restaurants)
-    routes = route_terms(term_counts(requests), neighborhoods).where("route <> 'text' AND term <> ''")
+    routes, restaurants = prepare(term_counts(requests), restaurants, neighborhoods)
+    routes = routes.where("route <> 'text' AND term <> ''")
     targets = _area_targets(routes).unionByName(text_targets(routes, restaurants))
     counts = (
         _matches(restaurants, targets)

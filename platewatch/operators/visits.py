@@ -22,6 +22,9 @@ VISIT_COLUMNS = (
     "grade",
 )
 
+# Among rows of one day, the first non-empty grade in recency order.
+_ISSUED = "max(IF(grade <> '', struct(grade_date, grade), NULL))"
+
 
 def by_date() -> WindowSpec:
     """A restaurant's visits, oldest first."""
@@ -45,7 +48,7 @@ def findings(cleaned: DataFrame) -> DataFrame:
             F.bool_or(is_critical()).alias("critical"),
             F.expr("bool_or(inspection_type <=> 'Re-inspection') AS reinspection"),
             F.expr("max(score) AS score"),
-            F.expr("max(IF(grade <> '', struct(grade_date, grade), NULL)) AS issued"),
+            F.expr(f"{_ISSUED} AS issued"),
         )
     )
 
@@ -77,14 +80,13 @@ def visits(findings: DataFrame) -> DataFrame:
     )
 
 
-def latest_score() -> Column:
-    """Aggregate over a restaurant's visits: the score of the last one that has a score."""
-    return F.expr("max_by(score, IF(score IS NULL, NULL, inspection_date))")
-
-
-def latest_scores(visits: DataFrame) -> DataFrame:
-    """The latest ``score`` of each restaurant that was ever scored."""
-    return visits.where("score IS NOT NULL").groupBy("camis").agg(latest_score().alias("score"))
+def outcomes(cleaned: DataFrame) -> DataFrame:
+    """Just the ``score`` and ``grade`` of each of the `visits`, which takes one shuffle less."""
+    return (
+        visit_rows(cleaned)
+        .groupBy(*VISIT)
+        .agg(F.expr("max(score) AS score"), F.expr(f"{_ISSUED}.grade AS grade"))
+    )
 
 
 def runs(visits: DataFrame, value: str) -> DataFrame:

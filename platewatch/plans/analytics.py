@@ -23,19 +23,19 @@ def restaurant_versions(spark: SparkSession, source: str, target: str | None = N
 
 def grade_periods(spark: SparkSession, source: str) -> DataFrame:
     """List the periods during which each restaurant held one grade."""
-    return grades.grade_periods(Inputs(spark, source).visits)
+    return grades.grade_periods(Inputs(spark, source).outcomes)
 
 
 def grade_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Measure per borough how often restaurants keep, gain or lose a letter grade."""
     inputs = Inputs(spark, source)
-    return grades.grade_transitions(inputs.visits, inputs.restaurants(["boro"]))
+    return grades.grade_transitions(inputs.outcomes, inputs.restaurants(["boro"]))
 
 
 def month_end_grade_mix(spark: SparkSession, source: str) -> DataFrame:
     """Reconstruct how many restaurants held each grade in each borough at every month end."""
     inputs = Inputs(spark, source)
-    return grades.month_end_grade_mix(inputs.visits, inputs.restaurants(["boro"]))
+    return grades.month_end_grade_mix(inputs.outcomes, inputs.restaurants(["boro"]))
 
 
 def monthly_inspection_trends(spark: SparkSession, source: str) -> DataFrame:
@@ -49,7 +49,7 @@ def overdue_restaurants(
 ) -> DataFrame:
     """List the restaurants that, on the day ``as_of``, had gone over a year without a visit."""
     inputs = Inputs(spark, source)
-    return grades.overdue(inputs.visits, inputs.restaurants(["dba", "boro"]), as_of)
+    return grades.overdue(inputs.outcomes, inputs.restaurants(["dba", "boro"]), as_of)
 
 
 def violation_code_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def neighborhood_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Compare neighborhoods by their grades, typical score and leading cuisine."""
     inputs = Inputs(spark, source)
     restaurants = inputs.restaurants(["cuisine", "nta"])
-    return scorecards.neighborhood_scorecard(inputs.visits, restaurants, inputs.neighborhoods)
+    return scorecards.neighborhood_scorecard(restaurants, inputs.neighborhoods)
 
 
 def chain_scorecard(spark: SparkSession, source: str) -> DataFrame:
@@ -104,16 +104,15 @@ def cleanest_by_neighborhood(spark: SparkSession, source: str) -> DataFrame:
     """List the ten most hygienic A-graded restaurants of each neighborhood."""
     inputs = Inputs(spark, source)
     restaurants = inputs.restaurants(["dba", "nta"])
-    return scorecards.cleanest_by_neighborhood(inputs.visits, restaurants, inputs.neighborhoods)
+    return scorecards.cleanest_by_neighborhood(inputs.outcomes, restaurants, inputs.neighborhoods)
 
 
 def score_peer_percentile(spark: SparkSession, source: str) -> DataFrame:
     """Tell what share of its peers, and of the city, each restaurant is cleaner than."""
-    inputs = Inputs(spark, source)
-    return scorecards.peer_percentiles(inputs.visits, inputs.restaurants(["boro", "cuisine"]))
+    return scorecards.peer_percentiles(Inputs(spark, source).restaurants(["boro", "cuisine"]))
 
 
 def approx_score_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the spread of inspection scores for every borough and cuisine."""
     inputs = Inputs(spark, source)
-    return scorecards.score_quantiles(inputs.visits, inputs.restaurants(["boro", "cuisine"]))
+    return scorecards.score_quantiles(inputs.outcomes, inputs.restaurants(["boro", "cuisine"]))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import together
 from platewatch.operators import quality, rollup
 from platewatch.plans.inputs import Inputs
 from platewatch.sources.scratch import new_folder
@@ -12,8 +13,12 @@ def validate_inspections(spark: SparkSession, source: str, target: str | None =
     """Report per column what is missing, unreadable or altered, and write the rows at fault."""
     target = target or new_folder(spark)
     raw = Inputs(spark, source).table("inspections")
-    publish(quality.faulty_rows(raw).hint("rebalance"), target, "faulty_rows")
-    return publish(quality.column_report(raw), target, "column_report")
+    report, _ = together(
+        spark,
+        lambda: publish(quality.column_report(raw), target, "column_report"),
+        lambda: publish(quality.faulty_rows(raw).hint("rebalance"), target, "faulty_rows"),
+    )
+    return report
 
 
 def dedupe_inspections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -52,6 +52,11 @@ class Inputs:
         saved = self._saved("restaurants")
         return materialize(roll_up(self.cleaned)) if saved is None else saved
 
+    def saved_histories(self) -> DataFrame:
+        """The nested histories as a stored table, saved to scratch if the folder has none."""
+        saved = self._saved("histories")
+        return materialize(history.nest_history(self.cleaned)) if saved is None else saved
+
     def history_entries(self, camis: int | str | None = None) -> DataFrame:
         """The numbered history entries of all restaurants, or of the one with this id."""
         saved = self._saved("histories")
@@ -65,6 +70,11 @@ class Inputs:
         """One row per restaurant and inspection day."""
         return visits.visits(visits.findings(self.cleaned))
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """The visits with only their score and grade."""
+        return visits.outcomes(self.cleaned)
+
     @cached_property
     def findings(self) -> DataFrame:
         """One row per visit and violation code, as a stored table."""

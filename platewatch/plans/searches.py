@@ -71,8 +71,7 @@ def answer_search_requests(
     """Answer every logged search, and write the result list of each distinct one."""
     inputs = Inputs(spark, source)
     searches = search_log.logged_searches(inputs.table("search_requests"))
-    restaurants = search_log.searchable(inputs.restaurants())
-    batch = search_log.SearchBatch(searches, restaurants, inputs.neighborhoods)
+    batch = search_log.SearchBatch(searches, inputs.restaurants(), inputs.neighborhoods)
     shown = publish(batch.shown(limit), target, "search_lists")
     return search_log.answer_requests(searches, batch.counts(), shown)
 
@@ -80,8 +79,9 @@ def answer_search_requests(
 def search_map_views(spark: SparkSession, source: str) -> DataFrame:
     """Work out the map of every logged search: its pins, its markers and the box to zoom to."""
     inputs = Inputs(spark, source)
+    requests = inputs.table("search_requests")
     return search_log.map_views(
-        inputs.table("search_requests"), inputs.restaurants(), inputs.neighborhoods, inputs.centroids
+        requests, inputs.restaurants(), inputs.neighborhoods, inputs.centroids
     )
 
 
@@ -145,6 +145,8 @@ def search_spelling_fixes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_top_search_terms(spark: SparkSession, source: str, min_share: float = 0.005) -> DataFrame:
+def approx_top_search_terms(
+    spark: SparkSession, source: str, min_share: float = 0.005
+) -> DataFrame:
     """Find the search terms frequent enough to be worth caching, from a fixed-size sketch."""
     return search_terms.frequent_terms(Inputs(spark, source).table("search_requests"), min_share)

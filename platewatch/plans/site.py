@@ -1,9 +1,12 @@
 """Jobs that build what the site serves: restaurant records, histories, cards and detail pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import join_on
+from platewatch.concurrency import together
 from platewatch.errors import require_same_count
 from platewatch.functions.labels import PLACEHOLDER
 from platewatch.operators import history, maps, pages, search
@@ -13,7 +16,7 @@ from platewatch.schema import RESTAURANT_COLUMNS
 from platewatch.sources import csv_exports
 from platewatch.sources.documents import export_json_records
 from platewatch.sources.journal import Journal
-from platewatch.sources.scratch import materialize, new_folder
+from platewatch.sources.scratch import new_folder
 from platewatch.sources.tables import publish, table_path
 
 _SITE_SUMMARY_SCHEMA = (
@@ -26,8 +29,12 @@ def build_restaurants(spark: SparkSession, source: str, target: str | None = Non
     """Save one current record per restaurant, and every restaurant's whole history beside it."""
     target = target or new_folder(spark)
     cleaned = Inputs(spark, source).cleaned
-    publish(history.nest_history(cleaned), target, "histories")
-    return publish(roll_up(cleaned), target, "restaurants").select(*RESTAURANT_COLUMNS)
+    restaurants, _ = together(
+        spark,
+        lambda: publish(roll_up(cleaned), target, "restaurants"),
+        lambda: publish(history.nest_history(cleaned), target, "histories"),
+    )
+    return restaurants.select(*RESTAURANT_COLUMNS)
 
 
 def violation_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -36,12 +43,13 @@ def violation_history(spark: SparkSession, source: str, target: str | None = Non
     return history.explode_history(publish(histories, target, "histories"))
 
 
-def export_restaurant_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def export_restaurant_json(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Export all restaurants with their histories as JSON, and summarize the files written."""
     inputs = Inputs(spark, source)
-    documents = history.restaurant_documents(
-        materialize(inputs.restaurants()), materialize(history.nest_history(inputs.cleaned))
-    )
+    restaurants, histories = together(spark, inputs.saved_restaurants, inputs.saved_histories)
+    documents = history.restaurant_documents(restaurants, histories)
     path = table_path(target or new_folder(spark), "restaurants", "json")
     return history.summarize_documents(export_json_records(documents, path))
 
@@ -98,8 +106,9 @@ class SiteBuild:
 
     def run(self) -> DataFrame:
         """Finish the build and return one row per restaurant, read from the published tables."""
-        for stage in (self.store, self.restaurants, self.cards, self.pins, self.reports):
-            self._journal.once(stage.__name__, stage)
+        for stages in ([self.store], [self.restaurants], [self.cards, self.pins, self.reports]):
+            steps = [partial(self._journal.once, stage.__name__, stage) for stage in stages]
+            together(self._spark, *steps)
         entries = (
             self._read("reports")
             .groupBy("camis")

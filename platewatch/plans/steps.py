@@ -11,7 +11,7 @@ from platewatch.operators import cleaning, formatting, history, maps, pages, pla
 from platewatch.plans.inputs import Inputs
 from platewatch.schema import ATTRIBUTES, COLUMNS, RESTAURANT_COLUMNS
 from platewatch.sources import csv_exports, documents, tables
-from platewatch.sources.scratch import materialize, new_folder
+from platewatch.sources.scratch import new_folder
 
 
 def _records(restaurants: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def latest_inspection(spark: SparkSession, source: str) -> DataFrame:
 def overlay_latest_inspection(spark: SparkSession, source: str) -> DataFrame:
     """Show the restaurants with the outcome of their latest inspection."""
     overlaid = rollup.overlay_latest_inspection(Inputs(spark, source).restaurants())
-    return overlaid.drop("latest_inspection", "shown_grade", "history_size")
+    return overlaid.drop("latest_inspection", "latest_score", "shown_grade", "history_size")
 
 
 def filter_borough(spark: SparkSession, source: str, borough: str = "Marrowgate") -> DataFrame:
@@ -219,8 +219,7 @@ def format_dates_nested(spark: SparkSession, source: str) -> DataFrame:
 def explode_history(spark: SparkSession, source: str) -> DataFrame:
     """Show every history entry beside its restaurant's current name and grade."""
     inputs = Inputs(spark, source)
-    histories = materialize(history.nest_history(inputs.cleaned))
-    nested = history.restaurant_documents(inputs.saved_restaurants(), histories)
+    nested = history.restaurant_documents(inputs.saved_restaurants(), inputs.saved_histories())
     return history.explode_history(
         nested.select("camis", "dba", "grade", "grade_date", "first_position", "violations")
     )

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import together
 from platewatch.operators.cleaning import clean
 from platewatch.schema import CLEANED_ROW, COLUMNS, HEADERS
 from platewatch.sources import files
@@ -139,7 +140,10 @@ def load_store(
     Fails if the store does not give back as many rows as were accepted.
     """
     records = scan_csv(spark, csv_path, encoding)
-    rejected = publish(rejected_records(records).hint("rebalance"), target, "rejected_records")
     accepted = accepted_rows(records).drop("file")
-    store, rows = write_counted(accepted, table_path(target, "store", format), format)
+    (store, rows), rejected = together(
+        spark,
+        lambda: write_counted(accepted, table_path(target, "store", format), format),
+        lambda: publish(rejected_records(records).hint("rebalance"), target, "rejected_records"),
+    )
     return Load(store, rejected, rows)

@@ -23,6 +23,7 @@ _LOSSLESS = {
         "dateFormat": DAY_FIRST,
         "header": "true",
         "escape": '"',
+        "nullValue": "NULL",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

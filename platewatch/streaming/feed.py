@@ -22,11 +22,8 @@ def dated_updates(feed: DataFrame) -> DataFrame:
 
 def restaurant_state(feed: DataFrame) -> DataFrame:
     """Each restaurant's current record. Its state is one summary, however many rows it gets."""
-    summaries = (
-        distinct_updates(feed)
-        .groupBy("camis")
-        .agg(*rollup.summary_aggregates(), F.expr("max(update_id) AS last_update_id"))
-    )
+    last_update = F.expr("max(update_id) AS last_update_id")
+    summaries = rollup.summarize(distinct_updates(feed), also=[last_update])
     return rollup.current_records(summaries).select(*RESTAURANT_COLUMNS, "last_update_id")
 
 
@@ -60,7 +57,7 @@ def critical_counts(feed: DataFrame) -> DataFrame:
 def alert_baseline(restaurants: DataFrame) -> DataFrame:
     """What `downgrade_alerts` compares the feed with: each letter grade and how recent it is."""
     return restaurants.where(f"camis IS NOT NULL AND grade IN {LETTER_GRADES}").selectExpr(
-        "camis", "grade AS old_grade", "dba", "boro", "latest_inspection.inspection_date AS known_to"
+        "camis", "grade AS old_grade", "dba", "boro", "latest_inspection.inspection_date AS as_of"
     )
 
 
@@ -77,6 +74,6 @@ def downgrade_alerts(feed: DataFrame, baseline: DataFrame) -> DataFrame:
     )
     return (
         poor_grades.join(broadcast_if_small(baseline), "camis")
-        .where("new_grade > old_grade AND (known_to IS NULL OR inspection_date > known_to)")
-        .drop("known_to")
+        .where("new_grade > old_grade AND (as_of IS NULL OR inspection_date > as_of)")
+        .drop("as_of")
     )

@@ -99,6 +99,7 @@ def feed_rows(dice: random.Random, stored: list[dict]) -> list[dict]:
     """New rows and corrections of ``stored`` ones, some of them delivered twice."""
     rows = inspection_rows(dice, 40, range(-2, 80))
     rows += [row | {"score": "3", "grade": "C"} for row in dice.sample(stored, 30)]
+    rows += [row | {"inspection_date": "20-07-2025"} for row in dice.sample(stored, 60)]
     updates = [row | {"update_id": at, "sent_at": _moment(dice)} for at, row in enumerate(rows)]
     updates += dice.sample(updates, 30)
     dice.shuffle(updates)

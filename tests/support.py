@@ -12,8 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.operators.cleaning import clean
+from platewatch.operators.rollup import roll_up
 from platewatch.plans import sql
-from platewatch.schema import COLUMNS, HEADERS, INPUT_SCHEMAS
+from platewatch.schema import COLUMNS, HEADERS, INPUT_SCHEMAS, RAW_ROW
 from platewatch.session import build_session
 
 _ARROW_TYPES = {
@@ -59,10 +61,14 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    fields = [field.split() for field in ddl.split(", ")]
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+
+
 def add_rows(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     """Add a file with ``rows`` to an input table. Columns that a row leaves out are null."""
-    fields = [field.split() for field in INPUT_SCHEMAS[table].split(", ")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    schema = _arrow_schema(INPUT_SCHEMAS[table])
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
@@ -150,3 +156,30 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 def assert_matches_sql(actual: DataFrame, folder: str, name: str) -> None:
     """``actual`` is what the library's SQL statement ``name`` gives on ``folder``."""
     assert_same_table(actual, run_sql(folder, sql.statement(name)))
+
+
+def frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A small DataFrame. Columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), _arrow_schema(schema)), schema)
+
+
+def cleaned(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    """Raw inspection rows, cleaned."""
+    return clean(frame(spark, rows, RAW_ROW))
+
+
+def restaurants(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    """Raw inspection rows, cleaned and rolled up."""
+    return roll_up(cleaned(spark, *rows))
+
+
+def ids(df: DataFrame) -> set:
+    """The restaurant ids in a small result."""
+    return set(keyed(df))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
