@@ -8,6 +8,7 @@ they can be cut into one more segment than there are edits, and one segment must
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.hints import spread
 from platewatch.algorithms.joins import broadcast_if_small
 from platewatch.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import broadcast_if_small, spread
+from platewatch.algorithms.hints import spread
+from platewatch.algorithms.joins import broadcast_if_small
 from platewatch.sources.scratch import materialize
 
 

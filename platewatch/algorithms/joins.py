@@ -33,14 +33,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
-def spread(df: DataFrame, *unique_key: Column | str) -> DataFrame:
-    """Deal rows out to all tasks before a step that multiplies them or is costly per row.
-
-    Left alone, Spark sizes tasks by the bytes going in and would give such a step too few.
-    """
-    return df.repartition(parallelism(df.sparkSession), F.xxhash64(*unique_key))
-
-
 def lane_count(spark: SparkSession) -> int:
     """Into how many parts the rows of all heavy groups together are divided."""
     return _LANES_PER_TASK * parallelism(spark)

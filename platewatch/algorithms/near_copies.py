@@ -9,7 +9,7 @@ Each hash function gives another order, and each order costs one comparison per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import spread
+from platewatch.algorithms.hints import spread
 from platewatch.algorithms.ordered import SLICE, sliced
 from platewatch.functions.text import jaccard, trigrams
 from platewatch.sources.scratch import materialize

@@ -122,7 +122,8 @@ def nearest(
     within_reach = (
         lookup_join(opened, members, _CUBE, "inner")
         .where(f"{_length('{a} - place_{a}')} <= reach")
-        .select(*_SPOT, "id", distance_m("lat", "lng", "place_lat", "place_lng").alias("distance_m"))
+        .withColumn("distance_m", distance_m("lat", "lng", "place_lat", "place_lng"))
+        .select(*_SPOT, "id", "distance_m")
         .where(f"distance_m <= {radius_m}D")
     )
     return top_per_group(within_reach, _SPOT, ["distance_m", "id"], count)

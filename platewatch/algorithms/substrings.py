@@ -9,7 +9,8 @@ from one. ``texts`` has the column ``text``. The other columns of both are kept.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import broadcast_if_small, lookup_join, spread
+from platewatch.algorithms.hints import spread
+from platewatch.algorithms.joins import broadcast_if_small, lookup_join
 from platewatch.sources.scratch import materialize
 
 _WIDTHS = (0, 1, 2, 4, 8, 16)

@@ -61,12 +61,9 @@ def json_texts(
     Any other value gives null, and so does a number at one of the paths in ``strings_only``. Keys
     are case-sensitive and the last of a repeated key counts.
     """
-    wanted = [
-        ((path,) if isinstance(path, str) else path, str if path in strings_only else (str, bytes))
-        for path in paths
-    ]
+    wanted = [(path, str if path in strings_only else (str, bytes)) for path in paths]
 
-    def follow(value, steps: tuple, accepted):
+    def nested(value, steps: tuple):
         for step in steps:
             if isinstance(value, dict):
                 value = value.get(step)
@@ -74,9 +71,16 @@ def json_texts(
                 value = value[step]
             else:
                 return None
-        return value if isinstance(value, accepted) else None
+        return value
 
-    return _per_object(body, lambda document: [follow(document, *path) for path in wanted])
+    def extract(document: dict) -> list:
+        texts = []
+        for path, accepted in wanted:
+            value = nested(document, path) if isinstance(path, tuple) else document.get(path)
+            texts.append(value if isinstance(value, accepted) else None)
+        return texts
+
+    return _per_object(body, extract)
 
 
 def json_field_types(body: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Setting restaurants aside, to judge a model that fills in one of their attributes."""
+"""Setting restaurants aside, to measure a model that fills in one of their attributes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ _HELD_OUT_EVERY = 5
 
 
 def with_role(restaurants: DataFrame, is_known: str) -> DataFrame:
-    """Add ``role``: ``missing`` unless the SQL test ``is_known`` holds, ``held_out`` or ``training``."""
+    """Add ``role``: ``training`` or ``held_out`` where ``is_known`` holds, else ``missing``."""
     role = f"""CASE WHEN ({is_known}) IS NOT TRUE THEN 'missing'
                     WHEN camis % {_HELD_OUT_EVERY} = 0 THEN 'held_out' ELSE 'training' END"""
     return restaurants.where("camis IS NOT NULL").withColumn("role", F.expr(role))

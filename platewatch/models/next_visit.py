@@ -51,7 +51,8 @@ def examples(visits: DataFrame, assumed_gap_days: int = 365) -> DataFrame:
     so_far = by_date()
     return (
         visits.withColumns({name: F.expr(value).over(so_far) for name, value in record.items()})
-        .withColumn("gap_days", F.expr(f"nvl(datediff(next_date, inspection_date), {assumed_gap_days})"))
+        .withColumn("gap_days", F.datediff("next_date", "inspection_date"))
+        .fillna({"gap_days": assumed_gap_days})
         .selectExpr(
             "camis",
             "inspection_date AS last_visit",
@@ -64,7 +65,7 @@ def examples(visits: DataFrame, assumed_gap_days: int = 365) -> DataFrame:
 
 
 def split(examples: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
-    """The visits before ``cutoff`` to learn from, and the later ones to judge by."""
+    """The visits before ``cutoff`` to learn from, and the later ones to test on."""
     before = F.col("inspection_date") < cutoff
     return examples.where(before), examples.where(~before)
 
@@ -91,8 +92,8 @@ def risk_quality(predicted: DataFrame, bins: int = 10_000) -> DataFrame:
     ranked = histogram.withColumn("others_so_far", F.sum("other").over(Window.orderBy("bin")))
     return ranked.selectExpr(
         "coalesce(sum(critical + other), 0) AS visits",
-        "try_divide(sum(critical * (others_so_far - other / 2)), double(sum(critical)) * sum(other))"
-        " AS area_under_roc",
+        "try_divide(sum(critical * (others_so_far - other / 2)),"
+        " double(sum(critical)) * sum(other)) AS area_under_roc",
         "sum(expected) / sum(critical + other) AS mean_probability",
         "sum(critical) / sum(critical + other) AS critical_share",
     )
@@ -101,7 +102,7 @@ def risk_quality(predicted: DataFrame, bins: int = 10_000) -> DataFrame:
 def _with_forecast(examples: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Add ``forecast`` and ``spread``; dirtier restaurants vary more from visit to visit."""
     forecast = F.greatest(linear.response(weights, list(FEATURES)), F.lit(0.0))
-    return examples.withColumn("forecast", forecast).withColumn("spread", F.expr("sqrt(forecast + 1)"))
+    return examples.withColumns({"forecast": forecast, "spread": F.sqrt(forecast + 1)})
 
 
 def fit_score(training: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Segments of restaurants that are cited for the same mix of violations."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
+from platewatch.models.clustering import best_k_means, most_frequent
 from platewatch.settings import parallelism
 from platewatch.sources.scratch import materialize
 
@@ -42,13 +42,12 @@ def _vectors(profiles: DataFrame, codes: list[str]) -> DataFrame:
 
 def assign(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """A stored table of the `profiles` with the ``segment`` that k-means gives each restaurant."""
-    widespread = profiles.groupBy("violation_code").count().orderBy(F.desc("count"), "violation_code")
-    codes = [row.violation_code for row in widespread.take(_MAX_DIMENSIONS)]
+    codes = list(most_frequent(profiles, "violation_code", _MAX_DIMENSIONS))
     if not codes:
-        return profiles.withColumn("segment", F.lit(0))
+        return materialize(profiles.withColumn("segment", F.lit(0)))
     vectors = _vectors(profiles, codes).persist()
     try:
-        model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(vectors)
+        model = best_k_means(vectors, segments, "segment", seed)
         return materialize(profiles.join(model.transform(vectors).drop("features"), "camis"))
     finally:
         vectors.unpersist()
@@ -78,5 +77,6 @@ def distances(assigned: DataFrame, centers: DataFrame) -> DataFrame:
         .agg(F.expr("sum(share * (share - 2 * mean_share)) AS own"))
         # One row per segment.
         .join(F.broadcast(lengths), "segment")
-        .selectExpr("camis", "citations", "segment", "sqrt(greatest(own + squared, 0D)) AS distance")
+        .withColumn("distance", F.expr("sqrt(greatest(own + squared, 0D))"))
+        .select("camis", "citations", "segment", "distance")
     )

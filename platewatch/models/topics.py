@@ -7,15 +7,16 @@ most cited violation does not dominate it.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import top_per_group
 from platewatch.functions.labels import stated
 from platewatch.functions.text import words
+from platewatch.models.clustering import best_k_means, most_frequent
 from platewatch.operators.visits import VISIT, visit_rows
 from platewatch.sources.scratch import materialize
 
@@ -56,18 +57,21 @@ def assign(findings: DataFrame, topics: int = 5, seed: int = 0) -> DataFrame:
     """Each ``description`` that has telling ``words``, with its ``topic`` number."""
     described = _telling_words(findings)
     word_sets = materialize(described.select("words").distinct().sortWithinPartitions("words"))
-    common_first = word_sets.selectExpr("explode(words) AS word").groupBy("word").count()
-    vocabulary = [row.word for row in common_first.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    uses = word_sets.selectExpr("explode(words) AS word")
+    vocabulary = most_frequent(uses, "word", _VOCABULARY_SIZE)
     topics = min(topics, len(vocabulary), word_sets.count())
     if topics < 2:
         return described.withColumn("topic", F.lit(0))
+    rarity = Vectors.dense([count**-0.5 for count in vocabulary.values()])
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-        Normalizer(inputCol="counts", outputCol="weights"),
+        CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts"),
+        Normalizer(inputCol="counts", outputCol="shares"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="shares", outputCol="weights"),
         PCA(k=topics - 1, inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic"),
     ]
-    themes = Pipeline(stages=stages).fit(word_sets).transform(word_sets).select("words", "topic")
+    vectors = Pipeline(stages=stages).fit(word_sets).transform(word_sets)
+    model = best_k_means(vectors, topics, "topic", seed)
+    themes = model.transform(vectors).select("words", "topic")
     return lookup_join(described, materialize(themes), ["words"], "inner")
 
 
@@ -89,7 +93,7 @@ def by_restaurant(findings: DataFrame, assigned: DataFrame, keywords: DataFrame)
     return (
         themed.groupBy("camis", "topic")
         .agg(F.expr("count(*) AS findings"), F.expr("max(inspection_date) AS last_found"))
-        .withColumn("share", F.col("findings") / F.sum("findings").over(Window.partitionBy("camis")))
+        .withColumn("share", F.expr("findings / sum(findings) OVER (PARTITION BY camis)"))
         # One row per topic.
         .join(F.broadcast(keywords), "topic", "left")
         .select("camis", "topic", "keywords", "findings", "share", "last_found")

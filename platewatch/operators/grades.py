@@ -45,17 +45,18 @@ def grade_transitions(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
         )
         .where("to_grade IS NOT NULL")
     )
+    step = ("boro", "from_grade", "to_grade")
     from_same_grade = F.sum("transitions").over(Window.partitionBy("boro", "from_grade"))
     return (
         _with_borough(steps, restaurants)
-        .groupBy("boro", "from_grade", "to_grade")
+        .groupBy(*step)
         .agg(
             F.expr("count(*) AS transitions"),
             F.expr("count(DISTINCT camis) AS restaurants"),
             F.expr("avg(days) AS mean_days"),
         )
         .withColumn("share", F.col("transitions") / from_same_grade)
-        .select("boro", "from_grade", "to_grade", "transitions", "restaurants", "share", "mean_days")
+        .select(*step, "transitions", "restaurants", "share", "mean_days")
     )
 
 

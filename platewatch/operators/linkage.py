@@ -93,7 +93,7 @@ def _successions(permits: DataFrame) -> DataFrame:
         transform(coalesce(words, array()), word -> address || word)))"""
     steps = permits.selectExpr("camis", "first_visit", f"explode({trails}) AS trail")
     steps = materialize(numbered(steps, ["trail"], [F.asc_nulls_last("first_visit"), "camis"]))
-    later = steps.where("position > 1").selectExpr("trail", "position - 1 AS position", "camis AS b")
+    later = steps.selectExpr("trail", "position - 1 AS position", "camis b").where("position > 0")
     return later.join(steps, ["trail", "position"]).selectExpr("camis AS a", "b").distinct()
 
 

@@ -77,7 +77,7 @@ def detail_header(restaurants: DataFrame, placeholder: str = PLACEHOLDER) -> Dat
 
 
 def profiles(restaurants: DataFrame, placeholder: str = PLACEHOLDER, *extra: str) -> DataFrame:
-    """The head of each detail page, with the latest inspection laid over the restaurant's record."""
+    """The head of each detail page, with the latest inspection laid over the record."""
     current = sanitize_record(overlay_latest_inspection(restaurants))
     return detail_header(current, placeholder).select(*_PROFILE_COLUMNS, *extra)
 

@@ -4,16 +4,16 @@ Names that differ only in case can occur together, which Spark columns cannot ex
 values therefore travel in one map, ``fields``, filled by `from_documents` or `from_columns`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platewatch.algorithms.hints import where_computed
 from platewatch.functions.json_values import json_texts
-from platewatch.functions.labels import grade_color
+from platewatch.functions.labels import grade_color, or_empty
 from platewatch.functions.parsing import decimal_number
-from platewatch.functions.text import non_empty
 from platewatch.operators.maps import centroid_fallback
 
 # The names a value may have, most trusted first. Pins and markers prefer different spellings.
@@ -56,30 +56,36 @@ def from_columns(df: DataFrame, keep: Sequence[str] = ("camis",)) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"try_element_at(fields, '{name}')")
+def _values(names: Sequence[str]) -> Column:
+    """The texts that a record has under ``names``, in that order."""
+    texts = ", ".join(f"fields['{name}']" for name in names)
+    return F.expr(f"array_compact(array({texts}))")
+
+
+def _first(values: Column, is_usable: Callable[[Column], Column]) -> Column:
+    return F.get(F.filter(values, is_usable), 0)
 
 
 def _first_number(names: Sequence[str]) -> Column:
-    return F.coalesce(*[decimal_number(_field(name)) for name in names])
+    return _first(F.transform(_values(names), decimal_number), lambda number: number.isNotNull())
 
 
 def _first_non_zero(names: Sequence[str], last_resort: str) -> Column:
-    numbers = [F.nullifzero(decimal_number(_field(name))) for name in names]
-    return F.coalesce(*numbers, decimal_number(_field(last_resort)))
+    named = _first(F.transform(_values(names), decimal_number), lambda number: number != 0)
+    return F.coalesce(named, _first_number([last_resort]))
 
 
 def _first_text(names: Sequence[str]) -> Column:
-    return F.coalesce(*[non_empty(_field(name)) for name in names], F.lit(""))
+    return or_empty(_first(_values(names), lambda text: text != ""))
 
 
 def coalesce_coordinates(places: DataFrame, centroids: DataFrame) -> DataFrame:
-    """One ``lat``, ``lng`` and ``origin`` per record: its own numbers, or its borough's centroid."""
+    """Each record's ``lat``, ``lng`` and ``origin``: its own numbers or its borough's centroid."""
     stated = places.withColumns(
         {
             "lat": _first_number(PIN_LAT_NAMES),
             "lng": _first_number(PIN_LNG_NAMES),
-            "boro": _field(BOROUGH_NAME),
+            "boro": _first_text([BOROUGH_NAME]),
         }
     )
     return centroid_fallback(stated.drop("fields"), centroids).drop("boro")
@@ -96,7 +102,7 @@ def marker_coordinates(places: DataFrame) -> DataFrame:
             "lng": _first_non_zero(MARKER_LNG_NAMES, "point_lng"),
         }
     )
-    return located.where("lat IS NOT NULL AND lng IS NOT NULL")
+    return where_computed(located, "lat IS NOT NULL AND lng IS NOT NULL")
 
 
 def markers(places: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.hints import where_computed
 from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import medians, numbered
 from platewatch.functions.geo import distance_m
@@ -66,7 +67,7 @@ def faulty_rows(raw: DataFrame) -> DataFrame:
         .transform(cleaning.parse_numbers)
         .transform(cleaning.parse_dates)
         .selectExpr("raw.*", f"concat_ws(', ', {', '.join(faults)}) AS reasons")
-        .where("reasons <> ''")
+        .transform(where_computed, "reasons <> ''")
     )
 
 
@@ -79,7 +80,9 @@ def dedupe(raw: DataFrame) -> DataFrame:
     )
 
 
-def location_audit(restaurants: DataFrame, neighborhoods: DataFrame, far_m: int = 2000) -> DataFrame:
+def location_audit(
+    restaurants: DataFrame, neighborhoods: DataFrame, far_m: int = 2000
+) -> DataFrame:
     """Whether each position is missing, impossible, or far from its neighborhood's median."""
     fault = """CASE WHEN latitude IS NULL AND longitude IS NULL THEN 'missing'
                     WHEN latitude IS NULL OR longitude IS NULL THEN 'half_missing'

@@ -75,8 +75,8 @@ def chain_scorecard(visits: DataFrame, restaurants: DataFrame, min_locations: in
             F.expr("sum(critical_visits) / sum(visits) AS critical_rate"),
             F.expr("max(latest_score) AS worst_score"),
             F.expr(
-                "min(nvl2(latest_score, struct(-bigint(latest_score) AS hygiene, camis), NULL)).camis"
-                " AS worst_camis"
+                "min(nvl2(latest_score, struct(-bigint(latest_score) AS hygiene, camis), NULL))"
+                ".camis AS worst_camis"
             ),
         )
         .where(f"locations >= {min_locations}")
@@ -138,7 +138,7 @@ def peer_percentiles(restaurants: DataFrame) -> DataFrame:
 
 
 def score_quantiles(visits: DataFrame, restaurants: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The spread of visit scores per borough and cuisine; ranks are off by 1/``accuracy`` at most."""
+    """The spread of visit scores per borough and cuisine, with ranks within 1/``accuracy``."""
     quantiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
     return (
         visits.where("score IS NOT NULL")

@@ -104,7 +104,9 @@ def search_text(restaurants: DataFrame, search: str) -> DataFrame:
     return restaurants.where(functools.reduce(operator.or_, found))
 
 
-def search_routed(restaurants: DataFrame, neighborhoods: DataFrame, search: str | None) -> DataFrame:
+def search_routed(
+    restaurants: DataFrame, neighborhoods: DataFrame, search: str | None
+) -> DataFrame:
     """Take the search for a ZIP if it is all digits, else for a neighborhood, else for text.
 
     Only one reading is used: part of a neighborhood's name does not also find restaurant names.

@@ -91,7 +91,8 @@ def reinspection_outcomes(findings: DataFrame, within_days: int = 120) -> DataFr
     in_time = f"datediff(followup.inspection_date, inspection_date) <= {within_days}"
     failed = materialize(
         visits(findings)
-        .select(*VISIT, "critical_citations", "score", earliest.over(later_visits).alias("followup"))
+        .withColumn("followup", earliest.over(later_visits))
+        .select(*VISIT, "critical_citations", "score", "followup")
         .where("critical_citations > 0")
         .withColumn("followup", F.expr(f"IF({in_time}, followup, NULL)"))
         .withColumn("followup_date", F.col("followup.inspection_date"))

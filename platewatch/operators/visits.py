@@ -5,9 +5,10 @@ code of a visit. A restaurant has at most one visit per calendar day, however ma
 so from here on windows and joins by restaurant cannot be skewed.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.hints import where_computed
 from platewatch.functions.labels import is_critical, stated
 from platewatch.schema import NOT_YET_INSPECTED
 
@@ -33,7 +34,8 @@ def by_date() -> WindowSpec:
 
 def visit_rows(cleaned: DataFrame) -> DataFrame:
     """The rows that belong to a visit."""
-    return cleaned.where(f"camis IS NOT NULL AND inspection_date <> DATE '{NOT_YET_INSPECTED}'")
+    identified = cleaned.where("camis IS NOT NULL")
+    return where_computed(identified, f"inspection_date <> DATE '{NOT_YET_INSPECTED}'")
 
 
 def findings(cleaned: DataFrame) -> DataFrame:

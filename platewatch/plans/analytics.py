@@ -52,7 +52,9 @@ def overdue_restaurants(
     return grades.overdue(inputs.outcomes, inputs.restaurants(["dba", "boro"]), as_of)
 
 
-def violation_code_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def violation_code_catalog(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Write the catalog of violation codes, with their usual wording and their reach."""
     catalog = violations.code_catalog(Inputs(spark, source).cleaned)
     return publish(catalog, target, "violation_codes")

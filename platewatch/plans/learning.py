@@ -15,7 +15,7 @@ from platewatch.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
-# Visits from this day on are not learned from, and serve to judge the models.
+# Visits from this day on are not learned from, and serve to test the models.
 CUTOFF = datetime.date(2024, 1, 1)
 
 

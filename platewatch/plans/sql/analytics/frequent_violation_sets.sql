@@ -11,8 +11,8 @@ subsets AS (
     FROM subsets JOIN items USING (camis, inspection_date)
     WHERE code > members[-1] AND len(members) < 4
 )
-SELECT array_to_string(members, ',') AS codes, len(members)::INTEGER AS set_size, count(*) AS visits,
-    count(*) / total AS support, count(*) / total / min(expected) AS lift
+SELECT array_to_string(members, ',') AS codes, len(members)::INTEGER AS set_size,
+    count(*) AS visits, count(*) / total AS support, count(*) / total / min(expected) AS lift
 FROM subsets
 WHERE len(members) >= 2
 GROUP BY members, total

@@ -1,7 +1,8 @@
 -- uses: inspection_visits, restaurants
 WITH months AS (
     SELECT last_day(unnest(generate_series(
-        date_trunc('month', min(inspection_date)), max(inspection_date), INTERVAL 1 MONTH))) AS month_end
+        date_trunc('month', min(inspection_date)), max(inspection_date), INTERVAL 1 MONTH
+    ))) AS month_end
     FROM inspection_visits
 ),
 held AS (

@@ -1,7 +1,8 @@
 -- uses: visit_rows
 WITH states AS (
     SELECT camis, inspection_date,
-        first(struct_pack(dba, boro, building, street, zipcode, phone, cuisine) ORDER BY age) AS state,
+        first(struct_pack(dba, boro, building, street, zipcode, phone, cuisine) ORDER BY age)
+            AS state,
         row_number() OVER (PARTITION BY camis ORDER BY inspection_date DESC) AS visits_left
     FROM visit_rows
     GROUP BY camis, inspection_date

@@ -2,7 +2,8 @@
 WITH RECURSIVE tidy AS (
     SELECT camis, grade, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
         list_transform([building, street, zipcode],
-            lambda part: nullif(trim(regexp_replace(upper(part), ' +', ' ', 'g'), ' '), '')) AS place
+            lambda part: nullif(trim(regexp_replace(upper(part), ' +', ' ', 'g'), ' '), '')
+        ) AS place
     FROM restaurants
     WHERE camis IS NOT NULL
 ),

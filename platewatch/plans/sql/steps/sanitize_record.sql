@@ -1,2 +1,2 @@
 -- uses: build_restaurants
-SELECT * EXCLUDE (history_size) REPLACE (grade_date::VARCHAR AS grade_date) FROM build_restaurants
+SELECT * REPLACE (grade_date::VARCHAR AS grade_date) FROM build_restaurants

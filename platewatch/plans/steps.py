@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions import labels
 from platewatch.operators import cleaning, formatting, history, maps, pages, places, rollup, search
 from platewatch.plans.inputs import Inputs
-from platewatch.schema import ATTRIBUTES, COLUMNS, RESTAURANT_COLUMNS
+from platewatch.schema import COLUMNS, RESTAURANT_COLUMNS
 from platewatch.sources import csv_exports, documents, tables
 from platewatch.sources.scratch import new_folder
 
@@ -206,8 +206,7 @@ def detail_header(spark: SparkSession, source: str) -> DataFrame:
 
 def sanitize_record(spark: SparkSession, source: str) -> DataFrame:
     """Show the restaurant records as the detail page gets them, with dates as ISO text."""
-    restaurants = Inputs(spark, source).restaurants()
-    return formatting.sanitize_record(restaurants.select("camis", *ATTRIBUTES, "grade", "grade_date"))
+    return formatting.sanitize_record(_records(Inputs(spark, source).restaurants()))
 
 
 def format_dates_nested(spark: SparkSession, source: str) -> DataFrame:

@@ -41,7 +41,9 @@ def merge_feed_into_restaurants(
     return feed.merged_records(table.read())
 
 
-def upsert_inspection_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upsert_inspection_rows(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Apply the feed's new and corrected rows to the saved store, the latest version winning.
 
     Feed rows that name no restaurant or no day go to ``unplaced_updates``.

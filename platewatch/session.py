@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share their cleaning stage; keeping its generated code keeps it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -21,7 +21,7 @@ GROUP_ROWS = Limit("spark.platewatch.maxGroupRows", 100_000)
 # A stored table with more bytes than this is joined by shuffle instead of being broadcast.
 BROADCAST_BYTES = Limit("spark.platewatch.maxBroadcastBytes", 16 << 20)
 
-# A CSV file with more bytes than this is read by several tasks.
+# A CSV file with more bytes than this is read by several tasks, in blocks of this size.
 WHOLE_FILE_BYTES = Limit("spark.platewatch.maxWholeFileBytes", 32 << 20)
 
 # A graph with more edges than this is contracted across the cluster before it is labeled.

@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 
 from platewatch.concurrency import together
 from platewatch.operators.cleaning import clean
-from platewatch.schema import CLEANED_ROW, COLUMNS, HEADERS
+from platewatch.schema import CLEANED_ROW, HEADERS
 from platewatch.sources import files
-from platewatch.sources.csv_records import (
-    ends_in_quotes,
-    list_files,
-    read_records,
-    split_fields,
-    unquote,
-)
+from platewatch.sources.csv_records import list_files, read_records
+from platewatch.sources.csv_text import file_system
 from platewatch.sources.tables import publish, table_path, write_counted
 
 LATIN_1 = "ISO-8859-1"
@@ -40,12 +35,10 @@ def land_exports(export_files: DataFrame, folder: str) -> str:
     The executors write the files. Each gets its final name only when it is complete, so neither
     a retried task nor a stream that is watching the folder ever sees half a file.
     """
-    root = re.sub("^s3[an]:", "s3:", files.qualified(export_files.sparkSession, folder))
+    root = files.qualified(export_files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        system, base = FileSystem.from_uri(root.removeprefix("file:"))
+        system, base = file_system(root)
         for batch in batches:
             for file_id, day, content in zip(*batch.columns):
                 export = f"{base}/{day.as_py().isoformat()}"
@@ -83,28 +76,9 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFra
 def parse_files(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """Every record of the files from `list_files`, with the twenty columns as raw text.
 
-    Columns are found by name in each file's own header; those that the header or a short record
-    lacks are null. ``reason`` is null for a sound record and says what is wrong with a broken
-    one, whose whole text is in ``record``.
+    ``reason`` is null for a sound record and says what is wrong with a broken ``record``.
     """
-    names = F.transform(split_fields(F.col("header")), unquote)
-    wanted = F.expr(f"array({', '.join(repr(header) for header in HEADERS.values())})")
-    layout = [
-        *file_identity(),
-        F.size(names).alias("width"),
-        F.transform(wanted, lambda name: F.array_position(names, name) - 1).alias("places"),
-    ]
-    records = read_records(listed, encoding, layout)
-    # As the output of a generator the fields are cut once, not again for each filter on them.
-    records = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
-    reason = F.when(ends_in_quotes(F.element_at("fields", -1)), "unclosed quote").when(
-        F.expr("size(fields) > width"), "more fields than the header"
-    )
-    texts = F.transform("places", lambda place: unquote(F.get("fields", place.cast("int"))))
-    kept = ("file", "file_id", "export_date", "record")
-    return records.select(*kept, reason.alias("reason"), texts.alias("texts")).selectExpr(
-        *kept, "reason", *[f"texts[{at}] AS {name}" for at, name in enumerate(COLUMNS)]
-    )
+    return read_records(listed.select("*", *file_identity()), HEADERS, encoding)
 
 
 def accepted_rows(records: DataFrame) -> DataFrame:

@@ -1,181 +1,110 @@
-"""Cutting CSV files into records and fields, whatever their size.
+"""Reading CSV files of any size that each have their own header.
 
-Spark's own CSV source takes one header for all files, cannot split a file whose fields hold line
-breaks, and cannot tell an unclosed quote from a long field. Exports need all three, so they are
-read as bytes or lines and cut with regular expressions.
+Spark's CSV source takes one header for all files, cannot split a file whose fields hold line
+breaks, and cannot tell an unclosed quote from a long field. Exports need all three.
+
+A large file is read in blocks by many tasks, in two passes (Ge and others, SIGMOD 2019). A block
+cannot know whether it starts inside a quoted field, so the first pass works out how it would end
+in either case. A scan over those answers, one row per block, tells the second pass the true case.
+No record is ever shuffled.
 """
 
-import re
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.hints import spread
 from platewatch.settings import WHOLE_FILE_BYTES
-from platewatch.sources.scratch import materialize
+from platewatch.sources.csv_text import (
+    block_as_file,
+    ends_in_quotes,
+    lines_between,
+    open_file,
+    parse,
+)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-
-# A quote opens a field only as its first character; anywhere else it is ordinary text. All
-# repetitions are possessive, so matching takes linear time and constant stack.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_BARE}'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-_QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field: outer quotes removed, doubled quotes made single."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
-def ends_in_quotes(text: Column) -> Column:
-    """Whether ``text``, read from the start of a field, leaves a quote open."""
-    return text.rlike(_ENDS_IN_QUOTES)
+_BATCH_ROWS = 10_000
 
 
 def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The CSV files at or below ``path``: ``file``, ``path``, ``large`` and ``content``.
+    """The CSV files at or below ``path``: ``file``, ``length``, ``large`` and ``content``.
 
     The content of a large file is left unread, as one task should not hold it.
     """
     listed = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).load(path)
     large = f"length > {WHOLE_FILE_BYTES.of(listed.sparkSession)}"
-    names = ("_metadata.file_path AS file", "path")
     return (
         listed.where(f"NOT {large}")
-        .selectExpr(*names, "false AS large", "content")
-        .union(listed.where(large).selectExpr(*names, "true", "binary(NULL)"))
+        .selectExpr("path AS file", "length", "false AS large", "content")
+        .union(listed.where(large).selectExpr("path", "length", "true", "binary(NULL)"))
     )
 
 
-def read_records(listed: DataFrame, encoding: str, per_file: list[Column]) -> DataFrame:
-    """One row per record below a header line: its ``file``, ``per_file`` and the ``record`` text.
+def read_records(listed: DataFrame, headers: Mapping[str, str], encoding: str) -> DataFrame:
+    """The records of the files from `list_files`, with a text column for each of ``headers``.
 
-    ``listed`` comes from `list_files`. The ``per_file`` columns are computed once for each file,
-    from ``file`` and ``header``. A small file is cut by the task that reads it, with no shuffle.
-    A large one is read in blocks by many tasks.
+    Columns are found by their header name; those that a file or a short record lacks are null. A
+    broken record has a ``reason`` and its whole text in ``record`` instead. Each record keeps its
+    ``file`` and any columns that were added to the list.
     """
-    records = _records_of_files(listed.where("NOT large"), encoding, per_file)
-    large = [
-        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path)
-        for row in listed.where("large").select("path").collect()
-    ]
-    if not large:
+    names = list(headers.values())
+    texts = [*headers, "reason", "record"]
+    kept = dict(listed.drop("length", "large", "content").dtypes)
+    types = kept | dict.fromkeys(texts, "string")
+
+    def records_of(pieces: DataFrame, content_of: Callable[[dict], bytes]) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at, piece in enumerate(batch.to_pylist()):
+                    table = parse(content_of(piece), encoding, names)
+                    origin = [pa.repeat(batch[name][at], table.num_rows) for name in kept]
+                    yield from pa.table(origin + table.columns, list(types)).to_batches(_BATCH_ROWS)
+
+        return pieces.mapInArrow(read, ", ".join(map(" ".join, types.items())))
+
+    def content_of_block(block: dict) -> bytes:
+        with open_file(block["file"]) as file:
+            return block_as_file(file, block["start"], block["stop"], block["starts_open"])
+
+    records = records_of(listed.where("NOT large"), lambda file: file["content"])
+    large = listed.where("large").select(*kept, "length")
+    if large.count() == 0:
         return records
-    lines = listed.sparkSession.read.text(large, lineSep="\n").select(
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
-    )
-    return records.unionByName(_records_of_lines(materialize(lines), per_file))
-
+    return records.union(records_of(_blocks(large), content_of_block))
 
-def _records_of_files(contents: DataFrame, encoding: str, per_file: list[Column]) -> DataFrame:
-    records = F.regexp_extract_all(F.decode("content", encoding), F.lit(_RECORD), 0)
-    return (
-        contents.select("file", records.alias("records"))
-        .selectExpr("file", "get(records, 0) AS header", "records")
-        .select("file", *per_file, "records")
-        .selectExpr("*", "posexplode_outer(records) AS (number, record)")
-        .where("number > 0")
-        .drop("records", "number")
-    )
 
+def _blocks(files: DataFrame) -> DataFrame:
+    """The byte ranges of large files, and whether each ``starts_open``, inside a quoted field."""
 
-def _open_after(steps: WindowSpec, open_at_start: Column) -> Column:
-    """Whether a quote is open after ``steps``, the lines of a block or the blocks of a file.
+    def both_endings(block: dict) -> dict:
+        with open_file(block["file"]) as file:
+            data = lines_between(file, block["start"], block["stop"])
+        return {"if_closed": ends_in_quotes(data, False), "if_open": ends_in_quotes(data, True)}
 
-    Each step says whether it ends in quotes ``if_closed`` and ``if_open`` at its start. Where the
-    two agree it settles the matter; otherwise it keeps the state or flips it. So the state is the
-    last settled one, flipped once for every flipping step since. ``flips`` is their running count.
-    """
-    settled = F.expr("IF(if_closed = if_open, int(if_closed) + flips, NULL)")
-    start = F.coalesce(F.last(settled, ignorenulls=True).over(steps), open_at_start.cast("int"))
-    return (start + F.col("flips")) % 2 == 1
+    @F.arrow_udf("if_closed boolean, if_open boolean")
+    def endings(blocks: pa.Array) -> pa.Array:
+        return pa.array([both_endings(block) for block in blocks.to_pylist()])
 
-
-def _with_flips(df: DataFrame, steps: WindowSpec) -> DataFrame:
-    return df.withColumn("flips", F.expr("count_if(if_closed AND NOT if_open)").over(steps))
-
-
-def _records_of_lines(lines: DataFrame, per_file: list[Column]) -> DataFrame:
-    """Join the lines of large files into records.
-
-    A block cannot know whether it starts inside a quoted field, so it is worked out both ways. A
-    scan over the blocks, one row each, then picks the true case and numbers the records.
-    """
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("block")
-    lines = lines.select(
-        "*",
-        ends_in_quotes(F.col("text")).alias("if_closed"),
-        ends_in_quotes(F.concat(F.lit('"'), "text")).alias("if_open"),
-    )
-    lines = _with_flips(lines, in_block).select(
-        "file",
-        "block",
-        "line",
-        "text",
-        _open_after(in_block, F.lit(False)).alias("if_closed"),
-        _open_after(in_block, F.lit(True)).alias("if_open"),
-    )
-    blocks = lines.groupBy("file", "block").agg(
-        F.expr("count_if(NOT if_closed) AS ends_if_closed"),
-        F.expr("count_if(NOT if_open) AS ends_if_open"),
-        F.expr("max_by(if_closed, line) AS if_closed"),
-        F.expr("max_by(if_open, line) AS if_open"),
-    )
-    ends = F.expr("IF(starts_open, ends_if_open, ends_if_closed)")
+    size = WHOLE_FILE_BYTES.of(files.sparkSession)
     blocks = (
-        _with_flips(blocks, in_file)
-        .withColumn("open", _open_after(in_file, F.lit(False)))
-        .withColumn("starts_open", F.lag("open", 1, False).over(in_file))
-        .select("file", "block", "starts_open", (F.sum(ends).over(in_file) - ends).alias("before"))
-    )
-    closes = F.expr("int(NOT open)")
-    lines = materialize(
-        lines.join(blocks, ["file", "block"])
-        .withColumn("open", F.expr("IF(starts_open, if_open, if_closed)"))
-        .select(
-            "file",
-            F.struct("block", "line", "text").alias("part"),
-            (F.col("before") + F.sum(closes).over(in_block) - closes).alias("number"),
-            (F.col("open") | F.coalesce(F.lag("open").over(in_block), "starts_open")).alias("cut"),
-        )
-    )
-    joined = (
-        lines.where("cut")
-        .groupBy("file", "number")
-        .agg(F.array_join(F.expr("sort_array(collect_list(part)).text"), "\n").alias("record"))
-    )
-    records = (
-        lines.where("NOT cut")
-        .selectExpr("file", "number", "part.text AS record")
-        .unionByName(joined)
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-        .where("record <> ''")
-    )
-    headers = materialize(
-        records.groupBy("file")
-        .agg(F.expr("min_by(record, number) AS header"), F.expr("min(number) AS header_number"))
-        .select("file", *per_file, "header_number")
+        files.selectExpr("*", f"explode(sequence(0L, length - 1, {size})) AS start")
+        .selectExpr("*", f"start + {size} AS stop")
+        .transform(spread, "file", "start")
+        .withColumn("endings", endings(F.struct("file", "start", "stop")))
+        .select("*", "endings.*")
     )
+    # A block that ends the same way in both cases settles the state. Any other keeps it or flips
+    # it. So the state is the last settled one, flipped once for every flipping block since.
+    in_file = Window.partitionBy("file").orderBy("start")
+    settled = F.expr("last(IF(if_closed = if_open, int(if_closed) + flips, NULL), true)")
     return (
-        lookup_join(records, headers, ["file"], "inner", spread_by=F.col("number"))
-        .where("number > header_number")
-        .drop("number", "header_number")
+        blocks.withColumn("flips", F.expr("count_if(if_closed AND NOT if_open)").over(in_file))
+        .withColumn("ends_open", (F.zeroifnull(settled.over(in_file)) + F.col("flips")) % 2 == 1)
+        .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
+        .transform(spread, "file", "start")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import together
 from platewatch.sources import csv_exports, files
 from platewatch.sources.csv_records import list_files
 from platewatch.sources.tables import scan_store, table_path, write_full_refresh
@@ -30,9 +31,14 @@ def load_arriving_files(
             write_full_refresh(df, path, partition_by=partition_by)
 
         records = csv_exports.parse_files(listed, encoding)
-        save(csv_exports.accepted_rows(records), "streamed_store", "export_date")
-        save(csv_exports.rejected_records(records).hint("rebalance"), "streamed_rejects")
-        save(listed.select("file", *csv_exports.file_identity()).hint("rebalance"), "streamed_files")
+        rejects = csv_exports.rejected_records(records)
+        names = listed.select("file", *csv_exports.file_identity())
+        together(
+            listed.sparkSession,
+            lambda: save(csv_exports.accepted_rows(records), "streamed_store", "export_date"),
+            lambda: save(rejects.hint("rebalance"), "streamed_rejects"),
+            lambda: save(names.hint("rebalance"), "streamed_files"),
+        )
 
     arriving = list_files(runner.reader(), csv_folder)
     runner.run(arriving.writeStream.foreachBatch(load), "streamed_store")

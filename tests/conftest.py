@@ -22,7 +22,7 @@ def small_city() -> str:
 
 @pytest.fixture(scope="session")
 def city() -> str:
-    """About a thousand restaurants, enough to judge models and estimates by."""
+    """About a thousand restaurants, enough to measure models and estimates on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -41,6 +41,7 @@ def as_if_huge(spark):
         settings.WHOLE_FILE_BYTES.key: 2000,
         settings.TASK_EDGES.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 2,
     }
     with configured(spark, limits):
         yield

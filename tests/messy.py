@@ -15,7 +15,9 @@ BUSY = 7
 MISSING = [None, "", "NaN", "N/A", "#N/A N/A", "None"]
 WRAPPED_NAN = '{"$numberDouble": "NaN"}'
 
-DAYS = [f"{day:02d}-{month:02d}-{year}" for year in (2022, 2024) for month in (1, 3, 9) for day in (1, 31)]
+DAYS = [
+    f"{day}-0{month}-{year}" for year in (2022, 2024) for month in "139" for day in ("01", "31")
+]
 DAYS += ["29-02-2024", "31-12-2023", "15-06-2025", "01-01-1900", "01-01-0000", "5-3-2024", "soon"]
 
 ATTRIBUTE_VALUES = {
@@ -65,7 +67,7 @@ NEIGHBORHOODS = {
 }
 SEARCHES = [None, "", " ", "\N{NO-BREAK SPACE}grill\t", "Grill", "GRILL L", "fold", "éast", "east"]
 SEARCHES += ["21307", " 00204", "213", "%", "_", "e", "x", "🍕", "pizza", "marrowgate", "tessick"]
-SEARCHES += ["Café  Grill!", "gril", "grlil", "cafe", "pizzza", "zzzzzz", "\N{ARABIC-INDIC DIGIT ONE}"]
+SEARCHES += ["Café  Grill!", "gril", "grlil", "cafe", "pizzza", "zzzzzz", "١"]
 SEARCHES += ["extraordinarilylongwindedname grill and pizza", "xtraordinarilylongwinddname"]
 
 
@@ -139,7 +141,8 @@ def _document_rows(dice: random.Random) -> list[dict]:
 
 def _place_rows(dice: random.Random) -> list[dict]:
     numbers = [36.5, -47, 0, "0.0", " 36.25 ", "NaN", "", "junk", None, True, [1]]
-    choices = dict.fromkeys("lat LAT Latitude latitude lng LNG Longitude longitude".split(), numbers)
+    axes = "lat LAT Latitude latitude lng LNG Longitude longitude".split()
+    choices = dict.fromkeys(axes, numbers)
     choices |= dict.fromkeys(["name", "DBA", "dba", "cuisine", "CUISINE DESCRIPTION"], ["", "É", 5])
     choices |= dict.fromkeys(["grade", "GRADE"], ["", "a", "B", " C"])
     choices["BORO"] = ["marrowgate", " Marrowgate", "0"]
@@ -148,7 +151,7 @@ def _place_rows(dice: random.Random) -> list[dict]:
     for _ in range(150):
         keys = dice.sample(sorted(choices), 7)
         bodies.append(json.dumps({key: dice.choice(choices[key]) for key in keys}))
-    return [{"place_id": at, "camis": at % 5 or None, "body": body} for at, body in enumerate(bodies)]
+    return [{"place_id": n, "camis": n % 5 or None, "body": body} for n, body in enumerate(bodies)]
 
 
 def search_rows(dice: random.Random) -> list[dict]:
@@ -189,7 +192,7 @@ def write_city(folder: Path, seed: int = 1) -> str:
         place_documents=_place_rows(dice),
         search_requests=search_rows(dice),
         detail_requests=_view_rows(dice),
-        neighborhoods=[{"nta_code": code, "nta_name": name} for code, name in NEIGHBORHOODS.items()],
+        neighborhoods=[{"nta_code": nta, "nta_name": name} for nta, name in NEIGHBORHOODS.items()],
         centroids=[
             {"boro": "MARROWGATE", "centroid_lat": 36.41, "centroid_lng": -47.63},
             {"boro": "TESSICK", "centroid_lat": 36.52, "centroid_lng": -47.55},

@@ -33,6 +33,9 @@ def local_session(folder: Path) -> SparkSession:
     spark = build_session(
         {
             "spark.master": "local[*]",
+            # Test queries are too short for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

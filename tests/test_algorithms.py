@@ -18,7 +18,10 @@ from platewatch.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, configured, frame, physical_plan, rows_of
 
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+EIGHT_TASKS = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -65,7 +68,7 @@ def test_running_sums_and_maxima(spark, skewed):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_group_of_identical_rows_is_numbered_by_many_tasks(spark):
-    with configured(spark, NO_COALESCING):
+    with configured(spark, EIGHT_TASKS):
         copies = ordered.numbered(stored(spark, [{"value": 1}] * 2000), ["key"], ["value"])
         assert sorted(row["position"] for row in rows_of(copies)) == list(range(1, 2001))
         assert largest_task(copies.where("position > 0")) < 700
@@ -103,14 +106,15 @@ def test_lookup_join_is_a_null_safe_join(spark, skewed, how):
     entries = [{"key": key, "label": "x"} for key in (None, None, "rare 1", "unused")]
     lookup = stored(spark, entries, "key string, label string")
     plain = facts.join(lookup.withColumnRenamed("key", "other"), F.expr("key <=> other"), how)
-    assert_same_rows(rows_of(lookup_join(facts, lookup, ["key"], how)), rows_of(plain.drop("other")))
+    joined = lookup_join(facts, lookup, ["key"], how)
+    assert_same_rows(rows_of(joined), rows_of(plain.drop("other")))
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_lookup_join_spreads_a_heavy_key(spark):
     facts = stored(spark, [{"id": at, "key": "busy"} for at in range(2000)])
     lookup = stored(spark, [{"key": "busy"}], "key string")
-    with configured(spark, NO_COALESCING):
+    with configured(spark, EIGHT_TASKS):
         joined = lookup_join(facts, lookup, ["key"])
         assert "SortMergeJoin" in physical_plan(joined)
         assert largest_task(joined) < 700
@@ -191,7 +195,8 @@ def test_nearest_beside_a_crowd_at_the_pole_and_across_the_date_line(spark, dice
             if meters <= 2000
         ]
     schema = "kind string, lat double, lng double, id bigint"
-    found = nearest(frame(spark, seekers, schema), frame(spark, places, schema), 3, 2000, crowded=16)
+    inputs = frame(spark, seekers, schema), frame(spark, places, schema)
+    found = nearest(*inputs, count=3, radius_m=2000, crowded=16)
     assert_same_rows(rows_of(found), expected)
 
 

@@ -13,7 +13,7 @@ from tests import messy
 from tests.support import assert_same_rows, cleaned, configured, csv_bytes, keyed, rows_of
 
 # Blocks this small cut through nearly every quoted field.
-IN_BLOCKS = {settings.WHOLE_FILE_BYTES.key: 0, "spark.sql.files.maxPartitionBytes": 150}
+IN_BLOCKS = {settings.WHOLE_FILE_BYTES.key: 7}
 
 
 @pytest.mark.parametrize("limits", [{}, IN_BLOCKS], ids=["whole", "in_blocks"])
@@ -36,6 +36,12 @@ def test_random_text_is_cut_as_the_standard_library_cuts_it(spark, tmp_path, lim
     assert len(rows) - len(expected) == too_wide > 0
 
 
+def test_a_lone_carriage_return_is_text(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'DBA,STREET\r\na\rb,"c\rd"\r\ne\r\r\n')
+    rows = scan_csv(spark, str(tmp_path)).select("dba", "street").collect()
+    assert dict(rows) == {"a\rb": "c\rd", "e\r": None}
+
+
 def test_broken_records_are_set_aside_with_file_and_reason(spark, tmp_path):
     export = tmp_path / "in" / "2024-12-31"
     export.mkdir(parents=True)
@@ -52,7 +58,7 @@ def test_broken_records_are_set_aside_with_file_and_reason(spark, tmp_path):
     assert all(row["file"].endswith("/17.csv") for row in rejected.values())
 
 
-@pytest.mark.parametrize("limits", [{}, {settings.WHOLE_FILE_BYTES.key: 0}], ids=["whole", "lines"])
+@pytest.mark.parametrize("limits", [{}, {settings.WHOLE_FILE_BYTES.key: 50_000}], ids=str)
 def test_a_huge_field_in_an_oddly_named_file_is_read_whole(spark, tmp_path, limits):
     description = 'said "no",\n' * 30_000
     row = {"camis": 1, "violation_description": description}

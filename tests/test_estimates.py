@@ -31,7 +31,7 @@ def test_cited_restaurants(spark, source):
 
 
 def test_score_quantiles(spark, source):
-    group_of = {row["camis"]: (row["boro"], row["cuisine"]) for row in sql_rows(source, "restaurants")}
+    group_of = {row["camis"]: (row["boro"], row["cuisine"]) for row in sql_rows(source, "named")}
     groups = collections.defaultdict(list)
     for visit in sql_rows(source, "inspection_visits"):
         if visit["score"] is not None:

@@ -105,7 +105,8 @@ def test_cuisines_come_from_training_rows_alone_even_for_odd_names(spark, tmp_pa
         inspection(5, dba="sushi BAR", cuisine="Thai"),
         inspection(6, cuisine="Thai"),
     ]
-    result = keyed(learning.infer_cuisine_from_name(spark, write_tables(tmp_path, inspections=rows)))
+    source = write_tables(tmp_path, inspections=rows)
+    result = keyed(learning.infer_cuisine_from_name(spark, source))
     assert {camis: (row["role"], row["predicted_cuisine"]) for camis, row in result.items()} == {
         4: ("missing", "PIZZA"),
         5: ("held_out", "JAPANESE"),
@@ -128,7 +129,8 @@ def test_neighborhoods_come_from_training_rows_alone_even_far_away(spark, tmp_pa
 def test_segments_are_tight_and_distances_exact(spark, request, folder):
     source = request.getfixturevalue(folder)
     cited = pd.DataFrame(sql_rows(source, "cited"))
-    counts = pd.crosstab(cited.camis, cited.violation_code).loc[lambda table: table.sum(axis=1) >= 5]
+    counts = pd.crosstab(cited.camis, cited.violation_code)
+    counts = counts[counts.sum(axis=1) >= 5]
     profiles = counts.div(counts.sum(axis=1), axis=0)
     result = learning.violation_profile_segments(spark, source).toPandas()
     result = result.set_index("camis").sort_index()
@@ -145,7 +147,7 @@ def test_segments_are_tight_and_distances_exact(spark, request, folder):
 
 def test_topics_follow_the_findings_and_not_the_notes(spark, tmp_path):
     themes = {
-        "P": (["Mice", "Rats", "Flies", "Ants"], ["seen near food", "nest in walls", "left traces"]),
+        "P": (["Mice", "Rats", "Flies", "Ants"], ["seen near food", "nest in walls", "left marks"]),
         "T": (["Soup", "Rice", "Meat", "Milk"], ["held too warm", "cooled slowly", "not reheated"]),
         "S": (["Cook", "Waiter", "Porter", "Chef"], ["wore no cap", "skipped washing", "smoked"]),
     }
@@ -163,7 +165,8 @@ def test_topics_follow_the_findings_and_not_the_notes(spark, tmp_path):
         for note in notes
     ]
     rows.append(inspection(1, "10-03-2024", violation_description="Photographs were taken."))
-    result = keyed(learning.violation_topics(spark, write_tables(tmp_path, inspections=rows), count=3))
+    source = write_tables(tmp_path, inspections=rows)
+    result = keyed(learning.violation_topics(spark, source, count=3))
     assert result.pop(1)["topic"] is None
     assert sorted((row["topic"], row["findings"], row["share"]) for row in result.values()) == [
         (topic, 36, 1.0) for topic in range(3)

@@ -62,13 +62,13 @@ def test_refreshing_resumes_without_mixing_exports(spark, messy_city, tmp_path):
     log = loading.refresh_store(spark, messy_city, str(tmp_path))
     assert_matches_sql(log, messy_city, "refresh_store")
     store = spark.read.parquet(f"{tmp_path}/store.parquet")
-    assert [str(day) for (day,) in store.select("export_date").distinct().collect()] == ["2024-04-28"]
+    assert {str(day) for (day,) in store.select("export_date").collect()} == {"2024-04-28"}
 
 
 def test_a_site_build_resumes_without_redoing_finished_stages(spark, messy_city, tmp_path):
     with stopped_before_recording(3):
         site.rebuild_site_from_export(spark, messy_city, str(tmp_path))
-    finished = {*tmp_path.glob("store.parquet/part-*"), *tmp_path.glob("restaurants.parquet/part-*")}
+    finished = {*tmp_path.glob("store.*/part-*"), *tmp_path.glob("restaurants.*/part-*")}
     summary = site.rebuild_site_from_export(spark, messy_city, str(tmp_path))
     assert_matches_sql(summary, messy_city, "rebuild_site_from_export")
     assert finished and all(part.exists() for part in finished)
@@ -80,7 +80,9 @@ def test_a_site_build_stops_when_a_stage_loses_rows(spark, messy_city, monkeypat
         site.rebuild_site_from_export(spark, messy_city)
 
 
-@pytest.mark.parametrize("job", [updates.merge_feed_into_restaurants, updates.upsert_inspection_rows])
+@pytest.mark.parametrize(
+    "job", [updates.merge_feed_into_restaurants, updates.upsert_inspection_rows]
+)
 def test_the_feed_can_be_applied_in_parts_with_a_stop_between(spark, deliveries, tmp_path, job):
     source, coming = deliveries
     target = str(tmp_path / "target")
