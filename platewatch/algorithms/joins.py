@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.settings import BROADCAST_BYTES, GROUP_ROWS, parallelism
+from platewatch.algorithms.hints import stored_bytes
+from platewatch.settings import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS, parallelism
 
 # Several lanes per task even out the luck of hashing lanes to tasks.
 _LANES_PER_TASK = 8
@@ -19,9 +20,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table, or a selection from one, is within the broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES.of(table.sparkSession)
+    """Whether a stored table, or a selection or summary of one, is within the broadcast limits.
+
+    Files can pack many rows into few bytes, so unless the table is tiny its rows are counted too.
+    """
+    spark = table.sparkSession
+    size = stored_bytes(table)
+    max_rows = BROADCAST_ROWS.of(spark)
+    return size <= BROADCAST_BYTES.of(spark) and (size <= max_rows or table.count() <= max_rows)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

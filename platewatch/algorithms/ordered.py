@@ -4,8 +4,8 @@ A window function sends each group to one task. Here a heavy group is first cut
 cover consecutive ranges of the order. The window runs within each slice, and what the earlier
 slices add is carried in from a table with one row per slice.
 
-Except for `top_per_group`, these functions read their input more than once, so it should be a
-stored table or a row-by-row selection from one.
+Except for `top_per_group`, these functions read their input more than once, and a retried task
+must see its rows in the same order. So pass a stored table or a row-by-row selection from one.
 """
 
 from collections.abc import Mapping, Sequence

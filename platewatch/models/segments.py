@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
 from platewatch.models.clustering import best_k_means, most_frequent
-from platewatch.settings import parallelism
 from platewatch.sources.scratch import materialize
 
 # The most widespread codes each get a dimension for clustering; any others share them by hash.
@@ -30,7 +29,7 @@ def _vectors(profiles: DataFrame, codes: list[str]) -> DataFrame:
     dimension = F.coalesce(own_place, F.expr(f"pmod(hash(violation_code), {len(codes)})"))
     dense = f"transform(sequence(0L, {len(codes) - 1}), at -> nvl(try_element_at(shares, at), 0D))"
     vectors = (
-        profiles.repartition(parallelism(profiles.sparkSession), "camis")
+        profiles.repartition("camis")
         .groupBy("camis", dimension.alias("dimension"))
         .agg(F.expr("sum(share) AS share"))
         .groupBy("camis")
@@ -45,12 +44,9 @@ def assign(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     codes = list(most_frequent(profiles, "violation_code", _MAX_DIMENSIONS))
     if not codes:
         return materialize(profiles.withColumn("segment", F.lit(0)))
-    vectors = _vectors(profiles, codes).persist()
-    try:
-        model = best_k_means(vectors, segments, "segment", seed)
-        return materialize(profiles.join(model.transform(vectors).drop("features"), "camis"))
-    finally:
-        vectors.unpersist()
+    vectors = materialize(_vectors(profiles, codes))
+    model = best_k_means(vectors, segments, "segment", seed)
+    return materialize(profiles.join(model.transform(vectors).drop("features"), "camis"))
 
 
 def centers(assigned: DataFrame) -> DataFrame:

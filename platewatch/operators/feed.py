@@ -61,16 +61,20 @@ def unversioned_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def winning_rows(store: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
-    """Per identity, the feed's latest row, unless the store already has it or a later one."""
-    winners = materialize(
+def latest_versions(cleaned_feed: DataFrame) -> DataFrame:
+    """The feed row sent last for each identity."""
+    return (
         cleaned_feed.where(has_identity())
         .withColumn("sent_at", F.expr("CAST(sent_at AS timestamp_ntz)"))
         .groupBy(*ROW_IDENTITY)
         .agg(F.max(F.struct("sent_at", "update_id", *COLUMNS)).alias("row"))
         .select("row.*")
     )
-    touched = broadcast_if_small(winners.select(*ROW_IDENTITY))
+
+
+def newer_than_stored(latest: DataFrame, store: DataFrame) -> DataFrame:
+    """Those of the stored `latest_versions` that the store lacks, with what they do to it."""
+    touched = broadcast_if_small(latest.select(*ROW_IDENTITY))
     stored = (
         join_on(store, touched, ROW_IDENTITY, "left_semi")
         .groupBy(*ROW_IDENTITY)
@@ -80,7 +84,7 @@ def winning_rows(store: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
         )
     )
     return (
-        join_on(winners, stored, ROW_IDENTITY, "left")
+        join_on(latest, stored, ROW_IDENTITY, "left")
         .where("stored_version IS NULL OR struct(sent_at, update_id) > stored_version")
         .selectExpr(
             *COLUMNS, "sent_at", "update_id", "IF(was_loaded, 'replaced', 'inserted') AS status"

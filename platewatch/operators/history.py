@@ -1,14 +1,20 @@
-"""Inspection rows in recency order: per restaurant as nested histories, or over the whole table."""
+"""Inspection rows in recency order: per restaurant as nested histories, or over the whole table.
+
+Equal rows are told apart by their place in the input, which must therefore come straight from
+files, not out of a shuffle whose order could differ when a task is retried.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import heavy_groups, lookup_join
 from platewatch.algorithms.ordered import SLICE, running
 from platewatch.operators.rollup import regrade_by_grade_date
 from platewatch.schema import ATTRIBUTES, ENTRY_FIELDS, RECENCY
+from platewatch.settings import parallelism
 
 # A history is nested in pieces of at most this many entries, so no row grows without bound.
 PIECE_ENTRIES = 100
@@ -115,10 +121,10 @@ def recency_sort(cleaned: DataFrame) -> DataFrame:
     # The id comes last so that even a long run of equal rows can span several parts.
     order = [*_newest_first([*RECENCY, "camis"]), "_id"]
     # Parts are cut from a sample. If every day fits in a task, that need only read the date.
-    crowded_days = heavy_groups(cleaned, ["inspection_date"])
+    cut_by = order[:1] if heavy_groups(cleaned, ["inspection_date"]) is None else order
     return (
         cleaned.withColumn("_id", F.monotonically_increasing_id())
-        .repartitionByRange(*(order[:1] if crowded_days is None else order))
+        .repartitionByRange(parallelism(cleaned.sparkSession), *cut_by)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .selectExpr(
@@ -130,14 +136,10 @@ def recency_sort(cleaned: DataFrame) -> DataFrame:
 
 def number_sorted(stored: DataFrame) -> DataFrame:
     """Turn ``part`` and ``line`` of a stored `recency_sort` into one ``position`` from 1."""
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per part, and there are no more parts than shuffle tasks.
-    offsets = (
-        stored.groupBy("part")
-        .count()
-        .select("part", F.sum("count").over(earlier).alias("rows_before"))
-    )
+    sizes = dict(stored.groupBy("part").count().collect())
+    parts = range(max(sizes, default=0))
+    rows_before = accumulate((sizes.get(part, 0) for part in parts), initial=0)
+    offsets = f"array({', '.join(f'{rows}L' for rows in rows_before)})"
     columns = [name for name in stored.columns if name not in ("part", "line")]
-    return stored.join(F.broadcast(offsets), "part").selectExpr(
-        "coalesce(rows_before, 0) + line AS position", *columns
-    )
+    return stored.selectExpr(f"{offsets}[part] + line AS position", *columns)

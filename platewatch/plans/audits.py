@@ -12,7 +12,7 @@ from platewatch.sources.tables import publish
 def validate_inspections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report per column what is missing, unreadable or altered, and write the rows at fault."""
     target = target or new_folder(spark)
-    raw = Inputs(spark, source).table("inspections")
+    raw = Inputs(spark, source).table_to_parse("inspections")
     report, _ = together(
         spark,
         lambda: publish(quality.column_report(raw), target, "column_report"),

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.algorithms.hints import use_all_cores
 from platewatch.operators import history, visits
 from platewatch.operators.cleaning import clean
 from platewatch.operators.rollup import roll_up
@@ -36,11 +37,25 @@ class Inputs:
         """One of the input tables as it is."""
         return read_input(self.spark, self.folder, name)
 
+    def table_to_parse(self, name: str) -> DataFrame:
+        """An input table whose rows are costly to work through."""
+        return use_all_cores(self.table(name))
+
+    @cached_property
+    def _raw(self) -> DataFrame:
+        return self.table("inspections")
+
     @cached_property
     def cleaned(self) -> DataFrame:
         """The typed inspection rows."""
         store = self._saved("store")
-        return clean(self.table("inspections")) if store is None else store.select(*COLUMNS)
+        return clean(use_all_cores(self._raw)) if store is None else store.select(*COLUMNS)
+
+    @cached_property
+    def cleaned_in_place(self) -> DataFrame:
+        """The same rows straight from their files, as operators that number rows need them."""
+        store = self._saved("store")
+        return clean(self._raw) if store is None else store.select(*COLUMNS)
 
     def restaurants(self, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
         """The current restaurant records. Asking for fewer ``attributes`` reads fewer columns."""
@@ -55,12 +70,14 @@ class Inputs:
     def saved_histories(self) -> DataFrame:
         """The nested histories as a stored table, saved to scratch if the folder has none."""
         saved = self._saved("histories")
-        return materialize(history.nest_history(self.cleaned)) if saved is None else saved
+        if saved is not None:
+            return saved
+        return materialize(history.nest_history(self.cleaned_in_place))
 
     def history_entries(self, camis: int | str | None = None) -> DataFrame:
         """The numbered history entries of all restaurants, or of the one with this id."""
         saved = self._saved("histories")
-        rows = self.cleaned if saved is None else saved
+        rows = self.cleaned_in_place if saved is None else saved
         if camis is not None:
             rows = lookup_by_id(rows, camis)
         return history.history_entries(rows) if saved is None else history.explode_history(rows)

@@ -13,7 +13,7 @@ from platewatch.schema import COLUMNS, DAY_FIRST, MISSING_MARKERS
 from platewatch.sources import csv_exports, documents
 from platewatch.sources.journal import Journal
 from platewatch.sources.scratch import materialize, new_folder
-from platewatch.sources.tables import load_preview, publish, table_path
+from platewatch.sources.tables import publish, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +31,17 @@ def ingest(
 ) -> DataFrame:
     """Replace the store with the CSV file, or the folder of CSV files, at ``source``.
 
-    Broken records go to ``rejected_records``. Logs the counts and five rows, and returns the store
-    as read back.
+    Broken records go to ``rejected_records``, and the counts with five sample rows to
+    ``load_report``. Returns the store as read back.
     """
     load = csv_exports.load_store(spark, source, target, format, encoding)
-    logger.info("stored %d records and rejected %d", load.rows, load.rejected.count())
-    for row in load_preview(load.store).collect():
-        logger.info("%s", row.asDict())
+    rejected = load.rejected.count()
+    logger.info("stored %d records and rejected %d", load.rows, rejected)
+    sample = spark.createDataFrame(load.store.limit(5).toArrow(), load.store.schema)
+    report = sample.selectExpr(
+        f"{load.rows}L AS stored", f"{rejected}L AS rejected", "collect_list(struct(*)) AS sample"
+    )
+    publish(report, target, "load_report", "json")
     return load.store
 
 
@@ -98,13 +102,13 @@ def clean_inspections(
 
     With ``strict``, a date that cannot be read fails the job instead of becoming null.
     """
-    raw = Inputs(spark, source).table("inspections")
+    raw = Inputs(spark, source).table_to_parse("inspections")
     return publish(cleaning.clean(raw, date_format, markers, strict), target, "store")
 
 
 def recency_sort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write all inspection rows newest first, in files that keep the order, and number them."""
-    ordered = history.recency_sort(Inputs(spark, source).cleaned)
+    ordered = history.recency_sort(Inputs(spark, source).cleaned_in_place)
     return history.number_sorted(publish(ordered, target, "inspections_by_recency"))
 
 
@@ -124,7 +128,7 @@ def rows_to_documents(spark: SparkSession, source: str, target: str | None = Non
 
 def scan_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Read the document store's dump as typed rows; broken documents are also set aside."""
-    scanned = documents.scan_documents(Inputs(spark, source).table("store_documents"))
+    scanned = documents.scan_documents(Inputs(spark, source).table_to_parse("store_documents"))
     scanned = materialize(scanned.withColumn("body", F.expr("IF(readable, NULL, body)")))
     broken = scanned.where("NOT readable").select("document_id", "body")
     publish(broken.hint("rebalance"), target, "unreadable_documents")
@@ -133,4 +137,4 @@ def scan_documents(spark: SparkSession, source: str, target: str | None = None)
 
 def infer_document_schema(spark: SparkSession, source: str) -> DataFrame:
     """List the fields of all stored documents with their types, to show where they disagree."""
-    return documents.infer_schema(Inputs(spark, source).table("store_documents"))
+    return documents.infer_schema(Inputs(spark, source).table_to_parse("store_documents"))

@@ -43,13 +43,14 @@ def load_neighborhood_lookup(
 def coalesce_coordinates(spark: SparkSession, source: str) -> DataFrame:
     """Find one position for each place record, whatever its coordinate fields are called."""
     inputs = Inputs(spark, source)
-    records = places.from_documents(inputs.table("place_documents"))
+    records = places.from_documents(inputs.table_to_parse("place_documents"))
     return places.coalesce_coordinates(records, inputs.centroids)
 
 
 def document_markers(spark: SparkSession, source: str) -> DataFrame:
     """Turn place records, GeoJSON points included, into titled and colored markers."""
-    return places.markers(places.from_documents(Inputs(spark, source).table("place_documents")))
+    records = places.from_documents(Inputs(spark, source).table_to_parse("place_documents"))
+    return places.markers(records)
 
 
 def nearest_grade_a(

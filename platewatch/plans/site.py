@@ -28,18 +28,18 @@ _SITE_SUMMARY_SCHEMA = (
 def build_restaurants(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save one current record per restaurant, and every restaurant's whole history beside it."""
     target = target or new_folder(spark)
-    cleaned = Inputs(spark, source).cleaned
+    inputs = Inputs(spark, source)
     restaurants, _ = together(
         spark,
-        lambda: publish(roll_up(cleaned), target, "restaurants"),
-        lambda: publish(history.nest_history(cleaned), target, "histories"),
+        lambda: publish(roll_up(inputs.cleaned), target, "restaurants"),
+        lambda: publish(history.nest_history(inputs.cleaned_in_place), target, "histories"),
     )
     return restaurants.select(*RESTAURANT_COLUMNS)
 
 
 def violation_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save each restaurant's history as ordered nested entries, and unfold what was saved."""
-    histories = history.nest_history(Inputs(spark, source).cleaned)
+    histories = history.nest_history(Inputs(spark, source).cleaned_in_place)
     return history.explode_history(publish(histories, target, "histories"))
 
 

@@ -33,7 +33,7 @@ def copy_store(
 
 def load_count(spark: SparkSession, source: str) -> DataFrame:
     """Count the stored inspection rows."""
-    return tables.load_count(Inputs(spark, source).cleaned)
+    return tables.load_count(Inputs(spark, source).cleaned_in_place)
 
 
 def load_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
@@ -174,7 +174,7 @@ def centroid_fallback(spark: SparkSession, source: str) -> DataFrame:
 
 def marker_coordinates(spark: SparkSession, source: str) -> DataFrame:
     """Show the position at which each place record is drawn."""
-    records = places.from_documents(Inputs(spark, source).table("place_documents"))
+    records = places.from_documents(Inputs(spark, source).table_to_parse("place_documents"))
     return places.marker_coordinates(records).drop("fields")
 
 
@@ -211,7 +211,7 @@ def sanitize_record(spark: SparkSession, source: str) -> DataFrame:
 
 def format_dates_nested(spark: SparkSession, source: str) -> DataFrame:
     """Show the history entries as exports carry them, with dates written day first."""
-    histories = history.nest_history(Inputs(spark, source).cleaned)
+    histories = history.nest_history(Inputs(spark, source).cleaned_in_place)
     return history.explode_history(formatting.format_dates_nested(histories))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import together
 from platewatch.operators import feed
 from platewatch.operators.cleaning import clean
 from platewatch.plans.inputs import Inputs
@@ -25,13 +26,15 @@ def merge_feed_into_restaurants(
     inputs = Inputs(spark, source)
     loaded = feed.summarize(inputs.cleaned, from_feed=False)
     table = KeyedTable(spark, f"{target}/merged_restaurants", ["camis"], loaded.schema)
-    table.upsert(loaded, _FIRST_LOAD)
-
     receipts = f"{target}/merged_updates"
     updates = feed.distinct_updates(inputs.table("inspection_feed"))
     if applied := [table_path(receipts, batch) for batch in table.batches()[1:]]:
         updates = updates.join(spark.read.parquet(*applied), "update_id", "left_anti")
-    pending = materialize(updates.withColumn("month", F.expr("trunc(date(sent_at), 'MM')")))
+    pending, _ = together(
+        spark,
+        lambda: materialize(updates.withColumn("month", F.expr("trunc(date(sent_at), 'MM')"))),
+        lambda: table.upsert(loaded, _FIRST_LOAD),
+    )
 
     for (month,) in sorted(pending.select("month").distinct().collect()):
         rows = pending.where(F.col("month") == month)
@@ -52,11 +55,15 @@ def upsert_inspection_rows(
     inputs = Inputs(spark, source)
     loaded = feed.unversioned_rows(inputs.cleaned)
     store = KeyedTable(spark, f"{target}/corrected_store", feed.ROW_IDENTITY, loaded.schema)
-    store.upsert(loaded, _FIRST_LOAD)
-
     updates = clean(inputs.table("inspection_feed"))
-    publish(updates.where(~feed.has_identity()).hint("rebalance"), target, "unplaced_updates")
-    store.upsert(feed.winning_rows(store.read(), updates), f"merge-{len(store.batches())}")
+    unplaced = updates.where(~feed.has_identity()).hint("rebalance")
+    latest, *_ = together(
+        spark,
+        lambda: materialize(feed.latest_versions(updates)),
+        lambda: store.upsert(loaded, _FIRST_LOAD),
+        lambda: publish(unplaced, target, "unplaced_updates"),
+    )
+    store.upsert(feed.newer_than_stored(latest, store.read()), f"merge-{len(store.batches())}")
     return store.read().drop("sent_at")
 
 

@@ -18,8 +18,9 @@ class Limit(NamedTuple):
 # A group with more rows than this is spread over several tasks.
 GROUP_ROWS = Limit("spark.platewatch.maxGroupRows", 100_000)
 
-# A stored table with more bytes than this is joined by shuffle instead of being broadcast.
+# A stored table with more bytes or rows than this is joined by shuffle, not broadcast.
 BROADCAST_BYTES = Limit("spark.platewatch.maxBroadcastBytes", 16 << 20)
+BROADCAST_ROWS = Limit("spark.platewatch.maxBroadcastRows", 1_000_000)
 
 # A CSV file with more bytes than this is read by several tasks, in blocks of this size.
 WHOLE_FILE_BYTES = Limit("spark.platewatch.maxWholeFileBytes", 32 << 20)
