@@ -14,6 +14,11 @@ def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # How an option is read, by the annotation of the job's parameter. All others are plain text.
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
@@ -36,6 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="where the job reads from")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument(
+            "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             required = parameter.default is parameter.empty
             command.add_argument(
@@ -54,4 +62,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, rows = arguments.pop("job"), arguments.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
-    job(build_session(), **arguments).show(rows, truncate=40)
+    spark = build_session(dict(arguments.pop("conf") or ()))
+    job(spark, **arguments).show(rows, truncate=40)

@@ -13,6 +13,9 @@ from platewatch.schema import ATTRIBUTES
 _COMPARED = (*ATTRIBUTES, "grade")
 _VERSIONED = ("dba", "boro", "building", "street", "zipcode", "phone", "cuisine")
 
+# The words by which an inspection's action reports a closure.
+_CLOSURE = r"(?i)\b(shut|closed)\b"
+
 
 def export_changes(exported: DataFrame, export_dates: Sequence[datetime.date]) -> DataFrame:
     """The restaurants that each export adds, removes or changes against the export before it.
@@ -48,6 +51,23 @@ def export_changes(exported: DataFrame, export_dates: Sequence[datetime.date]) -
     )
 
 
+def closure_periods(cleaned: DataFrame) -> DataFrame:
+    """The spells during which a restaurant was shut by order, until a visit let it reopen."""
+    shut = F.coalesce(F.bool_or(F.col("action").rlike(_CLOSURE)), F.lit(False))
+    states = visit_rows(cleaned).groupBy(*VISIT).agg(shut.alias("shut"))
+    return (
+        runs(states, "shut")
+        .where("shut")
+        .selectExpr(
+            "camis",
+            "valid_from AS closed_on",
+            "valid_to AS reopened_on",
+            "datediff(valid_to, valid_from) AS days_closed",
+            "visits AS failed_visits",
+        )
+    )
+
+
 def restaurant_versions(cleaned: DataFrame) -> DataFrame:
     """A restaurant's name, address, phone and cuisine as dated versions without gaps."""
     state = ", ".join(f"newest.{name} AS {name}" for name in _VERSIONED)

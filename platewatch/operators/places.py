@@ -85,7 +85,7 @@ def coalesce_coordinates(places: DataFrame, centroids: DataFrame) -> DataFrame:
         {
             "lat": _first_number(PIN_LAT_NAMES),
             "lng": _first_number(PIN_LNG_NAMES),
-            "boro": _first_text([BOROUGH_NAME]),
+            "boro": F.col("fields")[BOROUGH_NAME],
         }
     )
     return centroid_fallback(stated.drop("fields"), centroids).drop("boro")

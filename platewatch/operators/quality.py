@@ -1,19 +1,21 @@
 """Checks on the data itself: what cleaning lost, what is repeated and what is misplaced."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.hints import where_computed
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import join_on, lookup_join
 from platewatch.algorithms.ordered import medians, numbered
 from platewatch.functions.geo import distance_m
 from platewatch.operators import cleaning
 from platewatch.operators.maps import with_neighborhood
+from platewatch.operators.visits import VISIT, visit_rows
 from platewatch.schema import CATEGORY_COLUMNS, COLUMNS, DATE_COLUMNS
 from platewatch.sources.scratch import materialize
 
 _PARSED_COLUMNS = (*DATE_COLUMNS, "score", "latitude", "longitude")
 _RESPELLED_COLUMNS = (*CATEGORY_COLUMNS, "zipcode")
+_OUTCOME = ("action", "score", "grade", "grade_date")
 
 
 def column_report(raw: DataFrame) -> DataFrame:
@@ -80,6 +82,57 @@ def dedupe(raw: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_inspections(cleaned: DataFrame) -> DataFrame:
+    """The inspections whose rows contradict each other, and in which ``fields``.
+
+    A missing value contradicts nothing.
+    """
+    differing = ", ".join(f"IF(min({name}) <> max({name}), '{name}', NULL)" for name in _OUTCOME)
+    return (
+        visit_rows(cleaned)
+        .groupBy(*VISIT, "inspection_type")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"concat_ws(',', {differing}) AS fields"),
+            F.expr("min(score) AS min_score"),
+            F.expr("max(score) AS max_score"),
+        )
+        .where("fields <> ''")
+    )
+
+
+def position_repairs(
+    raw: DataFrame, restaurants: DataFrame, centroids: DataFrame, within_m: int = 50_000
+) -> DataFrame:
+    """A better ``lat`` and ``lng`` for restaurants whose position is not near their borough.
+
+    It comes from the newest of their rows with the same address that lands near the borough,
+    reading a decimal comma as a point and, if that is what it takes, with the axes ``swapped``.
+    """
+
+    def near(lat: str, lng: str) -> Column:
+        return (distance_m(lat, lng, "centroid_lat", "centroid_lng") <= within_m).eqNullSafe(True)
+
+    def reading(lat: str, lng: str, swapped: bool) -> Column:
+        return F.expr(f"struct(inspection_date seen_on, {lat} lat, {lng} lng, {swapped} swapped)")
+
+    address = ("camis", "building", "street")
+    points = {axis: F.translate(axis, ",", ".") for axis in ("latitude", "longitude")}
+    usable = F.when(near("latitude", "longitude"), reading("latitude", "longitude", False)).when(
+        near("longitude", "latitude"), reading("longitude", "latitude", True)
+    )
+    sightings = (
+        lookup_join(cleaning.clean(raw.withColumns(points)), centroids, ["boro"], "inner")
+        .groupBy(*address)
+        .agg(F.max(usable).alias("best"))
+        .where("best IS NOT NULL")
+    )
+    misplaced = lookup_join(restaurants.where("camis IS NOT NULL"), centroids, ["boro"], "inner")
+    misplaced = misplaced.where(~near("latitude", "longitude"))
+    repaired = join_on(misplaced, sightings, address, "inner")
+    return repaired.select("camis", "latitude", "longitude", "best.*")
+
+
 def location_audit(
     restaurants: DataFrame, neighborhoods: DataFrame, far_m: int = 2000
 ) -> DataFrame:

@@ -132,14 +132,17 @@ def result_cap(restaurants: DataFrame, limit: int | None = RESULT_LIMIT) -> Data
 
 def find_restaurants(
     restaurants: DataFrame,
-    neighborhoods: DataFrame,
+    neighborhoods: DataFrame | None,
     borough: str | None = None,
     cuisine: str | None = None,
     grade: str | None = None,
     search: str | None = None,
     limit: int | None = RESULT_LIMIT,
 ) -> DataFrame:
-    """The restaurants that the list page shows for these facets and this search."""
+    """The restaurants that the list page shows for these facets and this search.
+
+    Only a search needs the ``neighborhoods``.
+    """
     narrowed = filter_facets(restaurants, borough, cuisine, grade)
     return result_cap(search_routed(narrowed, neighborhoods, search), limit)
 

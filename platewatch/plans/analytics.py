@@ -21,6 +21,11 @@ def restaurant_versions(spark: SparkSession, source: str, target: str | None = N
     return publish(versions, target, "restaurant_versions")
 
 
+def closure_periods(spark: SparkSession, source: str) -> DataFrame:
+    """List the spells during which a restaurant was shut by order, and when it could reopen."""
+    return changes.closure_periods(Inputs(spark, source).cleaned)
+
+
 def grade_periods(spark: SparkSession, source: str) -> DataFrame:
     """List the periods during which each restaurant held one grade."""
     return grades.grade_periods(Inputs(spark, source).outcomes)

@@ -27,6 +27,18 @@ def dedupe_inspections(spark: SparkSession, source: str, target: str | None = No
     return publish(quality.dedupe(raw), target, "distinct_inspections")
 
 
+def conflicting_inspections(spark: SparkSession, source: str) -> DataFrame:
+    """List the inspections whose rows disagree on the outcome, so that a tie-break decides it."""
+    return quality.conflicting_inspections(Inputs(spark, source).cleaned)
+
+
+def position_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Propose positions for restaurants whose coordinates are missing, swapped or mistyped."""
+    inputs = Inputs(spark, source)
+    raw = inputs.table_to_parse("inspections")
+    return quality.position_repairs(raw, inputs.restaurants(), inputs.centroids)
+
+
 def grade_disagreements(spark: SparkSession, source: str) -> DataFrame:
     """Find the restaurants that the filter selects under one grade while the list shows another."""
     return rollup.grade_disagreements(Inputs(spark, source).cleaned)

@@ -26,8 +26,9 @@ def search_restaurants(
     """Answer one search with the numbered list of cards and their pins, both written as JSON."""
     target = target or new_folder(spark)
     inputs = Inputs(spark, source)
+    neighborhoods = inputs.neighborhoods if search else None
     found = find_restaurants(
-        inputs.saved_restaurants(), inputs.neighborhoods, borough, cuisine, grade, search, limit
+        inputs.saved_restaurants(), neighborhoods, borough, cuisine, grade, search, limit
     )
     found = materialize(maps.with_pin_position(found, inputs.centroids))
     publish(maps.pins(found), target, "search_pins", "json")
@@ -54,8 +55,9 @@ def search_all_matches(
 ) -> DataFrame:
     """List every restaurant that a search matches, without the cap of the list page."""
     inputs = Inputs(spark, source)
+    neighborhoods = inputs.neighborhoods if search else None
     found = find_restaurants(
-        inputs.restaurants(), inputs.neighborhoods, borough, cuisine, grade, search, limit=None
+        inputs.restaurants(), neighborhoods, borough, cuisine, grade, search, limit=None
     )
     return found.select("camis", "dba", "boro", "zipcode", "cuisine", "nta", "grade", "shown_grade")
 
@@ -117,12 +119,12 @@ def facet_counts(spark: SparkSession, source: str) -> DataFrame:
 def facet_landing_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the result list of every combination of filter buttons.
 
-    Pages are filed by borough and sorted, so a filter on the three choices reads just one.
+    Pages are filed by cuisine and sorted, so a filter on the three choices reads just one.
     """
     inputs = Inputs(spark, source)
     lists = facets.landing_pages(inputs.restaurants(), inputs.centroids)
-    ordered = lists.sortWithinPartitions("page_borough", "page_cuisine", "page_grade", "position")
-    return publish(ordered, target, "landing_pages", partition_by=["page_borough"])
+    ordered = lists.sortWithinPartitions("page_cuisine", "page_borough", "page_grade", "position")
+    return publish(ordered, target, "landing_pages", partition_by=["page_cuisine"])
 
 
 def search_word_index(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.app.name": "platewatch",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Most jobs share their cleaning stage; keeping its generated code keeps it compiled.
@@ -15,5 +16,5 @@ _DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. Master, memory and folders come from ``spark-submit``."""
+    """The running session or a new one, with ``settings`` on top of the defaults above."""
     return SparkSession.builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()

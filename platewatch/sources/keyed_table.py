@@ -21,7 +21,7 @@ class KeyedTable:
     A folder counts only once the journal lists it, so a write that was cut off is invisible and
     is simply done again. After ``max_changes`` batches the next one writes a new full copy, which
     keeps reads cheap. Superseded folders are left for the owner's retention policy. There must
-    be one writer at a time.
+    be one writer at a time; a reader sees the table as it was when the reader was created.
     """
 
     def __init__(
@@ -38,10 +38,11 @@ class KeyedTable:
         self._schema = schema
         self._max_changes = max_changes
         self._journal = Journal(spark, f"{folder}/journal")
+        self._versions = self._journal.finished()
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        return [version.split("-", 2)[2] for version in self._journal.finished()]
+        return [version.split("-", 2)[2] for version in self._versions]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -66,12 +67,12 @@ class KeyedTable:
             version = f"{len(applied):08d}-{_FULL}-{batch}"
             write_full_refresh(self._overlay(full, changes), f"{self._folder}/{version}")
         self._journal.record(version, {"batch": batch})
+        self._versions.append(version)
 
     def _live_versions(self) -> list[str]:
         """The newest full copy and the changes after it."""
-        versions = self._journal.finished()
-        copies = [at for at, version in enumerate(versions) if version.split("-")[1] == _FULL]
-        return versions[copies[-1] :] if copies else []
+        copies = [at for at, name in enumerate(self._versions) if name.split("-")[1] == _FULL]
+        return self._versions[copies[-1] :] if copies else []
 
     def _scan(self, version: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._folder}/{version}")

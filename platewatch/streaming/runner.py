@@ -13,25 +13,27 @@ from platewatch.sources.tables import table_path
 
 FILES_PER_BATCH = 5000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late and repeated rows are honored without a time limit, so state must be able to outgrow the
+# executors' memory, and a batch should save only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextlib.contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in here keep their state in RocksDB, unless the session names a store.
-
-    Late and repeated rows are honored without a time limit, so state must be able to outgrow the
-    executors' memory.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    """Streams started in here keep their state in RocksDB, unless the session says otherwise."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from platewatch import settings
 from tests import messy
-from tests.support import configured, local_session
+from tests.support import AS_IF_HUGE, configured, local_session
 
 
 @pytest.fixture(scope="session")
@@ -35,13 +34,5 @@ def messy_city(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Lower all size limits, so that small data takes the paths meant for large data."""
-    limits = {
-        settings.GROUP_ROWS.key: 5,
-        settings.BROADCAST_BYTES.key: -1,
-        settings.WHOLE_FILE_BYTES.key: 2000,
-        settings.TASK_EDGES.key: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 2,
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_HUGE):
         yield

@@ -48,7 +48,7 @@ VISIT_VALUES = {
     "grade_date": DAYS,
     "grade": ["A", "A", " a ", "B", "b", "C", "Z", "N", " ", "A\t"],
     "score": ["0", "7", "12.0", " +12 ", "30", "-1", "12.5", "2147483647", "-2147483648", "9" * 11],
-    "action": ["Violations were noted.", "No violations found.", "no violations found."],
+    "action": ["Violations noted.", "No violations.", "no violations.", "Shut by order."],
     "inspection_type": ["Initial", "Re-inspection", "Re-inspection", "re-inspection"],
 }
 FINDING_VALUES = {

@@ -1,21 +1,39 @@
-"""Every job whose result SQL can state returns exactly what its statement does."""
+"""Every job whose result SQL can state returns exactly what its statement does.
+
+Each runs twice: on the sample tables as they would be run, and on the messy tables with the
+strategies meant for large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from platewatch.plans import sql
 from platewatch.plans.catalog import jobs
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured
 
 JOBS = jobs()
-STATED = [name for name in JOBS if sql.has_statement(name)]
+SETTINGS = {"small_city": {}, "messy_city": AS_IF_HUGE}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected comparisons, running several at a time, as tiny jobs mostly wait."""
+    folder = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    )
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, name)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_city, name):
-    assert_matches_sql(JOBS[name](spark, small_city), small_city, name)
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as threads:
+        yield {name: threads.submit(compare, name) for name in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_with_the_large_data_strategies(spark, messy_city, name):
-    assert_matches_sql(JOBS[name](spark, messy_city), messy_city, name)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql.has_statement(name)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

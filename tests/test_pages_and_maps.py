@@ -1,7 +1,7 @@
 import pytest
 
 from platewatch.operators import maps, pages, places
-from platewatch.plans import site
+from platewatch.plans import audits, site
 from platewatch.sources.lookups import borough_centroids
 from tests.support import inspection, keyed, restaurants, rows_of, write_tables
 
@@ -70,6 +70,27 @@ def test_bounds_are_padded_by_a_fifth_and_absent_without_markers(spark, centroid
     assert maps.map_bounds(town.where("camis = 3"), centroids).isEmpty()
 
 
+def test_positions_are_repaired_from_rows_with_the_same_address(spark, tmp_path):
+    def row(camis, day, lat, lng, street="Main St"):
+        return inspection(camis, day, boro="Queens", street=street, latitude=lat, longitude=lng)
+
+    rows = [
+        row(1, "01-01-2024", "-73.8", "40.7"),
+        row(2, "01-01-2024", "40,7", "-73,8"),
+        row(3, "01-01-2024", "0", "0"),
+        row(3, "01-01-2023", "40.7", "-73.8"),
+        row(4, "01-01-2024", None, None),
+        row(4, "01-01-2023", "40.7", "-73.8", street="Old St"),
+        row(5, "01-01-2024", "40.7", "-73.8"),
+    ]
+    repairs = keyed(audits.position_repairs(spark, write_tables(tmp_path, inspections=rows)))
+    assert {camis: (row["lat"], row["lng"], row["swapped"]) for camis, row in repairs.items()} == {
+        1: (40.7, -73.8, True),
+        2: (40.7, -73.8, False),
+        3: (40.7, -73.8, False),
+    }
+
+
 def test_columns_that_differ_only_in_case_are_told_apart(spark, centroids):
     record = spark.sql(
         "SELECT 1L camis, double('NaN') Latitude, 40.5D LAT, 40.6D lat, '-73.5' longitude"

@@ -12,7 +12,7 @@ from platewatch.plans import loading, site, streams, updates
 from platewatch.sources.journal import Journal
 from platewatch.streaming import exports
 from tests import messy
-from tests.support import add_rows, assert_matches_sql, write_tables
+from tests.support import add_rows, assert_matches_sql, configured, write_tables
 
 
 class Stopped(Exception):
@@ -43,6 +43,12 @@ def forget_last_commit(target) -> None:
     last.with_name(f".{last.name}.crc").unlink()
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture
 def deliveries(tmp_path):
     """A source with the stored rows only, and the rows of the streamed tables still to come."""
