@@ -28,7 +28,8 @@ def frequent_sets(
         rows.groupBy("item").agg(F.expr("count(*) AS n")).where(f"n >= {min_baskets}")
     )
     # Rare items go first. A set is extended only by items after its last one, and as frequent
-    # sets end in common items, little is left to try. Equal baskets are handled once.
+    # sets end in common items, little is left to try. Equal baskets are handled once, and none
+    # is longer than the list of frequent items.
     baskets = materialize(
         rows.join(broadcast_if_small(singles), "item")
         .groupBy(*basket)

@@ -83,10 +83,9 @@ def lookup_join(
     """
     if is_small(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how)
-    lookup = lookup.hint("merge")
     heavy = heavy_groups(facts, keys)
     if heavy is None:
-        return join_on(facts, lookup, keys, how)
+        return join_on(facts, lookup.hint("merge"), keys, how)
 
     lanes = F.expr("coalesce(_lanes, 1)")
     salt = F.hash(*facts.columns) if spread_by is None else F.hash(spread_by)
@@ -96,4 +95,4 @@ def lookup_join(
 
     dealt = in_lanes(facts, F.pmod(salt, lanes))
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join_on(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    return join_on(dealt, copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

@@ -64,6 +64,7 @@ def _with_neighborhoods(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame
 
 def _route_terms(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Add to each distinct term its ``route`` and the ``codes`` of the neighborhoods it names."""
+    # A term's codes are bounded by the lookup, which does not grow with the data.
     codes = (
         _with_neighborhoods(terms.select("term"), neighborhoods)
         .groupBy("term")

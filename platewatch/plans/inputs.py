@@ -15,7 +15,9 @@ from platewatch.schema import ATTRIBUTES, COLUMNS
 from platewatch.sources import files, lookups
 from platewatch.sources.csv_exports import land_exports
 from platewatch.sources.scratch import materialize
-from platewatch.sources.tables import read_input, table_path
+from platewatch.sources.tables import read_input, table_path, written_at
+
+_ROW_TABLES = ("inspections", "store")
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class Inputs:
     """A source folder, and what can be derived from it.
 
     Where an earlier job has saved a table into the folder (``store``, ``restaurants`` or
-    ``histories``), that table is read. Otherwise it is derived from the raw ``inspections``.
+    ``histories``), that table is read. If there is none, or the rows it came from were written
+    again since, it is derived anew.
     """
 
     spark: SparkSession
@@ -31,7 +34,10 @@ class Inputs:
 
     def _saved(self, name: str) -> DataFrame | None:
         path = table_path(self.folder, name)
-        return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
+        if not files.exists(self.spark, path):
+            return None
+        times = [written_at(self.spark, self.folder, table) for table in (name, *_ROW_TABLES)]
+        return self.spark.read.parquet(path) if times[0] == max(times) else None
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables as it is."""

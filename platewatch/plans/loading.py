@@ -11,6 +11,7 @@ from platewatch.operators import changes, cleaning, history
 from platewatch.plans.inputs import Inputs
 from platewatch.schema import COLUMNS, DAY_FIRST, MISSING_MARKERS
 from platewatch.sources import csv_exports, documents
+from platewatch.sources.csv_records import list_files
 from platewatch.sources.journal import Journal
 from platewatch.sources.scratch import materialize, new_folder
 from platewatch.sources.tables import publish, table_path
@@ -85,7 +86,7 @@ def export_changes(spark: SparkSession, source: str, target: str | None = None)
     target = target or new_folder(spark)
     csv_folder = Inputs(spark, source).csv_folder(target)
     days = [datetime.date.fromisoformat(day) for day in csv_exports.export_dates(spark, csv_folder)]
-    exported = csv_exports.accepted_rows(csv_exports.scan_csv(spark, csv_folder))
+    exported = csv_exports.accepted_rows(list_files(spark.read, csv_folder))
     log = changes.export_changes(exported, days)
     return publish(log, target, "export_changes", partition_by=["export_date"])
 

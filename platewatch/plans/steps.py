@@ -11,6 +11,7 @@ from platewatch.operators import cleaning, formatting, history, maps, pages, pla
 from platewatch.plans.inputs import Inputs
 from platewatch.schema import COLUMNS, RESTAURANT_COLUMNS
 from platewatch.sources import csv_exports, documents, tables
+from platewatch.sources.csv_records import list_files
 from platewatch.sources.scratch import new_folder
 
 
@@ -20,7 +21,8 @@ def _records(restaurants: DataFrame) -> DataFrame:
 
 def scan_csv(spark: SparkSession, source: str) -> DataFrame:
     """Show the sound records of the CSV exports as raw text, before any cleaning."""
-    records = csv_exports.scan_csv(spark, Inputs(spark, source).csv_folder(new_folder(spark)))
+    csv_folder = Inputs(spark, source).csv_folder(new_folder(spark))
+    records = csv_exports.scan_csv(list_files(spark.read, csv_folder))
     return records.where("reason IS NULL").select("file_id", "export_date", *COLUMNS)
 
 

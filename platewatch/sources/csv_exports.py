@@ -7,7 +7,7 @@ out differently are read just the same, with a null ``export_date`` or ``file_id
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from platewatch.concurrency import together
 from platewatch.operators.cleaning import clean
-from platewatch.schema import CLEANED_ROW, HEADERS
+from platewatch.schema import CLEANED_ROW, COLUMNS, HEADERS
 from platewatch.sources import files
 from platewatch.sources.csv_records import list_files, read_records
 from platewatch.sources.csv_text import file_system
@@ -68,29 +68,26 @@ def file_identity() -> list[Column]:
     return [file_id.try_cast("bigint").alias("file_id"), day.try_cast("date").alias("export_date")]
 
 
-def scan_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
-    """`parse_files` for all CSV files at or below ``path``."""
-    return parse_files(list_files(spark.read, path), encoding)
-
-
-def parse_files(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """Every record of the files from `list_files`, with the twenty columns as raw text.
+def scan_csv(
+    listed: DataFrame, encoding: str = LATIN_1, columns: Sequence[str] = COLUMNS
+) -> DataFrame:
+    """Every record of the files from `list_files`, with the ``columns`` as raw text.
 
     ``reason`` is null for a sound record and says what is wrong with a broken ``record``.
     """
-    return read_records(listed.select("*", *file_identity()), HEADERS, encoding)
+    headers = {name: HEADERS[name] for name in columns}
+    return read_records(listed.select("*", *file_identity()), headers, encoding)
 
 
-def accepted_rows(records: DataFrame) -> DataFrame:
-    """The sound records of `scan_csv`, cleaned and typed."""
-    return clean(records.where("reason IS NULL").drop("reason", "record"))
+def accepted_rows(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """The sound records of the listed files, cleaned and typed."""
+    return clean(scan_csv(listed, encoding).where("reason IS NULL").drop("reason", "record"))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The broken records of `scan_csv`, with their file and what is wrong with them."""
-    return records.where("reason IS NOT NULL").select(
-        "file", "file_id", "export_date", "reason", "record"
-    )
+def rejected_records(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """The broken records of the listed files and what is wrong with them, in few partitions."""
+    broken = scan_csv(listed, encoding, COLUMNS[:1]).where("reason IS NOT NULL")
+    return broken.select("file", "file_id", "export_date", "reason", "record").hint("rebalance")
 
 
 @dataclass(frozen=True)
@@ -113,11 +110,11 @@ def load_store(
 
     Fails if the store does not give back as many rows as were accepted.
     """
-    records = scan_csv(spark, csv_path, encoding)
-    accepted = accepted_rows(records).drop("file")
+    listed = list_files(spark.read, csv_path)
+    accepted = accepted_rows(listed, encoding).drop("file")
     (store, rows), rejected = together(
         spark,
         lambda: write_counted(accepted, table_path(target, "store", format), format),
-        lambda: publish(rejected_records(records).hint("rebalance"), target, "rejected_records"),
+        lambda: publish(rejected_records(listed, encoding), target, "rejected_records"),
     )
     return Load(store, rejected, rows)

@@ -99,7 +99,7 @@ def parse(content: bytes, encoding: str, names: Sequence[str]) -> pa.Table:
     utf8, lone_crs = _LONE_CR.subn(_CR_STAND_IN.encode(), utf8)
     header = _FIRST_RECORD.match(utf8).group()
     # This last line is too wide on its own. After an unclosed quote it ends that record instead.
-    closer = 'x"' + "," * len(header)
+    closer = 'x"' + "," * (header.count(b",") + 1)
     table, ragged = _read(utf8 + closer.encode() + b"\n", names)
 
     short, broken = [], []

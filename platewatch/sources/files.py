@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds since 1970; 0 if there is none."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root spelled out, so that it means the same on every machine."""
     system, location = _locate(spark, path)

@@ -39,6 +39,12 @@ def table_path(folder: str, name: str, format: str = "parquet") -> str:
     return f"{str(folder).rstrip('/')}/{name}.{format}"
 
 
+def written_at(spark: SparkSession, folder: str, name: str) -> int:
+    """When a table was last written; 0 if there is none. Object stores date only the marker."""
+    path = table_path(folder, name)
+    return files.modified_at(spark, f"{path}/_SUCCESS") or files.modified_at(spark, path)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
     """Raise a `ValueError` naming the ``columns`` that ``df`` lacks."""
     present = set(df.columns)

@@ -30,13 +30,12 @@ def load_arriving_files(
             path = f"{table_path(runner.target, name)}/batch={batch_id}"
             write_full_refresh(df, path, partition_by=partition_by)
 
-        records = csv_exports.parse_files(listed, encoding)
-        rejects = csv_exports.rejected_records(records)
+        accepted = csv_exports.accepted_rows(listed, encoding)
         names = listed.select("file", *csv_exports.file_identity())
         together(
             listed.sparkSession,
-            lambda: save(csv_exports.accepted_rows(records), "streamed_store", "export_date"),
-            lambda: save(rejects.hint("rebalance"), "streamed_rejects"),
+            lambda: save(accepted, "streamed_store", "export_date"),
+            lambda: save(csv_exports.rejected_records(listed, encoding), "streamed_rejects"),
             lambda: save(names.hint("rebalance"), "streamed_files"),
         )
 

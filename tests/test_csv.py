@@ -9,6 +9,7 @@ import pytest
 from platewatch import settings
 from platewatch.plans import loading
 from platewatch.sources.csv_exports import scan_csv
+from platewatch.sources.csv_records import list_files
 from tests import messy
 from tests.support import assert_same_rows, cleaned, configured, csv_bytes, keyed, rows_of
 
@@ -16,6 +17,10 @@ from tests.support import assert_same_rows, cleaned, configured, csv_bytes, keye
 IN_BLOCKS = {settings.WHOLE_FILE_BYTES.key: 7}
 
 
+def scan(spark, folder):
+    return scan_csv(list_files(spark.read, str(folder)))
+
+
 @pytest.mark.parametrize("limits", [{}, IN_BLOCKS], ids=["whole", "in_blocks"])
 def test_random_text_is_cut_as_the_standard_library_cuts_it(spark, tmp_path, limits):
     dice = random.Random(3)
@@ -31,14 +36,14 @@ def test_random_text_is_cut_as_the_standard_library_cuts_it(spark, tmp_path, lim
         expected += [{"file_id": file_id, "dba": row[0], "street": row[2]} for row in padded]
 
     with configured(spark, limits):
-        rows = rows_of(scan_csv(spark, str(tmp_path)).select("file_id", "dba", "street", "reason"))
+        rows = rows_of(scan(spark, tmp_path).select("file_id", "dba", "street", "reason"))
     assert_same_rows([row for row in rows if row.pop("reason") is None], expected)
     assert len(rows) - len(expected) == too_wide > 0
 
 
 def test_a_lone_carriage_return_is_text(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'DBA,STREET\r\na\rb,"c\rd"\r\ne\r\r\n')
-    rows = scan_csv(spark, str(tmp_path)).select("dba", "street").collect()
+    rows = scan(spark, tmp_path).select("dba", "street").collect()
     assert dict(rows) == {"a\rb": "c\rd", "e\r": None}
 
 
@@ -64,7 +69,7 @@ def test_a_huge_field_in_an_oddly_named_file_is_read_whole(spark, tmp_path, limi
     row = {"camis": 1, "violation_description": description}
     (tmp_path / "all rows [v2].CSV").write_bytes(csv_bytes([row]))
     with configured(spark, limits):
-        [record] = rows_of(scan_csv(spark, str(tmp_path)))
+        [record] = rows_of(scan(spark, tmp_path))
     assert (record["file_id"], record["violation_description"]) == (None, description)
 
 

@@ -4,10 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from platewatch.plans import site
+from platewatch.plans.inputs import Inputs
+from platewatch.schema import COLUMNS
 from platewatch.sources import scratch, tables
 from platewatch.sources.journal import Journal
 from platewatch.sources.keyed_table import KeyedTable
-from tests.support import configured, frame
+from tests.support import add_rows, configured, frame, ids, inspection, write_tables
 
 SCHEMA = "key string, value bigint"
 
@@ -60,3 +63,20 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
         expected |= dict.fromkeys(keys, batch)
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
     assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
+
+
+def test_saved_restaurants_are_used_until_newer_rows_arrive(spark, tmp_path):
+    source = write_tables(tmp_path, inspections=[inspection(1)])
+    site.build_restaurants(spark, source, source)
+    assert "restaurants.parquet" in Inputs(spark, source).restaurants().inputFiles()[0]
+    add_rows(source, "inspections", [inspection(2)])
+    assert ids(Inputs(spark, source).restaurants()) == {1, 2}
+
+
+def test_one_file_with_extra_columns_is_cleaned_by_all_tasks(spark, tmp_path):
+    texts = [f"md5(string(id)) AS {name}" for name in reversed(COLUMNS[1:])]
+    rows = spark.range(2500, numPartitions=1).selectExpr(*texts, "id AS camis", "0 AS ward")
+    tables.publish(rows, str(tmp_path), "inspections")
+    cleaned = Inputs(spark, str(tmp_path)).cleaned
+    assert (tuple(cleaned.columns), ids(cleaned)) == (COLUMNS, set(range(2500)))
+    assert cleaned.selectExpr("spark_partition_id()").distinct().count() == 8
