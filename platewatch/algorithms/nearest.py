@@ -12,9 +12,10 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import lane_count, lookup_join
 from platewatch.algorithms.ordered import top_per_group
 from platewatch.functions.geo import distance_m, space_coordinates
+from platewatch.settings import GROUP_ROWS
 from platewatch.sources.scratch import materialize
 
 _AXES = "xyz"
@@ -93,6 +94,13 @@ def _visit(probes: DataFrame, cubes: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _worth_descending(visits: DataFrame) -> bool:
+    """Whether measuring to every place in these cubes would cost more than another pass."""
+    spark = visits.sparkSession
+    pairs, fullest = visits.selectExpr("zeroifnull(sum(places))", "zeroifnull(max(places))").first()
+    return fullest > GROUP_ROWS.of(spark) or pairs > GROUP_ROWS.of(spark) * lane_count(spark)
+
+
 def nearest(
     seekers: DataFrame, places: DataFrame, count: int, radius_m: float, crowded: int = 128
 ) -> DataFrame:
@@ -113,11 +121,13 @@ def nearest(
     cubes = materialize(members.groupBy(*_CUBE).agg(*map(F.expr, ["count(*) AS places", *box])))
 
     too_full = F.expr(f"places > {crowded} AND level < {levels[-1]}")
-    visits = [_visit(_first_probes(seekers, cubes, levels, count, radius_m), cubes, count)]
-    while not visits[-1].where(too_full).isEmpty():
-        visits.append(_visit(_parts(visits[-1].where(too_full)), cubes, count))
+    visits = _visit(_first_probes(seekers, cubes, levels, count, radius_m), cubes, count)
+    settled = []
+    while _worth_descending(visits.where(too_full)):
+        settled.append(visits.where(~too_full))
+        visits = _visit(_parts(visits.where(too_full)), cubes, count)
 
-    opened = functools.reduce(DataFrame.unionByName, visits).where(~too_full)
+    opened = functools.reduce(DataFrame.unionByName, settled, visits)
     members = members.withColumnsRenamed({name: f"place_{name}" for name in ("lat", "lng", *_AXES)})
     within_reach = (
         lookup_join(opened, members, _CUBE, "inner")

@@ -7,6 +7,7 @@ so it is applied by a join and never has to fit in one machine's memory.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.hints import spread
 from platewatch.algorithms.joins import lookup_join
 from platewatch.functions.text import plain_name
 from platewatch.sources.scratch import materialize
@@ -48,6 +49,7 @@ def predict(restaurants: DataFrame, model: DataFrame) -> DataFrame:
     clues = (
         named.select("name")
         .distinct()
+        .transform(spread, "name")
         .selectExpr("name", f"explode(array_append({_CLUES}, '{_ANY_NAME}')) AS clue")
     )
     verdicts = (

@@ -2,7 +2,8 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.models import linear
@@ -82,21 +83,13 @@ def predict_risk(examples: DataFrame, model: DataFrame) -> DataFrame:
     return examples.withColumn("probability", 1 / (1 + odds))
 
 
-def risk_quality(predicted: DataFrame, bins: int = 10_000) -> DataFrame:
-    """One row: the area under the ROC curve, to within ``bins``, and how well shares are met."""
-    histogram = predicted.groupBy(F.expr(f"floor(probability * {bins})").alias("bin")).agg(
-        F.expr("count_if(had_critical) AS critical"),
-        F.expr("count_if(NOT had_critical) AS other"),
-        F.expr("sum(probability) AS expected"),
-    )
-    ranked = histogram.withColumn("others_so_far", F.sum("other").over(Window.orderBy("bin")))
-    return ranked.selectExpr(
-        "coalesce(sum(critical + other), 0) AS visits",
-        "try_divide(sum(critical * (others_so_far - other / 2)),"
-        " double(sum(critical)) * sum(other)) AS area_under_roc",
-        "sum(expected) / sum(critical + other) AS mean_probability",
-        "sum(critical) / sum(critical + other) AS critical_share",
-    )
+def risk_quality(predicted: DataFrame) -> DataFrame:
+    """One row: the area under the ROC curve, and the predicted share beside the true one."""
+    outcomes = predicted.selectExpr("probability", "double(had_critical) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    return outcomes.selectExpr(
+        "count(*) AS visits", "avg(probability) AS mean_probability", "avg(label) AS critical_share"
+    ).withColumn("area_under_roc", F.lit(area))
 
 
 def _with_forecast(examples: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -108,6 +108,7 @@ def position_repairs(
 
     It comes from the newest of their rows with the same address that lands near the borough,
     reading a decimal comma as a point and, if that is what it takes, with the axes ``swapped``.
+    A restaurant of an unknown borough is left alone, as there is nothing to measure it against.
     """
 
     def near(lat: str, lng: str) -> Column:

@@ -30,6 +30,7 @@ _RANKINGS = {
     ),
 }
 _MAXIMA = ("newest", *_RANKINGS)
+_KNOWN_GRADE = ("newest_graded.grade AS grade", "newest_grade_dated.grade_date AS grade_date")
 _OVERLAID = ("inspection_date", "inspection_type", "action", "score", "critical_flag")
 
 
@@ -44,11 +45,11 @@ def recency_key(fields: Sequence[str]) -> Column:
 
 def summarize(
     cleaned: DataFrame,
-    attributes: Sequence[str] = ATTRIBUTES,
+    fields: Sequence[str] = RECENCY,
     within: Sequence[str] = (),
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per restaurant, what `current_records` needs and the aggregates in ``also``.
+    """Per restaurant: the newest row's ``fields``, the other maxima, and the aggregates ``also``.
 
     Spark drops the maxima that a query leaves unused. This works on streams too.
     """
@@ -57,7 +58,7 @@ def summarize(
         for name, (competes, fields) in _RANKINGS.items()
     ]
     return (
-        cleaned.withColumn("row", recency_key([*ENTRY_FIELDS, *attributes]))
+        cleaned.withColumn("row", recency_key(["score", *fields]))
         .groupBy(*within, "camis")
         .agg(F.expr("max(row) AS newest"), *maxima, F.expr("count(*) AS history_size"), *also)
     )
@@ -76,8 +77,7 @@ def current_records(summaries: DataFrame, attributes: Sequence[str] = ATTRIBUTES
     return summaries.selectExpr(
         "*",
         *[f"newest.{name} AS {name}" for name in attributes],
-        "newest_graded.grade AS grade",
-        "newest_grade_dated.grade_date AS grade_date",
+        *_KNOWN_GRADE,
         "coalesce(last_issued.grade, newest_graded.grade) AS shown_grade",
         "newest_scored.score AS latest_score",
         f"IF(newest.inspection_date IS NOT NULL, struct({entry}), NULL) AS latest_inspection",
@@ -93,7 +93,7 @@ def roll_up(
     ``history_size``, the struct ``latest_inspection`` and ``latest_score``, which is the score of
     the last visit that has one.
     """
-    return current_records(summarize(cleaned, attributes, within), attributes)
+    return current_records(summarize(cleaned, [*ENTRY_FIELDS, *attributes], within), attributes)
 
 
 def latest_attributes(cleaned: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def latest_attributes(cleaned: DataFrame) -> DataFrame:
 
 def latest_known_grade(cleaned: DataFrame) -> DataFrame:
     """Each restaurant's newest grade and newest grade date, which may be of different rows."""
-    return roll_up(cleaned).select("camis", "grade", "grade_date")
+    return summarize(cleaned, fields=[]).selectExpr("camis", *_KNOWN_GRADE)
 
 
 def regrade_by_grade_date(restaurants: DataFrame) -> DataFrame:

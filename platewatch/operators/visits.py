@@ -26,6 +26,15 @@ VISIT_COLUMNS = (
 # Among rows of one day, the first non-empty grade in recency order.
 _ISSUED = "max(IF(grade <> '', struct(grade_date, grade), NULL))"
 
+# How each column of the findings adds up over a visit.
+_PER_VISIT = {
+    "violation_code": "count(violation_code) AS citations",
+    "critical": "count_if(critical AND violation_code IS NOT NULL) AS critical_citations",
+    "score": "max(score) AS score",
+    "issued": "max(issued).grade AS grade",
+    "reinspection": "bool_or(reinspection) AS reinspection",
+}
+
 
 def by_date() -> WindowSpec:
     """A restaurant's visits, oldest first."""
@@ -56,30 +65,22 @@ def findings(cleaned: DataFrame) -> DataFrame:
 
 
 def citations(findings: DataFrame) -> DataFrame:
-    """One row per citation; it is ``critical`` if any of its rows is."""
-    return findings.where("violation_code IS NOT NULL").select(*VISIT, "violation_code", "critical")
+    """The findings that are citations. One is ``critical`` if any of its rows is."""
+    return findings.where("violation_code IS NOT NULL").drop("reinspection", "score", "issued")
 
 
 def visits(findings: DataFrame) -> DataFrame:
-    """One row per visit: the `VISIT_COLUMNS`, and whether it was a ``reinspection``."""
+    """One row per visit: the `VISIT_COLUMNS`, and whether it was a ``reinspection``.
+
+    What rests on a column that was dropped from the findings is left out.
+    """
+    totals = [F.expr(total) for name, total in _PER_VISIT.items() if name in findings.columns]
     previous_date = F.lag("inspection_date").over(by_date())
-    return (
-        findings.groupBy(*VISIT)
-        .agg(
-            F.expr("count(violation_code) AS citations"),
-            F.expr("count_if(critical AND violation_code IS NOT NULL) AS critical_citations"),
-            F.expr("max(score) AS score"),
-            F.expr("max(issued).grade AS grade"),
-            F.expr("bool_or(reinspection) AS reinspection"),
-        )
-        .withColumns(
-            {
-                "visit_number": F.row_number().over(by_date()).cast("bigint"),
-                "days_since_previous": F.datediff("inspection_date", previous_date),
-            }
-        )
-        .select(*VISIT_COLUMNS, "reinspection")
-    )
+    sequence = {
+        "visit_number": F.row_number().over(by_date()).cast("bigint"),
+        "days_since_previous": F.datediff("inspection_date", previous_date),
+    }
+    return findings.groupBy(*VISIT).agg(*totals).withColumns(sequence)
 
 
 def outcomes(cleaned: DataFrame) -> DataFrame:

@@ -67,23 +67,24 @@ def violation_code_catalog(
 
 def repeat_violations(spark: SparkSession, source: str) -> DataFrame:
     """Find the violations that a restaurant was cited for at several visits in a row."""
-    return violations.repeat_violations(Inputs(spark, source).findings)
+    return violations.repeat_violations(Inputs(spark, source).findings("critical"))
 
 
 def reinspection_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Follow each visit with critical violations to its re-inspection and tell what was fixed."""
-    return violations.reinspection_outcomes(Inputs(spark, source).findings)
+    findings = Inputs(spark, source).findings("critical", "score", "reinspection")
+    return violations.reinspection_outcomes(findings)
 
 
 def top_violations_by_cuisine(spark: SparkSession, source: str) -> DataFrame:
     """Rank the ten most cited violations of each cuisine against the city's rate."""
     inputs = Inputs(spark, source)
-    return violations.top_by_cuisine(inputs.findings, inputs.restaurants(["cuisine"]))
+    return violations.top_by_cuisine(inputs.findings(), inputs.restaurants(["cuisine"]))
 
 
 def frequent_violation_sets(spark: SparkSession, source: str) -> DataFrame:
     """Find the sets of two to four violations that are often cited at one visit."""
-    return violations.cited_together(Inputs(spark, source).findings)
+    return violations.cited_together(Inputs(spark, source).findings())
 
 
 def approx_cited_restaurants(

@@ -98,10 +98,10 @@ class Inputs:
         """The visits with only their score and grade."""
         return visits.outcomes(self.cleaned)
 
-    @cached_property
-    def findings(self) -> DataFrame:
-        """One row per visit and violation code, as a stored table."""
-        return materialize(visits.findings(self.cleaned))
+    def findings(self, *columns: str) -> DataFrame:
+        """A stored table with one row per visit and violation code, and just these ``columns``."""
+        found = visits.findings(self.cleaned)
+        return materialize(found.select(*visits.VISIT, "violation_code", *columns))
 
     @property
     def neighborhoods(self) -> DataFrame:

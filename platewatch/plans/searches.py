@@ -30,9 +30,10 @@ def search_restaurants(
     found = find_restaurants(
         inputs.saved_restaurants(), neighborhoods, borough, cuisine, grade, search, limit
     )
-    found = materialize(maps.with_pin_position(found, inputs.centroids))
+    pinned = maps.with_pin_position(found, inputs.centroids)
+    found = materialize(pinned.withColumn("page", F.lit(0)))
     publish(maps.pins(found), target, "search_pins", "json")
-    cards = found.select(*pages.card_columns(), "lat", "lng", F.lit(0).alias("page"))
+    cards = found.select(*pages.card_columns(), "lat", "lng", "page")
     listed = numbered(cards, ["page"], [list_order()])
     results = listed.select("position", *_LISTED_COLUMNS, "lat", "lng")
     return publish(results, target, "search_results", "json")

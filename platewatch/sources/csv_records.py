@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from platewatch.algorithms.hints import spread
-from platewatch.settings import WHOLE_FILE_BYTES
+from platewatch.settings import WHOLE_FILE_BYTES, parallelism
 from platewatch.sources.csv_text import (
     block_as_file,
     ends_in_quotes,
@@ -29,6 +29,7 @@ from platewatch.sources.csv_text import (
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _BATCH_ROWS = 10_000
+_TASK_BYTES = 128 << 20
 
 
 def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -71,10 +72,14 @@ def read_records(listed: DataFrame, headers: Mapping[str, str], encoding: str) -
         with open_file(block["file"]) as file:
             return block_as_file(file, block["start"], block["stop"], block["starts_open"])
 
-    records = records_of(listed.where("NOT large"), lambda file: file["content"])
-    large = listed.where("large").select(*kept, "length")
-    if large.count() == 0:
+    # Spark plans a task for every few dozen files however tiny they are; go by their bytes instead.
+    sizes = listed.selectExpr("count_if(large)", "zeroifnull(sum(length) FILTER (WHERE NOT large))")
+    large_files, small_bytes = sizes.first()
+    tasks = max(parallelism(listed.sparkSession), small_bytes // _TASK_BYTES)
+    records = records_of(listed.where("NOT large").coalesce(tasks), lambda file: file["content"])
+    if large_files == 0:
         return records
+    large = listed.where("large").select(*kept, "length")
     return records.union(records_of(_blocks(large), content_of_block))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.hints import spread
 from platewatch.concurrency import together
 from platewatch.sources import csv_exports, files
 from platewatch.sources.csv_records import list_files
@@ -25,19 +26,25 @@ def load_arriving_files(
     A batch that is run again after a stop rewrites its own folders, so no file counts twice.
     """
 
-    def load(listed: DataFrame, batch_id: int) -> None:
-        def save(df: DataFrame, name: str, *partition_by: str) -> None:
-            path = f"{table_path(runner.target, name)}/batch={batch_id}"
-            write_full_refresh(df, path, partition_by=partition_by)
+    def save(df: DataFrame, name: str, batch_id: int, *partition_by: str) -> None:
+        path = f"{table_path(runner.target, name)}/batch={batch_id}"
+        write_full_refresh(df, path, partition_by=partition_by)
 
-        accepted = csv_exports.accepted_rows(listed, encoding)
-        names = listed.select("file", *csv_exports.file_identity())
-        together(
-            listed.sparkSession,
-            lambda: save(accepted, "streamed_store", "export_date"),
-            lambda: save(csv_exports.rejected_records(listed, encoding), "streamed_rejects"),
-            lambda: save(names.hint("rebalance"), "streamed_files"),
-        )
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Every action on a batch would read all its files again, even one that needs only names.
+        listed = spread(batch, "file").persist()
+        try:
+            accepted = csv_exports.accepted_rows(listed, encoding)
+            rejected = csv_exports.rejected_records(listed, encoding)
+            names = listed.select("file", *csv_exports.file_identity()).hint("rebalance")
+            together(
+                listed.sparkSession,
+                lambda: save(accepted, "streamed_store", batch_id, "export_date"),
+                lambda: save(rejected, "streamed_rejects", batch_id),
+                lambda: save(names, "streamed_files", batch_id),
+            )
+        finally:
+            listed.unpersist()
 
     arriving = list_files(runner.reader(), csv_folder)
     runner.run(arriving.writeStream.foreachBatch(load), "streamed_store")

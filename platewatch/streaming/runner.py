@@ -13,9 +13,11 @@ from platewatch.sources.tables import table_path
 
 FILES_PER_BATCH = 5000
 
-# Late and repeated rows are honored without a time limit, so state must be able to outgrow the
-# executors' memory, and a batch should save only what it changed.
-_STATE_ON_DISK = {
+_STREAM_DEFAULTS = {
+    # Spark would otherwise start a task for every single file of a batch just to look at it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Late and repeated rows are honored without a time limit, so state must be able to outgrow
+    # the executors' memory, and a batch should save only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,11 +26,11 @@ _STATE_ON_DISK = {
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in here keep their state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings above for a while, except those that the session has set itself."""
+    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, _STREAM_DEFAULTS[key])
     try:
         yield
     finally:
@@ -62,12 +64,12 @@ class StreamRunner:
         """Start ``writer`` with the checkpoint called ``name``, and wait for it to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.target}/checkpoints/{name}")
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             query = writer.trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the stream's rows to the table ``name``, and return that table."""

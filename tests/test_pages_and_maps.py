@@ -82,6 +82,8 @@ def test_positions_are_repaired_from_rows_with_the_same_address(spark, tmp_path)
         row(4, "01-01-2024", None, None),
         row(4, "01-01-2023", "40.7", "-73.8", street="Old St"),
         row(5, "01-01-2024", "40.7", "-73.8"),
+        row(6, "01-01-2024", "40.7", "-73.8") | {"boro": "0"},
+        row(6, "01-01-2023", "40.7", "-73.8"),
     ]
     repairs = keyed(audits.position_repairs(spark, write_tables(tmp_path, inspections=rows)))
     assert {camis: (row["lat"], row["lng"], row["swapped"]) for camis, row in repairs.items()} == {

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewatch.operators import history, rollup, search
-from platewatch.plans import loading, site
+from platewatch.plans import analytics, loading, searches, site, steps
 from platewatch.plans.inputs import Inputs
 from tests.support import (
     assert_same_rows,
@@ -83,6 +83,18 @@ def test_one_shuffle_and_no_python(spark, small_city, operator):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "unread"),
+    [
+        (steps.latest_known_grade, "violation_description"),
+        (analytics.grade_periods, "violation_code"),
+        (searches.facet_counts, "latitude"),
+    ],
+)
+def test_columns_that_cannot_matter_are_not_read(spark, small_city, job, unread):
+    assert unread not in physical_plan(job(spark, small_city)).partition("FileScan")[2]
+
+
 def test_an_id_lookup_reaches_the_scan(spark, small_city):
     plan = physical_plan(search.lookup_by_id(Inputs(spark, small_city).restaurants(), "42"))
     assert "EqualTo(camis,42)" in plan
