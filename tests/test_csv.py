@@ -1,5 +1,6 @@
 """Reading CSV exports. The broken files here are made up for the tests."""
 
+import collections
 import csv
 import io
 import random
@@ -8,6 +9,7 @@ import pytest
 
 from platewatch import settings
 from platewatch.plans import loading
+from platewatch.sources import csv_text
 from platewatch.sources.csv_exports import scan_csv
 from platewatch.sources.csv_records import list_files
 from tests import messy
@@ -41,6 +43,25 @@ def test_random_text_is_cut_as_the_standard_library_cuts_it(spark, tmp_path, lim
     assert len(rows) - len(expected) == too_wide > 0
 
 
+def test_the_blocks_of_any_file_hold_each_of_its_records_once():
+    def records(content: bytes) -> collections.Counter:
+        rows = csv_text.parse(content, "latin-1", ["A", "B"]).to_pylist()
+        return collections.Counter(tuple(row.values()) for row in rows)
+
+    dice = random.Random(1)
+    for _ in range(300):
+        header = dice.choice(["A,B\n", '\r\n\nB,"A",C\r\n', '"A\nx",B\n', ""])
+        noise = dice.choices(["a", "é", ",", '"', '""', "\n", "\r\n"], k=dice.randint(0, 25))
+        content = (header + "".join(noise)).encode("latin-1")
+        size, in_quotes, found = dice.randint(1, 9), False, collections.Counter()
+        for start in range(0, len(content), size):
+            block = start, start + size
+            found += records(csv_text.block_as_file(io.BytesIO(content), *block, in_quotes))
+            lines = csv_text.lines_between(io.BytesIO(content), *block)
+            in_quotes = csv_text.ends_in_quotes(lines, in_quotes)
+        assert found == records(content)
+
+
 def test_a_lone_carriage_return_is_text(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'DBA,STREET\r\na\rb,"c\rd"\r\ne\r\r\n')
     rows = scan(spark, tmp_path).select("dba", "street").collect()
