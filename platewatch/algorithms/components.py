@@ -1,19 +1,20 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the node with the lowest hash among itself and its neighbors.
-That shrinks the graph by a constant factor whatever its shape, so even one long chain takes only
-logarithmically many passes. What is left once it fits in a task is labeled there.
+In each pass every node merges into the node with the lowest hash that it is seen to reach, until
+no edge is left. That shrinks the graph by a constant factor whatever its shape, so even one long
+chain takes only logarithmically many passes. Like a partial aggregate, each task first follows
+the edges within a batch of its own rows, which often saves most of those passes.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.settings import TASK_EDGES
-from platewatch.sources.scratch import materialize
+from platewatch.sources.scratch import materialize, release
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -24,16 +25,30 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the node it merges into, as its ``component`` so far."""
-    leader = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.concatenate([batch["hash_a"], batch["hash_b"]])
+            _, firsts, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes = np.concatenate([batch["a"], batch["b"]])[firsts]
+            leaders, ends = np.arange(len(nodes)), ranks.reshape(2, -1)
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+                while (leaders[leaders] != leaders).any():
+                    leaders = leaders[leaders]
+                ends = leaders[ends]
+            yield pa.record_batch({"node": nodes, "leader": nodes[leaders]})
+
     return materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{leader} AS leader")
+        edges.selectExpr("*", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(lowest_in_reach, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
     )
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where ``labels`` has one."""
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where stored ``labels`` have one."""
     return (
         lookup_join(df, labels.toDF(column, "_label"), [column])
         .withColumn(column, F.coalesce("_label", column))
@@ -41,47 +56,34 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     )
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        columns = {"node": list(parents), "component": [root(node) for node in parents]}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-
-    return materialize(edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by ``edges`` (``a``, ``b``), its ``component``.
 
-    A component is named after its least node.
+    A component is named after its least node. The result is a stored table.
     """
-    edges = _simple(edges)
+    edges = _simple(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     passes = []
-    while edges.count() > TASK_EDGES.of(edges.sparkSession):
-        passes.append(_leaders(edges, seed=len(passes)))
-        edges = _simple(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
-
-    labels = _label_in_one_task(edges)
+    while not edges.isEmpty():
+        # Two passes under one hash order collapse a star of any size.
+        passes.append(_leaders(edges, seed=len(passes) // 2))
+        merged = _simple(relabel(relabel(edges, "a", passes[-1]), "b", passes[-1]))
+        release(edges)
+        edges = merged
     if not passes:
-        return labels
+        return edges.toDF("node", "component")
+
+    labels = passes.pop()
     for leaders in reversed(passes):
-        labels = materialize(_relabel(leaders, "component", labels))
+        followed = materialize(relabel(leaders, "component", labels))
+        release(leaders, labels)
+        labels = followed
     least = labels.groupBy("component").agg(F.min("node"))
-    return materialize(_relabel(labels, "component", least))
+    named = materialize(relabel(labels, "component", least))
+    release(edges, labels)
+    return named
 
 
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of the column ``node``; a node without edges is its own."""
     labeled = df.withColumn("component", F.col(node))
-    return _relabel(labeled, "component", connected_components(edges))
+    return relabel(labeled, "component", connected_components(edges))

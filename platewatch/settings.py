@@ -25,9 +25,6 @@ BROADCAST_ROWS = Limit("spark.platewatch.maxBroadcastRows", 1_000_000)
 # A CSV file with more bytes than this is read by several tasks, in blocks of this size.
 WHOLE_FILE_BYTES = Limit("spark.platewatch.maxWholeFileBytes", 32 << 20)
 
-# A graph with more edges than this is contracted across the cluster before it is labeled.
-TASK_EDGES = Limit("spark.platewatch.maxTaskEdges", 200_000)
-
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""

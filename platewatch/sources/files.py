@@ -75,3 +75,9 @@ def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that the caller itself made in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -3,11 +3,14 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources import files
 
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
@@ -38,4 +41,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders made by this module are ever removed.
+    """
+    for table in tables:
+        if (folder := _FOLDERS.pop(table, None)) is not None:
+            files.remove_folder(table.sparkSession, folder)

@@ -23,7 +23,6 @@ AS_IF_HUGE = {
     settings.GROUP_ROWS.key: 5,
     settings.BROADCAST_BYTES.key: -1,
     settings.WHOLE_FILE_BYTES.key: 2000,
-    settings.TASK_EDGES.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 2,
 }
