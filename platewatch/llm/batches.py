@@ -33,10 +33,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text())
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of ``texts`` that hold about `CHUNK_BYTES` each."""
+def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of ``texts`` that hold about ``chunk_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy()
-    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
@@ -47,14 +47,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def map_chunks(
-    df: DataFrame, work: Callable[[pa.RecordBatch], Mapping[str, Any]], schema: str
+    df: DataFrame,
+    work: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The columns that ``work`` returns for each chunk of rows, whose ``text`` is never null."""
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunk_ranges(batch["text"]):
+            for rows in chunk_ranges(batch["text"], chunk_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), fields)
 
     return df.mapInArrow(run, schema)

@@ -92,7 +92,7 @@ def _training_runs(docs: DataFrame, max_documents: int) -> pa.Table:
     chosen = (
         labelled.dropna()
         .select("doc_id", "lang", turn.alias("turn"))
-        .where(F.col("turn") <= max_documents // 4 + 1)
+        .where(F.col("turn") <= -(-max_documents // 4))
         .orderBy("turn", "lang")
         .limit(max_documents)
     )
@@ -121,7 +121,7 @@ def _lexicon(words: pa.StringArray) -> pa.StringArray:
     return counted.sort("descending", by="counts").field("values")[:_LEXICON_WORDS]
 
 
-def fit_language_model(docs: DataFrame, max_documents: int = 3996) -> LanguageModel:
+def fit_language_model(docs: DataFrame, max_documents: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents`` documents.
 
     No language takes more than a quarter of that sample. Rows with a null id, language or text
@@ -170,7 +170,8 @@ class _Tagger:
     def _describe(self, words: pa.StringArray) -> pa.FixedSizeListArray:
         """Per word, 1 if it has a letter, and then its emissions."""
         cells, bounds = _features(words, self._model.lexicons)
-        rows = np.column_stack([np.diff(bounds) > 0, _emissions(self._model.weights, cells, bounds)])
+        emissions = _emissions(self._model.weights, cells, bounds)
+        rows = np.column_stack([np.diff(bounds) > 0, emissions])
         return pa.FixedSizeListArray.from_arrays(rows.reshape(-1), rows.shape[1])
 
     def tag(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

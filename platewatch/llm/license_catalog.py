@@ -29,8 +29,8 @@ _RESTRICTIVE = {
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
-    "GPL-2.0": ["GPLv2", "GNU General Public License v2.0", "GNU General Public License, version 2"],
-    "GPL-3.0": ["GPLv3", "GNU General Public License v3.0", "GNU General Public License, version 3"],
+    "GPL-2.0": ["GPLv2", "GNU GPL v2", "GNU General Public License, version 2"],
+    "GPL-3.0": ["GPLv3", "GNU GPL v3", "GNU General Public License, version 3"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["LGPLv3", "GNU Lesser General Public License, version 3"],
     "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"],
@@ -41,7 +41,7 @@ _SUBJECTS = ("", "This work is", "This project is", "This file is", "This softwa
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
-ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def _wordings(license: str, other_names: Sequence[str]) -> Iterator[str]:
@@ -68,7 +68,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for license, names in (_PERMISSIVE | _RESTRICTIVE).items()
         for text in _wordings(license, names)
     ]
-    rows.append({"license": ALL_RIGHTS_RESERVED, "permissive": False, "text": "All rights reserved"})
+    rows.append({"license": RESERVED, "permissive": False, "text": "All rights reserved"})
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 

@@ -6,8 +6,6 @@ of that form is hash-joined to the digests of known license texts and notices. T
 looked up, which finds license files, and so is each entire line, which finds notices in prose.
 """
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +61,9 @@ def _bare_lines(text: Column) -> Column:
 
 def _digest(bare: Column) -> Column:
     """The canonical digest of some or all `_bare_lines`; null if they hold nothing."""
-    joined = _replace(bare, "\n", "")
-    spelled = functools.reduce(lambda so_far, pair: _replace(so_far, *pair), _SPELLINGS.items(), joined)
+    spelled = joined = _replace(bare, "\n", "")
+    for variant, standard in _SPELLINGS.items():
+        spelled = _replace(spelled, variant, standard)
     return F.when(joined != "", F.unhex(F.sha2(spelled, 256))).alias("digest")
 
 

@@ -60,7 +60,9 @@ class _Encoder:
         return words.expand(self._memo(words.vocabulary))
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity: int
+) -> DataFrame:
     """Each document's token ids and then ``end_id``, in pieces of ``capacity`` and a shorter rest.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` within the document, ``length``, and the
@@ -107,8 +109,8 @@ def _slots(plan: Counter[Pattern]) -> pa.Table:
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number the rows of each ``length`` from 0, lane by lane, so a common length is shared out."""
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = rows.groupBy("length", "lane").count().withColumn("earlier", earlier_lanes)
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lanes = rows.groupBy("length", "lane").count().withColumn("earlier", so_far - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial"))
     joined = rows.join(lanes.hint("merge"), ["length", "lane"])
     return joined.select("row", "length", (F.col("earlier") + in_lane - 1).alias("rank"))
@@ -125,7 +127,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # Stored, so that the serial numbers, and with them the ranks, survive a retried task.
     rows = materialize(
         pieces.drop("sequence_id", "offset").selectExpr(
-            "struct(*) AS row", "bigint(length) AS length", "monotonically_increasing_id() AS serial"
+            "struct(*) AS row",
+            "bigint(length) AS length",
+            "monotonically_increasing_id() AS serial",
         )
     ).withColumn("lane", F.pmod(F.hash("serial"), F.lit(parallelism(spark))))
 
@@ -147,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its ``ids``, with ``doc_ids`` and ``offsets`` for attention masks."""
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")

@@ -47,7 +47,7 @@ _STRENGTH_STEP = 1 / 256
 
 
 def _repetition(items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per sequence, the share of items that repeat an earlier one, and that repeat the commonest."""
+    """Per sequence, the shares of items that repeat any earlier one, and the commonest one."""
     keys = np.sort(owners_of(bounds) << 32 | items)
     firsts = np.flatnonzero(changes(keys))
     owners, repeats = keys[firsts] >> 32, np.diff(firsts, append=len(keys)) - 1
@@ -188,5 +188,5 @@ def score_quality(
     strengths = materialize(map_chunks(texts_of(docs), rate, "doc_id bigint, strength double"))
     shift = math.log(pass_mark / (1 - pass_mark)) - _threshold(strengths, model, drop_share)
     score = 1 / (1 + F.exp(-F.col("strength") - shift))
-    predicted = (score >= pass_mark).cast("int")
-    return strengths.select("doc_id", score.alias("score"), predicted.alias("predicted"), "strength")
+    predicted = (score >= pass_mark).cast("int").alias("predicted")
+    return strengths.select("doc_id", score.alias("score"), predicted, "strength")

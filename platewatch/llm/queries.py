@@ -7,7 +7,18 @@ their result is its own evaluation. Bulky outputs are reported as digests.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.llm import exact_dedup, language, licenses, packing, quality, sentence_pieces
+from platewatch.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    sentence_pieces,
+    substring_dedup,
+    toxicity,
+)
 from platewatch.llm.training import held_out
 from platewatch.llm.vocabularies import read_vocabulary
 from platewatch.sources.tables import table_path
@@ -43,6 +54,14 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", fold, "score", "predicted", "strength")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, learned from ``labels.toxic``."""
+    docs, fold = _table(spark, source), held_out(folds=5, fold=0)
+    labels = _table(spark, source, "labels").where(~fold).selectExpr("doc_id", "toxic AS label")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    return scored.select("doc_id", fold, "score", "predicted")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, learned from the ``lang`` of the others."""
     docs, fold = _table(spark, source), held_out(folds=3, fold=1)
@@ -55,6 +74,23 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.find_exact_copies(_table(spark, source))
 
 
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, its group of texts that share three quarters of their 5-word shingles."""
+    return near_dedup.find_near_copies(_table(spark, source))
+
+
+def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """For each embedding, its group of vectors with the same label and a cosine of 0.98 or more."""
+    return embedding_dedup.find_similar_vectors(_table(spark, source, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has."""
+    cut = substring_dedup.remove_repeated_spans(_table(spark, source))
+    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def piece_round_trips(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = read_vocabulary(PIECE_MODEL, tokenizers)

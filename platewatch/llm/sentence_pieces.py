@@ -98,7 +98,8 @@ class PieceCodec:
         """Have the library encode the words among ``segments``, strung into short lines."""
         words = pc.and_not(pc.starts_with(segments, _SPACE), pc.ends_with(segments, _SPACE))
         spellings = segments.filter(words).to_numpy(zero_copy_only=False)
-        if lines := ["".join(line)[self._adds_space :] for line in itertools.batched(spellings, 32)]:
+        lines = ["".join(line)[self._adds_space :] for line in itertools.batched(spellings, 32)]
+        if lines:
             expected = itertools.chain.from_iterable(self._library.encode(lines, num_threads=1))
             _require_agreement(ids.filter(words).flatten().to_numpy().tolist(), list(expected))
 
@@ -139,7 +140,7 @@ class PieceCodec:
             texts = joined.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (data.decode(errors="surrogateescape") for data in joined.to_pylist())
-            texts = pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+            texts = pa.array([_STRAY_BYTE.sub(chr(0xFFFD), text) for text in escaped], pa.string())
         _require_agreement(texts[0].as_py(), self._library.decode(ids[0].as_py() or []) or "")
         return texts
 
