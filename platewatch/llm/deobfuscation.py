@@ -49,7 +49,7 @@ _MAYBE_SPELLED_OUT = r" \S {1,2}\S(\W|$)"
 
 # Channel costs in nats.
 _LOOKALIKE_COST = 3.0
-_LITERAL_SYMBOL_COST = 4.0
+_LITERAL_SYMBOL_COST = 3.5
 _PATTERNED_DROP_COST = 0.7
 _LONE_DROP_COST = 6.0
 
@@ -136,15 +136,18 @@ def _other_readings(points: np.ndarray, bounds: np.ndarray) -> list[tuple]:
     lengths, letters = np.diff(bounds), is_letter(points)
     in_word = np.repeat(sums(letters, bounds), lengths)
     owners = owners_of(bounds)
+    marked = np.pad(owners << 32 | points, 2, constant_values=-1)
 
     def equal_at(offset: int) -> np.ndarray:
-        marked = np.pad(owners << 32 | points, 2, constant_values=-1)
-        return marked[2:-2] == np.roll(marked, -offset)[2:-2]
+        return marked[2:-2] == marked[2 + offset :][: len(points)]
+
+    def is_followed(places: np.ndarray, by: np.ndarray) -> np.ndarray:
+        before = bounds_of(by)
+        return before[bounds[owners[places] + 1]] > before[places + 1]
 
     readings = []
     lookalikes = np.flatnonzero(in_word & _is_any(points, "".join(_LOOKALIKES)))
-    letters_before = bounds_of(letters)
-    is_inside = letters_before[bounds[owners[lookalikes] + 1]] > letters_before[lookalikes]
+    is_inside = is_followed(lookalikes, letters)
     for character, meanings in _LOOKALIKES.items():
         allowed = is_inside | (character not in _ONLY_INSIDE_WORDS)
         places = lookalikes[allowed & (points[lookalikes] == ord(character))]
@@ -154,7 +157,7 @@ def _other_readings(points: np.ndarray, bounds: np.ndarray) -> list[tuple]:
     readable[np.concatenate([places for places, _, _ in readings])] = True
     repeated = equal_at(-1) & readable
     filler = in_word & _is_any(points, _FILLERS)
-    filler[bounds[1:][lengths > 0] - 1] = False
+    filler[filler] = is_followed(np.flatnonzero(filler), readable)
     patterned = equal_at(-2) | np.where(filler, equal_at(2), equal_at(1) | np.roll(repeated, 2))
     readings.append((np.flatnonzero((repeated | filler) & patterned), -1, _PATTERNED_DROP_COST))
     readings.append((np.flatnonzero((repeated | filler) & ~patterned), -1, _LONE_DROP_COST))
@@ -163,7 +166,7 @@ def _other_readings(points: np.ndarray, bounds: np.ndarray) -> list[tuple]:
 
 def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The arcs for the characters of some tokens, in order: their places, readings and costs."""
-    is_symbol = _is_any(points, "".join(_LOOKALIKES)) & changes(points, owners_of(bounds))
+    is_symbol = _is_any(points, "".join(_LOOKALIKES))
     literal = (np.arange(len(points)), points, _LITERAL_SYMBOL_COST * is_symbol)
     arcs = [np.broadcast_arrays(*kind) for kind in (literal, *_other_readings(points, bounds))]
     places, readings, costs = map(np.concatenate, zip(*arcs))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +38,20 @@ _MAX_CUES = 4096
 _MIN_SUPPORT = 3
 _MIN_LIFT = 4
 
-# Each cue must explain more documents than this, which leaves the credit to a few.
-_CUE_PRICE = 1.0
-_EM_STEPS = 150
+# A cue's dose in a text is its count per hundred words, up to a limit. Every cue is charged as if
+# clean texts held a further dose of it, which favors one stem over its many words.
+_MAX_DOSE = 3.0
+_CUE_PRICE = 2.0
+_FITTING_STEPS = 200
+_MIN_POTENCY = 0.05
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, hashed cues with the chance that each offends, and a calibration."""
+    """The character model, the hashed cues with their potencies, and a calibration."""
 
     character_counts: np.ndarray
     cues: np.ndarray
-    chances: np.ndarray
+    potencies: np.ndarray
     calibration: np.ndarray
 
 
@@ -67,13 +71,13 @@ def _cues(tokens: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return cues.view(np.int64), owners[places]
 
 
-def _presence(words: Words, cues: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and cue, given numbered ``cues`` and the token of each."""
+def _occurrences(words: Words, cues: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text and cue in it, and how often, given numbered ``cues`` and the token of each."""
     bounds = bounds_of(np.bincount(tokens, minlength=len(words.vocabulary)))
     in_texts = words.expand(as_lists(cues[np.argsort(tokens, kind="stable")], bounds))
     pairs = np.sort(owners_of(list_bounds(in_texts)) << 32 | in_texts.flatten().to_numpy())
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
 
 
 def _likely_cues(sample: DataFrame) -> np.ndarray:
@@ -83,7 +87,7 @@ def _likely_cues(sample: DataFrame) -> np.ndarray:
         words = split_words(chunk["text"])
         hashes, tokens = _cues(words.vocabulary)
         numbers, distinct = pd.factorize(hashes)
-        return {"cue": distinct, "texts": np.bincount(_presence(words, numbers, tokens)[1])}
+        return {"cue": distinct, "texts": np.bincount(_occurrences(words, numbers, tokens)[1])}
 
     def counted(texts: DataFrame) -> DataFrame:
         return map_chunks(texts, count, "cue bigint, texts bigint", chunk_bytes=1 << 20)
@@ -101,43 +105,53 @@ def _likely_cues(sample: DataFrame) -> np.ndarray:
 
 
 def _fit_noisy_or(sample: DataFrame, cues: np.ndarray, rows: int) -> np.ndarray:
-    """By expectation-maximization, the chance that each cue by itself makes a document toxic."""
+    """The potency of each cue, if a text is clean with the chance exp(-sum of potency * dose)."""
 
-    def present(chunk: pa.RecordBatch) -> dict:
+    def measure(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
         hashes, tokens = _cues(words.vocabulary)
         numbers = pd.Index(cues).get_indexer(hashes)
-        texts, found = _presence(words, numbers[numbers >= 0], tokens[numbers >= 0])
+        texts, found, counts = _occurrences(words, numbers[numbers >= 0], tokens[numbers >= 0])
+        doses = np.minimum(100 * counts / words.counts[texts], _MAX_DOSE)
         bounds = bounds_of(np.bincount(texts, minlength=len(chunk)))
-        return {"label": chunk["label"], "cues": as_lists(found.astype(np.int32), bounds)}
-
-    listed = map_chunks(sample, present, "label boolean, cues array<int>")
-    table = hash_sample(listed, rows).toArrow()
-    seen = np.bincount(table["cues"].combine_chunks().flatten().to_numpy(), minlength=len(cues))
-    in_toxic = table.filter(table["label"])["cues"].combine_chunks()
-    found, bounds = in_toxic.flatten().to_numpy(), list_bounds(in_toxic)
-    chances, leak = np.full(len(cues), 0.1), 0.01
-    for step in range(_EM_STEPS):
-        toxic = 1 - (1 - leak) * np.exp(sums(np.log1p(-chances[found]), bounds))
-        credit = chances * np.bincount(found, np.repeat(1 / toxic, np.diff(bounds)), len(cues))
-        # The price rises slowly, or cues that share the credit at first would all drop out at once.
-        chances = np.maximum(credit - _CUE_PRICE * (step / _EM_STEPS) ** 2, 0) / (seen + 1)
-        leak = (np.sum(leak / toxic) + 0.5) / (len(table) + 1)
-    return chances
+        return {
+            "label": chunk["label"],
+            "cues": as_lists(found.astype(np.int16), bounds),
+            "doses": as_lists(doses.astype(np.float32), bounds),
+        }
+
+    def entries(texts: pa.Table) -> tuple[np.ndarray, ...]:
+        found, doses = texts["cues"].combine_chunks(), texts["doses"].combine_chunks()
+        return found.flatten().to_numpy(), doses.flatten().to_numpy(), list_bounds(found)
+
+    schema = "label boolean, cues array<smallint>, doses array<float>"
+    table = hash_sample(map_chunks(sample, measure, schema), rows).toArrow()
+    found, doses, bounds = entries(table.filter(pc.invert(table["label"])))
+    harmless, clean_texts = np.bincount(found, doses, len(cues)) + _CUE_PRICE, len(bounds)
+    found, doses, bounds = entries(table.filter(table["label"]))
+
+    # Damped multiplicative steps toward the greatest likelihood. The leak stands for unseen cues.
+    potencies, leak = np.full(len(cues), 0.1), 0.01
+    for _ in range(_FITTING_STEPS):
+        hazards = leak + sums(potencies[found] * doses, bounds)
+        gains = 1 / np.expm1(hazards.clip(1e-9, 50))
+        pull = np.bincount(found, np.repeat(gains, np.diff(bounds)) * doses, len(cues))
+        potencies *= (pull / harmless) ** 0.25
+        leak *= (gains.sum() / clean_texts) ** 0.25
+    return potencies
 
 
 class _Evidence:
     """How much of a restored text is made of ``cues``."""
 
-    def __init__(self, cues: np.ndarray, chances: np.ndarray):
-        self._cues, self._chances = pd.Index(cues), np.append(chances, 0)
+    def __init__(self, cues: np.ndarray, potencies: np.ndarray):
+        self._cues, self._potencies = pd.Index(cues), np.append(potencies, 0)
         self._memo = WordMemo(self._weigh)
 
     def _weigh(self, vocabulary: pa.StringArray) -> pa.Array:
         hashes, tokens = _cues(vocabulary)
-        weights = np.zeros(len(vocabulary))
-        np.maximum.at(weights, tokens, self._chances[self._cues.get_indexer(hashes)])
-        return pa.array(weights)
+        potencies = self._potencies[self._cues.get_indexer(hashes)]
+        return pa.array(-np.expm1(-np.bincount(tokens, potencies, len(vocabulary))))
 
     def __call__(self, restored: pa.StringArray) -> np.ndarray:
         """Per text: a constant, whether it has any cue, how many, and how densely."""
@@ -173,21 +187,21 @@ def fit_toxicity_model(
     labelled = labelled_texts(docs, labels, max_labels)
     sample = materialize(_restored(labelled, "label", character_counts))
     cues = _likely_cues(sample)
-    chances = _fit_noisy_or(sample, cues, max_labels)
-    cues, chances = cues[chances > 0], chances[chances > 0]
+    potencies = _fit_noisy_or(sample, cues, max_labels)
+    cues, potencies = cues[potencies >= _MIN_POTENCY], potencies[potencies >= _MIN_POTENCY]
 
     def weigh(chunk: pa.RecordBatch) -> dict:
-        rows = _Evidence(cues, chances)(chunk["text"])
+        rows = _Evidence(cues, potencies)(chunk["text"])
         return {"label": chunk["label"], "evidence": rows.tolist()}
 
     weighed = map_chunks(sample, weigh, "label boolean, evidence array<double>")
     table = hash_sample(weighed, max_labels).toArrow()
     release(sample)
     # The empty text is one more clean example.
-    blank = _Evidence(cues, chances)(pa.array([""]))
+    blank = _Evidence(cues, potencies)(pa.array([""]))
     evidence = np.vstack([as_matrix(table["evidence"], blank.size), blank])
     calibration = fit_logistic(evidence, np.append(table["label"].to_numpy(), False), 0.3)
-    return ToxicityModel(character_counts, cues, chances, calibration)
+    return ToxicityModel(character_counts, cues, potencies, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -198,7 +212,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     tools = PerWorker(
         docs.sparkSession,
-        lambda: (Deobfuscator(model.character_counts), _Evidence(model.cues, model.chances)),
+        lambda: (Deobfuscator(model.character_counts), _Evidence(model.cues, model.potencies)),
     )
     calibration = model.calibration
 
