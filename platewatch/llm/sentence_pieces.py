@@ -33,6 +33,15 @@ def _require_agreement(ours: object, library: object) -> None:
         raise ValueError("the result differs from sentencepiece's; is the model of the BPE type?")
 
 
+def _as_text(data: pa.BinaryArray) -> pa.StringArray:
+    """Read as UTF-8, with one replacement character for each byte that cannot be."""
+    try:
+        return data.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (run.decode(errors="surrogateescape") for run in data.to_pylist())
+        return pa.array([_STRAY_BYTE.sub(chr(0xFFFD), run) for run in escaped], pa.string())
+
+
 class PieceCodec:
     """One serialized model, ready to work on Arrow arrays."""
 
@@ -131,16 +140,15 @@ class PieceCodec:
         values, bounds = ids.flatten().fill_null(-1).to_numpy().copy(), list_bounds(ids)
         if values.min(initial=0) < 0 or values.max(initial=0) >= len(self._visible):
             raise ValueError("an id is null or outside the vocabulary")
-        visible = np.append(np.flatnonzero(self._visible[values]), len(values))
+        controls = np.flatnonzero(~self._visible[values])
+        visible = np.delete(np.arange(len(values) + 1), controls)
         opening = visible[np.searchsorted(visible, bounds[:-1])]
         values[opening[opening < bounds[1:]]] += len(self._visible)
 
-        joined = pc.binary_join(as_lists(self._surfaces.take(values), bounds), b"")
-        try:
-            texts = joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (data.decode(errors="surrogateescape") for data in joined.to_pylist())
-            texts = pa.array([_STRAY_BYTE.sub(chr(0xFFFD), text) for text in escaped], pa.string())
+        # Bytes make a character only within a run of pieces that no control id interrupts.
+        runs = np.union1d(bounds, controls)
+        joined = pc.binary_join(as_lists(self._surfaces.take(values), runs), b"")
+        texts = pc.binary_join(as_lists(_as_text(joined), np.searchsorted(runs, bounds)), "")
         _require_agreement(texts[0].as_py(), self._library.decode(ids[0].as_py() or []) or "")
         return texts
 
