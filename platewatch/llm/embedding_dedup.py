@@ -46,12 +46,13 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _fit_index(classes: DataFrame, cosine: float, recall: float, sample_rows: int) -> MultiIndex:
-    sample = hash_sample(classes.select("vector"), sample_rows).toArrow()["vector"].combine_chunks()
-    if not len(sample):
+    if (count := classes.count()) == 0:
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
+    sample = hash_sample(classes.select("digest", "vector"), sample_rows, count).toArrow()
+    sample = sample["vector"].combine_chunks()
     lengths = sample.value_lengths().to_numpy()
     sample = sample.filter(lengths == np.bincount(lengths).argmax())
-    codewords = math.isqrt(classes.count() // _CLASSES_PER_CELL)
+    codewords = math.isqrt(count // _CLASSES_PER_CELL)
     codewords = min(codewords, len(sample) // _SAMPLE_ROWS_PER_CODEWORD) + 1
     return fit_multi_index(_unit(_matrix(sample)), codewords, cosine, recall)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.batches import doc_id, texts_of
+from platewatch.sources.scratch import materialize
 
 _NEWTON_STEPS = 50
 
@@ -15,9 +16,18 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(doc_id().cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def hash_sample(df: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows, picked and ordered by their content and so repeatable."""
-    return df.orderBy(F.xxhash64(*df.columns)).limit(rows)
+def lot(*columns: str) -> Column:
+    """A number from 0 up to 1 that is drawn for each row by a hash of ``columns``."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def hash_sample(df: DataFrame, rows: int, out_of: int = 1) -> DataFrame:
+    """At most ``rows`` rows, picked and ordered by their content and so repeatable.
+
+    If they come ``out_of`` very many, each task passes on only its share and not ``rows`` of them.
+    """
+    drawn = lot(*df.columns)
+    return df.where(drawn * out_of < 2 * rows).orderBy(drawn).limit(rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
@@ -25,13 +35,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataF
 
     Null ids and labels are ignored. A document that is labelled both ways counts as true.
     """
-    marks = (
+    marks = materialize(
         labels.select(doc_id(), F.col("label").cast("boolean"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    sample = F.broadcast(hash_sample(marks, max_labels))
+    sample = F.broadcast(hash_sample(marks, max_labels, marks.count()))
     return texts_of(docs).join(sample, "doc_id").select("text", "label")
 
 

@@ -1,4 +1,4 @@
-"""Made-up corpora for the tests, and plain reference implementations."""
+"""Made-up corpora for the tests, and brute-force versions of the operators."""
 
 import itertools
 import random
