@@ -12,14 +12,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.joins import lookup_join
 from platewatch.llm.arrays import SpanHashes, bounds_of, changes, mix, owners_of, ranges, sums
 from platewatch.llm.batches import PerWorker, chunk_ranges, doc_id, map_chunks, text, texts_of
 from platewatch.llm.crf import Posterior
-from platewatch.llm.training import hash_sample
+from platewatch.llm.training import hash_sample, lot
 from platewatch.llm.words import WordMemo, Words, code_points, is_letter, split_words, word_lists
+from platewatch.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -86,16 +88,13 @@ def _emissions(weights: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> np
 
 
 def _training_runs(docs: DataFrame, max_documents: int) -> pa.Table:
-    """Runs of words from anywhere in a sample of documents, with the languages taking turns."""
+    """Runs of words from anywhere in a sample of documents that has all languages about equally."""
     labelled = docs.select(doc_id(), F.col("lang").cast("string"), text())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = (
-        labelled.dropna()
-        .select("doc_id", "lang", turn.alias("turn"))
-        .where(F.col("turn") <= -(-max_documents // 4))
-        .orderBy("turn", "lang")
-        .limit(max_documents)
-    )
+    known = labelled.select("doc_id", "lang").dropna()
+    counted = lookup_join(known, materialize(known.groupBy("lang").count()), ["lang"], "inner")
+    # About the place that a document would have in a shuffled list of its language.
+    turn = lot("doc_id") * F.col("count")
+    chosen = counted.where(turn < max_documents).orderBy(turn).limit(max_documents)
 
     def cut(chunk: pa.RecordBatch) -> dict:
         runs = {"lang": [], "text": []}
@@ -124,8 +123,8 @@ def _lexicon(words: pa.StringArray) -> pa.StringArray:
 def fit_language_model(docs: DataFrame, max_documents: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents`` documents.
 
-    No language takes more than a quarter of that sample. Rows with a null id, language or text
-    teach nothing; if no others are left, the only language of the model is `UNDETERMINED`.
+    Rows with a null id, language or text teach nothing. If no others are left, the only language
+    of the model is `UNDETERMINED`.
     """
     runs = _training_runs(docs, max_documents)
     languages, run_labels = np.unique(runs["lang"].to_numpy(), return_inverse=True)
