@@ -3,26 +3,30 @@
 Hash a name's trigrams and sort the hashes. Two names with Jaccard similarity *s* agree on the
 first *d* of them with a chance of about *s* to the power *d*, so in the order of these lists near
 copies tend to stand side by side (the idea of the LSH forest; Bawa, Condie and Ganesan, WWW 2005).
-Each hash function gives another order, and each order costs one comparison per name.
+Each hash function gives another order, and each order costs one comparison per name. That settles
+nearly all names in large families of copies, for which a join would be quadratic. The names still
+without a partner then get a join on their rarest trigrams, which misses nothing.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.hints import spread
+from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import SLICE, sliced
+from platewatch.algorithms.prefixes import rare_pieces
 from platewatch.functions.text import jaccard, trigrams
 from platewatch.sources.scratch import materialize
 
-_ORDERS_PER_PASS = 8
+_ORDERS = 8
 # Names are sorted within buckets that agree on this many hashes.
 _BUCKET_HASHES = 2
 
 
-def _neighbors(names: DataFrame, seeds: range, threshold: float) -> DataFrame:
+def _neighbors(names: DataFrame, threshold: float) -> DataFrame:
     """Similar names that stand side by side in one of the orders, in both directions."""
     keyed = (
-        names.selectExpr("*", f"explode(sequence({seeds.start}, {seeds[-1]})) AS seed")
+        names.selectExpr("*", f"explode(sequence(1, {_ORDERS})) AS seed")
         .selectExpr("name", "sort_array(transform(pieces, piece -> hash(seed, piece))) AS hashes")
         .selectExpr("*", f"xxhash64(slice(hashes, 1, {_BUCKET_HASHES})) AS bucket")
     )
@@ -45,25 +49,34 @@ def _neighbors(names: DataFrame, seeds: range, threshold: float) -> DataFrame:
     )
 
 
-def near_copies(names: DataFrame, threshold: float, min_gain: float = 0.03) -> DataFrame:
+def _by_rare_trigrams(names: DataFrame, matched: DataFrame, threshold: float) -> DataFrame:
+    """All similar names of the ``names`` that are not among the ``matched`` ones."""
+    prefixes = rare_pieces(names, "name", threshold)
+    seekers = prefixes.join(matched, "name", "left_anti").select("piece", "name", "pieces", "rest")
+    others = prefixes.select(seekers.columns).toDF("piece", "similar_name", "theirs", "left")
+    at_best = F.expr("least(rest, left) / (size(pieces) + size(theirs) - least(rest, left))")
+    return (
+        lookup_join(others, materialize(seekers), ["piece"], "inner", F.col("similar_name"))
+        .where((at_best >= threshold) & F.expr("name <> similar_name"))
+        .select("name", "similar_name", jaccard("pieces", "theirs").alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    return materialize(
+        pairs.groupBy("name")
+        .agg(F.expr("max(struct(similarity, similar_name)) AS best"))
+        .select("name", "best.similar_name", "best.similarity")
+    )
+
+
+def near_copies(names: DataFrame, threshold: float) -> DataFrame:
     """For distinct ``name`` values, a ``similar_name`` whose ``similarity`` reaches ``threshold``.
 
-    Similarities are exact, but a name that has a near copy can be missed. New orders are tried
-    until a pass adds less than the share ``min_gain`` to the names found.
+    Every name that has a near copy gets one, though not always the closest.
     """
-    pieces = F.transform(trigrams(F.col("name")), lambda piece: F.hash(piece))
-    names = materialize(spread(names.select("name"), "name").withColumn("pieces", pieces))
-
-    found, known, first_seed = None, 0, 0
-    while True:
-        pairs = _neighbors(names, range(first_seed, first_seed + _ORDERS_PER_PASS), threshold)
-        found = materialize(
-            (pairs if found is None else pairs.unionByName(found))
-            .groupBy("name")
-            .agg(F.expr("max(struct(similarity, similar_name)) AS best"))
-            .select("name", "best.similar_name", "best.similarity")
-        )
-        before, known = known, found.count()
-        if first_seed > 0 and known - before <= min_gain * known:
-            return found
-        first_seed += _ORDERS_PER_PASS
+    names = spread(names.select("name"), "name").withColumn("pieces", trigrams(F.col("name")))
+    names = materialize(names)
+    matched = _closest(_neighbors(names, threshold))
+    return matched.union(_closest(_by_rare_trigrams(names, matched.select("name"), threshold)))

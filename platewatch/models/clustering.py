@@ -1,25 +1,95 @@
-"""Steps that the segment and topic models share."""
+"""Clustering sparse vectors with any number of dimensions.
 
+Vectors are a stored table of ``item``, ``feature`` and ``weight``. Whatever is known per feature is
+a table too, so no feature is ever left out or shares a dimension, and only matrices as small as the
+number of clusters leave the executors.
+"""
+
+import json
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.joins import broadcast_if_small, lookup_join
 from platewatch.concurrency import together
+from platewatch.sources.scratch import materialize, release
 
 _STARTS = 3
 
+# Following more directions than are wanted makes the wanted ones settle in a few passes.
+_SPARE_DIRECTIONS = 20
+_SETTLED = 0.02
+
+
+def _weighted_sums(df: DataFrame, key: str, width: int) -> DataFrame:
+    sums = ", ".join(f"sum(weight * values[{at}])" for at in range(width))
+    return materialize(df.groupBy(key).agg(F.expr(f"array({sums}) AS values")))
+
+
+def _moments(scores: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the covariance matrix of the ``values``."""
+    products = ", ".join(f"avg(value * values[{at}])" for at in range(width))
+    rows = (
+        scores.selectExpr("values", "posexplode(values) AS (at, value)")
+        .groupBy("at")
+        .agg(F.avg("value"), F.expr(f"array({products})"))
+    )
+    _, mean, products = map(np.array, zip(*sorted(rows.collect())))
+    return mean, products - np.outer(mean, mean)
+
+
+def _turned(mean: np.ndarray, directions: np.ndarray) -> Column:
+    """The ``values``, less their ``mean``, along each column of ``directions``."""
+    rows = np.column_stack([directions.T, -mean @ directions])
+    return F.expr(
+        f"""transform(from_json('{json.dumps(rows.tolist())}', 'array<array<double>>'), row ->
+            aggregate(zip_with(row, values, (a, b) -> a * nvl(b, 1)), 0D, (a, b) -> a + b))"""
+    ).alias("values")
+
+
+def principal_scores(vectors: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """Each ``item`` of at least one, with its ``values`` along the leading principal components.
+
+    This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011): random directions
+    are passed between features and items until their variances stop changing.
+    """
+    width = dimensions + _SPARE_DIRECTIONS
+    noise = ", ".join(f"hash({seed}, {at}, feature) / 2e9" for at in range(width))
+    axes = vectors.select("feature").distinct().selectExpr("*", f"array({noise}) AS values")
+    axes, earlier = materialize(axes), np.inf
+    while True:
+        scores = _weighted_sums(lookup_join(vectors, axes, ["feature"], "inner"), "item", width)
+        release(axes)
+        mean, covariance = _moments(scores, width)
+        directions, variances, _ = np.linalg.svd(covariance, hermitian=True)
+        real = variances > 1e-10 * (variances[0] + mean @ mean)
+        spreads = np.sqrt(np.where(real, variances, np.inf))
+        leading = (variances * real)[:dimensions]
+        if np.all(np.abs(leading - earlier) <= _SETTLED * leading):
+            # After a pass there and back, a score's spread is the square of its component's.
+            return scores.select("item", _turned(mean, (directions / spreads**0.5)[:, :dimensions]))
+        earlier = leading
+        whitened = broadcast_if_small(scores.select("item", _turned(mean, directions / spreads)))
+        axes = _weighted_sums(vectors.join(whitened, "item"), "feature", width)
+        release(scores)
 
-def most_frequent(df: DataFrame, column: str, limit: int) -> dict:
-    """The ``limit`` most frequent values of ``column`` with their counts, in that order."""
-    counts = df.groupBy(column).count().orderBy(F.desc("count"), column)
-    return dict(counts.take(limit))
 
+def clusters(vectors: DataFrame, k: int, dimensions: int, seed: int) -> DataFrame:
+    """A stored table of each ``item`` and its ``cluster``, by k-means on its `principal_scores`.
 
-def best_k_means(vectors: DataFrame, k: int, column: str, seed: int) -> KMeansModel:
-    """The tightest of several k-means fits of ``features``, as one alone can settle badly."""
-    fits = [KMeans(k=k, seed=seed + n, maxIter=50, predictionCol=column) for n in range(_STARTS)]
-    models = together(vectors.sparkSession, *[partial(fit.fit, vectors) for fit in fits])
-    # Rounded, so that the last bits of a sum cannot choose between two equally good fits.
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    The tightest of several fits is taken, as one alone can settle badly.
+    """
+    if k < 2 or vectors.isEmpty():
+        return materialize(vectors.selectExpr("item", "0 AS cluster").distinct())
+    # Sorted and rounded, so that a seed repeats and the last bits of a sum decide nothing.
+    features = array_to_vector(F.col("values").cast("array<float>")).alias("features")
+    scores = principal_scores(vectors, dimensions, seed).select("item", features)
+    scores = materialize(scores.repartition("item").sortWithinPartitions("item"))
+    fits = [KMeans(k=k, seed=seed + n, maxIter=50, predictionCol="cluster") for n in range(_STARTS)]
+    models = together(vectors.sparkSession, *[partial(fit.fit, scores) for fit in fits])
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    return materialize(best.transform(scores).select("item", "cluster"))

@@ -1,15 +1,13 @@
 """Segments of restaurants that are cited for the same mix of violations."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.models.clustering import best_k_means, most_frequent
-from platewatch.sources.scratch import materialize
+from platewatch.models.clustering import clusters
+from platewatch.sources.scratch import materialize, release
 
-# The most widespread codes each get a dimension for clustering; any others share them by hash.
-_MAX_DIMENSIONS = 256
+_SETTLED_SHARE = 0.02
 
 
 def profiles(citations: DataFrame, min_citations: int = 5) -> DataFrame:
@@ -23,30 +21,38 @@ def profiles(citations: DataFrame, min_citations: int = 5) -> DataFrame:
     )
 
 
-def _vectors(profiles: DataFrame, codes: list[str]) -> DataFrame:
-    """A ``features`` vector per restaurant, always in the same order so that a seed repeats."""
-    own_place = F.nullifzero(F.array_position(F.lit(codes), F.col("violation_code"))) - 1
-    dimension = F.coalesce(own_place, F.expr(f"pmod(hash(violation_code), {len(codes)})"))
-    dense = f"transform(sequence(0L, {len(codes) - 1}), at -> nvl(try_element_at(shares, at), 0D))"
-    vectors = (
-        profiles.repartition("camis")
-        .groupBy("camis", dimension.alias("dimension"))
-        .agg(F.expr("sum(share) AS share"))
+def _nearest_segments(profiles: DataFrame, centers: DataFrame) -> DataFrame:
+    """A stored table of each restaurant and the ``segment`` whose center is closest."""
+    # One row per segment.
+    lengths = sorted(centers.groupBy("segment").agg(F.expr("sum(pow(mean_share, 2))")).collect())
+    gaps = ", ".join(
+        f"""struct(round({squared}D - 2 * sum(IF(segment = {segment}, share * mean_share, 0)), 12)
+                   AS gap, {segment} AS segment)"""
+        for segment, squared in lengths
+    )
+    return materialize(
+        lookup_join(profiles, centers, ["violation_code"], "inner")
         .groupBy("camis")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
-        .sortWithinPartitions("camis")
+        .agg(F.expr(f"array_min(array({gaps})).segment AS segment"))
     )
-    return vectors.select("camis", array_to_vector(F.expr(dense)).alias("features"))
 
 
 def assign(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """A stored table of the `profiles` with the ``segment`` that k-means gives each restaurant."""
-    codes = list(most_frequent(profiles, "violation_code", _MAX_DIMENSIONS))
-    if not codes:
-        return materialize(profiles.withColumn("segment", F.lit(0)))
-    vectors = materialize(_vectors(profiles, codes))
-    model = best_k_means(vectors, segments, "segment", seed)
-    return materialize(profiles.join(model.transform(vectors).drop("features"), "camis"))
+    """A stored table of the `profiles` with the ``segment`` that k-means gives each restaurant.
+
+    Clusters of the leading principal components are only the start. Lloyd's steps then move
+    restaurants to the nearest center over all codes, until hardly any moves.
+    """
+    vectors = profiles.selectExpr("camis AS item", "violation_code AS feature", "share AS weight")
+    members = clusters(vectors, segments, 2 * segments, seed).toDF("camis", "segment")
+    moved = restaurants = members.count()
+    while moved > _SETTLED_SHARE * restaurants:
+        means = materialize(centers(profiles.join(members, "camis")))
+        nearest = _nearest_segments(profiles, means)
+        moved = nearest.join(members, ["camis", "segment"], "left_anti").count()
+        release(means, members)
+        members = nearest
+    return materialize(profiles.join(members, "camis"))
 
 
 def centers(assigned: DataFrame) -> DataFrame:

@@ -6,9 +6,6 @@ rewordings of a finding. The model is fitted on these distinct word sets, not on
 most cited violation does not dominate it.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +13,13 @@ from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import top_per_group
 from platewatch.functions.labels import stated
 from platewatch.functions.text import words
-from platewatch.models.clustering import best_k_means, most_frequent
+from platewatch.models.clustering import clusters
 from platewatch.operators.visits import VISIT, visit_rows
 from platewatch.sources.scratch import materialize
 
 # A word is a stock phrase if it occurs under more than this share of the codes, and this many.
 _STOCK_SHARE = 0.1
 _STOCK_CODES = 8
-_VOCABULARY_SIZE = 1000
 
 
 def described_findings(cleaned: DataFrame) -> DataFrame:
@@ -56,23 +52,16 @@ def _telling_words(findings: DataFrame) -> DataFrame:
 def assign(findings: DataFrame, topics: int = 5, seed: int = 0) -> DataFrame:
     """Each ``description`` that has telling ``words``, with its ``topic`` number."""
     described = _telling_words(findings)
-    word_sets = materialize(described.select("words").distinct().sortWithinPartitions("words"))
-    uses = word_sets.selectExpr("explode(words) AS word")
-    vocabulary = most_frequent(uses, "word", _VOCABULARY_SIZE)
-    topics = min(topics, len(vocabulary), word_sets.count())
-    if topics < 2:
-        return described.withColumn("topic", F.lit(0))
-    rarity = Vectors.dense([count**-0.5 for count in vocabulary.values()])
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts"),
-        Normalizer(inputCol="counts", outputCol="shares"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="shares", outputCol="weights"),
-        PCA(k=topics - 1, inputCol="weights", outputCol="features"),
-    ]
-    vectors = Pipeline(stages=stages).fit(word_sets).transform(word_sets)
-    model = best_k_means(vectors, topics, "topic", seed)
-    themes = model.transform(vectors).select("words", "topic")
-    return lookup_join(described, materialize(themes), ["words"], "inner")
+    word_sets = described.select("words").distinct().withColumn("item", F.xxhash64("words"))
+    word_sets = materialize(word_sets)
+    uses = word_sets.selectExpr("item", "size(words) AS size", "explode(words) AS feature")
+    spread = materialize(uses.groupBy("feature").count())
+    # Weighing a word by its rarity gives a small theme as much say as a large one.
+    weighted = lookup_join(uses, spread, ["feature"], "inner")
+    vectors = materialize(weighted.selectExpr("item", "feature", "pow(size * count, -0.5) weight"))
+    themes = clusters(vectors, topics, topics - 1, seed).join(word_sets, "item")
+    themes = materialize(themes.selectExpr("words", "cluster AS topic"))
+    return lookup_join(described, themes, ["words"], "inner")
 
 
 def keywords(assigned: DataFrame, count: int = 6) -> DataFrame:

@@ -9,6 +9,7 @@ from platewatch.algorithms.components import with_component
 from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.near_copies import near_copies
 from platewatch.algorithms.ordered import numbered
+from platewatch.algorithms.prefixes import rare_pieces
 from platewatch.functions.text import address_key, jaccard, phone_key, trigrams, words
 from platewatch.operators.search_index import name_counts
 from platewatch.schema import POOR_GRADES
@@ -17,6 +18,9 @@ from platewatch.sources.scratch import materialize
 # Words that a business adds to its name or drops from it when it registers again.
 REGISTRATION_WORDS = ("THE", "NEW", "II", "III", "INC", "LLC", "LTD", "CO", "CORP")
 
+# A phone that more permits than this share is a switchboard, and says less about any two of them.
+_PRIVATE_LINE = 4
+
 
 def _with_contacts(restaurants: DataFrame) -> DataFrame:
     return restaurants.where("camis IS NOT NULL").withColumns(
@@ -65,6 +69,17 @@ class Evidence:
     side_by_side_elsewhere: float = -3.0
     enough: float = 5.0
 
+    def __post_init__(self):
+        if max(self.name, self.at_one_address) + self.succession >= self.enough:
+            raise ValueError("neither a name nor an address alone may be enough")
+        if self.name + self.address < self.enough:
+            raise ValueError("the same name at the same address must be enough")
+
+    @property
+    def at_one_address(self) -> float:
+        """The most that an address counts for, which is together with the cuisine."""
+        return self.address + self.cuisine
+
 
 def permits(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
     """A stored table of what is compared between permits, with the span of their visits."""
@@ -81,42 +96,75 @@ def permits(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _successions(permits: DataFrame) -> DataFrame:
-    """Each permit ``b`` with the permit ``a`` that came just before it on some trail.
+def _sharing_a_phone(permits: DataFrame, evidence: Evidence) -> DataFrame:
+    """The pairs on phones that so few permits share that the phone can decide a link."""
+    lacking = evidence.enough - evidence.succession - max(evidence.name, evidence.at_one_address)
+    lines = permits.where(F.col("sharing") <= _PRIVATE_LINE * evidence.phone / lacking)
+    ends = [lines.selectExpr("phone", f"turn AS {side}") for side in ("one", "other")]
+    return ends[0].join(ends[1], "phone").drop("phone")
 
-    A trail is an address, an address with a phone, an address with a word of the name, or a phone
-    with the whole name. A business passes from one permit to the next, so following the trails
-    finds it with one comparison per step, however many permits share a food hall or a switchboard.
+
+def _sharing_a_place(permits: DataFrame, evidence: Evidence) -> DataFrame:
+    """Pairs at one address, or one address and phone, whose names may be similar enough.
+
+    Permits that agree in place, name and cuisine are paired with one of their kind, which links
+    them. Toward other permits only their dates differ, so the first to end and the last to begin
+    stand in for them all. These meet on the rarest trigrams of their names.
     """
-    trails = """array_compact(concat(
-        array(address, address || '#' || phone, phone || array_join(words, ' ')),
-        transform(coalesce(words, array()), word -> address || word)))"""
-    steps = permits.selectExpr("camis", "first_visit", f"explode({trails}) AS trail")
-    steps = materialize(numbered(steps, ["trail"], [F.asc_nulls_last("first_visit"), "camis"]))
-    later = steps.selectExpr("trail", "position - 1 AS position", "camis b").where("position > 0")
-    return later.join(steps, ["trail", "position"]).selectExpr("camis AS a", "b").distinct()
+    kind = ["place", "name", "cuisine"]
+    places = f"stack(2, address, 0D, address || phone, {_PRIVATE_LINE} / sharing) AS (place, line)"
+    placed = permits.selectExpr("*", "array_join(words, ' ') AS name", places)
+    placed = placed.where("place IS NOT NULL AND name <> ''")
+    kinds = materialize(
+        placed.groupBy(*kind, "line").agg(
+            F.expr("min_by(turn, struct(last_visit, camis)) AS first_to_end"),
+            F.expr("max(turn) AS last_to_begin"),
+        )
+    )
+    alike = lookup_join(placed, kinds.drop("line"), kind, "inner").select("turn", "first_to_end")
+
+    known = evidence.at_one_address + evidence.succession + evidence.phone * F.col("line")
+    pieces = F.transform(trigrams(F.col("name")), lambda piece: F.xxhash64("place", piece))
+    named = kinds.withColumns({"kind": F.struct(*kind), "pieces": pieces})
+    prefixes = rare_pieces(named, "kind", (evidence.enough - known) / evidence.name - 1e-9)
+    ends = [
+        prefixes.selectExpr("piece", f"array_distinct(array(first_to_end, last_to_begin)) {side}")
+        for side in ("one", "other")
+    ]
+    similar = lookup_join(*ends, ["piece"], "inner").where("one < other").drop("piece").distinct()
+    for side in similar.columns:
+        similar = similar.withColumn(side, F.explode(side))
+    return similar.union(alike)
 
 
 def permit_links(permits: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Pairs of an earlier permit ``a`` and a later one ``b`` that are one business, and why."""
-    # A phone that many permits share is a switchboard, and says less about any two of them.
+    """Pairs of an earlier permit ``a`` and a later one ``b`` that are one business, and why.
+
+    The pairs connect the permits exactly as all pairs with enough evidence would.
+    """
     sharing = permits.where("phone IS NOT NULL").groupBy("phone").agg(F.expr("count(*) AS sharing"))
-    details = lookup_join(permits, sharing, ["phone"]).selectExpr("camis", "struct(*) AS permit")
+    permits = lookup_join(permits, materialize(sharing), ["phone"])
+    permits = materialize(permits.withColumn("turn", F.struct("first_visit", "camis")))
+    candidates = (
+        _sharing_a_phone(permits, evidence)
+        .union(_sharing_a_place(permits, evidence))
+        .where("one <> other")
+        .selectExpr("least(one, other).camis AS a", "greatest(one, other).camis AS b")
+        .distinct()
+    )
+    details = permits.selectExpr("camis", "struct(*) AS permit")
+    pairs = lookup_join(materialize(candidates), details.toDF("a", "old"), ["a"], "inner")
     old_name, new_name = (F.array_join(f"{side}.words", " ") for side in ("old", "new"))
     name_similarity = F.when(old_name != "", jaccard(trigrams(old_name), trigrams(new_name)))
-    signs = (
-        _successions(permits)
-        .join(details.toDF("a", "old"), "a")
-        .join(details.toDF("b", "new"), "b")
-        .select(
-            "a",
-            "b",
-            F.coalesce(name_similarity, F.lit(0.0)).alias("name_similarity"),
-            F.expr("(old.address = new.address) IS TRUE AS same_address"),
-            F.expr("IF(old.phone = new.phone, least(1D, 4 / old.sharing), 0D) AS phone_match"),
-            F.expr("(old.cuisine = new.cuisine) IS TRUE AS same_cuisine"),
-            F.expr("(new.first_visit <= old.last_visit) IS NOT TRUE AS in_succession"),
-        )
+    privacy = f"{_PRIVATE_LINE} / old.sharing"
+    signs = lookup_join(pairs, details.toDF("b", "new"), ["b"], "inner").select(
+        "a",
+        "b",
+        F.coalesce(name_similarity, F.lit(0.0)).alias("name_similarity"),
+        F.expr("(old.address = new.address) IS TRUE AS same_address"),
+        F.expr(f"IF(old.phone = new.phone, least(1D, {privacy}), 0D) AS phone_match"),
+        F.expr("(old.cuisine = new.cuisine) IS TRUE AS same_cuisine"),
+        F.expr("(new.first_visit <= old.last_visit) IS NOT TRUE AS in_succession"),
     )
     weight = F.expr(
         f"""{evidence.name} * name_similarity
@@ -141,6 +189,7 @@ def businesses(permits: DataFrame, links: DataFrame) -> DataFrame:
         F.expr("max(last_visit) AS last_visit"),
         F.expr("coalesce(sum(visits), 0) AS visits"),
     )
+    merged = materialize(merged)
     return lookup_join(members.select("camis", "business_id"), merged, ["business_id"]).selectExpr(
         "camis",
         "business_id",

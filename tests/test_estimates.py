@@ -94,7 +94,8 @@ def test_the_audit_sample_is_even_and_depends_on_the_seed_alone(spark, tmp_path,
     assert set(keyed(audits.audit_sample(spark, shuffled, seed=1))) == drawn
 
 
-def test_similar_names(spark, source):
+def test_similar_names(spark, source, monkeypatch):
+    monkeypatch.setattr("platewatch.algorithms.near_copies._ORDERS", 1)
     counts = collections.Counter(row["name"] or "" for row in sql_rows(source, "named"))
     pieces = {name: trigrams(name) for name in counts if len(name) >= 3}
     partners = {
@@ -106,4 +107,4 @@ def test_similar_names(spark, source):
     for name, row in found.items():
         assert row["similarity"] == partners[name, row["similar_name"]]
         assert row["restaurants"] == counts[name]
-    assert len(found) >= 0.95 * len({name for name, _ in partners})
+    assert set(found) == {name for name, _ in partners}

@@ -2,7 +2,9 @@
 
 import collections
 import datetime
+import itertools
 import math
+import random
 import statistics
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewatch.plans import identity, learning
-from tests.brute_force import area_under_roc
+from tests.brute_force import area_under_roc, components, trigrams
 from tests.support import inspection, keyed, rows_of, sql_rows, write_tables
 
 
@@ -214,3 +216,74 @@ def test_reopened_renamed_and_moved_permits_are_one_business(spark, tmp_path):
     assert (result[3]["current_camis"], result[3]["permits"], result[3]["visits"]) == (5, 3, 4)
     history = spark.read.parquet(f"{source}/business_histories.parquet").where("business_id = 3")
     assert [row.camis for row in history.sort("position").collect()] == [3, 3, 4, 5]
+
+
+def test_rare_themes_get_their_own_topics_however_large_the_vocabulary(spark, tmp_path):
+    dice = random.Random(4)
+    rows = [
+        inspection(theme, "10-03-2024", violation_description=" ".join(dice.sample(words, 12)))
+        for theme, (size, findings) in enumerate([(560, 400), (560, 400), (30, 6), (30, 6)])
+        for words in [[f"theme{theme}word{number}" for number in range(size)]]
+        for _ in range(findings)
+    ]
+    source = write_tables(tmp_path, inspections=rows)
+    result = keyed(learning.violation_topics(spark, source, count=4))
+    assert sorted(row["topic"] for row in result.values()) == [0, 1, 2, 3]
+
+
+def test_segments_tell_apart_hundreds_of_codes(spark, tmp_path):
+    dice = random.Random(4)
+    rows = [
+        inspection(camis, "10-03-2024", violation_code=f"{camis % 5}-{code}")
+        for camis in range(250)
+        for code in dice.sample(range(120), 30)
+    ]
+    source = write_tables(tmp_path, inspections=rows)
+    result = keyed(learning.violation_profile_segments(spark, source))
+    pairs = {(camis % 5, row["segment"]) for camis, row in result.items()}
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3, 4]
+
+
+def test_businesses_are_those_that_weighing_all_pairs_gives(spark, tmp_path):
+    # The phone numbers are made up for the test.
+    dice = random.Random(6)
+    parts = "BELLISSIMO BELLISSIMOS CASA VERDE BLUE HERON DELI GRILL WOK TACO PHO".split()
+    phones = [None] * 40 + ["1005550100"] * 30 + [f"10055502{n % 14:02d}" for n in range(70)]
+    permits = {
+        camis: {
+            "dba": " ".join(dice.sample(parts, dice.choice([0, 1, 1, 2, 2, 3]))),
+            "building": str(dice.randrange(40)),
+            "phone": dice.choice(phones),
+            "cuisine": dice.choice(["THAI", "PIZZA", None]),
+            "years": sorted(dice.choices(range(2019, 2025), k=dice.choice([0, 1, 2, 2]))),
+        }
+        for camis in range(200)
+    }
+    apart = {"building": "99", "phone": None, "cuisine": None}
+    for year, name in enumerate(["BELLISSIMOS", "WOK", "BELLISSIMO"], 2019):
+        permits[year] = apart | {"dba": name, "years": [year]}
+    sharing = collections.Counter(permit["phone"] for permit in permits.values())
+
+    def weight(one: dict, other: dict) -> float:
+        same = {key: bool(value) and value == other[key] for key, value in one.items()}
+        ours, theirs = trigrams(one["dba"]), trigrams(other["dba"])
+        earlier, later = sorted([one["years"], other["years"]])
+        in_succession = not earlier or earlier[-1] < later[0]
+        return (
+            4 * (len(ours & theirs) / len(ours | theirs) if one["dba"] and other["dba"] else 0)
+            + same["building"] * (3 + 0.5 * same["cuisine"])
+            + 2 * same["phone"] * min(1, 4 / sharing[one["phone"]])
+            + (0.5 if in_succession else -3 * (not same["building"]))
+        )
+
+    links = itertools.combinations(permits, 2)
+    expected = components([(a, b) for a, b in links if weight(permits[a], permits[b]) >= 5])
+    rows = [
+        inspection(camis, f"01-01-{year}", street="Main St", zipcode="21307", **permit)
+        for camis, permit in permits.items()
+        for year in permit["years"] or [1900]
+    ]
+    result = keyed(identity.resolve_same_business(spark, write_tables(tmp_path, inspections=rows)))
+    merged = {camis: row["business_id"] for camis, row in result.items()}
+    assert merged == {camis: camis for camis in permits} | expected
+    assert (merged[2020], merged[2021]) == (2020, 2019)
