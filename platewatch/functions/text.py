@@ -60,7 +60,12 @@ def phone_key(phone: Column | str) -> Column:
     return F.regexp_substr(digits, F.lit(r"\A(?!(.)\1{9}).{10}\z"))
 
 
+def tidy(text: Column | str) -> Column:
+    """``text`` in upper case, with single spaces between its words and none around them."""
+    return F.trim(F.regexp_replace(F.upper(text), " +", " "))
+
+
 def address_key(*parts: Column | str) -> Column:
     """One text for an address whatever its case and spacing; null if a part of it is blank."""
-    tidy = F.array(*[F.trim(F.regexp_replace(F.upper(part), " +", " ")) for part in parts])
-    return F.when(~F.array_contains(tidy, ""), F.to_json(tidy))
+    tidied = F.array(*map(tidy, parts))
+    return F.when(~F.array_contains(tidied, ""), F.to_json(tidied))

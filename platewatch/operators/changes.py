@@ -52,9 +52,12 @@ def export_changes(exported: DataFrame, export_dates: Sequence[datetime.date]) -
 
 
 def closure_periods(cleaned: DataFrame) -> DataFrame:
-    """The spells during which a restaurant was shut by order, until a visit let it reopen."""
-    shut = F.coalesce(F.bool_or(F.col("action").rlike(_CLOSURE)), F.lit(False))
-    states = visit_rows(cleaned).groupBy(*VISIT).agg(shut.alias("shut"))
+    """The spells during which a restaurant was shut by order, until a visit let it reopen.
+
+    A visit without a recorded action says nothing either way and is passed over.
+    """
+    shut = F.bool_or(F.col("action").rlike(_CLOSURE))
+    states = visit_rows(cleaned).where("trim(action) <> ''").groupBy(*VISIT).agg(shut.alias("shut"))
     return (
         runs(states, "shut")
         .where("shut")

@@ -7,6 +7,7 @@ from platewatch.algorithms.hints import where_computed
 from platewatch.algorithms.joins import join_on, lookup_join
 from platewatch.algorithms.ordered import medians, numbered
 from platewatch.functions.geo import distance_m
+from platewatch.functions.text import tidy
 from platewatch.operators import cleaning
 from platewatch.operators.maps import with_neighborhood
 from platewatch.operators.visits import VISIT, visit_rows
@@ -106,8 +107,9 @@ def position_repairs(
 ) -> DataFrame:
     """A better ``lat`` and ``lng`` for restaurants whose position is not near their borough.
 
-    It comes from the newest of their rows with the same address that lands near the borough,
-    reading a decimal comma as a point and, if that is what it takes, with the axes ``swapped``.
+    It comes from the newest of their rows with the same address, in any case and spacing, that
+    lands near the borough, reading a decimal comma as a point and, if that is what it takes, with
+    the axes ``swapped``.
     A restaurant of an unknown borough is left alone, as there is nothing to measure it against.
     """
 
@@ -117,19 +119,21 @@ def position_repairs(
     def reading(lat: str, lng: str, swapped: bool) -> Column:
         return F.expr(f"struct(inspection_date seen_on, {lat} lat, {lng} lng, {swapped} swapped)")
 
-    address = ("camis", "building", "street")
+    spelled_alike = {part: tidy(part) for part in ("building", "street")}
+    address = ("camis", *spelled_alike)
     points = {axis: F.translate(axis, ",", ".") for axis in ("latitude", "longitude")}
     usable = F.when(near("latitude", "longitude"), reading("latitude", "longitude", False)).when(
         near("longitude", "latitude"), reading("longitude", "latitude", True)
     )
     sightings = (
         lookup_join(cleaning.clean(raw.withColumns(points)), centroids, ["boro"], "inner")
+        .withColumns(spelled_alike)
         .groupBy(*address)
         .agg(F.max(usable).alias("best"))
         .where("best IS NOT NULL")
     )
     misplaced = lookup_join(restaurants.where("camis IS NOT NULL"), centroids, ["boro"], "inner")
-    misplaced = misplaced.where(~near("latitude", "longitude"))
+    misplaced = misplaced.where(~near("latitude", "longitude")).withColumns(spelled_alike)
     repaired = join_on(misplaced, sightings, address, "inner")
     return repaired.select("camis", "latitude", "longitude", "best.*")
 

@@ -3,6 +3,7 @@ WITH states AS (
     SELECT camis, inspection_date,
         count(*) FILTER (regexp_matches(action, '(?i)\b(shut|closed)\b')) > 0 AS shut
     FROM visit_rows
+    WHERE trim(action, ' ') <> ''
     GROUP BY camis, inspection_date
 ),
 closures AS (

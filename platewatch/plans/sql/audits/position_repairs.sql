@@ -17,7 +17,10 @@ SELECT DISTINCT ON (r.camis) r.camis, r.latitude, r.longitude, inspection_date A
     lat, lng, swapped
 FROM restaurants r
 JOIN near ON r.camis = near.camis
-    AND r.building IS NOT DISTINCT FROM near.building AND r.street IS NOT DISTINCT FROM near.street
+    AND regexp_extract_all(upper(r.building), '[^ ]+')
+        IS NOT DISTINCT FROM regexp_extract_all(upper(near.building), '[^ ]+')
+    AND regexp_extract_all(upper(r.street), '[^ ]+')
+        IS NOT DISTINCT FROM regexp_extract_all(upper(near.street), '[^ ]+')
 WHERE r.boro IN (SELECT boro FROM centroids)
     AND NOT EXISTS (FROM near sound WHERE sound.is_current AND sound.camis = r.camis)
 ORDER BY seen_on DESC, lat DESC, lng DESC, swapped DESC
