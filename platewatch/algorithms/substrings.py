@@ -50,7 +50,7 @@ def join_many_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
     )
     wanted = broadcast_if_small(tiles.select("piece"))
     hits = materialize(_pieces(spread(texts, "text")).join(wanted, "piece", "left_semi"))
-    frequencies = hits.groupBy("piece").agg(F.expr("count(*) AS _texts"))
+    frequencies = materialize(hits.groupBy("piece").agg(F.expr("count(*) AS _texts")))
     rarest = materialize(
         lookup_join(tiles, frequencies, ["piece"])
         .groupBy(*terms.columns)

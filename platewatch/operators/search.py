@@ -29,23 +29,26 @@ def _term(search: str) -> str:
     return search.strip(WHITE_SPACE).upper()
 
 
-def _equal_ignoring_case(restaurants: DataFrame, value: Column, wanted: str | None) -> DataFrame:
-    return restaurants.where(F.upper(value) == wanted.upper()) if wanted else restaurants
+def _in_category(restaurants: DataFrame, column: str, wanted: str | None) -> DataFrame:
+    # Cleaning has upper-cased the column, and a test on a plain column reaches the file scan.
+    return restaurants.where(F.col(column) == wanted.upper()) if wanted else restaurants
 
 
 def filter_borough(restaurants: DataFrame, borough: str | None) -> DataFrame:
     """The restaurants of one borough, named in any case."""
-    return _equal_ignoring_case(restaurants, F.col("boro"), borough)
+    return _in_category(restaurants, "boro", borough)
 
 
 def filter_cuisine(restaurants: DataFrame, cuisine: str | None) -> DataFrame:
     """The restaurants of one cuisine, named in full and in any case."""
-    return _equal_ignoring_case(restaurants, F.col("cuisine"), cuisine)
+    return _in_category(restaurants, "cuisine", cuisine)
 
 
 def filter_grade(restaurants: DataFrame, grade: str | None) -> DataFrame:
     """The restaurants with one grade; the pending grade also finds those without any."""
-    return _equal_ignoring_case(restaurants, facet_grade(), grade)
+    if grade and grade.upper() == PENDING_GRADE:
+        return restaurants.where(F.col("grade").isNull() | (F.col("grade") == PENDING_GRADE))
+    return _in_category(restaurants, "grade", grade)
 
 
 def filter_grade_pending(restaurants: DataFrame) -> DataFrame:

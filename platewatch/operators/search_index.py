@@ -31,7 +31,7 @@ def _vocabulary(postings: DataFrame) -> DataFrame:
 def word_index(restaurants: DataFrame) -> DataFrame:
     """Every word with every restaurant that has it, and the number of ``restaurants`` that do."""
     postings = materialize(_postings(restaurants))
-    return lookup_join(postings, _vocabulary(postings), ["word"], "inner")
+    return lookup_join(postings, materialize(_vocabulary(postings)), ["word"], "inner")
 
 
 def name_counts(restaurants: DataFrame) -> DataFrame:

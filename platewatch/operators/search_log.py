@@ -2,8 +2,9 @@
 
 Requests and restaurants both grow, so they are never compared one with another. Requests are
 reduced to distinct searches, and searches to distinct terms. Each term is resolved to the
-*targets* it selects (a ZIP, neighborhood codes, or the field values that contain it), and those
-meet the restaurants in an equi-join.
+*targets* it selects (a ZIP, neighborhood codes, or the field values that contain it). Restaurants
+are reduced to counted *cells* per target and facet values, and the two meet in an equi-join. A term
+that finds a whole borough thus joins a row per cuisine and grade, however many restaurants it has.
 """
 
 from collections.abc import Sequence
@@ -103,23 +104,40 @@ def text_targets(terms: DataFrame, restaurants: DataFrame) -> DataFrame:
     return found.selectExpr("term", "'text' AS route", "text AS target")
 
 
-def _matches(restaurants: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each searchable restaurant with each ``term`` and ``route`` that finds it, once."""
+def _postings(restaurants: DataFrame, facets: Sequence[str], *extra: str) -> DataFrame:
+    """Each restaurant in each of its cells, one for every target that it can be found under.
+
+    The restaurants of a ``cell`` agree on the ``facets`` and are found by a term all or none. A
+    term in several fields counts for the broadest of them, so a cell also fixes the ``broader``
+    fields than its own.
+    """
     offers = ["'none', string(NULL), 0", "'zip', zipcode, 0", "'neighborhood', nta, 0"]
     offers += [f"'text', upper({column}), {at}" for at, column in enumerate(SEARCHED_COLUMNS)]
-    postings = restaurants.selectExpr(
-        "*", f"stack({len(offers)}, {', '.join(offers)}) AS (route, target, field)"
-    ).where("target IS NOT NULL OR route = 'none'")
-    # A term in several fields counts for the first of them, which spares removing repeats later.
-    in_earlier_field = " OR ".join(
-        f"field > {at} AND contains(upper({column}), term)"
-        for at, column in enumerate(SEARCHED_COLUMNS[:-1])
+    texts = ", ".join(f"upper({column})" for column in SEARCHED_COLUMNS[:-1])
+    cell = f"struct(route, target, slice(array({texts}), 1, field) AS broader, {', '.join(facets)})"
+    return (
+        restaurants.selectExpr(
+            "*", f"stack({len(offers)}, {', '.join(offers)}) AS (route, target, field)"
+        )
+        .where("target IS NOT NULL OR route = 'none'")
+        .selectExpr(f"{cell} AS cell", "camis", *extra)
+    )
+
+
+def _matches(postings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``term`` with each ``cell`` that it finds, its ``matches`` and their ``first_camis``."""
+    cells = (
+        postings.groupBy("cell")
+        .agg(F.expr("count(*) AS matches"), F.expr("min(camis) AS first_camis"))
+        .select("*", "cell.*")
+    )
+    in_broader_field = " OR ".join(
+        f"contains(get(broader, {at}), term)" for at in range(len(SEARCHED_COLUMNS) - 1)
     )
-    keys = ["route", "target"]
     return (
-        lookup_join(postings, materialize(targets), keys, "inner", spread_by=F.col("camis"))
-        .where(f"({in_earlier_field}) IS NOT TRUE")
-        .drop("target", "field")
+        lookup_join(cells, materialize(targets), ["route", "target"], "inner", F.col("cell"))
+        .where(f"({in_broader_field}) IS NOT TRUE")
+        .drop("target", "broader")
     )
 
 
@@ -146,7 +164,9 @@ class SearchBatch:
             self._searches.select("term").distinct(), restaurants, neighborhoods, extra
         )
         by_text = text_targets(self._routes.where("route = 'text'"), restaurants)
-        self._matches = _matches(restaurants, _area_targets(self._routes).unionByName(by_text))
+        targets = _area_targets(self._routes).unionByName(by_text)
+        self._postings = _postings(restaurants, facets, *extra)
+        self.matches = materialize(_matches(self._postings, targets))
 
     def _per_search(self, per_cell: DataFrame) -> DataFrame:
         asked = broadcast_if_small(self._searches)
@@ -154,22 +174,27 @@ class SearchBatch:
 
     def counts(self) -> DataFrame:
         """Every distinct search with its ``route``, its ``matches`` and their ``first_camis``."""
-        cells = self._matches.groupBy(*self._keys).agg(
-            F.expr("count(*) AS matches"), F.expr("min(camis) AS first_camis")
-        )
-        found = (
-            self._per_search(cells)
-            .groupBy(*self._keys)
-            .agg(F.expr("sum(matches) AS matches"), F.expr("min(first_camis) AS first_camis"))
-        )
+        totals = F.expr("sum(matches) AS matches"), F.expr("min(first_camis) AS first_camis")
+        narrowest = self.matches.groupBy(*self._keys).agg(*totals)
+        found = self._per_search(narrowest).groupBy(*self._keys).agg(*totals)
         routed = lookup_join(self._searches, self._routes.select("term", "route"), ["term"])
         return join_on(routed, found, self._keys, "left").fillna({"matches": 0})
 
     def shown(self, limit: int = RESULT_LIMIT) -> DataFrame:
-        """The restaurants that each distinct search lists, with their ``position``."""
-        matches = self._matches.select(*self._keys, "camis", *self._extra)
-        best_of_cells = top_per_group(matches, self._keys, [list_order()], limit)
-        return top_per_group(self._per_search(best_of_cells), self._keys, [list_order()], limit)
+        """The restaurants that each distinct search lists, with their ``position``.
+
+        A search opens only the ``limit`` cells that begin with the lowest ids. Each cell ahead
+        takes at least one place on the list, so a later cell is opened less far.
+        """
+        by_first = [F.asc_nulls_last("first_camis")]
+        cells = self._per_search(self.matches.select(*self._keys, "cell", "first_camis"))
+        opened = top_per_group(cells, self._keys, by_first, limit).selectExpr(
+            *self._keys, "cell", f"{limit} + 1 - position AS places"
+        )
+        members = top_per_group(self._postings, ["cell"], [list_order()], limit)
+        candidates = opened.join(members.hint("merge"), "cell").where("position <= places")
+        candidates = candidates.select(*self._keys, "camis", *self._extra)
+        return top_per_group(candidates, self._keys, [list_order()], limit)
 
 
 def logged_searches(requests: DataFrame) -> DataFrame:
@@ -258,12 +283,12 @@ def hidden_text_matches(
     routes = routes.where("route <> 'text' AND term <> ''")
     targets = _area_targets(routes).unionByName(text_targets(routes, restaurants))
     counts = (
-        _matches(restaurants, targets)
+        _matches(_postings(restaurants, _AREA_FACETS), targets)
         # Restaurants that share ZIP and neighborhood are all found by a route, or none of them.
         .groupBy("term", "zipcode", "nta")
         .agg(
-            F.expr("count_if(route <> 'text') AS routed"),
-            F.expr("count_if(route = 'text') AS by_text"),
+            F.expr("sum(IF(route <> 'text', matches, 0)) AS routed"),
+            F.expr("sum(IF(route = 'text', matches, 0)) AS by_text"),
         )
         .groupBy("term")
         .agg(
