@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from platewatch.settings import parallelism
 
-# Spark gives a scan about one task for this many bytes. Far smaller tables are not worth a shuffle.
-_SPLIT_BYTES = 4 << 20
-
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table's files, scaled down for the columns not selected."""
@@ -22,14 +19,6 @@ def spread(df: DataFrame, *unique_key: Column | str) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), F.xxhash64(*unique_key))
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """A Parquet table, `spread` if it has too few row groups to keep the cores busy."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _SPLIT_BYTES / 4 < stored_bytes(table) < _SPLIT_BYTES * cores / 2:
-        return spread(table, "_metadata.row_index")
-    return table
-
-
 def where_computed(df: DataFrame, condition: str) -> DataFrame:
     """``df.where(condition)`` for a condition on columns that are costly to compute.
 

@@ -44,18 +44,21 @@ def lane_count(spark: SparkSession) -> int:
     return _LANES_PER_TASK * parallelism(spark)
 
 
-def heavy_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def heavy_groups(
+    df: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame | None:
     """The ``keys`` of the groups too large for one task, or None if there are none.
 
     ``_lanes`` is each one's share of the `lane_count`. No more groups than lanes are returned,
     which makes the result safe to broadcast; a group that is left out is smaller than all of
-    those, and so well below a task's even share of the rows.
+    those, and so well below a task's even share of the rows. Where the ``sizes`` of the groups
+    are known, as the keys and one more column, ``df`` is not read.
     """
     spark = df.sparkSession
     lanes = lane_count(spark)
     largest = (
-        df.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
+        (df.groupBy(*keys).count() if sizes is None else sizes)
+        .toDF(*keys, "_rows")
         .where(f"_rows > {GROUP_ROWS.of(spark)}")
         .orderBy(F.desc("_rows"))
         .limit(lanes)
@@ -74,16 +77,18 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Column | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`join_on` for ``facts`` of which any share may carry one key, and a stored ``lookup``.
 
     A small lookup is broadcast. Otherwise the facts of each heavy key are dealt out over several
     lanes, by a hash of ``spread_by`` or else of the whole row, and only the lookup rows of those
     keys are copied to each lane. The hash is repeatable, so a retried task deals the same way.
+    ``sizes`` is as for `heavy_groups`.
     """
     if is_small(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how)
-    heavy = heavy_groups(facts, keys)
+    heavy = heavy_groups(facts, keys, sizes)
     if heavy is None:
         return join_on(facts, lookup.hint("merge"), keys, how)
 

@@ -9,6 +9,7 @@ must see its rows in the same order. So pass a stored table or a row-by-row sele
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,25 @@ Order = Sequence[Column | str]
 SLICE = "_slice"
 
 
-def _cut(df: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with their `SLICE`, and those of the heavy groups alone if there are any."""
-    heavy = heavy_groups(df, keys)
+class Slices(NamedTuple):
+    """All ``rows`` with their `SLICE`, and those of the heavy groups alone if there are any."""
+
+    rows: DataFrame
+    heavy_rows: DataFrame | None
+
+    def copied_to_each(self, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row of ``per_group`` once for every `SLICE` of its group."""
+        if self.heavy_rows is None:
+            return per_group.withColumn(SLICE, F.lit(-1))
+        slices = F.broadcast(self.heavy_rows.select(*keys, SLICE).distinct())
+        return join_on(per_group, slices, keys, "left").fillna({SLICE: -1})
+
+
+def cut(df: DataFrame, keys: Sequence[str], order: Order, sizes: DataFrame | None = None) -> Slices:
+    """Slice the `heavy_groups`, into at most twice the lane count of slices in all."""
+    heavy = heavy_groups(df, keys, sizes)
     if heavy is None:
-        return df.withColumn(SLICE, F.lit(-1)), None
+        return Slices(df.withColumn(SLICE, F.lit(-1)), None)
     light_rows = join_on(df, heavy, keys, "left_anti").withColumn(SLICE, F.lit(-1))
     # The row id lets a range end inside a run of equal rows. Ranges come from a sample, so the
     # slices are stored: everything after this must see the same ones.
@@ -36,12 +51,12 @@ def _cut(df: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, D
         .withColumn(SLICE, F.spark_partition_id())
         .drop("_id")
     )
-    return light_rows.unionByName(heavy_rows), heavy_rows
+    return Slices(light_rows.unionByName(heavy_rows), heavy_rows)
 
 
 def sliced(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `SLICE`, such that a window over ``keys`` and `SLICE` has no oversized partition."""
-    return _cut(df, keys, order)[0]
+    return cut(df, keys, order).rows
 
 
 def running(
@@ -55,10 +70,21 @@ def running(
 
     Both include the current row. The summed values must not be null.
     """
+    return running_over(cut(df, keys, order), keys, order, sums, maxima)
+
+
+def running_over(
+    slices: Slices,
+    keys: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`running` for rows that are already `cut`."""
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in (maxima or {}).items()}
 
-    rows, heavy_rows = _cut(df, keys, order)
+    rows, heavy_rows = slices
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({name: value.over(so_far) for name, value in aggregates.items()})

@@ -8,12 +8,9 @@ from platewatch.algorithms.ordered import running
 from platewatch.operators import rollup
 from platewatch.operators.cleaning import clean
 from platewatch.operators.pages import distinct_views
-from platewatch.schema import COLUMNS, RESTAURANT_COLUMNS
+from platewatch.schema import COLUMNS, RESTAURANT_COLUMNS, ROW_IDENTITY
 from platewatch.sources.scratch import materialize
 
-# What makes a feed row a correction of a stored row rather than a new one.
-ROW_IDENTITY = ("camis", "inspection_date", "inspection_type", "violation_code")
-
 
 def distinct_updates(feed: DataFrame) -> DataFrame:
     """The feed cleaned, with each update once however often it was delivered.
@@ -23,27 +20,30 @@ def distinct_updates(feed: DataFrame) -> DataFrame:
     return clean(feed.dropDuplicates(["update_id"]))
 
 
-def summarize(cleaned: DataFrame, from_feed: bool) -> DataFrame:
-    """Mergeable restaurant summaries that also count how many of their rows the feed brought."""
-    feed_rows = F.expr("history_size" if from_feed else "0L")
-    return rollup.summarize(cleaned).withColumn("feed_rows", feed_rows)
+def loaded_records(cleaned: DataFrame) -> DataFrame:
+    """Restaurant records as they are saved: ready for the feed, of which they have no rows yet."""
+    return rollup.mergeable_records(rollup.summarize(cleaned).withColumn("feed_rows", F.expr("0L")))
+
 
+def of_restaurants(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of ``table`` that is about the restaurants in the stored ``rows``."""
+    ids = rows.select("camis").distinct()
+    return lookup_join(table, ids, ["camis"], "left_semi", F.spark_partition_id())
 
-def merged_summaries(saved: DataFrame, updates: DataFrame) -> DataFrame:
-    """The new summaries of the restaurants that the stored table ``updates`` touches."""
-    fresh = summarize(updates, from_feed=True)
-    ids = broadcast_if_small(updates.select("camis").distinct())
-    touched = join_on(saved, ids, ["camis"], "left_semi")
-    return rollup.merge(fresh.unionByName(touched), also=[F.expr("sum(feed_rows) AS feed_rows")])
 
+def merged_records(saved: DataFrame, updates: DataFrame) -> DataFrame:
+    """The new records of the ``saved`` restaurants that the stored table ``updates`` touches."""
+    fresh = rollup.summarize(updates).withColumn("feed_rows", F.col("history_size"))
+    touched = rollup.summaries_of(of_restaurants(saved, updates), "feed_rows")
+    feed_rows = F.expr("sum(feed_rows) AS feed_rows")
+    return rollup.mergeable_records(rollup.merge(fresh.unionByName(touched), also=[feed_rows]))
 
-def merged_records(summaries: DataFrame) -> DataFrame:
+
+def with_merge_status(records: DataFrame) -> DataFrame:
     """Restaurant records with a ``status`` that tells what the feed did to each."""
     status = """CASE feed_rows WHEN 0 THEN 'untouched' WHEN history_size THEN 'inserted'
                 ELSE 'updated' END"""
-    return rollup.current_records(summaries).selectExpr(
-        *RESTAURANT_COLUMNS, f"{status} AS status", "feed_rows"
-    )
+    return records.selectExpr(*RESTAURANT_COLUMNS, f"{status} AS status", "feed_rows")
 
 
 def has_identity() -> Column:

@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import heavy_groups, lookup_join
-from platewatch.algorithms.ordered import SLICE, running
+from platewatch.algorithms.joins import heavy_groups, is_small, lookup_join
+from platewatch.algorithms.ordered import SLICE, cut, running_over
 from platewatch.operators.rollup import regrade_by_grade_date
 from platewatch.schema import ATTRIBUTES, ENTRY_FIELDS, RECENCY
 from platewatch.settings import parallelism
@@ -27,25 +27,37 @@ def _newest_first(fields: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name) for name in fields]
 
 
-def _numbered_in_slices(cleaned: DataFrame) -> DataFrame:
-    entries = cleaned.select("camis", *ENTRY_FIELDS)
-    return running(entries, ["camis"], _newest_first(ENTRY_FIELDS), {"position": F.lit(1)})
+def entries_under(heads: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Every row as a history entry, ``position`` 1 being the newest, beside its restaurant's head.
 
-
-def history_entries(cleaned: DataFrame) -> DataFrame:
-    """Every row as a history entry of its restaurant, ``position`` 1 being the newest."""
-    return _numbered_in_slices(cleaned).select("camis", "position", *ENTRY_FIELDS)
+    ``heads`` is stored and has ``camis`` and ``history_size``, which tells the long histories. A
+    head is copied to each slice of its history and joined where the entries were numbered, so the
+    entries are shuffled only once.
+    """
+    # A null-safe join would shuffle by other expressions than the window does.
+    key = {"_camis": F.expr("coalesce(camis, 0)"), "_anonymous": F.expr("camis IS NULL")}
+    keys, order = list(key), _newest_first(ENTRY_FIELDS)
+    heads = heads.withColumns(key)
+    entries = cleaned.withColumns(key).select(*keys, *ENTRY_FIELDS)
+    slices = cut(entries, keys, order, heads.select(*keys, "history_size"))
+    copies = slices.copied_to_each(heads, keys).hint("broadcast" if is_small(heads) else "merge")
+    numbered = running_over(slices, keys, order, {"position": F.lit(1)})
+    return numbered.join(copies, [*keys, SLICE]).drop(*keys, SLICE)
 
 
 def nest_history(cleaned: DataFrame, piece_entries: int = PIECE_ENTRIES) -> DataFrame:
     """Whole histories as ``camis``, ``first_position`` and the ordered array ``violations``.
 
     A long history continues in further rows. Pieces are formed within the slices in which the
-    entries were numbered, so nesting needs no shuffle of its own.
+    entries were numbered, so nesting needs no shuffle of its own. That one shuffle is by ranges of
+    ids, so a lookup in the saved result can skip all but one file.
     """
-    entry = ", ".join(ENTRY_FIELDS)
+    entry, order = ", ".join(ENTRY_FIELDS), _newest_first(ENTRY_FIELDS)
+    slices = cut(cleaned.select("camis", *ENTRY_FIELDS), ["camis"], order)
+    ranged_by = ["camis"] if slices.heavy_rows is None else ["camis", SLICE]
+    slices = slices._replace(rows=slices.rows.repartitionByRange(*ranged_by))
     return (
-        _numbered_in_slices(cleaned)
+        running_over(slices, ["camis"], order, {"position": F.lit(1)})
         .withColumn("piece", F.expr(f"(position - 1) DIV {piece_entries}"))
         .groupBy("camis", SLICE, "piece")
         .agg(
@@ -74,9 +86,10 @@ def explode_history(histories: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_documents(restaurants: DataFrame, histories: DataFrame) -> DataFrame:
+def restaurant_documents(restaurants: DataFrame, histories: DataFrame, *extra: str) -> DataFrame:
     """Each stored piece of history under its restaurant's attributes and shown grade."""
-    heads = regrade_by_grade_date(restaurants).select("camis", *ATTRIBUTES, "grade", "grade_date")
+    columns = (*extra, "camis", *ATTRIBUTES, "grade", "grade_date")
+    heads = regrade_by_grade_date(restaurants).select(*columns)
     pieces = lookup_join(histories, heads, ["camis"], "inner", spread_by=F.col("first_position"))
     return pieces.select(*heads.columns, "first_position", "violations")
 

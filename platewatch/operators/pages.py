@@ -9,6 +9,7 @@ from platewatch.functions.labels import PLACEHOLDER, or_empty, or_placeholder
 from platewatch.functions.parsing import plain_integer
 from platewatch.functions.text import non_empty
 from platewatch.operators.formatting import sanitize_record
+from platewatch.operators.history import entries_under, explode_history
 from platewatch.operators.rollup import overlay_latest_inspection
 from platewatch.sources.scratch import materialize
 
@@ -39,9 +40,6 @@ _ENTRY_LABELS = (
     "is_critical",
 )
 
-# When one report is too long for a task, it is shared out in runs of this many entries.
-_RUN_ENTRIES = 10_000
-
 
 def card_columns() -> list[Column]:
     """What the list shows of a restaurant. Missing text is empty rather than null."""
@@ -116,19 +114,35 @@ def fill_placeholders(entries: DataFrame, placeholder: str = PLACEHOLDER) -> Dat
     )
 
 
-def report(restaurants: DataFrame, entries: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Every numbered history entry, labeled for display, under its restaurant's head."""
-    heads = materialize(profiles(restaurants, placeholder).select("camis", *_HEAD_COLUMNS))
-    run = F.expr(f"position DIV {_RUN_ENTRIES}")
+def _report_heads(restaurants: DataFrame, placeholder: str) -> DataFrame:
+    heads = profiles(restaurants, placeholder, "history_size")
+    return materialize(heads.select("camis", "history_size", *_HEAD_COLUMNS))
+
+
+def _labeled(entries: DataFrame, placeholder: str) -> DataFrame:
     return (
-        lookup_join(entries, heads, ["camis"], "inner", spread_by=run)
-        .transform(fill_placeholders, placeholder)
+        entries.transform(fill_placeholders, placeholder)
         .transform(violation_labels, placeholder)
         .transform(flag_critical)
         .select("camis", "position", *_HEAD_COLUMNS, *_ENTRY_LABELS)
     )
 
 
+def report(restaurants: DataFrame, cleaned: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Every row as a numbered history entry, labeled for display, under its restaurant's head."""
+    return _labeled(entries_under(_report_heads(restaurants, placeholder), cleaned), placeholder)
+
+
+def report_from_histories(
+    restaurants: DataFrame, histories: DataFrame, placeholder: str = PLACEHOLDER
+) -> DataFrame:
+    """The same `report` from nested histories, which are numbered already."""
+    heads = _report_heads(restaurants, placeholder)
+    sizes = heads.select("camis", "history_size")
+    pieces = lookup_join(histories, heads, ["camis"], "inner", F.col("first_position"), sizes)
+    return _labeled(explode_history(pieces), placeholder)
+
+
 def distinct_views(requests: DataFrame) -> DataFrame:
     """Each logged page view once, with the ``camis`` it asks for; null if that is no number."""
     views = requests.select("view_id", "requested_at", plain_integer("camis_text").alias("camis"))

@@ -84,6 +84,22 @@ def current_records(summaries: DataFrame, attributes: Sequence[str] = ATTRIBUTES
     ).drop(*_MAXIMA)
 
 
+def mergeable_records(summaries: DataFrame) -> DataFrame:
+    """`current_records` that also keep, as ``maxima``, what else it takes to fold new rows in."""
+    entry = ", ".join(f"newest.{name} AS {name}" for name in ENTRY_FIELDS)
+    undated = f"IF(newest.inspection_date IS NULL, struct({entry}), NULL) AS undated_entry"
+    maxima = F.expr(f"struct({', '.join(_RANKINGS)}, {undated})")
+    return current_records(summaries.withColumn("maxima", maxima))
+
+
+def summaries_of(records: DataFrame, *kept: str) -> DataFrame:
+    """The summaries behind `mergeable_records`, and their ``kept`` columns."""
+    entry = [f"coalesce(latest_inspection, maxima.undated_entry).{name}" for name in ENTRY_FIELDS]
+    fields = ", ".join(f"{value} AS {name}" for value, name in zip([*entry, *ATTRIBUTES], RECENCY))
+    maxima = [f"maxima.{name}" for name in _RANKINGS]
+    return records.selectExpr("camis", f"struct({fields}) newest", *maxima, "history_size", *kept)
+
+
 def roll_up(
     cleaned: DataFrame, attributes: Sequence[str] = ATTRIBUTES, within: Sequence[str] = ()
 ) -> DataFrame:

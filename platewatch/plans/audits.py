@@ -12,7 +12,7 @@ from platewatch.sources.tables import publish
 def validate_inspections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report per column what is missing, unreadable or altered, and write the rows at fault."""
     target = target or new_folder(spark)
-    raw = Inputs(spark, source).table_to_parse("inspections")
+    raw = Inputs(spark, source).table("inspections")
     report, _ = together(
         spark,
         lambda: publish(quality.column_report(raw), target, "column_report"),
@@ -35,7 +35,7 @@ def conflicting_inspections(spark: SparkSession, source: str) -> DataFrame:
 def position_repairs(spark: SparkSession, source: str) -> DataFrame:
     """Propose positions for restaurants whose coordinates are missing, swapped or mistyped."""
     inputs = Inputs(spark, source)
-    raw = inputs.table_to_parse("inspections")
+    raw = inputs.table("inspections")
     return quality.position_repairs(raw, inputs.restaurants(), inputs.centroids)
 
 

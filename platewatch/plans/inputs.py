@@ -6,87 +6,98 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.algorithms.hints import use_all_cores
 from platewatch.operators import history, visits
 from platewatch.operators.cleaning import clean
 from platewatch.operators.rollup import roll_up
-from platewatch.operators.search import lookup_by_id
-from platewatch.schema import ATTRIBUTES, COLUMNS
+from platewatch.schema import ATTRIBUTES, CLEANED_ROW, COLUMNS
 from platewatch.sources import files, lookups
-from platewatch.sources.csv_exports import land_exports
-from platewatch.sources.scratch import materialize
-from platewatch.sources.tables import read_input, table_path, written_at
-
-_ROW_TABLES = ("inspections", "store")
+from platewatch.sources.csv_exports import Export, land_exports, list_exports
+from platewatch.sources.keyed_table import saved_table
+from platewatch.sources.scratch import materialize, new_folder
+from platewatch.sources.tables import completed_at, read_input, scan_store, table_path
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A source folder, and what can be derived from it.
 
-    Where an earlier job has saved a table into the folder (``store``, ``restaurants`` or
-    ``histories``), that table is read. If there is none, or the rows it came from were written
-    again since, it is derived anew.
+    Where an earlier job has finished saving a table into the folder (``restaurants``,
+    ``histories``, or a ``store`` in any file format), that table is read, with the batches applied
+    to it since. If there is none, or the rows it came from changed later, it is derived anew.
     """
 
     spark: SparkSession
     folder: str
 
-    def _saved(self, name: str) -> DataFrame | None:
-        path = table_path(self.folder, name)
-        if not files.exists(self.spark, path):
-            return None
-        times = [written_at(self.spark, self.folder, table) for table in (name, *_ROW_TABLES)]
-        return self.spark.read.parquet(path) if times[0] == max(times) else None
+    def has(self, name: str) -> bool:
+        """Whether the folder has this input table."""
+        return files.exists(self.spark, table_path(self.folder, name))
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables as it is."""
         return read_input(self.spark, self.folder, name)
 
-    def table_to_parse(self, name: str) -> DataFrame:
-        """An input table whose rows are costly to work through."""
-        return use_all_cores(self.table(name))
+    @cached_property
+    def _store_times(self) -> dict[str, int]:
+        times = {"parquet": saved_table(self.spark, self.folder, "store").changed_at()}
+        return times | {
+            format: completed_at(self.spark, table_path(self.folder, "store", format))
+            for format in ("orc", "json", "csv")
+        }
+
+    @cached_property
+    def rows_changed_at(self) -> int:
+        """When the raw rows or a store last changed. Object stores date only a table's marker."""
+        raw = table_path(self.folder, "inspections")
+        raw_time = completed_at(self.spark, raw) or files.modified_at(self.spark, raw)
+        return max(1, raw_time, *self._store_times.values())
+
+    def saved(self, name: str) -> DataFrame | None:
+        """A table that a job saved, unless it is missing, unfinished or older than the rows."""
+        table = saved_table(self.spark, self.folder, name)
+        return table.read() if table.changed_at() >= self.rows_changed_at else None
 
     @cached_property
-    def _raw(self) -> DataFrame:
-        return self.table("inspections")
+    def _store(self) -> DataFrame | None:
+        format = max(self._store_times, key=self._store_times.get)
+        if format == "parquet" or self._store_times[format] < self.rows_changed_at:
+            return self.saved("store")
+        path, schema = table_path(self.folder, "store", format), CLEANED_ROW
+        if format == "csv":
+            # CSV columns are matched by position, and a store may have more than the twenty.
+            types = dict(map(str.split, CLEANED_ROW.split(", ")))
+            header = scan_store(self.spark, path, format).columns or COLUMNS
+            schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in header)
+        return scan_store(self.spark, path, format, schema)
 
     @cached_property
     def cleaned(self) -> DataFrame:
         """The typed inspection rows."""
-        store = self._saved("store")
-        return clean(use_all_cores(self._raw)) if store is None else store.select(*COLUMNS)
+        if self._store is None:
+            return clean(self.table("inspections"))
+        return self._store.select(*COLUMNS)
+
+    def stored_rows(self) -> DataFrame:
+        """The typed rows as a stored table, cleaned into scratch if the folder has no store."""
+        return materialize(self.cleaned) if self._store is None else self.cleaned
 
     @cached_property
-    def cleaned_in_place(self) -> DataFrame:
-        """The same rows straight from their files, as operators that number rows need them."""
-        store = self._saved("store")
-        return clean(self._raw) if store is None else store.select(*COLUMNS)
+    def _restaurants(self) -> DataFrame | None:
+        saved = self.saved("restaurants")
+        return None if saved is None else saved.drop("maxima", "feed_rows")
 
     def restaurants(self, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
         """The current restaurant records. Asking for fewer ``attributes`` reads fewer columns."""
-        saved = self._saved("restaurants")
-        return roll_up(self.cleaned, attributes) if saved is None else saved
+        return roll_up(self.cleaned, attributes) if self._restaurants is None else self._restaurants
 
     def saved_restaurants(self) -> DataFrame:
         """The restaurant records as a stored table, saved to scratch if the folder has none."""
-        saved = self._saved("restaurants")
-        return materialize(roll_up(self.cleaned)) if saved is None else saved
+        return materialize(self.restaurants()) if self._restaurants is None else self._restaurants
 
     def saved_histories(self) -> DataFrame:
         """The nested histories as a stored table, saved to scratch if the folder has none."""
-        saved = self._saved("histories")
-        if saved is not None:
-            return saved
-        return materialize(history.nest_history(self.cleaned_in_place))
-
-    def history_entries(self, camis: int | str | None = None) -> DataFrame:
-        """The numbered history entries of all restaurants, or of the one with this id."""
-        saved = self._saved("histories")
-        rows = self.cleaned_in_place if saved is None else saved
-        if camis is not None:
-            rows = lookup_by_id(rows, camis)
-        return history.history_entries(rows) if saved is None else history.explode_history(rows)
+        saved = self.saved("histories")
+        return materialize(history.nest_history(self.cleaned)) if saved is None else saved
 
     @property
     def visits(self) -> DataFrame:
@@ -106,20 +117,28 @@ class Inputs:
     @property
     def neighborhoods(self) -> DataFrame:
         """The code-to-name lookup, from ``neighborhoods.json`` if there is no such table."""
-        lookup_file = table_path(self.folder, "neighborhoods", "json")
-        if files.exists(self.spark, table_path(self.folder, "neighborhoods")):
+        if self.has("neighborhoods"):
             return self.table("neighborhoods")
+        lookup_file = table_path(self.folder, "neighborhoods", "json")
         return lookups.scan_json_lookup(self.spark, lookup_file)
 
     @property
     def centroids(self) -> DataFrame:
         """The borough centroids; those of New York City if the folder has none."""
-        if files.exists(self.spark, table_path(self.folder, "centroids")):
+        if self.has("centroids"):
             return self.table("centroids")
         return lookups.borough_centroids(self.spark)
 
-    def csv_folder(self, target: str) -> str:
-        """The folder of CSV exports: ``exports``, or else ``export_files`` landed in ``target``."""
-        if files.exists(self.spark, table_path(self.folder, "export_files")):
-            return land_exports(self.table("export_files"), f"{target}/exports")
+    def csv_folder(self, landing: str | None = None) -> str:
+        """The folder of CSV exports: ``exports``, or else ``export_files`` landed as files.
+
+        They land in a new folder, where no earlier run has left any, unless ``landing`` names one.
+        """
+        if self.has("export_files"):
+            return land_exports(self.table("export_files"), landing or new_folder(self.spark))
         return f"{self.folder}/exports"
+
+    def exports(self) -> list[Export]:
+        """The exports in the `csv_folder`, oldest first."""
+        landed = self.table("export_files") if self.has("export_files") else None
+        return list_exports(self.spark, self.csv_folder(), landed)

@@ -1,8 +1,9 @@
 """Jobs that bring inspection rows into the store and out again: CSV, raw tables and documents."""
 
-import datetime
 import logging
 from collections.abc import Sequence
+from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from platewatch.sources import csv_exports, documents
 from platewatch.sources.csv_records import list_files
 from platewatch.sources.journal import Journal
 from platewatch.sources.scratch import materialize, new_folder
-from platewatch.sources.tables import publish, table_path
+from platewatch.sources.tables import publish, staged, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +37,12 @@ def ingest(
     ``load_report``. Returns the store as read back.
     """
     load = csv_exports.load_store(spark, source, target, format, encoding)
-    rejected = load.rejected.count()
-    logger.info("stored %d records and rejected %d", load.rows, rejected)
+    logger.info("stored %d records and rejected %d", load.rows, load.rejected)
     sample = spark.createDataFrame(load.store.limit(5).toArrow(), load.store.schema)
     report = sample.selectExpr(
-        f"{load.rows}L AS stored", f"{rejected}L AS rejected", "collect_list(struct(*)) AS sample"
+        f"{load.rows}L AS stored",
+        f"{load.rejected}L AS rejected",
+        "collect_list(struct(*)) AS sample",
     )
     publish(report, target, "load_report", "json")
     return load.store
@@ -51,42 +53,55 @@ def ingest_csv_exports(
 ) -> DataFrame:
     """Load the records of all CSV exports into a typed store, setting broken ones aside."""
     target = target or new_folder(spark)
-    return ingest(spark, Inputs(spark, source).csv_folder(target), target, format)
+    return ingest(spark, Inputs(spark, source).csv_folder(), target, format)
+
+
+def _standing_loads(log: Journal) -> list[dict]:
+    """The logged loads in order, without those undone by loading the same or an earlier day."""
+    loads = []
+    for facts in map(log.facts, log.finished()):
+        loads = [*(load for load in loads if load["export_date"] < facts["export_date"]), facts]
+    return loads
 
 
 def refresh_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load each export newer than the last one loaded, oldest first, each replacing the store.
+    """Load the exports from the first new or changed one on, each replacing the store.
 
     A load is logged only after its rows were counted back. One that was cut off is therefore done
-    again from the start, and two exports never mix. Returns the log, a row per load.
+    again from the start, and two exports never mix. Returns the log, a row per export.
     """
     target = target or new_folder(spark)
-    csv_folder = Inputs(spark, source).csv_folder(target)
+    exports = Inputs(spark, source).exports()
     log = Journal(spark, f"{target}/loads")
-    last_day = max(log.finished(), default="")
-    rows_before = log.facts(last_day)["rows_after"] if last_day else 0
-    for day in csv_exports.export_dates(spark, csv_folder):
-        if day <= last_day:
-            continue
-        load = csv_exports.load_store(spark, f"{csv_folder}/{day}", target)
+    loaded = {(load["export_date"], load["fingerprint"]) for load in _standing_loads(log)}
+    due = list(dropwhile(lambda export: (export.day, export.fingerprint) in loaded, exports))
+    if exports and not csv_exports.build_journal(spark, target, exports[-1]).finished():
+        due = due or exports[-1:]
+    for export in due:
+        load = csv_exports.load_store(spark, export.folder, target)
         facts = {
-            "export_date": day,
-            "rows_before": rows_before,
+            "export_date": export.day,
+            "fingerprint": export.fingerprint,
             "rows_after": load.rows,
-            "rejected": load.rejected.count(),
+            "rejected": load.rejected,
             "restaurants": load.store.select(F.count_distinct("camis")).first()[0],
         }
-        log.record(day, facts)
-        rows_before = load.rows
-    return log.table(_LOAD_LOG_SCHEMA)
+        log.record(f"{len(log.finished()):08d}", facts)
+        csv_exports.build_journal(spark, target, export).record("store", {"rows": load.rows})
+
+    loads = _standing_loads(log)
+    rows = [
+        load | {"export_date": date.fromisoformat(load["export_date"]), "rows_before": before}
+        for load, before in zip(loads, [0, *(load["rows_after"] for load in loads)])
+    ]
+    return spark.createDataFrame(rows, _LOAD_LOG_SCHEMA)
 
 
 def export_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Log which restaurants each full export added, removed or changed."""
-    target = target or new_folder(spark)
-    csv_folder = Inputs(spark, source).csv_folder(target)
-    days = [datetime.date.fromisoformat(day) for day in csv_exports.export_dates(spark, csv_folder)]
-    exported = csv_exports.accepted_rows(list_files(spark.read, csv_folder))
+    csv_folder = Inputs(spark, source).csv_folder()
+    days = [date.fromisoformat(day) for day in csv_exports.export_dates(spark, csv_folder)]
+    exported = csv_exports.accepted_rows(csv_exports.scan_csv(list_files(spark.read, csv_folder)))
     log = changes.export_changes(exported, days)
     return publish(log, target, "export_changes", partition_by=["export_date"])
 
@@ -103,13 +118,13 @@ def clean_inspections(
 
     With ``strict``, a date that cannot be read fails the job instead of becoming null.
     """
-    raw = Inputs(spark, source).table_to_parse("inspections")
+    raw = Inputs(spark, source).table("inspections")
     return publish(cleaning.clean(raw, date_format, markers, strict), target, "store")
 
 
 def recency_sort(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write all inspection rows newest first, in files that keep the order, and number them."""
-    ordered = history.recency_sort(Inputs(spark, source).cleaned_in_place)
+    ordered = history.recency_sort(Inputs(spark, source).cleaned)
     return history.number_sorted(publish(ordered, target, "inspections_by_recency"))
 
 
@@ -127,15 +142,23 @@ def rows_to_documents(spark: SparkSession, source: str, target: str | None = Non
     )
 
 
-def scan_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Read the document store's dump as typed rows; broken documents are also set aside."""
-    scanned = documents.scan_documents(Inputs(spark, source).table_to_parse("store_documents"))
+def scan_documents(
+    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Read the document store's dump as typed rows; broken documents are also set aside.
+
+    The readable ones replace the store in ``target``, if one is given.
+    """
+    scanned = documents.scan_documents(Inputs(spark, source).table("store_documents"))
     scanned = materialize(scanned.withColumn("body", F.expr("IF(readable, NULL, body)")))
     broken = scanned.where("NOT readable").select("document_id", "body")
-    publish(broken.hint("rebalance"), target, "unreadable_documents")
+    with staged(spark, target or new_folder(spark)) as draft:
+        publish(broken.hint("rebalance"), draft, "unreadable_documents")
+        if target:
+            publish(scanned.where("readable").select(*COLUMNS), draft, "store", format)
     return scanned.drop("body")
 
 
 def infer_document_schema(spark: SparkSession, source: str) -> DataFrame:
     """List the fields of all stored documents with their types, to show where they disagree."""
-    return documents.infer_schema(Inputs(spark, source).table_to_parse("store_documents"))
+    return documents.infer_schema(Inputs(spark, source).table("store_documents"))

@@ -1,16 +1,45 @@
 """Jobs that answer searches, one at a time or a whole log, and the tables that support them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import numbered
-from platewatch.operators import facets, maps, pages, search_index, search_log, search_terms
-from platewatch.operators.search import RESULT_LIMIT, find_restaurants, list_order
+from platewatch.concurrency import together
+from platewatch.functions.geo import padded_extent
+from platewatch.operators import (
+    facets,
+    history,
+    maps,
+    pages,
+    search_index,
+    search_log,
+    search_terms,
+)
+from platewatch.operators.formatting import format_dates_nested
+from platewatch.operators.search import RESULT_LIMIT, find_restaurants, list_order, result_cap
 from platewatch.plans.inputs import Inputs
+from platewatch.schema import ENTRY_FIELDS
 from platewatch.sources.scratch import materialize, new_folder
-from platewatch.sources.tables import publish
+from platewatch.sources.tables import publish, scan_store, staged, table_path
+
 
-_LISTED_COLUMNS = ("camis", "name", "cuisine", "boro", "address", "grade_label", "badge")
+def _shown(
+    inputs: Inputs, facet_values: Sequence[str | None], search: str | None, limit: int | None
+) -> DataFrame:
+    """The saved restaurants that a search lists, stored with their ``position`` and their pin's."""
+    neighborhoods = inputs.neighborhoods if search else None
+    found = find_restaurants(inputs.saved_restaurants(), neighborhoods, *facet_values, search, None)
+    found = maps.with_pin_position(found, inputs.centroids).withColumn("page", F.lit(0))
+    if limit is None:
+        listed = numbered(materialize(found), ["page"], [list_order()])
+    else:
+        position = F.row_number().over(Window.partitionBy("page").orderBy(list_order()))
+        listed = result_cap(found, limit).withColumn("position", position.cast("bigint"))
+    return materialize(listed.drop("page"))
 
 
 def search_restaurants(
@@ -25,18 +54,65 @@ def search_restaurants(
 ) -> DataFrame:
     """Answer one search with the numbered list of cards and their pins, both written as JSON."""
     target = target or new_folder(spark)
+    shown = _shown(Inputs(spark, source), (borough, cuisine, grade), search, limit)
+    cards = shown.select("position", *pages.card_columns(), "lat", "lng").drop("shown_grade")
+    results, _ = together(
+        spark,
+        lambda: publish(cards, target, "search_results", "json"),
+        lambda: publish(maps.pins(shown), target, "search_pins", "json"),
+    )
+    return results
+
+
+def publish_search_response(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    borough: str | None = None,
+    cuisine: str | None = None,
+    grade: str | None = None,
+    search: str | None = None,
+    limit: int | None = RESULT_LIMIT,
+) -> DataFrame:
+    """Write the full answer to a search as JSON: restaurants with histories, pins and map box.
+
+    Returns the response as read back, one row per history entry.
+    """
+    target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    neighborhoods = inputs.neighborhoods if search else None
-    found = find_restaurants(
-        inputs.saved_restaurants(), neighborhoods, borough, cuisine, grade, search, limit
+    shown, histories = together(
+        spark,
+        lambda: _shown(inputs, (borough, cuisine, grade), search, limit),
+        inputs.saved_histories,
+    )
+    extent = shown.where("drawn").agg(*padded_extent("lat", "lng")).dropna()
+    documents = format_dates_nested(history.restaurant_documents(shown, histories, "position"))
+    parts = {"search_response": documents, "search_pins": maps.pins(shown), "search_box": extent}
+    with staged(spark, target) as draft:
+        together(spark, *(partial(publish, parts[name], draft, name, "json") for name in parts))
+
+    documents, pins, box = (
+        scan_store(spark, table_path(target, name, "json"), "json", part.schema)
+        for name, part in parts.items()
     )
-    pinned = maps.with_pin_position(found, inputs.centroids)
-    found = materialize(pinned.withColumn("page", F.lit(0)))
-    publish(maps.pins(found), target, "search_pins", "json")
-    cards = found.select(*pages.card_columns(), "lat", "lng", "page")
-    listed = numbered(cards, ["page"], [list_order()])
-    results = listed.select("position", *_LISTED_COLUMNS, "lat", "lng")
-    return publish(results, target, "search_results", "json")
+    pinned = lookup_join(documents, pins.select("camis", "lat", "lng"), ["camis"])
+    sides = box.first() or [None] * len(box.columns)
+    return history.explode_history(pinned.withColumnRenamed("position", "rank")).select(
+        F.col("rank").alias("position"),
+        F.col("position").alias("entry_position"),
+        "camis",
+        "dba",
+        F.col("latest_grade").alias("shown_grade"),
+        "lat",
+        "lng",
+        *ENTRY_FIELDS,
+        *(F.lit(side).cast("double").alias(name) for name, side in zip(box.columns, sides)),
+    )
+
+
+def marrowgate_response(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """A standing search: the full response for the first page of Marrowgate."""
+    return publish_search_response(spark, source, target, borough="marrowgate")
 
 
 def grade_a_grills(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,15 +9,15 @@ from platewatch.algorithms.joins import join_on
 from platewatch.concurrency import together
 from platewatch.errors import require_same_count
 from platewatch.functions.labels import PLACEHOLDER
-from platewatch.operators import history, maps, pages, search
-from platewatch.operators.rollup import roll_up
+from platewatch.operators import feed, history, maps, pages, search
+from platewatch.plans import loading
 from platewatch.plans.inputs import Inputs
 from platewatch.schema import RESTAURANT_COLUMNS
 from platewatch.sources import csv_exports
+from platewatch.sources.csv_exports import Export
 from platewatch.sources.documents import export_json_records
-from platewatch.sources.journal import Journal
-from platewatch.sources.scratch import new_folder
-from platewatch.sources.tables import publish, table_path
+from platewatch.sources.scratch import new_folder, release
+from platewatch.sources.tables import publish, scan_store, staged, table_path
 
 _SITE_SUMMARY_SCHEMA = (
     "camis bigint, export_date date, name string, grade_label string, badge string, "
@@ -25,21 +25,41 @@ _SITE_SUMMARY_SCHEMA = (
 )
 
 
+def publish_restaurants(cleaned: DataFrame, folder: str) -> DataFrame:
+    """Save the records by borough and id, so that searches and lookups skip most files."""
+    records = feed.loaded_records(cleaned).repartitionByRange("boro", "camis")
+    return publish(records.sortWithinPartitions("boro", "camis"), folder, "restaurants")
+
+
 def build_restaurants(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save one current record per restaurant, and every restaurant's whole history beside it."""
     target = target or new_folder(spark)
-    inputs = Inputs(spark, source)
-    restaurants, _ = together(
-        spark,
-        lambda: publish(roll_up(inputs.cleaned), target, "restaurants"),
-        lambda: publish(history.nest_history(inputs.cleaned_in_place), target, "histories"),
-    )
-    return restaurants.select(*RESTAURANT_COLUMNS)
+    rows = Inputs(spark, source).stored_rows()
+    with staged(spark, target) as draft:
+        restaurants, _ = together(
+            spark,
+            lambda: publish_restaurants(rows, draft),
+            lambda: publish(history.nest_history(rows), draft, "histories"),
+        )
+    release(rows)
+    saved = scan_store(spark, table_path(target, "restaurants"), schema=restaurants.schema)
+    return saved.select(*RESTAURANT_COLUMNS)
+
+
+def rebuild_restaurants_from_documents(
+    spark: SparkSession, source: str, target: str | None = None, format: str = "orc"
+) -> DataFrame:
+    """Replace the store, restaurants and histories from the document store's dump, or none."""
+    target = target or new_folder(spark)
+    with staged(spark, target) as draft:
+        loading.scan_documents(spark, source, draft, format)
+        build_restaurants(spark, draft, draft)
+    return scan_store(spark, table_path(target, "restaurants")).select(*RESTAURANT_COLUMNS)
 
 
 def violation_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save each restaurant's history as ordered nested entries, and unfold what was saved."""
-    histories = history.nest_history(Inputs(spark, source).cleaned_in_place)
+    histories = history.nest_history(Inputs(spark, source).cleaned)
     return history.explode_history(publish(histories, target, "histories"))
 
 
@@ -77,10 +97,12 @@ def restaurant_report(
 ) -> DataFrame:
     """Write the labeled history of all restaurants, or only of the one with the id ``camis``."""
     inputs = Inputs(spark, source)
-    restaurants, entries = inputs.restaurants(), inputs.history_entries(camis)
+    restaurants, histories = inputs.restaurants(), inputs.saved("histories")
+    report = pages.report if histories is None else pages.report_from_histories
+    rows = inputs.cleaned if histories is None else histories
     if camis is not None:
-        restaurants = search.lookup_by_id(restaurants, camis)
-    return _publish_reports(pages.report(restaurants, entries, placeholder), target)
+        restaurants, rows = (search.lookup_by_id(table, camis) for table in (restaurants, rows))
+    return _publish_reports(report(restaurants, rows, placeholder), target)
 
 
 def answer_detail_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -93,16 +115,16 @@ class SiteBuild:
     """The stages from one CSV export to the published site.
 
     Each stage reads what the earlier ones wrote, checks its own row count against theirs, and is
-    then entered in a journal, so that a restarted build does only what is left.
+    then entered in a journal, so that a restarted build does only what is left. If the export's
+    files have changed, nothing counts as done.
     """
 
-    def __init__(self, spark: SparkSession, export: str, target: str, centroids: DataFrame):
+    def __init__(self, spark: SparkSession, export: Export, target: str, centroids: DataFrame):
         self._spark = spark
         self._export = export
-        self._day = export.rstrip("/").rpartition("/")[2]
         self._target = target
         self._centroids = centroids
-        self._journal = Journal(spark, f"{target}/site_builds/{self._day}")
+        self._journal = csv_exports.build_journal(spark, target, export)
 
     def run(self) -> DataFrame:
         """Finish the build and return one row per restaurant, read from the published tables."""
@@ -115,7 +137,7 @@ class SiteBuild:
             .agg(F.expr("count(*) AS entries"), F.expr("count_if(is_critical) AS critical_entries"))
         )
         cards = self._read("cards").selectExpr(
-            "camis", f"DATE '{self._day}' AS export_date", "name", "grade_label", "badge"
+            "camis", f"DATE '{self._export.day}' AS export_date", "name", "grade_label", "badge"
         )
         pinned = join_on(cards, self._read("pins").select("camis", "lat", "lng"), ["camis"], "left")
         return join_on(pinned, entries, ["camis"], "left")
@@ -127,10 +149,10 @@ class SiteBuild:
         return self._journal.facts(stage)["rows"]
 
     def store(self) -> dict:
-        return {"rows": csv_exports.load_store(self._spark, self._export, self._target).rows}
+        return {"rows": csv_exports.load_store(self._spark, self._export.folder, self._target).rows}
 
     def restaurants(self) -> dict:
-        saved = publish(roll_up(self._read("store")), self._target, "restaurants")
+        saved = publish_restaurants(self._read("store"), self._target)
         rows, entries = saved.selectExpr("count(*)", "coalesce(sum(history_size), 0)").first()
         require_same_count("rows rolled up", entries, self._rows("store"))
         return {"rows": rows}
@@ -148,27 +170,18 @@ class SiteBuild:
         return {"rows": rows}
 
     def reports(self) -> dict:
-        entries = history.history_entries(self._read("store"))
-        report = pages.report(self._read("restaurants"), entries)
+        report = pages.report(self._read("restaurants"), self._read("store"))
         rows = _publish_reports(report, self._target).count()
         require_same_count("report entries", rows, self._rows("store"))
         return {"rows": rows}
 
 
-def rebuild_site(
-    spark: SparkSession, csv_folder: str, target: str, centroids: DataFrame
-) -> DataFrame:
-    """Run a `SiteBuild` on the newest export in ``csv_folder``; without one there are no rows."""
-    days = csv_exports.export_dates(spark, csv_folder)
-    if not days:
-        return spark.createDataFrame([], _SITE_SUMMARY_SCHEMA)
-    return SiteBuild(spark, f"{csv_folder}/{days[-1]}", target, centroids).run()
-
-
 def rebuild_site_from_export(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Publish store, restaurants, cards, pins and reports from the newest export, resumably."""
-    target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    return rebuild_site(spark, inputs.csv_folder(target), target, inputs.centroids)
+    exports = inputs.exports()
+    if not exports:
+        return spark.createDataFrame([], _SITE_SUMMARY_SCHEMA)
+    return SiteBuild(spark, exports[-1], target or new_folder(spark), inputs.centroids).run()

@@ -21,8 +21,7 @@ def _records(restaurants: DataFrame) -> DataFrame:
 
 def scan_csv(spark: SparkSession, source: str) -> DataFrame:
     """Show the sound records of the CSV exports as raw text, before any cleaning."""
-    csv_folder = Inputs(spark, source).csv_folder(new_folder(spark))
-    records = csv_exports.scan_csv(list_files(spark.read, csv_folder))
+    records = csv_exports.scan_csv(list_files(spark.read, Inputs(spark, source).csv_folder()))
     return records.where("reason IS NULL").select("file_id", "export_date", *COLUMNS)
 
 
@@ -35,7 +34,7 @@ def copy_store(
 
 def load_count(spark: SparkSession, source: str) -> DataFrame:
     """Count the stored inspection rows."""
-    return tables.load_count(Inputs(spark, source).cleaned_in_place)
+    return tables.load_count(Inputs(spark, source).cleaned)
 
 
 def load_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
@@ -176,7 +175,7 @@ def centroid_fallback(spark: SparkSession, source: str) -> DataFrame:
 
 def marker_coordinates(spark: SparkSession, source: str) -> DataFrame:
     """Show the position at which each place record is drawn."""
-    records = places.from_documents(Inputs(spark, source).table_to_parse("place_documents"))
+    records = places.from_documents(Inputs(spark, source).table("place_documents"))
     return places.marker_coordinates(records).drop("fields")
 
 
@@ -213,7 +212,7 @@ def sanitize_record(spark: SparkSession, source: str) -> DataFrame:
 
 def format_dates_nested(spark: SparkSession, source: str) -> DataFrame:
     """Show the history entries as exports carry them, with dates written day first."""
-    histories = history.nest_history(Inputs(spark, source).cleaned_in_place)
+    histories = history.nest_history(Inputs(spark, source).cleaned)
     return history.explode_history(formatting.format_dates_nested(histories))
 
 

@@ -23,7 +23,8 @@ def stream_export_files(
 ) -> DataFrame:
     """Add each CSV file to the store exactly once as it lands, and report on every file."""
     runner = StreamRunner(spark, target or new_folder(spark), files_per_batch, interval)
-    exports.load_arriving_files(runner, Inputs(spark, source).csv_folder(runner.target))
+    csv_folder = Inputs(spark, source).csv_folder(landing=f"{runner.target}/exports")
+    exports.load_arriving_files(runner, csv_folder)
     return exports.file_report(spark, runner.target)
 
 

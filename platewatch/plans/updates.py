@@ -1,17 +1,43 @@
 """Jobs that apply the inspection feed in batches. Each can be stopped and run again safely."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.algorithms.joins import join_on, lookup_join
 from platewatch.concurrency import together
-from platewatch.operators import feed
+from platewatch.operators import feed, history, maps, pages
 from platewatch.operators.cleaning import clean
 from platewatch.plans.inputs import Inputs
-from platewatch.sources.keyed_table import KeyedTable
-from platewatch.sources.scratch import materialize, new_folder
-from platewatch.sources.tables import publish, table_path
+from platewatch.plans.site import publish_restaurants
+from platewatch.schema import ROW_IDENTITY
+from platewatch.sources import files
+from platewatch.sources.keyed_table import KeyedTable, new_batch, saved_table
+from platewatch.sources.scratch import materialize, new_folder, release
+from platewatch.sources.tables import completed_at, publish, scan_store, staged, table_path
+
+_SITE_TABLES = ("restaurants", "histories", "cards", "pins", "reports")
+
+
+def _by_month(updates: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """A new batch name and the rows for each calendar month of the stored ``updates``."""
+    month = F.expr("trunc(date(sent_at), 'MM')")
+    for (first_day,) in sorted(updates.select(month).distinct().collect()):
+        yield new_batch(f"{first_day:%Y-%m}"), updates.where(month == first_day)
 
-_FIRST_LOAD = "load"
+
+def _starting_restaurants(inputs: Inputs, target: str) -> KeyedTable:
+    """The restaurants in ``target``, first replaced by the source's if those are newer."""
+    table = saved_table(inputs.spark, target, "restaurants")
+    built = table_path(inputs.folder, "restaurants")
+    built_at = completed_at(inputs.spark, built)
+    if table.changed_at() < built_at >= inputs.rows_changed_at:
+        publish(scan_store(inputs.spark, built), target, "restaurants")
+    elif table.changed_at() < inputs.rows_changed_at:
+        publish_restaurants(inputs.cleaned, target)
+    return table
 
 
 def merge_feed_into_restaurants(
@@ -19,52 +45,137 @@ def merge_feed_into_restaurants(
 ) -> DataFrame:
     """Keep the saved restaurants current by merging in the feed, one month of it at a time.
 
-    The ids of a batch's updates are saved before the batch is applied, and count once it is. So
-    a later run merges only what is new, even if that belongs to a month it has seen before.
+    Only the records that a batch touches are read and written, and no inspection row is. The ids
+    of a batch's updates are saved before the batch is applied, and count once it is. So a later
+    run merges only what is new, even if that belongs to a month it has seen before.
     """
-    target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    loaded = feed.summarize(inputs.cleaned, from_feed=False)
-    table = KeyedTable(spark, f"{target}/merged_restaurants", ["camis"], loaded.schema)
-    receipts = f"{target}/merged_updates"
+    table = _starting_restaurants(inputs, target or new_folder(spark))
+    receipts = f"{table.folder}/receipts"
+    issued = {name.removesuffix(".parquet") for name in files.names_in(spark, receipts)}
     updates = feed.distinct_updates(inputs.table("inspection_feed"))
-    if applied := [table_path(receipts, batch) for batch in table.batches()[1:]]:
+    if applied := [table_path(receipts, batch) for batch in issued.intersection(table.batches())]:
         updates = updates.join(spark.read.parquet(*applied), "update_id", "left_anti")
-    pending, _ = together(
+    for batch, rows in _by_month(materialize(updates)):
+        publish(rows.select("update_id"), receipts, batch)
+        table.upsert(feed.merged_records(table.read(), rows), batch)
+    return feed.with_merge_status(table.read())
+
+
+def _takes_corrections(store: KeyedTable, inputs: Inputs) -> bool:
+    """Whether ``store`` keeps the versions of its rows and was started from the current load."""
+    return store.changed_at() >= inputs.rows_changed_at and "update_id" in store.read().columns
+
+
+def _placed_updates(inputs: Inputs, target: str) -> DataFrame:
+    """The cleaned feed. Rows that name no restaurant or no day go to ``unplaced_updates``."""
+    updates = materialize(clean(inputs.table("inspection_feed")))
+    publish(updates.where(~feed.has_identity()).hint("rebalance"), target, "unplaced_updates")
+    return updates.where(feed.has_identity())
+
+
+def upsert_inspection_rows(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Apply the feed's new and corrected rows to the saved store, the latest version winning."""
+    target = target or new_folder(spark)
+    inputs = Inputs(spark, source)
+    if not _takes_corrections(saved_table(spark, target, "store"), inputs):
+        publish(feed.unversioned_rows(inputs.cleaned), target, "store")
+    store = saved_table(spark, target, "store")
+    latest = materialize(feed.latest_versions(_placed_updates(inputs, target)))
+    changes = materialize(feed.newer_than_stored(latest, store.read()))
+    if not changes.isEmpty():
+        store.upsert(changes, new_batch("feed"))
+    return store.read().drop("sent_at")
+
+
+def _pages_of(restaurants: DataFrame, rows: DataFrame, centroids: DataFrame) -> dict:
+    """The site's other tables by name, for stored ``restaurants`` and all their stored ``rows``."""
+    return {
+        "histories": history.nest_history(rows),
+        "cards": pages.list_cards(restaurants),
+        "pins": maps.map_pins(restaurants, centroids),
+        "reports": pages.report(restaurants, rows),
+    }
+
+
+def _republish(updates: DataFrame, batch: str, target: str, centroids: DataFrame) -> None:
+    """Redo the restaurants that ``updates`` change. Recording the batch publishes all tables."""
+    spark = updates.sparkSession
+    store = saved_table(spark, target, "store")
+    stored, latest = store.read(), materialize(feed.latest_versions(updates))
+    changes = materialize(feed.newer_than_stored(latest, stored))
+    if changes.isEmpty():
+        return
+    touched = feed.of_restaurants(stored, changes)
+    staying = lookup_join(touched, changes.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
+    rows = materialize(staying.unionByName(changes))
+    restaurants = materialize(feed.loaded_records(rows))
+    redone = {"restaurants": restaurants, **_pages_of(restaurants, rows, centroids)}
+    together(
         spark,
-        lambda: materialize(updates.withColumn("month", F.expr("trunc(date(sent_at), 'MM')"))),
-        lambda: table.upsert(loaded, _FIRST_LOAD),
+        *(
+            partial(saved_table(spark, target, name).prepare, table, batch, restaurants)
+            for name, table in redone.items()
+        ),
     )
+    store.upsert(changes, batch)
+    release(latest, changes, rows, restaurants)
 
-    for (month,) in sorted(pending.select("month").distinct().collect()):
-        rows = pending.where(F.col("month") == month)
-        batch = f"{month:%Y-%m}-{len(table.batches())}"
-        publish(rows.select("update_id"), receipts, batch)
-        table.upsert(feed.merged_summaries(table.read(), rows), batch)
-    return feed.merged_records(table.read())
+
+def _site_state(read: Callable[[str], DataFrame]) -> DataFrame:
+    """What the site's tables show of each ``camis``, as the struct ``site``."""
+    cards = read("cards").selectExpr("camis", "struct(*) AS card")
+    pins = read("pins").selectExpr("camis", "struct(*) AS pin")
+    reports = (
+        read("reports")
+        .withColumn("hash", F.xxhash64(F.to_json(F.struct("*"))))
+        .groupBy("camis")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("count_if(is_critical) AS critical_entries"),
+            F.expr("bit_xor(hash) AS digest"),
+        )
+    )
+    joined = join_on(join_on(cards, pins, ["camis"], "left"), reports, ["camis"], "left")
+    return joined.selectExpr("camis", "struct(* EXCEPT (camis)) AS site")
 
 
-def upsert_inspection_rows(
+def republish_site_from_feed(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Apply the feed's new and corrected rows to the saved store, the latest version winning.
+    """Carry the feed's rows and corrections through to the published site, a month at a time.
 
-    Feed rows that name no restaurant or no day go to ``unplaced_updates``.
+    Only the restaurants that a batch touches are redone, and all tables show a batch at once.
+    Returns each restaurant as it is now published, and how that differs from the starting site.
     """
     target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    loaded = feed.unversioned_rows(inputs.cleaned)
-    store = KeyedTable(spark, f"{target}/corrected_store", feed.ROW_IDENTITY, loaded.schema)
-    updates = clean(inputs.table("inspection_feed"))
-    unplaced = updates.where(~feed.has_identity()).hint("rebalance")
-    latest, *_ = together(
-        spark,
-        lambda: materialize(feed.latest_versions(updates)),
-        lambda: store.upsert(loaded, _FIRST_LOAD),
-        lambda: publish(unplaced, target, "unplaced_updates"),
+    store, centroids = saved_table(spark, target, "store"), inputs.centroids
+    oldest = min(saved_table(spark, target, name).changed_at() for name in _SITE_TABLES)
+    if not _takes_corrections(store, inputs) or oldest < store.changed_at():
+        with staged(spark, target) as draft:
+            rows = publish(feed.unversioned_rows(inputs.cleaned), draft, "store")
+            tables = _pages_of(publish_restaurants(rows, draft), rows, centroids)
+            together(spark, *(partial(publish, tables[name], draft, name) for name in tables))
+    for batch, updates in _by_month(_placed_updates(inputs, target)):
+        _republish(updates, batch, target, centroids)
+
+    now = _site_state(lambda name: saved_table(spark, target, name).read())
+    start = _site_state(lambda name: scan_store(spark, table_path(target, name)))
+    return join_on(now, start.toDF("camis", "old"), ["camis"], "left").selectExpr(
+        "camis",
+        "CASE WHEN old IS NULL THEN 'added' WHEN old = site THEN 'unchanged'"
+        " ELSE 'changed' END AS status",
+        "site.card.name",
+        "old.card.grade_label AS old_grade_label",
+        "site.card.grade_label",
+        "site.pin.lat",
+        "site.pin.lng",
+        "site.entries",
+        "site.critical_entries",
     )
-    store.upsert(feed.newer_than_stored(latest, store.read()), f"merge-{len(store.batches())}")
-    return store.read().drop("sent_at")
 
 
 def grade_at_view_time(spark: SparkSession, source: str) -> DataFrame:

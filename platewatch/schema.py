@@ -56,10 +56,15 @@ ENTRY_FIELDS = (
 # break ties, so "the newest row" never depends on the order in which rows were read.
 RECENCY = ENTRY_FIELDS + ATTRIBUTES
 
+# What makes a feed row a correction of a stored row rather than a new one.
+ROW_IDENTITY = ("camis", "inspection_date", "inspection_type", "violation_code")
+
 RESTAURANT_COLUMNS = ("camis", *ATTRIBUTES, "grade", "grade_date", "history_size")
 
 CATEGORY_COLUMNS = ("boro", "cuisine", "grade")
 DATE_COLUMNS = ("inspection_date", "grade_date")
+
+# Where a search looks for text, from the value that most restaurants share to the rarest.
 SEARCHED_COLUMNS = ("boro", "cuisine", "street", "dba")
 
 DAY_FIRST = "dd-MM-yyyy"

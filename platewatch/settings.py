@@ -1,4 +1,4 @@
-"""Size limits at which jobs switch strategy. They change how a job runs, never its result."""
+"""Size limits at which jobs switch strategy. But for the last, they never change a result."""
 
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ BROADCAST_ROWS = Limit("spark.platewatch.maxBroadcastRows", 1_000_000)
 # A CSV file with more bytes than this is read by several tasks, in blocks of this size.
 WHOLE_FILE_BYTES = Limit("spark.platewatch.maxWholeFileBytes", 32 << 20)
 
+# A quote in such a file that stays open for more bytes than this counts as never closed.
+RECORD_BYTES = Limit("spark.platewatch.maxRecordBytes", 256 << 20)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""

@@ -7,24 +7,36 @@ out differently are read just the same, with a null ``export_date`` or ``file_id
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import together
 from platewatch.operators.cleaning import clean
 from platewatch.schema import CLEANED_ROW, COLUMNS, HEADERS
 from platewatch.sources import files
-from platewatch.sources.csv_records import list_files, read_records
+from platewatch.sources.csv_records import CONTINUED, list_files, read_records, scan_files
 from platewatch.sources.csv_text import file_system
-from platewatch.sources.tables import publish, table_path, write_counted
+from platewatch.sources.journal import Journal
+from platewatch.sources.scratch import materialize, release
+from platewatch.sources.tables import (
+    BUILDS_FOLDER,
+    publish,
+    scan_store,
+    staged,
+    table_path,
+    write_counted,
+)
 
 LATIN_1 = "ISO-8859-1"
 STORE_SCHEMA = f"file_id bigint, export_date date, {CLEANED_ROW}"
-REJECTED_SCHEMA = "file string, file_id bigint, export_date date, reason string, record string"
+REJECTED_SCHEMA = (
+    "file string, file_id bigint, export_date date, start bigint, reason string, record string"
+)
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -61,6 +73,30 @@ def export_dates(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in files.names_in(spark, folder) if re.fullmatch(_DAY, name))
 
 
+class Export(NamedTuple):
+    """One day's export. Its ``fingerprint`` changes when a file is added, removed or rewritten."""
+
+    day: str
+    folder: str
+    fingerprint: str
+
+
+def list_exports(spark: SparkSession, folder: str, landed: DataFrame | None = None) -> list[Export]:
+    """The exports in ``folder``, oldest first.
+
+    Files are known by name, size and time, or by content if they were just ``landed`` from a table.
+    """
+    if landed is None:
+        day = F.regexp_extract("path", rf".*/({_DAY})/", 1)
+        listed, traits = scan_files(spark.read, folder), "path, length, modificationTime"
+    else:
+        listed, day, traits = landed, F.col("export_date").cast("string"), "file_id, content"
+    fingerprint = F.expr(f"hex(bit_xor(xxhash64({traits})))")
+    fingerprints = dict(listed.groupBy(day).agg(fingerprint).collect())
+    days = export_dates(spark, folder)
+    return [Export(day, f"{folder}/{day}", fingerprints.get(day, "0")) for day in days]
+
+
 def file_identity() -> list[Column]:
     """``file_id`` and ``export_date``, as told by the path in the column ``file``."""
     file_id = F.regexp_substr("file", F.lit(r"(?i)(?<=/)-?[0-9]+(?=\.csv\z)"))
@@ -68,35 +104,38 @@ def file_identity() -> list[Column]:
     return [file_id.try_cast("bigint").alias("file_id"), day.try_cast("date").alias("export_date")]
 
 
-def scan_csv(
-    listed: DataFrame, encoding: str = LATIN_1, columns: Sequence[str] = COLUMNS
-) -> DataFrame:
-    """Every record of the files from `list_files`, with the ``columns`` as raw text.
+def scan_csv(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """Every record of the files from `list_files`, with the twenty columns as raw text.
 
     ``reason`` is null for a sound record and says what is wrong with a broken ``record``.
     """
-    headers = {name: HEADERS[name] for name in columns}
+    headers = {name: HEADERS[name] for name in COLUMNS}
     return read_records(listed.select("*", *file_identity()), headers, encoding)
 
 
-def accepted_rows(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """The sound records of the listed files, cleaned and typed."""
-    return clean(scan_csv(listed, encoding).where("reason IS NULL").drop("reason", "record"))
+def accepted_rows(records: DataFrame) -> DataFrame:
+    """The sound ones among the ``records`` of `scan_csv`, cleaned and typed."""
+    return clean(records.where("reason IS NULL").drop("start", "reason", "record"))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The broken ones among the ``records`` and what is wrong with them, in few partitions."""
+    columns = [field.split()[0] for field in REJECTED_SCHEMA.split(", ")]
+    return records.where("reason IS NOT NULL").select(columns).hint("rebalance")
 
 
-def rejected_records(listed: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """The broken records of the listed files and what is wrong with them, in few partitions."""
-    broken = scan_csv(listed, encoding, COLUMNS[:1]).where("reason IS NOT NULL")
-    return broken.select("file", "file_id", "export_date", "reason", "record").hint("rebalance")
+def rejections() -> Column:
+    """The number of `rejected_records`, counting one that is kept in several pieces once."""
+    return F.count_if(F.col("reason") != CONTINUED).alias("rejected")
 
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of `load_store`: both tables as read back, and the size of the store."""
+    """The outcome of `load_store`: the store as read back, and how many records went where."""
 
     store: DataFrame
-    rejected: DataFrame
     rows: int
+    rejected: int
 
 
 def load_store(
@@ -108,13 +147,25 @@ def load_store(
 ) -> Load:
     """Replace the tables ``store`` and ``rejected_records`` in ``target`` with the files' content.
 
-    Fails if the store does not give back as many rows as were accepted.
+    The files are parsed once. Both tables stay as they were if the new store does not give back
+    as many rows as were accepted.
     """
-    listed = list_files(spark.read, csv_path)
-    accepted = accepted_rows(listed, encoding).drop("file")
-    (store, rows), rejected = together(
-        spark,
-        lambda: write_counted(accepted, table_path(target, "store", format), format),
-        lambda: publish(rejected_records(listed, encoding), target, "rejected_records"),
-    )
-    return Load(store, rejected, rows)
+    parsed = Observation()
+    records = scan_csv(list_files(spark.read, csv_path), encoding).observe(parsed, rejections())
+    records = materialize(records)
+    accepted = accepted_rows(records).drop("file")
+    with staged(spark, target) as draft:
+        (_, rows), _ = together(
+            spark,
+            lambda: write_counted(accepted, table_path(draft, "store", format), format),
+            lambda: publish(rejected_records(records), draft, "rejected_records"),
+        )
+    release(records)
+    store = scan_store(spark, table_path(target, "store", format), format, accepted.schema)
+    return Load(store, rows, parsed.get.get("rejected", 0))
+
+
+def build_journal(spark: SparkSession, target: str, export: Export) -> Journal:
+    """What was built from ``export``. It lives inside the store, and so ends with any new load."""
+    builds = f"{table_path(target, 'store')}/{BUILDS_FOLDER}"
+    return Journal(spark, f"{builds}/{export.day}-{export.fingerprint}")

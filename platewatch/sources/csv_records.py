@@ -17,27 +17,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from platewatch.algorithms.hints import spread
-from platewatch.settings import WHOLE_FILE_BYTES, parallelism
+from platewatch.settings import RECORD_BYTES, WHOLE_FILE_BYTES, parallelism
 from platewatch.sources.csv_text import (
     block_as_file,
     ends_in_quotes,
     lines_between,
     open_file,
     parse,
+    rest_of_record,
 )
 
+CONTINUED = "continued"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _BATCH_ROWS = 10_000
 _TASK_BYTES = 128 << 20
 
 
-def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """The CSV files at or below ``path``. Their content is read only if it is selected."""
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).load(path)
+
+
+def list_files(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """The CSV files at or below ``path``: ``file``, ``length``, ``large`` and ``content``.
 
     The content of a large file is left unread, as one task should not hold it.
     """
-    listed = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).load(path)
+    listed = scan_files(reader, path)
     large = f"length > {WHOLE_FILE_BYTES.of(listed.sparkSession)}"
     return (
         listed.where(f"NOT {large}")
@@ -50,48 +58,67 @@ def read_records(listed: DataFrame, headers: Mapping[str, str], encoding: str) -
     """The records of the files from `list_files`, with a text column for each of ``headers``.
 
     Columns are found by their header name; those that a file or a short record lacks are null. A
-    broken record has a ``reason`` and its whole text in ``record`` instead. Each record keeps its
-    ``file`` and any columns that were added to the list.
+    broken record has a ``reason`` and its text in ``record`` instead. If an unclosed quote makes it
+    run on through further blocks, each gives one more row, with the reason `CONTINUED`. Each row
+    keeps its ``file``, the ``start`` of its block, and any columns that were added to the list.
     """
     names = list(headers.values())
     texts = [*headers, "reason", "record"]
+    listed = listed.withColumn("start", F.expr("0L"))
     kept = dict(listed.drop("length", "large", "content").dtypes)
     types = kept | dict.fromkeys(texts, "string")
 
-    def records_of(pieces: DataFrame, content_of: Callable[[dict], bytes]) -> DataFrame:
+    def records_of(pieces: DataFrame, tables_of: Callable[[dict], Iterator[pa.Table]]) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at, piece in enumerate(batch.to_pylist()):
-                    table = parse(content_of(piece), encoding, names)
+                    table = pa.concat_tables(tables_of(piece))
                     origin = [pa.repeat(batch[name][at], table.num_rows) for name in kept]
                     yield from pa.table(origin + table.columns, list(types)).to_batches(_BATCH_ROWS)
 
         return pieces.mapInArrow(read, ", ".join(map(" ".join, types.items())))
 
-    def content_of_block(block: dict) -> bytes:
+    def tables_of_file(file: dict) -> Iterator[pa.Table]:
+        yield parse(file["content"], encoding, names)
+
+    def tables_of_block(block: dict) -> Iterator[pa.Table]:
         with open_file(block["file"]) as file:
-            return block_as_file(file, block["start"], block["stop"], block["starts_open"])
+            span = file, block["start"], block["stop"]
+            if block["starts_broken"]:
+                rest = rest_of_record(lines_between(*span)).decode(encoding)
+                row = dict.fromkeys(names) | {"reason": CONTINUED, "record": rest}
+                yield pa.Table.from_pylist([row], pa.schema(dict.fromkeys(row, "string")))
+            if block["has_start"]:
+                content = block_as_file(*span, block["starts_open"], not block["ends_broken"])
+                yield parse(content, encoding, names)
 
     # Spark plans a task for every few dozen files however tiny they are; go by their bytes instead.
     sizes = listed.selectExpr("count_if(large)", "zeroifnull(sum(length) FILTER (WHERE NOT large))")
     large_files, small_bytes = sizes.first()
     tasks = max(parallelism(listed.sparkSession), small_bytes // _TASK_BYTES)
-    records = records_of(listed.where("NOT large").coalesce(tasks), lambda file: file["content"])
+    records = records_of(listed.where("NOT large").coalesce(tasks), tables_of_file)
     if large_files == 0:
         return records
-    large = listed.where("large").select(*kept, "length")
-    return records.union(records_of(_blocks(large), content_of_block))
+    large = listed.where("large").select(*kept, "length").drop("start")
+    return records.union(records_of(_blocks(large), tables_of_block))
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    """The byte ranges of large files, and whether each ``starts_open``, inside a quoted field."""
+    """The byte ranges of large files, and whether each ``starts_open``, inside a quoted field.
+
+    ``starts_broken`` and ``ends_broken`` tell that the field open there is not closed in time.
+    """
 
     def both_endings(block: dict) -> dict:
         with open_file(block["file"]) as file:
             data = lines_between(file, block["start"], block["stop"])
-        return {"if_closed": ends_in_quotes(data, False), "if_open": ends_in_quotes(data, True)}
+        return {
+            "if_closed": ends_in_quotes(data, False),
+            "if_open": ends_in_quotes(data, True),
+            "ends_record": not ends_in_quotes(rest_of_record(data), True),
+        }
 
-    @F.arrow_udf("if_closed boolean, if_open boolean")
+    @F.arrow_udf("if_closed boolean, if_open boolean, ends_record boolean")
     def endings(blocks: pa.Array) -> pa.Array:
         return pa.array([both_endings(block) for block in blocks.to_pylist()])
 
@@ -107,9 +134,18 @@ def _blocks(files: DataFrame) -> DataFrame:
     # it. So the state is the last settled one, flipped once for every flipping block since.
     in_file = Window.partitionBy("file").orderBy("start")
     settled = F.expr("last(IF(if_closed = if_open, int(if_closed) + flips, NULL), true)")
+    # A stretch is a block in which records can start, and the blocks that lie inside its last one.
+    in_stretch = Window.partitionBy("file", "stretch")
+    longest = RECORD_BYTES.of(files.sparkSession) // size + 1
+    never_closed = F.bool_or(F.expr("ends_open AND stop >= length")).over(in_stretch)
     return (
         blocks.withColumn("flips", F.expr("count_if(if_closed AND NOT if_open)").over(in_file))
         .withColumn("ends_open", (F.zeroifnull(settled.over(in_file)) + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
+        .withColumn("has_start", F.expr("NOT starts_open OR ends_record"))
+        .withColumn("stretch", F.count_if("has_start").over(in_file))
+        .withColumn("ends_broken", never_closed | (F.count("*").over(in_stretch) > longest))
+        .withColumn("starts_broken", F.lag("ends_broken", 1, False).over(in_file))
+        .where("has_start OR starts_broken")
         .transform(spread, "file", "start")
     )

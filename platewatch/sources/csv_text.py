@@ -5,6 +5,7 @@ Records end in LF or CRLF. The encoding must write these characters as ASCII doe
 """
 
 import io
+import math
 import re
 import sys
 from collections.abc import Sequence
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 _FIRST_RECORD = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|(?<=[^,\n])"|"(?:[^"]++|"")*+"?+)*+\n?')
 
+# Every block reads the header, so one that does not end within this many bytes fails the load.
+_HEADER_BYTES = 1 << 20
+
 # Arrow would end a line at a lone CR, so one is swapped for a noncharacter while parsing. Another
 # noncharacter pads short records.
 _LONE_CR = re.compile(rb"\r(?!\n)")
@@ -52,25 +56,38 @@ def lines_between(file: io.BufferedReader, start: int, stop: int) -> bytes:
     return file.read(stop - 1 - file.tell()) + file.readline() if file.tell() < stop else b""
 
 
-def _finish_record(file: io.BufferedReader, data: bytes) -> bytes:
+def rest_of_record(data: bytes) -> bytes:
+    """Those of the whole lines in ``data`` that continue a record with an open quoted field."""
+    return _FIRST_RECORD.match(b'"' + data).group()[1:]
+
+
+def _finish_record(file: io.BufferedReader, data: bytes, max_bytes: float = math.inf) -> bytes:
     """``data`` and as many further lines as it takes to close its last field."""
-    lines = [data]
+    lines, last_byte = [data], file.tell() + max_bytes
     while ends_in_quotes(lines[-1], len(lines) > 1) and (line := file.readline()):
+        if file.tell() > last_byte:
+            raise ValueError(f"a quote is still open {max_bytes} bytes after {data[:80]!r}")
         lines.append(line)
     return b"".join(lines)
 
 
-def block_as_file(file: io.BufferedReader, start: int, stop: int, starts_in_quotes: bool) -> bytes:
-    """The header line followed by the whole records that begin in this block of the file."""
+def block_as_file(
+    file: io.BufferedReader, start: int, stop: int, starts_in_quotes: bool, read_on: bool = True
+) -> bytes:
+    """The header line followed by the records that begin in this block of the file.
+
+    The last record is whole only if the reader may ``read_on`` beyond the block.
+    """
+    file.seek(0)
     while (header := file.readline()) in (b"\n", b"\r\n"):
         pass
-    header = _finish_record(file, header)
+    header = _finish_record(file, header, _HEADER_BYTES)
     if start <= file.tell():
         start, starts_in_quotes = file.tell(), False
     data = lines_between(file, start, stop)
     if starts_in_quotes:
-        data = data[_FIRST_RECORD.match(b'"' + data).end() - 1 :]
-    return header + _finish_record(file, data)
+        data = data[len(rest_of_record(data)) :]
+    return header + (_finish_record(file, data) if read_on else data)
 
 
 def _read(utf8: bytes, names: Sequence[str]) -> tuple[pa.Table, list[csv.InvalidRow]]:

@@ -62,6 +62,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     system, location = _locate(spark, folder)

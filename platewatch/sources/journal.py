@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from platewatch.sources import files
 
@@ -37,8 +37,6 @@ class Journal:
             self.record(step, run())
         return self.facts(step)
 
-    def table(self, schema: str) -> DataFrame:
-        """The facts of all finished steps, one row each."""
-        if not self.finished():
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).json(self._folder)
+    def recorded_at(self, step: str) -> int:
+        """When ``step`` was marked as finished, in milliseconds since 1970."""
+        return files.modified_at(self._spark, self._path(step))

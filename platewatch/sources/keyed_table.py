@@ -1,6 +1,8 @@
-"""A saved table that is kept current by upserts, without rewriting it for every batch."""
+"""Saved tables that are kept current by upserts, without rewriting them for every batch."""
 
 import functools
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch.algorithms.joins import lookup_join
+from platewatch.schema import ROW_IDENTITY
+from platewatch.sources import files
 from platewatch.sources.journal import Journal
-from platewatch.sources.tables import write_full_refresh
+from platewatch.sources.tables import UPDATES_FOLDER, completed_at, table_path, write_full_refresh
 
-_FULL = "full"
-_CHANGES = "changes"
+_VERSION = re.compile(r"[0-9]{8}-(?P<kind>changes|full)-(?P<batch>.+)")
+_REPLACED_KEYS = "_keys/replaced"
 
 
 class KeyedTable:
     """Parquet folders: a full copy of the table, followed by the rows that each batch changed.
 
-    A folder counts only once the journal lists it, so a write that was cut off is invisible and
-    is simply done again. After ``max_changes`` batches the next one writes a new full copy, which
-    keeps reads cheap. Superseded folders are left for the owner's retention policy. There must
-    be one writer at a time; a reader sees the table as it was when the reader was created.
+    A folder counts only once the ``journal`` lists its batch, so a write that was cut off is
+    invisible, and tables that share a journal change together. The first full copy may be a
+    ``base`` table elsewhere. After ``max_changes`` batches the next one writes a new full copy,
+    which keeps reads cheap. There must be one writer at a time. A reader sees the table as it was
+    when the reader was created, and has until the second full copy after that to finish: then
+    the writer frees the superseded folders that it wrote itself.
     """
 
     def __init__(
@@ -29,74 +35,114 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         keys: Sequence[str],
-        schema: StructType | str,
+        schema: StructType | str | None,
         max_changes: int = 8,
+        base: str | None = None,
+        journal: Journal | None = None,
     ):
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
         self._keys = list(keys)
         self._schema = schema
         self._max_changes = max_changes
-        self._journal = Journal(spark, f"{folder}/journal")
-        self._versions = self._journal.finished()
+        self._base = base
+        self._journal = journal or Journal(spark, f"{folder}/journal")
+        self._written: set[str] = set()
+        self._superseded: set[str] = set()
+
+    def _versions(self) -> list[re.Match]:
+        names = sorted(files.names_in(self._spark, self.folder))
+        applied = set(self._journal.finished()) if names else ()
+        versions = filter(None, map(_VERSION.fullmatch, names))
+        return [version for version in versions if version["batch"] in applied]
+
+    def _live_folders(self) -> list[str]:
+        """The newest full copy and the changes after it."""
+        live = [self._base] if self._base else []
+        for version in self._versions():
+            live = [*(live if version["kind"] == "changes" else ()), f"{self.folder}/{version[0]}"]
+        return live
 
     def batches(self) -> list[str]:
-        """The names of the batches applied so far, oldest first."""
-        return [version.split("-", 2)[2] for version in self._versions]
+        """The names of the batches that the journal lists."""
+        return self._journal.finished()
+
+    def changed_at(self) -> int:
+        """When the table last changed, in milliseconds since 1970; 0 if there is none."""
+        if versions := self._versions():
+            return self._journal.recorded_at(versions[-1]["batch"])
+        return completed_at(self._spark, self._base) if self._base else 0
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        versions = [self._scan(version) for version in self._live_versions()]
-        if not versions:
-            return self._spark.createDataFrame([], self._schema)
-        return self._overlay(versions[0], versions[1:])
+        """The current rows. Filters reach the files."""
+        live = self._live_folders()
+        return self._overlay(live) if live else self._spark.createDataFrame([], self._schema)
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Let ``rows`` replace the stored rows of their keys; a known ``batch`` is skipped.
+    def prepare(self, rows: DataFrame, batch: str, replaced: DataFrame | None = None) -> None:
+        """Write ``rows`` to stand for all stored rows of their keys once ``batch`` is recorded.
 
-        The first batch is the starting table and may repeat keys. Later ones have a row per key.
+        If the keys to be ``replaced`` are given, those among them without a new row are deleted.
         """
-        applied = self.batches()
-        if batch in applied:
-            return
-        live = self._live_versions()
-        version = f"{len(applied):08d}-{_CHANGES if live else _FULL}-{batch}"
-        write_full_refresh(rows, f"{self._folder}/{version}")
+        live = self._live_folders()
+        numbered = f"{self.folder}/{len(self.batches()):08d}"
+        changes, full = f"{numbered}-changes-{batch}", f"{numbered}-full-{batch}"
+        self._written |= {changes, full}
+        write_full_refresh(rows, changes if live else full)
+        if live and replaced is not None:
+            write_full_refresh(replaced.select(*self._keys), f"{changes}/{_REPLACED_KEYS}")
         if len(live) > self._max_changes:
-            full, *changes = [self._scan(name) for name in [*live, version]]
-            version = f"{len(applied):08d}-{_FULL}-{batch}"
-            write_full_refresh(self._overlay(full, changes), f"{self._folder}/{version}")
-        self._journal.record(version, {"batch": batch})
-        self._versions.append(version)
+            write_full_refresh(self._overlay([*live, changes]), full)
+            for folder in self._superseded & self._written - {*live, changes}:
+                files.remove_folder(self._spark, folder)
+            self._superseded = {*live, changes}
 
-    def _live_versions(self) -> list[str]:
-        """The newest full copy and the changes after it."""
-        copies = [at for at, name in enumerate(self._versions) if name.split("-")[1] == _FULL]
-        return self._versions[copies[-1] :] if copies else []
-
-    def _scan(self, version: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._folder}/{version}")
-
-    def _overlay(self, full: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        newest = changes[0]
-        if len(changes) > 1:
-            aged = [
-                change.selectExpr(*self._keys, "struct(*) AS _row", f"{age} AS _age")
-                for age, change in enumerate(changes)
-            ]
-            newest = (
-                functools.reduce(DataFrame.unionByName, aged)
-                .groupBy(*self._keys)
-                .agg(F.expr("max_by(_row, _age) AS _row"))
-                .select("_row.*")
-            )
-        kept = lookup_join(
-            full.selectExpr("*", "_metadata.row_index AS _line"),
-            newest.select(*self._keys),
-            self._keys,
-            "left_anti",
-            spread_by=F.col("_line"),
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """`prepare` and record a batch, unless it is known."""
+        if batch not in self.batches():
+            self.prepare(rows, batch)
+            self._journal.record(batch, {"batch": batch})
+
+    def _scan(self, folder: str) -> DataFrame:
+        self._schema = self._schema or self._spark.read.parquet(folder).schema
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def _replaced_by(self, folder: str) -> DataFrame:
+        listed = f"{folder}/{_REPLACED_KEYS}"
+        holder = listed if files.exists(self._spark, listed) else folder
+        return self._scan(holder).select(self._keys)
+
+    def _overlay(self, folders: list[str]) -> DataFrame:
+        if len(folders) == 1:
+            return self._scan(folders[0])
+        rows = [
+            self._scan(folder).selectExpr("*", f"{age} AS _age", "_metadata.row_index AS _line")
+            for age, folder in enumerate(folders)
+        ]
+        replaced = [
+            self._replaced_by(folder).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(folders[1:], 1)
+        ]
+        rows, replaced = (functools.reduce(DataFrame.union, parts) for parts in (rows, replaced))
+        newest = replaced.groupBy(self._keys).agg(F.max("_age").alias("_newest"))
+        return (
+            lookup_join(rows, newest, self._keys, spread_by=F.col("_line"))
+            .where("_age >= coalesce(_newest, 0)")
+            .drop("_age", "_line", "_newest")
         )
-        return kept.drop("_line").unionByName(newest)
+
+
+def saved_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A Parquet table that a job saved, with the batches applied to it since.
+
+    The store is kept by row and all other tables by restaurant. The tables of a folder share one
+    journal, and replacing a table also ends its batches.
+    """
+    path = table_path(folder, name)
+    keys = ROW_IDENTITY if name == "store" else ["camis"]
+    journal = Journal(spark, f"{folder}/batches")
+    return KeyedTable(spark, f"{path}/{UPDATES_FOLDER}", keys, None, base=path, journal=journal)
+
+
+def new_batch(label: str) -> str:
+    """A name for one attempt at a batch, so that nothing left by a stopped attempt can count."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"

@@ -16,9 +16,6 @@ NEW_YORK_CENTROIDS = (
     ("STATEN ISLAND", 40.5795, -74.1502),
 )
 
-# The lookup file is one JSON object, which one task has to hold. A longer list stays a table.
-MAX_LOOKUP_ENTRIES = 1_000_000
-
 
 def borough_centroids(spark: SparkSession) -> DataFrame:
     """The centroids to use when a source folder brings none of its own."""
@@ -27,8 +24,6 @@ def borough_centroids(spark: SparkSession) -> DataFrame:
 
 def write_json_lookup(neighborhoods: DataFrame, path: str) -> None:
     """Write the lookup as one UTF-8 JSON object from code to name, an entry per line."""
-    if neighborhoods.count() > MAX_LOOKUP_ENTRIES:
-        raise ValueError(f"a lookup file holds at most {MAX_LOOKUP_ENTRIES} entries")
     entries = neighborhoods.selectExpr("to_json(map(nta_code, nta_name)) AS entry")
     lines = F.expr("sort_array(collect_list(concat('  ', substr(entry, 2, length(entry) - 2))))")
     text = F.concat(F.lit("{\n"), F.array_join(lines, ",\n"), F.lit("\n}"))

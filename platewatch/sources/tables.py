@@ -1,12 +1,16 @@
 """Reading and replacing whole tables.
 
 A table called ``name`` lives in its folder as ``name.parquet`` (or ``name.json`` and so on), so
-the target folder of one job can be the source folder of the next.
+the target folder of one job can be the source folder of the next. A new table is written as a draft
+and takes the place of the old one only when it is complete. The old one is never deleted: it moves
+to ``_replaced`` in the same folder, to be restored or thrown away by its owner.
 """
 
-import itertools
+import contextlib
 import re
-from collections.abc import Iterable, Sequence
+import time
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +34,13 @@ _LOSSLESS = {
     },
 }
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
-_NAMES_CHECKED = 1000
+# Folders inside a table, which Spark's readers pass over and which are replaced along with it.
+UPDATES_FOLDER = "_updates"
+BUILDS_FOLDER = "_builds"
+
+_PART_OF_A_TABLE = re.compile(
+    rf"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=|({UPDATES_FOLDER}|{BUILDS_FOLDER})$"
+)
 
 
 def table_path(folder: str, name: str, format: str = "parquet") -> str:
@@ -39,10 +48,9 @@ def table_path(folder: str, name: str, format: str = "parquet") -> str:
     return f"{str(folder).rstrip('/')}/{name}.{format}"
 
 
-def written_at(spark: SparkSession, folder: str, name: str) -> int:
-    """When a table was last written; 0 if there is none. Object stores date only the marker."""
-    path = table_path(folder, name)
-    return files.modified_at(spark, f"{path}/_SUCCESS") or files.modified_at(spark, path)
+def completed_at(spark: SparkSession, path: str) -> int:
+    """When Spark finished writing the table at ``path``; 0 if it never did."""
+    return files.modified_at(spark, f"{path}/_SUCCESS")
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
@@ -79,11 +87,59 @@ def scan_store(
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a ``path`` that holds anything but an earlier table written by Spark."""
-    for name in itertools.islice(files.names_in(spark, path), _NAMES_CHECKED):
-        if not _WRITTEN_BY_SPARK.match(name):
+    for name in files.names_in(spark, path):
+        if not _PART_OF_A_TABLE.match(name):
             raise FileExistsError(f"{path} holds {name}, which is not part of a table")
 
 
+def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Make all the ``moves``, or undo those made if one fails."""
+    with contextlib.ExitStack() as undo:
+        for path, new_path in moves:
+            files.move(spark, path, new_path)
+            undo.callback(files.move, spark, new_path, path)
+        undo.pop_all()
+
+
+@contextlib.contextmanager
+def staged(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft folder whose tables replace those in ``folder`` together, if the block succeeds."""
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+    draft = f"{folder}/_draft-{run}"
+    try:
+        yield draft
+        names = list(files.names_in(spark, draft))
+        moves = []
+        for name in sorted(names, key=lambda name: completed_at(spark, f"{draft}/{name}")):
+            if files.exists(spark, f"{folder}/{name}"):
+                require_replaceable(spark, f"{folder}/{name}")
+                moves.append((f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}"))
+            moves.append((f"{draft}/{name}", f"{folder}/{name}"))
+        _move_all(spark, moves)
+    finally:
+        files.remove_folder(spark, draft)
+
+
+@contextlib.contextmanager
+def _draft_of(spark: SparkSession, path: str | None) -> Iterator[str | None]:
+    """Where to write the table that `staged` then moves to ``path``. A connector has no draft."""
+    if path is None:
+        yield None
+        return
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    with staged(spark, folder) as draft:
+        yield f"{draft}/{name}"
+
+
+def _write(
+    df: DataFrame, path: str | None, format: str, partition_by: Sequence[str], options: dict
+) -> None:
+    writer = df.write.format(format).options(**_LOSSLESS.get(format, {}) | options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path, mode="overwrite" if path is None else "error")
+
+
 def write_full_refresh(
     df: DataFrame,
     path: str | None,
@@ -91,28 +147,26 @@ def write_full_refresh(
     partition_by: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
-    """Make ``df`` the whole content of the table at ``path`` and return it as read back."""
-    spark = df.sparkSession
-    if path is not None:
-        require_replaceable(spark, path)
-    writer = df.write.format(format).options(**_LOSSLESS.get(format, {}) | options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.save(path, mode="overwrite")
-    stored = scan_store(spark, path, format, df.schema, **options)
+    """Make ``df`` the whole content of the table at ``path`` and return it as read back.
+
+    If the write fails, the earlier table stays as it was.
+    """
+    with _draft_of(df.sparkSession, path) as draft:
+        _write(df, draft, format, partition_by, options)
+    stored = scan_store(df.sparkSession, path, format, df.schema, **options)
     return stored.select(*df.columns) if partition_by else stored
 
 
 def write_counted(
     df: DataFrame, path: str | None, format: str = "parquet", **options: str
 ) -> tuple[DataFrame, int]:
-    """`write_full_refresh`, checking that as many rows are read back as were handed over."""
-    sent = Observation()
-    counted = df.observe(sent, F.expr("count(*) AS rows"))
-    stored = write_full_refresh(counted, path, format, **options)
-    rows = stored.count()
-    require_same_count(f"rows read back from {path}", rows, sent.get.get("rows", 0))
-    return stored, rows
+    """`write_full_refresh`, provided that as many rows are read back as were handed over."""
+    spark, sent = df.sparkSession, Observation()
+    with _draft_of(spark, path) as draft:
+        _write(df.observe(sent, F.expr("count(*) AS rows")), draft, format, (), options)
+        rows = scan_store(spark, draft, format, df.schema, **options).count()
+        require_same_count(f"rows read back from {path}", rows, sent.get.get("rows", 0))
+    return scan_store(spark, path, format, df.schema, **options), rows
 
 
 def publish(

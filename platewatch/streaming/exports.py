@@ -1,15 +1,18 @@
 """Loading CSV files as they land in a folder."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.hints import spread
 from platewatch.concurrency import together
 from platewatch.sources import csv_exports, files
-from platewatch.sources.csv_records import list_files
+from platewatch.sources.csv_records import list_files, scan_files
+from platewatch.sources.scratch import materialize, release
 from platewatch.sources.tables import scan_store, table_path, write_full_refresh
 from platewatch.streaming.runner import StreamRunner
 
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _SCHEMAS = {
     "streamed_store": f"file string, {csv_exports.STORE_SCHEMA}",
     "streamed_rejects": csv_exports.REJECTED_SCHEMA,
@@ -31,22 +34,21 @@ def load_arriving_files(
         write_full_refresh(df, path, partition_by=partition_by)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Every action on a batch would read all its files again, even one that needs only names.
-        listed = spread(batch, "file").persist()
-        try:
-            accepted = csv_exports.accepted_rows(listed, encoding)
-            rejected = csv_exports.rejected_records(listed, encoding)
-            names = listed.select("file", *csv_exports.file_identity()).hint("rebalance")
-            together(
-                listed.sparkSession,
-                lambda: save(accepted, "streamed_store", batch_id, "export_date"),
-                lambda: save(rejected, "streamed_rejects", batch_id),
-                lambda: save(names, "streamed_files", batch_id),
-            )
-        finally:
-            listed.unpersist()
+        # The stream carries only paths, and the runner limits how many are in a batch.
+        paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for (path,) in batch.collect()]
+        listed = list_files(batch.sparkSession.read, paths)
+        records = materialize(csv_exports.scan_csv(listed, encoding))
+        accepted = csv_exports.accepted_rows(records)
+        names = listed.select("file", *csv_exports.file_identity()).hint("rebalance")
+        together(
+            batch.sparkSession,
+            lambda: save(accepted, "streamed_store", batch_id, "export_date"),
+            lambda: save(csv_exports.rejected_records(records), "streamed_rejects", batch_id),
+            lambda: save(names, "streamed_files", batch_id),
+        )
+        release(records)
 
-    arriving = list_files(runner.reader(), csv_folder)
+    arriving = scan_files(runner.reader(), csv_folder).select("path")
     runner.run(arriving.writeStream.foreachBatch(load), "streamed_store")
 
 
@@ -74,7 +76,7 @@ def file_report(spark: SparkSession, target: str) -> DataFrame:
     return (
         read_streamed(spark, target, "streamed_files")
         .join(stored, "file", "left")
-        .join(rejects.groupBy("file").agg(F.expr("count(*) AS rejected")), "file", "left")
+        .join(rejects.groupBy("file").agg(csv_exports.rejections()), "file", "left")
         .fillna(0, counts)
         .select("file_id", "export_date", *counts, "newest_inspection")
     )

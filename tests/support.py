@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch import settings
@@ -18,6 +20,7 @@ from platewatch.operators.rollup import roll_up
 from platewatch.plans import sql
 from platewatch.schema import COLUMNS, HEADERS, INPUT_SCHEMAS, RAW_ROW
 from platewatch.session import build_session
+from platewatch.sources.journal import Journal
 
 AS_IF_HUGE = {
     settings.GROUP_ROWS.key: 5,
@@ -73,6 +76,27 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the application being killed."""
+
+
+@contextlib.contextmanager
+def stopped_before_recording(step_number: int):
+    """Stop a job when it has done the work of a step but not yet recorded that."""
+    record, steps = Journal.record, []
+
+    def record_or_stop(journal, step, facts):
+        steps.append(step)
+        if len(steps) == step_number:
+            raise Stopped
+        record(journal, step, facts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "record", record_or_stop)
+        with pytest.raises((Stopped, StreamingQueryException)):
+            yield
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     fields = [field.split() for field in ddl.split(", ")]
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])

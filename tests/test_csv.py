@@ -9,6 +9,7 @@ import pytest
 
 from platewatch import settings
 from platewatch.plans import loading
+from platewatch.plans.inputs import Inputs
 from platewatch.sources import csv_text
 from platewatch.sources.csv_exports import scan_csv
 from platewatch.sources.csv_records import list_files
@@ -104,3 +105,17 @@ def test_a_reload_replaces_the_store_in_any_format(spark, tmp_path, store_format
         store = loading.ingest(spark, str(tmp_path / name), str(tmp_path / "out"), store_format)
     stored = rows_of(store.drop("file_id", "export_date"))
     assert_same_rows(stored, rows_of(cleaned(spark, *new_rows)))
+    assert_same_rows(rows_of(Inputs(spark, str(tmp_path / "out")).cleaned), stored)
+
+
+@pytest.mark.parametrize("ending", ["", 'closed at last"\n3,after\n'], ids=["never", "too_late"])
+def test_an_unclosed_quote_is_set_aside_in_pieces_that_lose_no_text(spark, tmp_path, ending):
+    broken = '2,"open\n' + "".join(f"{number},caf\xe9\n" for number in range(300))
+    (tmp_path / "1.csv").write_bytes(f"CAMIS,DBA\n1,before\n{broken}{ending}".encode("latin-1"))
+    with configured(spark, {settings.WHOLE_FILE_BYTES.key: 100, settings.RECORD_BYTES.key: 1000}):
+        store = loading.ingest(spark, str(tmp_path / "1.csv"), str(tmp_path))
+    assert set(keyed(store)) == ({1, 3} if ending else {1})
+    pieces = spark.read.parquet(f"{tmp_path}/rejected_records.parquet").sort("start").collect()
+    assert "".join(piece.record for piece in pieces) == broken + ending.removesuffix("3,after\n")
+    assert max(len(piece.record) for piece in pieces) < 120
+    assert spark.read.json(f"{tmp_path}/load_report.json").first().rejected == 1

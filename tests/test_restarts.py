@@ -1,39 +1,21 @@
 """Jobs that are stopped half way, or run again on more input, end up as if run once."""
 
-import contextlib
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from platewatch.errors import CountMismatch
 from platewatch.operators import pages
 from platewatch.plans import loading, site, streams, updates
-from platewatch.sources.journal import Journal
 from platewatch.streaming import exports
 from tests import messy
-from tests.support import add_rows, assert_matches_sql, configured, write_tables
-
-
-class Stopped(Exception):
-    """Stands in for the application being killed."""
-
-
-@contextlib.contextmanager
-def stopped_before_recording(step_number: int):
-    """Stop a job when it has done the work of a step but not yet recorded that."""
-    record, steps = Journal.record, []
-
-    def record_or_stop(journal, step, facts):
-        steps.append(step)
-        if len(steps) == step_number:
-            raise Stopped
-        record(journal, step, facts)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Journal, "record", record_or_stop)
-        with pytest.raises((Stopped, StreamingQueryException)):
-            yield
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    configured,
+    stopped_before_recording,
+    write_tables,
+)
 
 
 def forget_last_commit(target) -> None:

@@ -77,8 +77,9 @@ def test_the_result_does_not_depend_on_partitioning(spark, messy_city):
 
 
 @pytest.mark.parametrize("operator", [rollup.roll_up, history.nest_history])
-def test_one_shuffle_and_no_python(spark, small_city, operator):
-    plan = physical_plan(operator(Inputs(spark, small_city).cleaned))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_one_shuffle_and_no_python(spark, small_city, operator, scale):
+    plan = physical_plan(operator(Inputs(spark, small_city.replace("sf0.001", scale)).cleaned))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
 

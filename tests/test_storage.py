@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from platewatch.plans import site
+from platewatch.plans import loading, site
 from platewatch.plans.inputs import Inputs
 from platewatch.schema import COLUMNS
-from platewatch.sources import scratch, tables
+from platewatch.sources import files, scratch, tables
 from platewatch.sources.journal import Journal
 from platewatch.sources.keyed_table import KeyedTable
 from tests.support import add_rows, configured, frame, ids, inspection, write_tables
@@ -73,10 +73,66 @@ def test_saved_restaurants_are_used_until_newer_rows_arrive(spark, tmp_path):
     assert ids(Inputs(spark, source).restaurants()) == {1, 2}
 
 
-def test_one_file_with_extra_columns_is_cleaned_by_all_tasks(spark, tmp_path):
+def test_extra_and_reordered_columns_are_left_behind(spark, tmp_path):
     texts = [f"md5(string(id)) AS {name}" for name in reversed(COLUMNS[1:])]
     rows = spark.range(2500, numPartitions=1).selectExpr(*texts, "id AS camis", "0 AS ward")
     tables.publish(rows, str(tmp_path), "inspections")
     cleaned = Inputs(spark, str(tmp_path)).cleaned
     assert (tuple(cleaned.columns), ids(cleaned)) == (COLUMNS, set(range(2500)))
-    assert cleaned.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
+def test_one_foreign_file_among_very_many_parts_is_noticed(monkeypatch):
+    names = [*(f"part-{number}" for number in range(5000)), "notes.txt"]
+    monkeypatch.setattr(files, "names_in", lambda spark, folder: names)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.require_replaceable(None, "table")
+
+
+def test_a_failed_write_leaves_the_earlier_store_and_no_draft(spark, tmp_path):
+    good = write_tables(tmp_path / "good", inspections=[inspection(1, "10-03-2024")])
+    bad = write_tables(tmp_path / "bad", inspections=[inspection(2, "31-02-2024")])
+    target = tmp_path / "target"
+    loading.clean_inspections(spark, good, str(target))
+    with pytest.raises(Exception, match="not a dd-MM-yyyy date"):
+        loading.clean_inspections(spark, bad, str(target), strict=True)
+    assert [path.name for path in target.iterdir()] == ["store.parquet"]
+    assert ids(site.list_cards(spark, str(target))) == {1}
+
+
+def test_staged_tables_are_replaced_together_and_the_old_ones_kept(spark, tmp_path):
+    def replace_both(rows: int) -> None:
+        with tables.staged(spark, str(tmp_path)) as draft:
+            for name in ("a", "b"):
+                tables.publish(spark.range(rows), draft, name)
+
+    replace_both(1)
+    replace_both(2)
+    (tmp_path / "b.parquet" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        replace_both(3)
+    assert spark.read.parquet(f"{tmp_path}/a.parquet").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/_replaced/*/a.parquet").count() == 1
+
+
+def test_a_table_without_its_completion_marker_is_not_used(spark, tmp_path):
+    source = write_tables(tmp_path, inspections=[inspection(1)])
+    for name in ("store.parquet", "store.orc", "restaurants.parquet"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part-00000").write_text("cut off")
+    assert ids(site.list_cards(spark, source)) == {1}
+
+
+def test_only_stored_intermediate_tables_are_released(spark, tmp_path):
+    own = scratch.materialize(spark.range(3))
+    published = tables.publish(own, str(tmp_path), "table")
+    own_file = own.inputFiles()[0]
+    scratch.release(own, published)
+    assert not files.exists(spark, own_file) and published.count() == 3
+
+
+def test_a_keyed_table_frees_the_copies_that_it_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, max_changes=0)
+    for batch in range(4):
+        table.upsert(frame(spark, [{"key": str(batch % 2), "value": batch}], SCHEMA), str(batch))
+    assert dict(table.read().collect()) == {"0": 2, "1": 3}
+    assert sorted(path.name[-6:] for path in tmp_path.glob("*-full-*")) == ["full-2", "full-3"]
