@@ -46,7 +46,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Each piece of each document with its token ``ids`` and its place in a training sequence."""
     tokenizer = read_vocabulary(PACKING_TOKENIZER)
     pieces = packing.cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    checked = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
+    return packing.pack(checked, SEQUENCE_TOKENS)
 
 
 STAGES = [
