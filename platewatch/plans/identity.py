@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators import linkage
+from platewatch.operators.cleaning import clean
+from platewatch.operators.rollup import roll_up
+from platewatch.operators.visits import findings, visits
 from platewatch.plans.inputs import Inputs
 from platewatch.sources.scratch import materialize, new_folder
 from platewatch.sources.tables import publish
@@ -18,16 +21,23 @@ def similar_restaurant_names(spark: SparkSession, source: str, threshold: float
     return linkage.similar_names(Inputs(spark, source).restaurants(["dba"]), threshold)
 
 
-def resolve_same_business(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def resolve_same_business(
+    spark: SparkSession, source: str, target: str | None = None, with_new_permits: bool = False
+) -> DataFrame:
     """Decide which permits are one business reopened, renamed or moved, and merge their visits.
 
     Writes the links with their evidence, the businesses, and the merged histories.
+    ``with_new_permits`` also takes in the rows of ``new_permit_inspections``.
     """
     target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    visits = materialize(inputs.visits)
-    permits = linkage.permits(inputs.restaurants(), visits)
+    rows, restaurants = inputs.cleaned, inputs.restaurants()
+    if with_new_permits:
+        rows = rows.unionByName(clean(inputs.table("new_permit_inspections")))
+        restaurants = roll_up(rows)
+    all_visits = materialize(visits(findings(rows)))
+    permits = linkage.permits(restaurants, all_visits)
     links = publish(linkage.permit_links(permits), target, "permit_links")
     businesses = publish(linkage.businesses(permits, links), target, "businesses")
-    publish(linkage.business_histories(visits, businesses), target, "business_histories")
+    publish(linkage.business_histories(all_visits, businesses), target, "business_histories")
     return businesses

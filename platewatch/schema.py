@@ -113,6 +113,7 @@ RAW_ROW = ", ".join(f"{name} {'bigint' if name == 'camis' else 'string'}" for na
 # The input tables. Timestamps are stored without a zone and mean UTC.
 INPUT_SCHEMAS = {
     "inspections": RAW_ROW,
+    "new_permit_inspections": RAW_ROW,
     "inspection_feed": f"update_id bigint, sent_at timestamp_ntz, {RAW_ROW}",
     "export_files": "file_id bigint, export_date date, content binary",
     "store_documents": "document_id bigint, body string",

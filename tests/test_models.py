@@ -283,7 +283,8 @@ def test_businesses_are_those_that_weighing_all_pairs_gives(spark, tmp_path):
         for camis, permit in permits.items()
         for year in permit["years"] or [1900]
     ]
-    result = keyed(identity.resolve_same_business(spark, write_tables(tmp_path, inspections=rows)))
+    source = write_tables(tmp_path, inspections=rows[:150], new_permit_inspections=rows[150:])
+    result = keyed(identity.resolve_same_business(spark, source, with_new_permits=True))
     merged = {camis: row["business_id"] for camis, row in result.items()}
     assert merged == {camis: camis for camis in permits} | expected
     assert (merged[2020], merged[2021]) == (2020, 2019)
