@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.components import connected_components, relabel
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import broadcast_if_small, lookup_join
 from platewatch.llm import minhash
 from platewatch.llm.arrays import as_lists
 from platewatch.llm.batches import map_chunks
@@ -106,18 +106,32 @@ def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame, width: i
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The stored ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
-    halves = lookup_join(pairs, sets.toDF("a", "ours"), ["a"], "inner", F.col("b"))
-    both = lookup_join(halves, sets.toDF("b", "theirs"), ["b"], "inner", F.col("a"))
+
+    def sets_of(side: str, name: str) -> DataFrame:
+        wanted = broadcast_if_small(pairs.select(side).distinct())
+        return sets.toDF(side, name).join(wanted, side, "semi")
+
+    both = pairs
+    for side, name, other in (("a", "ours", "b"), ("b", "theirs", "a")):
+        degrees = pairs.groupBy(side).count()
+        both = lookup_join(both, sets_of(side, name), [side], "inner", F.col(other), degrees)
     common, total = F.size(F.array_intersect("ours", "theirs")), F.size("ours") + F.size("theirs")
     similar = common.cast("bigint") * (100 + percent) >= total.cast("bigint") * percent
     return both.where(similar).select("a", "b")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``component``, that shares a bucket with another component."""
+def _unsettled(members: DataFrame, spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``node``, with its ``component``, that shares a bucket with another component.
+
+    A bucket of just two is settled if they were compared as one of the ``spokes``.
+    """
     placed = relabel(members.withColumn("component", F.col("node")), "component", components)
-    mixed = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
-    mixed = materialize(mixed.where("mixed").select("bucket"))
+    buckets = placed.groupBy("bucket").agg(
+        F.expr("min(component) < max(component) AS mixed"),
+        F.expr("array(min(node), max(node), count(*)) AS span"),
+    )
+    compared = spokes.selectExpr("array(least(a, b), greatest(a, b), 2) AS span")
+    mixed = materialize(buckets.where("mixed").join(compared, "span", "anti").select("bucket"))
     return materialize(
         lookup_join(placed, mixed, ["bucket"], "semi").select("node", "component").distinct()
     )
@@ -178,9 +192,10 @@ def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFr
     """The ``component`` of each ``node`` that has a link."""
     members = _memberships(classes)
     sets = _full_sets(docs, classes, members, rule.shingle_words)
-    stars = connected_components(_confirmed(_star_edges(members), sets, rule.percent))
+    spokes = _star_edges(members)
+    stars = connected_components(_confirmed(spokes, sets, rule.percent))
 
-    open_sets = lookup_join(sets, _unsettled(members, stars), ["node"], "inner")
+    open_sets = lookup_join(sets, _unsettled(members, spokes, stars), ["node"], "inner")
     prefixes = _prefixes(open_sets, rule.percent)
     missed = _confirmed(_missed_pairs(prefixes, rule.percent), sets, rule.percent)
     components = connected_components(missed.union(stars))
