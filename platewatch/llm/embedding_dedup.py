@@ -4,14 +4,19 @@ Identical vectors form one class. Each class lives in its nearest cell of the in
 cells around it, nearest first, as far as the target recall asks. Visitors and residents of a cell
 are compared by matrix products. A crowded cell is cut into tiles of bounded size, and a tile
 reports counts and a spanning forest, never its pairs.
+
+A crowd of near copies would still cost quadratic work. But vectors within half the allowed angle of
+one pivot are all linked, by the triangle inequality. The members of such a core are only counted,
+and are compared with nothing but the vectors outside it.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.components import connected_components
@@ -20,18 +25,22 @@ from platewatch.algorithms.joins import lookup_join
 from platewatch.llm.arrays import changes, list_bounds, owners_of
 from platewatch.llm.batches import PerWorker, arrow_schema
 from platewatch.llm.groups import stored_as_nodes, with_component_id
-from platewatch.llm.multi_index import MultiIndex, fit_multi_index
+from platewatch.llm.multi_index import fit_multi_index
 from platewatch.llm.training import hash_sample
 from platewatch.settings import parallelism
 from platewatch.sources.scratch import materialize, release
 
 _CLASSES_PER_CELL = 32
-_SAMPLE_ROWS_PER_CODEWORD = 8
+_ROWS_PER_CODEWORD = 8
 TILE_ROWS = 1024
 
+# A crowd gets a pivot if it has this many members among that many sampled vectors.
+_CROWD_MEMBERS = 8
+_CROWD_SAMPLE = 2048
+
 # Vectors are compared only within a scope, which is their label and their length.
 _CELL = ("scope", "cell")
-_TILE = (*_CELL, "resident_block", "visitor_block")
+_TILE = (*_CELL, "resident_core", "resident_block", "visitor_block")
 _FINDINGS = "node bigint, links bigint, partner bigint"
 
 
@@ -45,51 +54,91 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _fit_index(classes: DataFrame, cosine: float, recall: float, sample_rows: int) -> MultiIndex:
-    if (count := classes.count()) == 0:
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
-    sample = hash_sample(classes.select("digest", "vector"), sample_rows, count).toArrow()
-    sample = sample["vector"].combine_chunks()
-    lengths = sample.value_lengths().to_numpy()
-    sample = sample.filter(lengths == np.bincount(lengths).argmax())
-    codewords = math.isqrt(count // _CLASSES_PER_CELL)
-    codewords = min(codewords, len(sample) // _SAMPLE_ROWS_PER_CODEWORD) + 1
-    return fit_multi_index(_unit(_matrix(sample)), codewords, cosine, recall)
-
-
-def _with_cells(classes: DataFrame, index: MultiIndex) -> DataFrame:
-    """The classes, stored, with the ``cells`` that each visits. The first is its own."""
-    shared = PerWorker(classes.sparkSession, lambda: index)
-
-    @F.arrow_udf("array<bigint>")
-    def cells_in_reach(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        cells = [
-            visited
-            for length in np.unique(lengths)
-            for visited in shared.get().traverse(_unit(_matrix(vectors.filter(lengths == length))))
-        ]
-        by_length = np.argsort(lengths, kind="stable")
-        return pa.array(cells, pa.list_(pa.int64())).take(np.argsort(by_length))
+def _sample(classes: DataFrame, count: int, rows: int) -> np.ndarray:
+    """At most ``rows`` unit vectors of the most common length, or a stand-in if there are none."""
+    if count == 0:
+        return np.ones((1, 1))
+    drawn = hash_sample(classes.select("digest", "vector"), rows, count).toArrow()
+    vectors = drawn["vector"].combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    return _unit(_matrix(vectors.filter(lengths == np.bincount(lengths).argmax())))
+
+
+def _pivots(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The mean direction of each crowd in ``sample``."""
+    linked, pivots = sample @ sample.T >= cosine, []
+    while (members := np.flatnonzero(linked[linked.sum(axis=1).argmax()])).size >= _CROWD_MEMBERS:
+        pivots.append(sample[members].mean(axis=0))
+        linked[:, members] = False
+    return _unit(np.reshape(pivots, (-1, sample.shape[1])))
+
+
+def _cores(vectors: np.ndarray, pivots: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, a pivot that is safely within half the angle of ``cosine``, or -1."""
+    if not len(pivots) or vectors.shape[1] != pivots.shape[1]:
+        return np.full(len(vectors), -1)
+    inside = vectors @ pivots.T >= math.sqrt((1 + cosine) / 2) + 1e-9
+    return np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
+
+
+def _indexed(classes: DataFrame, cosine: float, recall: float, sample_rows: int) -> DataFrame:
+    """The classes, stored, with their ``core`` and the ``cells`` they visit, their own first."""
+    count = classes.count()
+    sample = _sample(classes, count, sample_rows)
+    codewords = min(math.isqrt(count // _CLASSES_PER_CELL), len(sample) // _ROWS_PER_CODEWORD) + 1
+    fitted = (
+        fit_multi_index(sample, codewords, cosine, recall),
+        _pivots(sample[:_CROWD_SAMPLE], cosine),
+    )
+    shared = PerWorker(classes.sparkSession, lambda: fitted)
+
+    @F.arrow_udf("core bigint, cells array<bigint>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        index, pivots = shared.get()
+        lengths, cores, cells = vectors.value_lengths().to_numpy(), [], []
+        for length in np.unique(lengths):
+            units = _unit(_matrix(vectors.filter(lengths == length)))
+            cores += _cores(units, pivots, cosine).tolist()
+            cells += index.traverse(units)
+        located = pa.StructArray.from_arrays([cores, cells], ["core", "cells"])
+        return located.take(np.argsort(np.argsort(lengths, kind="stable")))
 
     rows = spread(classes.select("node", "scope", "copies", "vector"), "node")
-    return materialize(rows.withColumn("cells", cells_in_reach("vector")))
+    return materialize(rows.withColumn("place", locate("vector")).select(*rows.columns, "place.*"))
+
+
+def _core_findings(indexed: DataFrame) -> DataFrame:
+    """`_FINDINGS` for the links inside each core."""
+    members = indexed.where("core >= 0").select("scope", "core", "node", "copies")
+    cores = members.groupBy("scope", "core").agg(
+        F.sum("copies").alias("vectors"), F.min("node").alias("partner")
+    )
+    placed = lookup_join(members, materialize(cores), ["scope", "core"], "inner")
+    return placed.selectExpr("node", "vectors - copies AS links", "partner").where("links > 0")
 
 
 def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     """A row for each class in each tile that it takes part in, as a ``visitor`` or a resident."""
     visits = indexed.selectExpr("*", "posexplode(cells) AS (stop, cell)")
-    layout = visits.groupBy(*_CELL).agg(
-        F.expr(f"int(ceil(count_if(stop = 0) / {tile_rows})) AS resident_blocks"),
-        F.expr(f"int(ceil(count(*) / {tile_rows})) AS visitor_blocks"),
-        F.expr("count(*) > 1 AND min(stop) = 0 AS worthwhile"),
+    in_cell = F.sum("visits").over(Window.partitionBy(*_CELL))
+    layout = materialize(
+        visits.groupBy(*_CELL, "core")
+        .agg(F.expr("count_if(stop = 0) AS residents"), F.count("*").alias("visits"))
+        .withColumn("visitors", in_cell - F.expr("IF(core >= 0, visits, 0)"))
+        .where("residents > 0 AND visitors > int(core < 0)")
+        .selectExpr(
+            *_CELL,
+            "core AS resident_core",
+            f"int(ceil(residents / {tile_rows})) AS resident_blocks",
+            f"int(ceil(visitors / {tile_rows})) AS visitor_blocks",
+        )
     )
-    layout = materialize(layout.where("worthwhile").drop("worthwhile"))
     visits = lookup_join(visits, layout, _CELL, "inner", F.col("node"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(
             *_CELL,
+            "resident_core",
             "node",
             "copies",
             "vector",
@@ -99,8 +148,9 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
         )
 
-    residents = dealt(visits.where("stop = 0"), "resident", "visitor")
-    return residents.unionByName(dealt(visits, "visitor", "resident"))
+    residents = dealt(visits.where("stop = 0 AND core = resident_core"), "resident", "visitor")
+    visitors = dealt(visits.where("core < 0 OR core <> resident_core"), "visitor", "resident")
+    return residents.unionByName(visitors)
 
 
 def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,14 +165,21 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         of_columns = reached[reached]
 
 
+def _runs(rows: pa.RecordBatch, *keys: str) -> list[tuple[int, int]]:
+    """The start and end of each run of ``rows`` with equal ``keys``."""
+    starts = changes(*(rows[key].dictionary_encode().indices.to_numpy() for key in keys))
+    return list(pairwise([*np.flatnonzero(starts).tolist(), len(rows)]))
+
+
 def _verify_tiles(rows: pa.RecordBatch, cosine: float) -> Iterator[np.ndarray]:
     """`_FINDINGS` as rows of numbers, for whole tiles of one scope with their residents first."""
     vectors = _matrix(rows["vector"])
     norms = np.sqrt((vectors * vectors).sum(axis=1))
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     cells, cell_bounds = rows["cells"].flatten().to_numpy(), list_bounds(rows["cells"])
-    starts = np.flatnonzero(changes(np.asarray(rows["visitor"])))
-    for first, middle, end in zip(starts[::2], starts[1::2], [*starts[2::2], len(rows)]):
+    is_visitor = np.asarray(rows["visitor"])
+    for first, end in _runs(rows, *_TILE):
+        middle = end - is_visitor[first:end].sum()
         residents, visitors = slice(first, middle), slice(middle, end)
         cosines = vectors[visitors] @ vectors[residents].T
         cosines /= np.outer(norms[visitors], norms[residents])
@@ -144,15 +201,14 @@ def _verify_tiles(rows: pa.RecordBatch, cosine: float) -> Iterator[np.ndarray]:
         yield np.column_stack([nodes[first:end][links > 0], links[links > 0], partners])
 
 
-def _findings(tiles: DataFrame, cosine: float) -> DataFrame:
+def _tile_findings(tiles: DataFrame, cosine: float) -> DataFrame:
     """Per tile and ``node``: the vectors it is linked to, and a ``partner`` in its component."""
     fields = arrow_schema(_FINDINGS)
 
     def verify(rows: pa.RecordBatch) -> pa.RecordBatch:
-        scopes = np.flatnonzero(changes(np.asarray(rows["scope"].dictionary_encode().indices)))
         found = [
             findings
-            for start, end in zip(scopes, [*scopes[1:], len(rows)])
+            for start, end in _runs(rows, "scope")
             for findings in _verify_tiles(rows[start:end], cosine)
         ]
         return pa.record_batch(list(np.vstack([np.zeros((0, 3), np.int64), *found]).T), fields)
@@ -161,15 +217,14 @@ def _findings(tiles: DataFrame, cosine: float) -> DataFrame:
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
-            visitor = np.asarray(rows["visitor"])
-            last_tile = np.flatnonzero(changes(visitor) & ~visitor)[-1]
+            last_tile, _ = _runs(rows, *_TILE)[-1]
             unfinished = [rows[last_tile:]]
             yield verify(rows[:last_tile])
         yield from map(verify, unfinished)
 
     dealt = tiles.repartition(parallelism(tiles.sparkSession), *_TILE)
     in_order = dealt.sortWithinPartitions(*_TILE, "visitor")
-    return materialize(in_order.mapInArrow(verify_sorted, _FINDINGS))
+    return in_order.mapInArrow(verify_sorted, _FINDINGS)
 
 
 def find_similar_vectors(
@@ -212,8 +267,9 @@ def find_similar_vectors(
             F.first("vector").alias("vector"),
         )
     )
-    indexed = _with_cells(classes, _fit_index(classes, min_cosine, recall, sample_rows))
-    findings = _findings(_tiles(indexed, tile_rows), min_cosine)
+    indexed = _indexed(classes, min_cosine, recall, sample_rows)
+    compared = _tile_findings(_tiles(indexed, tile_rows), min_cosine)
+    findings = materialize(compared.union(_core_findings(indexed)))
     release(indexed)
 
     components = connected_components(findings.selectExpr("node AS a", "partner AS b"))

@@ -188,6 +188,13 @@ def _missed_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored ``components`` after further stored ``links``, without redoing the known ones."""
+    merges = connected_components(relabel(relabel(links, "a", components), "b", components))
+    newcomers = lookup_join(merges, components.select("node"), ["node"], "anti")
+    return materialize(relabel(components, "component", merges).union(newcomers))
+
+
 def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     members = _memberships(classes)
@@ -198,7 +205,7 @@ def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFr
     open_sets = lookup_join(sets, _unsettled(members, spokes, stars), ["node"], "inner")
     prefixes = _prefixes(open_sets, rule.percent)
     missed = _confirmed(_missed_pairs(prefixes, rule.percent), sets, rule.percent)
-    components = connected_components(missed.union(stars))
+    components = _merged(stars, materialize(missed))
     release(members, sets, prefixes, stars)
     return components
 

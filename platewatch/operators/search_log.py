@@ -38,7 +38,7 @@ def _search_columns() -> list[Column]:
     ]
 
 
-def _searchable(restaurants: DataFrame, extra: Sequence[str]) -> DataFrame:
+def _searchable(restaurants: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """A stored table of what searches look at in each restaurant, plus the ``extra`` columns."""
     return materialize(
         restaurants.select(
@@ -78,14 +78,12 @@ def _route_terms(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     return materialize(terms.join(codes, "term", "left").withColumn("route", F.expr(route)))
 
 
-def prepare(
-    terms: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame, extra: Sequence[str] = ()
-) -> list[DataFrame]:
+def prepare(terms: DataFrame, restaurants: DataFrame, neighborhoods: DataFrame) -> list[DataFrame]:
     """The two sides of the matching as stored tables: routed terms and searchable restaurants."""
     return together(
         terms.sparkSession,
         lambda: _route_terms(terms, neighborhoods),
-        lambda: _searchable(restaurants, extra),
+        lambda: _searchable(restaurants),
     )
 
 
@@ -159,9 +157,11 @@ class SearchBatch:
         self._facets = facets
         self._keys = ["term", *facets]
         self._extra = extra
-        self._searches = materialize(searches.select(*self._keys).distinct())
-        self._routes, restaurants = prepare(
-            self._searches.select("term").distinct(), restaurants, neighborhoods, extra
+        self._searches, self._routes, restaurants = together(
+            searches.sparkSession,
+            lambda: materialize(searches.select(*self._keys).distinct()),
+            lambda: _route_terms(materialize(searches.select("term").distinct()), neighborhoods),
+            lambda: _searchable(restaurants, extra),
         )
         by_text = text_targets(self._routes.where("route = 'text'"), restaurants)
         targets = _area_targets(self._routes).unionByName(by_text)

@@ -151,8 +151,12 @@ def answer_search_requests(
     inputs = Inputs(spark, source)
     searches = search_log.logged_searches(inputs.table("search_requests"))
     batch = search_log.SearchBatch(searches, inputs.restaurants(), inputs.neighborhoods)
-    shown = publish(batch.shown(limit), target, "search_lists")
-    return search_log.answer_requests(searches, batch.counts(), shown)
+    counts, shown = together(
+        spark,
+        lambda: materialize(batch.counts()),
+        lambda: publish(batch.shown(limit), target, "search_lists"),
+    )
+    return search_log.answer_requests(searches, counts, shown)
 
 
 def search_map_views(spark: SparkSession, source: str) -> DataFrame:

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Most jobs share their cleaning stage; keeping its generated code keeps it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Cleaning is slow per byte, so even a file of a few megabytes is worth a task per row group.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

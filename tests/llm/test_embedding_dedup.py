@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from platewatch.llm.embedding_dedup import find_similar_vectors
+from platewatch.llm import embedding_dedup
 from platewatch.llm.multi_index import fit_multi_index
 from tests.llm.corpora import in_order, least_ids
 
@@ -14,7 +14,7 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "
 def similar_vectors(spark, rows, **options) -> list[tuple]:
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
     clashing = spark.createDataFrame(table).selectExpr("*", "0 AS node", "0 AS vector", "0 AS kept")
-    return in_order(find_similar_vectors(clashing, **options).collect())
+    return in_order(embedding_dedup.find_similar_vectors(clashing, **options).collect())
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -60,6 +60,21 @@ def test_a_crowd_is_tiled_and_counted_exactly(spark):
     assert similar_vectors(spark, rows, recall=1.0, tile_rows=16) == all_pairs(vectors, labels)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    tiles, tiled = embedding_dedup._tiles, []
+
+    def counting_tiles(*arguments):
+        rows = tiles(*arguments)
+        tiled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting_tiles)
+    crowd = 1 + 0.02 * np.random.default_rng(4).normal(size=(5000, 16))
+    found = similar_vectors(spark, [(number, vector, 0) for number, vector in enumerate(crowd)])
+    assert found == in_order((number, 4999, 0, number == 0) for number in range(5000))
+    assert tiled == [0]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
