@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from platewatch.plans import (
     analytics,
     audits,
+    examples,
     identity,
     learning,
     loading,
@@ -31,6 +32,7 @@ _MODULES = (
     updates,
     streams,
     steps,
+    examples,
 )
 
 

@@ -110,18 +110,6 @@ def publish_search_response(
     )
 
 
-def marrowgate_response(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """A standing search: the full response for the first page of Marrowgate."""
-    return publish_search_response(spark, source, target, borough="marrowgate")
-
-
-def grade_a_grills(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """A standing search: the A-graded grills of Marrowgate."""
-    return search_restaurants(
-        spark, source, target, borough="marrowgate", grade="a", search=" grill "
-    )
-
-
 def search_all_matches(
     spark: SparkSession,
     source: str,
@@ -139,11 +127,6 @@ def search_all_matches(
     return found.select("camis", "dba", "boro", "zipcode", "cuisine", "nta", "grade", "shown_grade")
 
 
-def pending_in_the_folds(spark: SparkSession, source: str) -> DataFrame:
-    """A standing search: all restaurants awaiting a grade in neighborhoods named "...fold"."""
-    return search_all_matches(spark, source, grade="z", search="fold")
-
-
 def answer_search_requests(
     spark: SparkSession, source: str, target: str | None = None, limit: int = RESULT_LIMIT
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The single steps of the site's jobs, each runnable alone over the whole tables.
 
 They answer questions such as "what does this filter keep?" or "where did this label come from?"
-without running the job around them. The filters' defaults are example values.
+without running the job around them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,17 +89,17 @@ def overlay_latest_inspection(spark: SparkSession, source: str) -> DataFrame:
     return overlaid.drop("latest_inspection", "latest_score", "shown_grade", "history_size")
 
 
-def filter_borough(spark: SparkSession, source: str, borough: str = "Marrowgate") -> DataFrame:
+def filter_borough(spark: SparkSession, source: str, borough: str) -> DataFrame:
     """List the restaurants of one borough."""
     return _records(search.filter_borough(Inputs(spark, source).restaurants(), borough))
 
 
-def filter_cuisine(spark: SparkSession, source: str, cuisine: str = "Italian") -> DataFrame:
+def filter_cuisine(spark: SparkSession, source: str, cuisine: str) -> DataFrame:
     """List the restaurants of one cuisine."""
     return _records(search.filter_cuisine(Inputs(spark, source).restaurants(), cuisine))
 
 
-def filter_grade(spark: SparkSession, source: str, grade: str = "b") -> DataFrame:
+def filter_grade(spark: SparkSession, source: str, grade: str) -> DataFrame:
     """List the restaurants with one grade."""
     return _records(search.filter_grade(Inputs(spark, source).restaurants(), grade))
 
@@ -112,43 +112,43 @@ def filter_grade_pending(spark: SparkSession, source: str) -> DataFrame:
 def filter_facets(
     spark: SparkSession,
     source: str,
-    borough: str = "Marrowgate",
-    cuisine: str = "American",
-    grade: str = "A",
+    borough: str | None = None,
+    cuisine: str | None = None,
+    grade: str | None = None,
 ) -> DataFrame:
     """List the restaurants that pass the three facets together."""
     restaurants = Inputs(spark, source).restaurants()
     return _records(search.filter_facets(restaurants, borough, cuisine, grade))
 
 
-def filter_zipcode(spark: SparkSession, source: str, zipcode: str = "21307") -> DataFrame:
+def filter_zipcode(spark: SparkSession, source: str, zipcode: str) -> DataFrame:
     """List the restaurants that pass the ZIP facet."""
     return _records(search.filter_zipcode(Inputs(spark, source).restaurants(), zipcode))
 
 
-def filter_neighborhood(spark: SparkSession, source: str, name: str = "Myravfold") -> DataFrame:
+def filter_neighborhood(spark: SparkSession, source: str, name: str) -> DataFrame:
     """List the restaurants that pass the neighborhood facet."""
     inputs = Inputs(spark, source)
     return _records(search.filter_neighborhood(inputs.restaurants(), inputs.neighborhoods, name))
 
 
-def search_zipcode(spark: SparkSession, source: str, term: str = "21305") -> DataFrame:
+def search_zipcode(spark: SparkSession, source: str, term: str) -> DataFrame:
     """List the restaurants that a term finds when it is read as a ZIP."""
     return _records(search.search_zipcode(Inputs(spark, source).restaurants(), term))
 
 
-def search_neighborhood(spark: SparkSession, source: str, term: str = "thorpe") -> DataFrame:
+def search_neighborhood(spark: SparkSession, source: str, term: str) -> DataFrame:
     """List the restaurants that a term finds when it is read as part of a neighborhood's name."""
     inputs = Inputs(spark, source)
     return _records(search.search_neighborhood(inputs.restaurants(), inputs.neighborhoods, term))
 
 
-def search_text(spark: SparkSession, source: str, term: str = "pizza") -> DataFrame:
+def search_text(spark: SparkSession, source: str, term: str) -> DataFrame:
     """List the restaurants that have a term in their name, street, borough or cuisine."""
     return _records(search.search_text(Inputs(spark, source).restaurants(), term))
 
 
-def search_routed(spark: SparkSession, source: str, term: str = "wick") -> DataFrame:
+def search_routed(spark: SparkSession, source: str, term: str) -> DataFrame:
     """List the restaurants that a term finds under the reading the site chooses for it."""
     inputs = Inputs(spark, source)
     return _records(search.search_routed(inputs.restaurants(), inputs.neighborhoods, term))
