@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.algorithms.hints import stored_bytes
 from platewatch.settings import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS, parallelism
+from platewatch.sources.scratch import materialize
 
 # Several lanes per task even out the luck of hashing lanes to tasks.
 _LANES_PER_TASK = 8
@@ -56,19 +57,18 @@ def heavy_groups(
     """
     spark = df.sparkSession
     lanes = lane_count(spark)
-    largest = (
+    largest = materialize(
         (df.groupBy(*keys).count() if sizes is None else sizes)
         .toDF(*keys, "_rows")
         .where(f"_rows > {GROUP_ROWS.of(spark)}")
         .orderBy(F.desc("_rows"))
         .limit(lanes)
     )
-    found = largest.toArrow()
-    if found.num_rows == 0:
+    rows = sum(size for (size,) in largest.select("_rows").collect())
+    if rows == 0:
         return None
-    rows = sum(found["_rows"].to_pylist())
     share = F.expr(f"int(ceil(_rows / {rows} * {lanes})) AS _lanes")
-    return F.broadcast(spark.createDataFrame(found, largest.schema).select(*keys, share))
+    return F.broadcast(largest.select(*keys, share))
 
 
 def lookup_join(
