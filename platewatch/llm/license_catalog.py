@@ -1,10 +1,10 @@
 """The licenses that a scan knows by default, and reading more of them from files."""
 
-from collections.abc import Iterator, Sequence
+import itertools
+import json
 from importlib import resources
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # SPDX ids, and the names under which notices cite them.
@@ -44,39 +44,52 @@ _ARTICLES = ("", "a", "the", "the terms of the")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
-def _wordings(license: str, other_names: Sequence[str]) -> Iterator[str]:
-    """Its notices and, if it is short enough to ship, its full text with and without a title."""
-    names = [license, f"{license} License", *other_names]
-    yield f"SPDX-License-Identifier: {license}"
-    yield from (
-        f"{subject} {verb} {article} {name}"
-        for subject in _SUBJECTS
-        for verb in _VERBS
-        for article in _ARTICLES
-        for name in names
-    )
+def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """A few rows as a literal, which Spark reads without starting Python in a task."""
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    return spark.range(1).select(F.inline(listed))
+
+
+def _catalog(licenses: DataFrame, wording: Column) -> DataFrame:
+    permissive = F.col("license").isin(*_PERMISSIVE).alias("permissive")
+    return licenses.select("license", permissive, wording)
+
+
+def _short_text(license: str) -> str | None:
     file = resources.files(__package__) / "license_texts" / f"{license}.txt"
-    if file.is_file():
-        titles = ["", *names, *(f"The {name}" for name in names)]
-        yield from (f"{title}\n{file.read_text(encoding='utf-8')}" for title in titles)
+    return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The default catalog: ``license``, ``permissive`` and ``text``."""
+    """A ``license``, ``permissive`` and ``text`` for each notice and short text, titled or not."""
     rows = [
-        {"license": license, "permissive": license in _PERMISSIVE, "text": text}
-        for license, names in (_PERMISSIVE | _RESTRICTIVE).items()
-        for text in _wordings(license, names)
+        {"license": spdx, "names": [spdx, f"{spdx} License", *names], "body": _short_text(spdx)}
+        for spdx, names in (_PERMISSIVE | _RESTRICTIVE).items()
     ]
-    rows.append({"license": RESERVED, "permissive": False, "text": "All rights reserved"})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    named = _table(spark, rows, "license: string, names: array<string>, body: string")
+    named = named.withColumn("name", F.explode("names"))
+    openings = F.lit(list(map(" ".join, itertools.product(_SUBJECTS, _VERBS, _ARTICLES))))
+    wordings = F.concat(
+        F.transform(openings, lambda opening: F.concat_ws(" ", opening, "name")),
+        F.expr("array('SPDX-License-Identifier: ' || license)"),
+        F.expr(r"array_compact(array(body, name || '\n' || body, 'The ' || name || '\n' || body))"),
+    )
+    reserved = spark.range(1).select(F.lit(RESERVED), F.lit("All rights reserved"))
+    texts = named.select("license", F.explode(wordings).alias("text")).union(reserved)
+    return _catalog(texts, F.col("text"))
+
+
+def long_licenses(spark: SparkSession) -> DataFrame:
+    """A ``license``, ``permissive`` and ``digest`` for each text that is too long to ship."""
+    listing = (resources.files(__package__) / "license_digests.txt").read_text(encoding="utf-8")
+    entries = [line.split() for line in listing.splitlines() if not line.startswith("#")]
+    rows = [{"digest": digest, "license": license} for digest, license, *_ in entries]
+    listed = _table(spark, rows, "digest: string, license: string")
+    return _catalog(listed, F.unhex("digest").alias("digest"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog from a folder of full texts named by SPDX id, such as ``Apache-2.0.txt``."""
-    license = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(
-        license.alias("license"),
-        license.isin(*_PERMISSIVE).alias("permissive"),
-        F.col("value").alias("text"),
-    )
+    license = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    files = spark.read.text(folder, wholetext=True).select(license, "value")
+    return _catalog(files, F.col("value").alias("text"))

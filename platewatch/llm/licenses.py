@@ -6,11 +6,11 @@ of that form is hash-joined to the digests of known license texts and notices. T
 looked up, which finds license files, and so is each entire line, which finds notices in prose.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.llm.license_catalog import known_licenses
+from platewatch.llm.license_catalog import known_licenses, long_licenses
 from platewatch.llm.rows import ROW_KEY, keyed_texts
 from platewatch.sources.scratch import materialize
 
@@ -67,11 +67,21 @@ def _digest(bare: Column) -> Column:
     return F.when(joined != "", F.unhex(F.sha2(spelled, 256))).alias("digest")
 
 
-def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def canonical_digests(catalog: DataFrame) -> DataFrame:
+    """A catalog with the ``digest`` of each ``text`` in its place, to be kept and scanned for."""
+    return catalog.select(_digest(_bare_lines(F.col("text"))), "license", "permissive")
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The digests of all license texts and notices that ship with the library."""
+    return canonical_digests(known_licenses(spark)).unionByName(long_licenses(spark))
+
+
+def scan_licenses(docs: DataFrame, digests: DataFrame | None = None) -> DataFrame:
     """For each document: ``doc_id``, ``license``, ``licenses``, ``whole_text`` and ``permissive``.
 
-    ``catalog`` has a ``text`` for each wording of a ``license`` and whether that is
-    ``permissive``; it defaults to `known_licenses`. ``licenses`` lists all that were found, in
+    ``digests`` has a ``digest`` for each wording of a ``license`` and whether that is
+    ``permissive``; it defaults to `known_digests`. ``licenses`` lists all that were found, in
     order. ``whole_text`` says that the document is nothing but one of them. ``license`` is that
     one, or else the first restrictive one, or else the first. ``permissive`` holds if all are.
 
@@ -79,12 +89,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     ``permissive`` are null. Rows that repeat both id and text, a null id included, give one row.
     An empty table gives an empty result.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = materialize(
-        catalog.select(_digest(_bare_lines(F.col("text"))), "license", "permissive")
-        .dropna(subset=["digest", "license"])
-        .distinct()
-    )
+    digests = known_digests(docs.sparkSession) if digests is None else digests
+    known = digests.select("digest", "license", "permissive").dropna(subset=["digest", "license"])
+    known = materialize(known.distinct())
     units = (
         keyed_texts(docs)
         .select(*ROW_KEY, _bare_lines(F.col("text")).alias("bare"))

@@ -1,16 +1,18 @@
 import textwrap
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
 from platewatch.llm.license_catalog import RESERVED, read_licenses
-from platewatch.llm.licenses import scan_licenses
+from platewatch.llm.licenses import canonical_digests, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents, in_order
 from tests.support import physical_plan
 
 TEXTS = resources.files("platewatch.llm") / "license_texts"
 MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 NOTHING = (None, [], False, None)
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 
 def test_whole_texts_and_notices_are_found_however_they_are_written(spark):
@@ -41,11 +43,29 @@ def test_whole_texts_and_notices_are_found_however_they_are_written(spark):
     assert "Arrow" not in physical_plan(scanned)
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no license texts")
+def test_long_licenses_are_known_by_their_digests(spark):
+    apache, gpl, mpl = (
+        (SYSTEM_TEXTS / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0")
+    )
+    # The copyright holder is made up for the test.
+    cases = {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example"): "Apache-2.0",
+        apache.partition("APPENDIX")[0].replace("http:", "https:"): "Apache-2.0",
+        textwrap.indent(gpl.upper().replace("LICENSE", "LICENCE"), "# "): "GPL-3.0",
+        mpl.replace("*", ""): "MPL-2.0",
+        gpl.replace("royalty-free", "royalty-bearing"): None,
+    }
+    scanned = scan_licenses(documents(spark, enumerate(cases))).sort("doc_id").collect()
+    assert [row.license for row in scanned] == list(cases.values())
+    assert [row.permissive for row in scanned] == [True, True, False, False, None]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_catalog_from_files(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Share it within the organisation.")
     docs = documents(spark, [(1, "SHARE it\nwithin the organization"), (2, MIT)])
-    scanned = scan_licenses(docs, read_licenses(spark, str(tmp_path)))
+    scanned = scan_licenses(docs, canonical_digests(read_licenses(spark, str(tmp_path))))
     expected = [(1, "House-1.0", ["House-1.0"], True, False), (2, *NOTHING)]
     assert in_order(scanned.collect()) == expected
 
