@@ -1,9 +1,10 @@
 """Exact copies, found with a two-pass Bloom filter, in DataFrame functions only.
 
-The first pass builds a counting Bloom filter of the text hashes and keeps one bit per counter: was
-it hit twice? A hash that repeats finds all its bits set. The second pass probes that filter. The
-few rows that may repeat are grouped by SHA-256; all others pass through without a shuffle. A false
-positive costs a shuffled row and never changes a result.
+The first pass enters the text hashes in a blocked Bloom filter (Putze et al., WEA 2007), which
+grows with the table and stays spread over the tasks. Only the bits that were set more than once are
+kept and broadcast, and a hash that repeats finds all its bits among them. The second pass probes
+those. The few rows that may repeat are grouped by SHA-256; all others pass through without a
+shuffle. A false positive costs a shuffled row and never changes a result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,16 @@ from platewatch.llm.batches import doc_id, text
 from platewatch.llm.rows import boxed, text_hash
 from platewatch.sources.scratch import materialize
 
-# The filter is a table of 64-bit blocks. Each hash sets three bits of one block, and at four
-# hashes to a block about one unique row in a hundred is suspected in vain.
-_BITS = [f"shiftrightunsigned(text_hash, {shift}) & 63" for shift in (46, 52, 58)]
-_ROWS_PER_BLOCK = 4
+# The filter is a table of 64-bit blocks. A hash sets one bit in each quarter of one block.
+_BITS = 4
+_MASK = " | ".join(
+    f"shiftleft(1L, {16 * quarter} + int(shiftrightunsigned(text_hash, {48 + 4 * quarter}) & 15))"
+    for quarter in range(_BITS)
+)
+_BLOCKS_PER_ROW = 2
 
-# The filter is broadcast, so it never has more blocks than this. More rows make it denser.
+# For the broadcast, the filter is folded into at most this many blocks. That is room for about
+# 40 million distinct texts that repeat; more make it denser, so that more rows are suspected.
 MAX_BLOCKS = 1 << 23
 
 EXACT_COPIES_SQL = """
@@ -35,19 +40,28 @@ def _digest() -> Column:
     return F.sha2(text(), 256).alias("text_sha256")
 
 
+def _bits_set_twice(marks: DataFrame) -> DataFrame:
+    """Each ``block`` in which a ``mask`` may repeat, with ``bits`` that cover all such masks.
+
+    Three numbers per block can be merged across tasks and tell enough. If the count shows that no
+    bit was set more than twice, those set twice are the ones of even parity; else all are taken.
+    """
+    blocks = marks.groupBy("block").agg(
+        F.bit_or("mask").alias("seen"), F.bit_xor("mask").alias("odd"), F.count("*").alias("masks")
+    )
+    at_most_twice = f"{_BITS} * masks = 2 * bit_count(seen) - bit_count(odd)"
+    repeats = blocks.selectExpr("block", f"IF({at_most_twice}, seen ^ odd, seen) AS bits")
+    return repeats.where(F.bit_count("bits") >= _BITS)
+
+
 def _split_by_filter(rows: DataFrame, max_blocks: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``text_hash`` is certainly unique, and those where it may repeat."""
-    block = f"pmod(text_hash, {min(max_blocks, rows.count() // _ROWS_PER_BLOCK + 1)}) AS block"
-    hit_twice = materialize(
-        rows.selectExpr(block, f"explode(array_distinct(array({', '.join(_BITS)}))) AS bit")
-        .groupBy("block", "bit")
-        .count()
-        .where("count > 1")
-        .groupBy("block")
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS bits"))
-    )
-    probed = rows.selectExpr("*", block).join(F.broadcast(hit_twice), "block", "left")
-    suspect = F.expr(" AND ".join(f"bit_get(bits, int({bit})) <=> 1" for bit in _BITS))
+    blocks = _BLOCKS_PER_ROW * rows.count() + 1
+    marks = rows.selectExpr("*", f"pmod(text_hash, {blocks}) AS block", f"{_MASK} AS mask")
+    fold = (F.col("block") % max_blocks).alias("fold")
+    folded = materialize(_bits_set_twice(marks).groupBy(fold).agg(F.bit_or("bits").alias("bits")))
+    probed = marks.select("*", fold).join(F.broadcast(folded), "fold", "left")
+    suspect = F.expr("(bits & mask = mask) IS TRUE")
     return probed.where(~suspect), probed.where(suspect)
 
 

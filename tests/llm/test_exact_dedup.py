@@ -45,6 +45,15 @@ def test_unique_rows_are_rarely_suspected_and_never_shuffled(spark):
     assert "hashpartitioning" not in physical_plan(unique)
 
 
+def test_unique_rows_do_not_fill_a_filter_that_is_far_smaller_than_the_table(spark):
+    # Texts 0 to 39 come 1, 3, 5, ... times, and texts 40 to 79 twice.
+    text = "CASE WHEN id < 1600 THEN int(sqrt(id)) WHEN id < 1680 THEN id DIV 2 - 760 ELSE id END"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"string({text}) AS text")
+    _, suspects = exact_dedup._split_by_filter(keyed_texts(docs), max_blocks=512)
+    suspected = {row.doc_id for row in suspects.collect()}
+    assert suspected >= set(range(1, 1680)) and len(suspected) < 2000
+
+
 def test_dropping_leaves_one_whole_row_of_each_text(spark):
     docs = documents(spark, ROWS)
     left = exact_dedup.drop_exact_copies(docs)
