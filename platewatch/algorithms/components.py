@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import materialize, release, stored
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     )
 
 
+@stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by ``edges`` (``a``, ``b``), its ``component``.
 
@@ -77,10 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = materialize(relabel(leaders, "component", labels))
         release(leaders, labels)
         labels = followed
-    least = labels.groupBy("component").agg(F.min("node"))
-    named = materialize(relabel(labels, "component", least))
-    release(edges, labels)
-    return named
+    return relabel(labels, "component", labels.groupBy("component").agg(F.min("node")))
 
 
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:

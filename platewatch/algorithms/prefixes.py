@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import materialize, stored
 
 
+@stored
 def rare_pieces(sets: DataFrame, key: str, threshold: Column | float) -> DataFrame:
     """A stored table with a row of ``sets`` for each ``piece`` in the prefix of its ``pieces``.
 
@@ -21,6 +22,4 @@ def rare_pieces(sets: DataFrame, key: str, threshold: Column | float) -> DataFra
     holders = materialize(held.groupBy("piece").count())
     rest = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count"), "piece"))
     ranked = lookup_join(held, holders, ["piece"], "inner").select(key, "piece", rest.alias("rest"))
-    prefixes = materialize(ranked.join(sets, key).where(F.expr("rest / size(pieces)") >= threshold))
-    release(holders)
-    return prefixes
+    return ranked.join(sets, key).where(F.expr("rest / size(pieces)") >= threshold)

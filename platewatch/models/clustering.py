@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import broadcast_if_small, lookup_join
 from platewatch.concurrency import together
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import materialize, release, stored
 
 _STARTS = 3
 
@@ -78,13 +78,14 @@ def principal_scores(vectors: DataFrame, dimensions: int, seed: int) -> DataFram
         release(scores)
 
 
+@stored
 def clusters(vectors: DataFrame, k: int, dimensions: int, seed: int) -> DataFrame:
     """A stored table of each ``item`` and its ``cluster``, by k-means on its `principal_scores`.
 
     The tightest of several fits is taken, as one alone can settle badly.
     """
     if k < 2 or vectors.isEmpty():
-        return materialize(vectors.selectExpr("item", "0 AS cluster").distinct())
+        return vectors.selectExpr("item", "0 AS cluster").distinct()
     # Sorted and rounded, so that a seed repeats and the last bits of a sum decide nothing.
     features = array_to_vector(F.col("values").cast("array<float>")).alias("features")
     scores = principal_scores(vectors, dimensions, seed).select("item", features)
@@ -92,4 +93,4 @@ def clusters(vectors: DataFrame, k: int, dimensions: int, seed: int) -> DataFram
     fits = [KMeans(k=k, seed=seed + n, maxIter=50, predictionCol="cluster") for n in range(_STARTS)]
     models = together(vectors.sparkSession, *[partial(fit.fit, scores) for fit in fits])
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
-    return materialize(best.transform(scores).select("item", "cluster"))
+    return best.transform(scores).select("item", "cluster")

@@ -4,12 +4,15 @@ import functools
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources import files
 
 _FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_FOLDERS_OF_STEP: ContextVar[list[str]] = ContextVar("folders_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +46,29 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
+    _FOLDERS_OF_STEP.get([]).append(path)
     return table
 
 
+def stored[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``step`` `materialize` its result, and then free the tables it stored on the way."""
+
+    @functools.wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        folders: list[str] = []
+        outer = _FOLDERS_OF_STEP.set(folders)
+        try:
+            result = step(*args, **kwargs)
+        finally:
+            _FOLDERS_OF_STEP.reset(outer)
+        table = materialize(result)
+        for folder in folders:
+            files.remove_folder(table.sparkSession, folder)
+        return table
+
+    return run
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables from `materialize` that nothing will read again.
 

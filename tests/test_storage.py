@@ -130,6 +130,20 @@ def test_only_stored_intermediate_tables_are_released(spark, tmp_path):
     assert not files.exists(spark, own_file) and published.count() == 3
 
 
+def test_a_stored_step_frees_what_it_stored_and_keeps_its_input_and_result(spark):
+    on_the_way = []
+
+    @scratch.stored
+    def doubled(numbers, times):
+        half = doubled(numbers, times - 1) if times > 1 else scratch.materialize(numbers)
+        on_the_way.append(half.inputFiles()[0])
+        return half.union(half)
+
+    given = scratch.materialize(spark.range(3))
+    assert (doubled(given, 2).count(), given.count()) == (12, 3)
+    assert [files.exists(spark, file) for file in on_the_way] == [False, False]
+
+
 def test_a_keyed_table_frees_the_copies_that_it_superseded(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, max_changes=0)
     for batch in range(4):
