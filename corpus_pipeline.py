@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewatch.llm import exact_dedup, language, near_dedup, packing, substring_dedup
 from platewatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from platewatch.llm.vocabularies import read_vocabulary
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import release, stored
 from platewatch.sources.tables import table_path
 
 
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the ``documents`` in ``sf_dir``."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        result = stored(stage)(spark, docs, sf_dir)
         release(docs)
         docs = result
     return docs

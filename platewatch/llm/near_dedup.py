@@ -24,7 +24,7 @@ from platewatch.llm.arrays import as_lists
 from platewatch.llm.batches import map_chunks
 from platewatch.llm.groups import stored_as_nodes, with_component_id
 from platewatch.llm.rows import ROW_KEY, keyed_texts, with_findings
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import materialize, stored
 
 _SPOKES = 2
 
@@ -66,17 +66,16 @@ def _classes(sketches: DataFrame) -> DataFrame:
     return stored_as_nodes(grouped.select("digest", "least_id", "copies", "example.*"))
 
 
+@stored
 def _memberships(classes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it shares, and how much ``company`` it has in all."""
     placed = classes.selectExpr("node", "explode(buckets) AS bucket")
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("company")
-    members = lookup_join(placed, shared, ["bucket"], "inner").select("node", "bucket", company)
-    members = materialize(members)
-    release(shared)
-    return members
+    return lookup_join(placed, shared, ["bucket"], "inner").select("node", "bucket", company)
 
 
+@stored
 def _star_edges(members: DataFrame) -> DataFrame:
     """From each node ``a`` to the few centers ``b`` with which it shares the most buckets.
 
@@ -87,9 +86,10 @@ def _star_edges(members: DataFrame) -> DataFrame:
     spokes = lookup_join(members, materialize(centers), ["bucket"], "inner").where("node <> b")
     choice = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
     counted = spokes.groupBy(F.col("node").alias("a"), "b").count().withColumn("choice", choice)
-    return materialize(counted.where(F.col("choice") <= _SPOKES).select("a", "b"))
+    return counted.where(F.col("choice") <= _SPOKES).select("a", "b")
 
 
+@stored
 def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of each ``node`` that shares a bucket. No other set is ever stored."""
     wanted = classes.join(members.select("node").distinct(), "node", "semi")
@@ -101,7 +101,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame, width: i
 
     texts = lookup_join(keyed_texts(docs), wanted, ROW_KEY, "inner", F.spark_partition_id())
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    return materialize(map_chunks(texts, shingle, "node bigint, shingles array<bigint>"))
+    return map_chunks(texts, shingle, "node bigint, shingles array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,6 +120,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(similar).select("a", "b")
 
 
+@stored
 def _unsettled(members: DataFrame, spokes: DataFrame, components: DataFrame) -> DataFrame:
     """Each ``node``, with its ``component``, that shares a bucket with another component.
 
@@ -132,11 +133,10 @@ def _unsettled(members: DataFrame, spokes: DataFrame, components: DataFrame) ->
     )
     compared = spokes.selectExpr("array(least(a, b), greatest(a, b), 2) AS span")
     mixed = materialize(buckets.where("mixed").join(compared, "span", "anti").select("bucket"))
-    return materialize(
-        lookup_join(placed, mixed, ["bucket"], "semi").select("node", "component").distinct()
-    )
+    return lookup_join(placed, mixed, ["bucket"], "semi").select("node", "component").distinct()
 
 
+@stored
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, one of which a similar set of another component must have.
 
@@ -152,9 +152,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     crossing = materialize(spread.where("crosses").drop("crosses"))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     ranked = lookup_join(held, crossing, ["shingle"], "inner").withColumn("rest", rest)
-    return materialize(ranked.where(f"100L * rest >= {percent}L * size").drop("holders"))
+    return ranked.where(f"100L * rest >= {percent}L * size").drop("holders")
 
 
+@stored
 def _missed_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of different components that the prefixes cannot rule out.
 
@@ -179,7 +180,7 @@ def _missed_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     probes = viable.where("component <> main").selectExpr(
         "shingle", "node AS b", "component AS b_component", "size AS b_size", "rest AS b_rest"
     )
-    return materialize(
+    return (
         lookup_join(viable, probes, ["shingle"], "inner")
         .where("component = main OR component < b_component")
         .where(reaches("least(rest, b_rest)", "size + b_size"))
@@ -192,9 +193,10 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """The stored ``components`` after further stored ``links``, without redoing the known ones."""
     merges = connected_components(relabel(relabel(links, "a", components), "b", components))
     newcomers = lookup_join(merges, components.select("node"), ["node"], "anti")
-    return materialize(relabel(components, "component", merges).union(newcomers))
+    return relabel(components, "component", merges).union(newcomers)
 
 
+@stored
 def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     members = _memberships(classes)
@@ -205,9 +207,7 @@ def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFr
     open_sets = lookup_join(sets, _unsettled(members, spokes, stars), ["node"], "inner")
     prefixes = _prefixes(open_sets, rule.percent)
     missed = _confirmed(_missed_pairs(prefixes, rule.percent), sets, rule.percent)
-    components = _merged(stars, materialize(missed))
-    release(members, sets, prefixes, stars)
-    return components
+    return _merged(stars, materialize(missed))
 
 
 def _verdicts(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -236,7 +236,11 @@ def find_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     return _verdicts(docs, rule).drop("text_hash")
 
 
+@stored
+def _dropped(docs: DataFrame, rule: Similarity) -> DataFrame:
+    return _verdicts(docs, rule).where("NOT kept").select(*ROW_KEY)
+
+
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_copies` keeps, with all their columns."""
-    dropped = materialize(_verdicts(docs, rule).where("NOT kept").select(*ROW_KEY))
-    return with_findings(docs, dropped, "anti").select("row.*")
+    return with_findings(docs, _dropped(docs, rule), "anti").select("row.*")

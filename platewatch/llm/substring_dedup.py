@@ -27,7 +27,7 @@ from platewatch.llm.rows import ROW_KEY, keyed_texts, with_findings
 from platewatch.llm.suffix_automaton import SuffixAutomaton
 from platewatch.llm.words import word_lists
 from platewatch.settings import parallelism
-from platewatch.sources.scratch import materialize, release
+from platewatch.sources.scratch import materialize, stored
 
 _SHARD_BLOCKS = 128
 _LANE_BLOCKS = 2048
@@ -125,6 +125,7 @@ def _match_by_shuffle(visits: DataFrame, reference: DataFrame, shards: DataFrame
     return dealt_visits.cogroup(copied_shards).applyInArrow(match, _MATCHES)
 
 
+@stored
 def find_repeated_spans(
     docs: DataFrame, min_words: int = 50, broadcast_shards: int = BROADCAST_SHARDS
 ) -> DataFrame:
@@ -177,9 +178,7 @@ def find_repeated_spans(
         _match_by_shuffle(visits.where(~busy), reference.where(~busy), shards)
     )
     spans = F.expr("sort_array(collect_set(struct(start, end))) AS spans")
-    found = materialize(matches.groupBy(*ROW_KEY).agg(spans))
-    release(passages, routes, sources, reference, shards)
-    return found
+    return matches.groupBy(*ROW_KEY).agg(spans)
 
 
 def _without_spans(text: str, spans: list[dict] | None) -> tuple[str, int]:
