@@ -53,7 +53,8 @@ def _replace(value: Column, old: str, new: str) -> Column:
 
 def _bare_lines(text: Column) -> Column:
     """Lower-case letters, digits and line ends, without the copyright lines."""
-    lines = F.regexp_replace(_replace(F.lower(text), "\r", ""), _COPYRIGHT_LINE, "")
+    lines = _replace(_replace(F.lower(text), "\r\n", "\n"), "\r", "\n")
+    lines = F.regexp_replace(lines, _COPYRIGHT_LINE, "")
     # Plain replacement is far cheaper than a regular expression that matches at every space.
     packed = _replace(_replace(lines, " ", ""), "&", "and")
     return F.regexp_replace(packed, r"[^\p{L}\p{N}\n]+", "")

@@ -22,6 +22,7 @@ def test_whole_texts_and_notices_are_found_however_they_are_written(spark):
     cases = {
         f"The MIT License (MIT)\n\nCopyright (c) 2031 Ada Example\n\n{MIT}": ("MIT", True),
         f"© Example Ltd.\nAll rights reserved.\n{commented}": ("BSD-3-Clause", True),
+        f"Copyright 2031 Ada Example\n{MIT}".replace("\n", "\r"): ("MIT", True),
         respelled.replace(" AND ", " & "): ("MIT", True),
         "Some prose.\n// spdx-license-identifier: apache-2.0\nMore prose.": ("Apache-2.0", False),
         "Prose.\nReleased under the MIT licence!": ("MIT", False),
