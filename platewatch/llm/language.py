@@ -34,7 +34,8 @@ _RUNS_PER_DOCUMENT = 3
 _LONGEST_RUN = 24
 _RUNS_PER_CHAIN = 3
 _RUNS_PER_STEP = 300
-_STEPS = 60
+_LEAST_STEPS = 60
+_USES_PER_RUN = 1.5
 _LEARNING_RATE = 0.15
 _TRANSITION_RATE = 0.6
 
@@ -139,8 +140,9 @@ def fit_language_model(docs: DataFrame, max_documents: int = 4000) -> LanguageMo
     transitions = np.zeros((len(languages), len(languages)), np.float32)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     dice = np.random.default_rng(0)
+    steps = max(_LEAST_STEPS, int(_USES_PER_RUN * len(runs) / _RUNS_PER_STEP))
     # AdaGrad on the log-likelihood, whose gradient is observed minus expected feature counts.
-    for _ in range(_STEPS if len(languages) > 1 else 0):
+    for _ in range(steps if len(languages) > 1 else 0):
         spliced = dice.integers(len(runs), size=_RUNS_PER_STEP)
         places = ranges(words.bounds[spliced], words.counts[spliced])
         chains = bounds_of(words.counts[spliced])[::_RUNS_PER_CHAIN]
