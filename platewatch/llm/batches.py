@@ -46,6 +46,12 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _return_free_memory() -> None:
+    """Give back what Arrow and NumPy have freed, or the worker would keep it while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_chunks(
     df: DataFrame,
     work: Callable[[pa.RecordBatch], Mapping[str, Any]],
@@ -59,6 +65,7 @@ def map_chunks(
         for batch in batches:
             for rows in chunk_ranges(batch["text"], chunk_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), fields)
+            _return_free_memory()
 
     return df.mapInArrow(run, schema)
 
