@@ -4,10 +4,11 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from platewatch.plans.catalog import jobs
 from platewatch.session import build_session
+from platewatch.sources.tables import write_full_refresh
 
 
 def _count_or_all(text: str) -> int | None:
@@ -30,17 +31,18 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="platewatch", description="Run an inspection job.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A subcommand per ``offered`` job, by default all, with an option for each parameter."""
+    parser = argparse.ArgumentParser(prog="platewatch", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("source", help="where the job reads from")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument("--output", metavar="PATH", help="save the result here as Parquet")
         command.add_argument(
             "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
         )
@@ -56,11 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job that ``argv`` names and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, rows = arguments.pop("job"), arguments.pop("show")
+    arguments = vars(build_parser(offered).parse_args(argv))
+    job, rows, output = map(arguments.pop, ("job", "show", "output"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
     spark = build_session(dict(arguments.pop("conf") or ()))
-    job(spark, **arguments).show(rows, truncate=40)
+    result = job(spark, **arguments)
+    (write_full_refresh(result, output) if output else result).show(rows, truncate=40)

@@ -1,7 +1,8 @@
 """Finding the jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,13 +37,14 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the job modules that starts with ``(spark, source)``."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the job ``modules`` that starts with ``(spark, source)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }

@@ -17,6 +17,9 @@ def test_from_a_csv_file_to_a_search(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "Café Roma" in printed and "40.7282" in printed and "Deli" not in printed
 
+    cli.main(["filter_borough", folder, "--borough", "queens", "--output", f"{folder}/found"])
+    assert [row.dba for row in spark.read.parquet(f"{folder}/found").collect()] == ["Café Roma"]
+
 
 def test_options_are_typed_like_the_parameters():
     parse = cli.build_parser().parse_args
