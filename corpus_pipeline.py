@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from platewatch.llm import exact_dedup, language, near_dedup, packing, substring_dedup
 from platewatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from platewatch.llm.vocabularies import read_vocabulary
+from platewatch.sources import files
 from platewatch.sources.scratch import release, stored
-from platewatch.sources.tables import table_path
+from platewatch.sources.tables import completed_at, table_path, write_full_refresh
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def run_resumably(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """`run`, but keeping each stage's result in ``target`` as a table with the stage's name.
+
+    After a stop, a new run skips the stages whose table is complete and not older than its input.
+    """
+    path = table_path(source, "documents")
+    for name, stage in STAGES:
+        given, path = path, table_path(target, name)
+        changed_at = completed_at(spark, given) or files.modified_at(spark, given)
+        if not 0 < changed_at <= completed_at(spark, path):
+            write_full_refresh(stage(spark, spark.read.parquet(given), source), path)
+    return spark.read.parquet(path)

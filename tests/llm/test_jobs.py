@@ -1,7 +1,9 @@
 """The corpus jobs and the pipeline, on the sample tables and on planted cases."""
 
 import hashlib
+import runpy
 import statistics
+import sys
 import zlib
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from platewatch.llm import exact_dedup, queries, substring_dedup
 from platewatch.llm.vocabularies import read_vocabulary
 from platewatch.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, invented_words
-from tests.support import assert_same_table, keyed, run_sql
+from tests.support import Stopped, assert_same_table, keyed, run_sql
 
 
 def table(folder: str, name: str) -> dict[int, dict]:
@@ -88,3 +90,32 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, dice):
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     documents(spark, [], "lang").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_and_new_documents_restart_it(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without_the_first(spark, docs, source):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise Stopped
+        return docs.sort("doc_id").offset(1)
+
+    def run() -> list[int]:
+        result = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "out"))
+        return [row.doc_id for row in result.collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, without_the_first) for name in "ab"])
+    spark.range(3).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Stopped):
+        run()
+    assert (run(), run(), calls) == ([2], [2], [3, 2, 2])
+    spark.range(3, 4).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert run() == [2, 3]
+
+
+def test_a_job_from_the_command_line(spark, small_city, tmp_path, monkeypatch):
+    output = str(tmp_path / "copies.parquet")
+    monkeypatch.setattr(sys, "argv", ["", "exact_copies", small_city, "--output", output])
+    runpy.run_module("platewatch.llm")
+    assert table(str(tmp_path), "copies").keys() == table(small_city, "documents").keys()
