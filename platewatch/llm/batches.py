@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 
 # A task works on about this much text at a time, or on one document if that is longer.
 CHUNK_BYTES = 4 << 20
+# The same for work that holds many numbers per word, which take up some 30 times the text.
+SMALL_CHUNK_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_id() -> Column:
@@ -46,6 +50,15 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one chunk at a time, unless the session sets a limit of its own.
+
+    By default a batch is many times as large, and each side holds several copies of it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _return_free_memory() -> None:
     """Give back what Arrow and NumPy have freed, or the worker would keep it while it idles."""
     pa.default_memory_pool().release_unused()
@@ -60,12 +73,13 @@ def map_chunks(
 ) -> DataFrame:
     """The columns that ``work`` returns for each chunk of rows, whose ``text`` is never null."""
     fields = arrow_schema(schema)
+    limit_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunk_ranges(batch["text"], chunk_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), fields)
-            _return_free_memory()
+        _return_free_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
 from platewatch.llm.arrays import SpanHashes, bounds_of, changes, mix, owners_of, ranges, sums
-from platewatch.llm.batches import PerWorker, chunk_ranges, doc_id, map_chunks, text, texts_of
+from platewatch.llm.batches import (
+    PerWorker,
+    chunk_ranges,
+    doc_id,
+    limit_batches,
+    map_chunks,
+    text,
+    texts_of,
+)
 from platewatch.llm.crf import Posterior
 from platewatch.llm.training import hash_sample, lot
 from platewatch.llm.words import WordMemo, Words, code_points, is_letter, split_words, word_lists
@@ -250,4 +258,5 @@ def keep_identified(
                 accepted[rows] &= np.isin(languages, wanted)
         return pa.array(accepted)
 
+    limit_batches(docs.sparkSession)
     return docs.where(is_identified(text()))

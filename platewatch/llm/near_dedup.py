@@ -21,7 +21,7 @@ from platewatch.algorithms.components import connected_components, relabel
 from platewatch.algorithms.joins import broadcast_if_small, lookup_join
 from platewatch.llm import minhash
 from platewatch.llm.arrays import as_lists
-from platewatch.llm.batches import map_chunks
+from platewatch.llm.batches import SMALL_CHUNK_BYTES, map_chunks
 from platewatch.llm.groups import stored_as_nodes, with_component_id
 from platewatch.llm.rows import ROW_KEY, keyed_texts, with_findings
 from platewatch.sources.scratch import materialize, stored
@@ -53,7 +53,7 @@ def _sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
         }
 
     schema = "doc_id bigint, text_hash bigint, size bigint, digest binary, buckets array<bigint>"
-    return materialize(map_chunks(keyed_texts(docs), sketch, schema))
+    return materialize(map_chunks(keyed_texts(docs), sketch, schema, SMALL_CHUNK_BYTES))
 
 
 def _classes(sketches: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame, width: i
 
     texts = lookup_join(keyed_texts(docs), wanted, ROW_KEY, "inner", F.spark_partition_id())
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    return map_chunks(texts, shingle, "node bigint, shingles array<bigint>")
+    return map_chunks(texts, shingle, "node bigint, shingles array<bigint>", SMALL_CHUNK_BYTES)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platewatch.algorithms.joins import lookup_join
 from platewatch.llm.arrays import SpanHashes, as_lists, bounds_of, changes, list_bounds, mix, ranges
-from platewatch.llm.batches import map_chunks
+from platewatch.llm.batches import SMALL_CHUNK_BYTES, map_chunks
 from platewatch.llm.words import Words, split_words, word_lists
 from platewatch.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def _sightings(texts: DataFrame, fingerprints: Callable[[Words], tuple]) -> Data
     in_order = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earliest = F.struct(*(F.first(name).over(in_order).alias(name) for name in ("doc_id", "place")))
     return (
-        map_chunks(texts, sight, schema)
+        map_chunks(texts, sight, schema, SMALL_CHUNK_BYTES)
         .select("doc_id", "place", F.coalesce("source", earliest).alias("source"))
         .where("source < struct(doc_id, place)")
     )

@@ -11,6 +11,7 @@ import xxhash
 from platewatch.llm.arrays import as_lists, bounds_of, list_bounds, ranges
 
 _MEMO_BYTES = 48 << 20
+_WORDS_AT_ONCE = 16_384
 
 
 class Words(NamedTuple):
@@ -93,7 +94,8 @@ class WordMemo:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         fresh = words.take(missing)
-        self._values = pa.concat_arrays([self._values, self._compute(fresh)])
+        parts = (fresh[at : at + _WORDS_AT_ONCE] for at in range(0, len(fresh), _WORDS_AT_ONCE))
+        self._values = pa.concat_arrays([self._values, *map(self._compute, parts)])
         self._words = pa.concat_arrays([self._words, fresh])
         self._uses = np.pad(self._uses, (0, len(fresh)))
 
