@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import id_join
 from platewatch.sources.scratch import materialize, release, stored
 
 
@@ -50,7 +50,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where stored ``labels`` have one."""
     return (
-        lookup_join(df, labels.toDF(column, "_label"), [column])
+        id_join(df, labels.toDF(column, "_label"), column)
         .withColumn(column, F.coalesce("_label", column))
         .drop("_label")
     )

@@ -13,10 +13,12 @@ from platewatch.sources.scratch import materialize
 _LANES_PER_TASK = 8
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named ``keys`` in which null equals null."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str = "<=>"
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named ``keys``. By default null equals null."""
     twins = {key: f"_right_{key}" for key in keys}
-    same = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    same = " AND ".join(f"`{key}` {equals} `{twin}`" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
@@ -78,6 +80,7 @@ def lookup_join(
     how: str = "left",
     spread_by: Column | None = None,
     sizes: DataFrame | None = None,
+    equals: str = "<=>",
 ) -> DataFrame:
     """`join_on` for ``facts`` of which any share may carry one key, and a stored ``lookup``.
 
@@ -87,10 +90,10 @@ def lookup_join(
     ``sizes`` is as for `heavy_groups`.
     """
     if is_small(lookup):
-        return join_on(facts, F.broadcast(lookup), keys, how)
+        return join_on(facts, F.broadcast(lookup), keys, how, equals)
     heavy = heavy_groups(facts, keys, sizes)
     if heavy is None:
-        return join_on(facts, lookup.hint("merge"), keys, how)
+        return join_on(facts, lookup.hint("merge"), keys, how, equals)
 
     lanes = F.expr("coalesce(_lanes, 1)")
     salt = F.hash(*facts.columns) if spread_by is None else F.hash(spread_by)
@@ -100,4 +103,19 @@ def lookup_join(
 
     dealt = in_lanes(facts, F.pmod(salt, lanes))
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join_on(dealt, copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return join_on(dealt, copied.hint("merge"), [*keys, "_lane"], how, equals).drop("_lane")
+
+
+def id_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: Column | None = None,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup_join` on a whole number that is never null in ``lookup``.
+
+    For such a key Spark broadcasts a compact hash table, where any other takes a whole memory page.
+    """
+    return lookup_join(facts, lookup, [key], how, spread_by, sizes, equals="=")
