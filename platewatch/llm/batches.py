@@ -59,12 +59,6 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
-def _return_free_memory() -> None:
-    """Give back what Arrow and NumPy have freed, or the worker would keep it while it idles."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def map_chunks(
     df: DataFrame,
     work: Callable[[pa.RecordBatch], Mapping[str, Any]],
@@ -76,10 +70,12 @@ def map_chunks(
     limit_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sharing NumPy's allocator lets each reuse what the other frees, and one call give it back.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for rows in chunk_ranges(batch["text"], chunk_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), fields)
-        _return_free_memory()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import id_join
 from platewatch.sources.scratch import materialize
 
 
@@ -14,6 +14,6 @@ def stored_as_nodes(classes: DataFrame) -> DataFrame:
 
 def with_component_id(classes: DataFrame, components: DataFrame) -> DataFrame:
     """The classes whose ``node`` has a component, with its ``least_id`` as ``component_id``."""
-    linked = materialize(lookup_join(classes, components, ["node"], "inner"))
+    linked = materialize(id_join(classes, components, "node", "inner"))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return lookup_join(linked, names, ["component"]).drop("component")
+    return id_join(linked, names, "component").drop("component")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.algorithms.components import connected_components, relabel
-from platewatch.algorithms.joins import broadcast_if_small, lookup_join
+from platewatch.algorithms.joins import broadcast_if_small, id_join, lookup_join
 from platewatch.llm import minhash
 from platewatch.llm.arrays import as_lists
 from platewatch.llm.batches import SMALL_CHUNK_BYTES, map_chunks
@@ -72,7 +72,7 @@ def _memberships(classes: DataFrame) -> DataFrame:
     placed = classes.selectExpr("node", "explode(buckets) AS bucket")
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("company")
-    return lookup_join(placed, shared, ["bucket"], "inner").select("node", "bucket", company)
+    return id_join(placed, shared, "bucket", "inner").select("node", "bucket", company)
 
 
 @stored
@@ -83,7 +83,7 @@ def _star_edges(members: DataFrame) -> DataFrame:
     the original.
     """
     centers = members.groupBy("bucket").agg(F.expr("max_by(node, struct(company, node)) AS b"))
-    spokes = lookup_join(members, materialize(centers), ["bucket"], "inner").where("node <> b")
+    spokes = id_join(members, materialize(centers), "bucket", "inner").where("node <> b")
     choice = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
     counted = spokes.groupBy(F.col("node").alias("a"), "b").count().withColumn("choice", choice)
     return counted.where(F.col("choice") <= _SPOKES).select("a", "b")
@@ -114,7 +114,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = pairs
     for side, name, other in (("a", "ours", "b"), ("b", "theirs", "a")):
         degrees = pairs.groupBy(side).count()
-        both = lookup_join(both, sets_of(side, name), [side], "inner", F.col(other), degrees)
+        both = id_join(both, sets_of(side, name), side, "inner", F.col(other), degrees)
     common, total = F.size(F.array_intersect("ours", "theirs")), F.size("ours") + F.size("theirs")
     similar = common.cast("bigint") * (100 + percent) >= total.cast("bigint") * percent
     return both.where(similar).select("a", "b")
@@ -133,7 +133,7 @@ def _unsettled(members: DataFrame, spokes: DataFrame, components: DataFrame) ->
     )
     compared = spokes.selectExpr("array(least(a, b), greatest(a, b), 2) AS span")
     mixed = materialize(buckets.where("mixed").join(compared, "span", "anti").select("bucket"))
-    return lookup_join(placed, mixed, ["bucket"], "semi").select("node", "component").distinct()
+    return id_join(placed, mixed, "bucket", "semi").select("node", "component").distinct()
 
 
 @stored
@@ -151,7 +151,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
     crossing = materialize(spread.where("crosses").drop("crosses"))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    ranked = lookup_join(held, crossing, ["shingle"], "inner").withColumn("rest", rest)
+    ranked = id_join(held, crossing, "shingle", "inner").withColumn("rest", rest)
     return ranked.where(f"100L * rest >= {percent}L * size").drop("holders")
 
 
@@ -175,13 +175,13 @@ def _missed_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("components"),
     )
     contested = materialize(contested.where("components > 1"))
-    viable = lookup_join(prefixes, contested, ["shingle"], "inner")
+    viable = id_join(prefixes, contested, "shingle", "inner")
     viable = materialize(viable.where(reaches("rest", "size + least_size")))
     probes = viable.where("component <> main").selectExpr(
         "shingle", "node AS b", "component AS b_component", "size AS b_size", "rest AS b_rest"
     )
     return (
-        lookup_join(viable, probes, ["shingle"], "inner")
+        id_join(viable, probes, "shingle", "inner")
         .where("component = main OR component < b_component")
         .where(reaches("least(rest, b_rest)", "size + b_size"))
         .selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
@@ -192,7 +192,7 @@ def _missed_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """The stored ``components`` after further stored ``links``, without redoing the known ones."""
     merges = connected_components(relabel(relabel(links, "a", components), "b", components))
-    newcomers = lookup_join(merges, components.select("node"), ["node"], "anti")
+    newcomers = id_join(merges, components.select("node"), "node", "anti")
     return relabel(components, "component", merges).union(newcomers)
 
 
@@ -204,7 +204,7 @@ def _components(docs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFr
     spokes = _star_edges(members)
     stars = connected_components(_confirmed(spokes, sets, rule.percent))
 
-    open_sets = lookup_join(sets, _unsettled(members, spokes, stars), ["node"], "inner")
+    open_sets = id_join(sets, _unsettled(members, spokes, stars), "node", "inner")
     prefixes = _prefixes(open_sets, rule.percent)
     missed = _confirmed(_missed_pairs(prefixes, rule.percent), sets, rule.percent)
     return _merged(stars, materialize(missed))
@@ -215,7 +215,7 @@ def _verdicts(docs: DataFrame, rule: Similarity) -> DataFrame:
     classes = _classes(sketches)
     components = _components(docs, classes, rule)
     near = with_component_id(classes.select("node", "digest", "least_id"), components)
-    equal = lookup_join(classes.where("copies > 1"), components, ["node"], "anti")
+    equal = id_join(classes.where("copies > 1"), components, "node", "anti")
     named = near.select("digest", "component_id").union(equal.select("digest", "least_id"))
     return (
         lookup_join(sketches.drop("buckets"), materialize(named), ["digest"])

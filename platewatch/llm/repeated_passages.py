@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.joins import id_join
 from platewatch.llm.arrays import SpanHashes, as_lists, bounds_of, changes, list_bounds, mix, ranges
 from platewatch.llm.batches import SMALL_CHUNK_BYTES, map_chunks
 from platewatch.llm.words import Words, split_words, word_lists
@@ -138,7 +138,7 @@ def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
             "text": pc.binary_join(as_lists(passages, bounds_of(lengths)), " "),
         }
 
-    marked = lookup_join(texts, shared, ["doc_id"], "inner", F.spark_partition_id())
+    marked = id_join(texts, shared, "doc_id", "inner", F.spark_partition_id())
     schema = "doc_id bigint, text_hash bigint, start int, text string"
     return materialize(map_chunks(marked, excerpt, schema))
 
