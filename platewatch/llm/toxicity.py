@@ -33,8 +33,7 @@ from platewatch.sources.scratch import materialize, release
 
 _STEM_LENGTHS = range(3, 9)
 
-# The size of the model. Cues compete for its places by how strongly they go with the label.
-_MAX_CUES = 4096
+# A cue is fitted if this many toxic texts have it, and it is this many times rarer in clean ones.
 _MIN_SUPPORT = 3
 _MIN_LIFT = 4
 
@@ -81,7 +80,7 @@ def _occurrences(words: Words, cues: np.ndarray, tokens: np.ndarray) -> tuple[np
 
 
 def _likely_cues(sample: DataFrame) -> np.ndarray:
-    """The cues that are far more common in toxic documents than in clean ones, strongest first."""
+    """All cues that are far more common in toxic documents than in clean ones, sorted."""
 
     def count(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
@@ -99,9 +98,8 @@ def _likely_cues(sample: DataFrame) -> np.ndarray:
     in_clean = in_clean.groupBy("cue").agg(F.sum("texts").alias("clean"))
     odds = (clean.count() + 1) / (toxic.count() + 1)
     lift = F.col("toxic") / (F.coalesce("clean", F.lit(0)) + 1) * odds
-    ranked = supported.join(in_clean, "cue", "left").where(lift >= _MIN_LIFT)
-    ranked = ranked.orderBy(F.desc(F.col("toxic") * F.log(lift)), "cue").limit(_MAX_CUES)
-    return ranked.select("cue").toArrow()["cue"].to_numpy()
+    likely = supported.join(in_clean, "cue", "left").where(lift >= _MIN_LIFT)
+    return np.sort(likely.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _fit_noisy_or(sample: DataFrame, cues: np.ndarray, rows: int) -> np.ndarray:
@@ -116,7 +114,7 @@ def _fit_noisy_or(sample: DataFrame, cues: np.ndarray, rows: int) -> np.ndarray:
         bounds = bounds_of(np.bincount(texts, minlength=len(chunk)))
         return {
             "label": chunk["label"],
-            "cues": as_lists(found.astype(np.int16), bounds),
+            "cues": as_lists(found.astype(np.int32), bounds),
             "doses": as_lists(doses.astype(np.float32), bounds),
         }
 
@@ -124,7 +122,7 @@ def _fit_noisy_or(sample: DataFrame, cues: np.ndarray, rows: int) -> np.ndarray:
         found, doses = texts["cues"].combine_chunks(), texts["doses"].combine_chunks()
         return found.flatten().to_numpy(), doses.flatten().to_numpy(), list_bounds(found)
 
-    schema = "label boolean, cues array<smallint>, doses array<float>"
+    schema = "label boolean, cues array<int>, doses array<float>"
     table = hash_sample(map_chunks(sample, measure, schema), rows).toArrow()
     found, doses, bounds = entries(table.filter(pc.invert(table["label"])))
     harmless, clean_texts = np.bincount(found, doses, len(cues)) + _CUE_PRICE, len(bounds)
@@ -180,12 +178,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_labels`` rows with a ``doc_id`` and a ``label`` that is 1 for toxic.
 
-    The character model needs no labels and is counted over all ``docs``. Without toxic examples
-    nothing is predicted to be toxic.
+    Texts that are equal once restored are one example, which is toxic if any of them is, so that
+    copies cannot make their harmless words look like cues. The character model needs no labels and
+    is counted over all ``docs``. Without toxic examples nothing is predicted to be toxic.
     """
     character_counts = count_character_grams(docs)
-    labelled = labelled_texts(docs, labels, max_labels)
-    sample = materialize(_restored(labelled, "label", character_counts))
+    labelled = _restored(labelled_texts(docs, labels, max_labels), "label", character_counts)
+    sample = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")))
     cues = _likely_cues(sample)
     potencies = _fit_noisy_or(sample, cues, max_labels)
     cues, potencies = cues[potencies >= _MIN_POTENCY], potencies[potencies >= _MIN_POTENCY]

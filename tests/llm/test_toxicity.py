@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -14,14 +15,24 @@ INSULTS = ("idiot", "loser", "stupid", "worthless")
 DISGUISES = ("1d10t", "l o s e r", "stuuuupid", "w.o.r.t.h.l.e.s.s", "ID!OT", "st*pid", "l 0 5 3 r")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def insulting_rows() -> list[tuple[int, str]]:
+    """300 texts, of which every fourth has insults."""
     dice = random.Random(1)
     rows = []
     for doc_id in range(300):
         words = invented_words(dice, 60) + ["you", "a", "good", "well", "known"]
         words += dice.choices(INSULTS, k=dice.randint(1, 3)) if doc_id % 4 == 0 else []
         rows.append((doc_id, " ".join(dice.sample(words, len(words)))))
+    return rows
+
+
+def rare_words(dice: random.Random, count: int) -> list[str]:
+    return ["".join(dice.sample(string.ascii_lowercase, 9)) for _ in range(count)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = insulting_rows()
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(300)]
     labels = spark.createDataFrame([*labels, (0, 0), (None, 1), (-1, None)], LABELS)
     return toxicity.fit_toxicity_model(documents(spark, rows + ODD_ROWS), labels)
@@ -77,6 +88,43 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model, dice):
     assert dict(restored.collect()) == {1: "you idiot", 2: ""}
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near_copies"])
+def test_a_crowd_of_one_long_toxic_text_hides_no_other_insult(spark, dice, ending):
+    rows, harmless = insulting_rows(), " ".join(rare_words(dice, 1000))
+    crowd = [(doc_id, f"{harmless} idiot{ending.format(doc_id)}") for doc_id in range(300, 450)]
+    labels = [(doc_id, int(doc_id % 4 == 0 or doc_id >= 300)) for doc_id in range(450)]
+    labels = spark.createDataFrame(labels, LABELS)
+    crowded = toxicity.fit_toxicity_model(documents(spark, rows + crowd), labels)
+    scored = toxicity.score_toxicity(documents(spark, [*rows, (999, harmless)]), crowded).collect()
+    predicted = {row.doc_id for row in scored if row.predicted}
+    assert predicted - {999} == set(range(0, 300, 4))
+    # Near copies are separate examples, so their labels do speak against the words they share.
+    if not ending:
+        assert 999 not in predicted
+
+
+def test_copies_of_a_text_are_one_example(spark):
+    rows = insulting_rows() + [(doc_id, "idiot in a wheelbarrow") for doc_id in range(300, 450)]
+    labels = [(doc_id, int(doc_id % 4 == 0 or doc_id >= 300)) for doc_id in range(450)]
+    once, often = (
+        toxicity.fit_toxicity_model(documents(spark, rows), spark.createDataFrame(marks, LABELS))
+        for marks in (labels[:301], labels)
+    )
+    assert often.cues.tolist() == once.cues.tolist()
+    assert often.potencies == pytest.approx(once.potencies)
+    assert often.calibration == pytest.approx(once.calibration)
+
+
+def test_every_likely_cue_is_fitted_however_many(spark, dice):
+    words = rare_words(dice, 7000)
+    rows = [(True, " ".join(words))] * 3 + [(False, "a")] * 20
+    sample = spark.createDataFrame(rows, "label boolean, text string")
+    cues = toxicity._likely_cues(sample)
+    assert set(cues) == set(toxicity._cues(pa.array(words))[0])
+    assert len(cues) > 2**15
+    assert (toxicity._fit_noisy_or(sample, cues, len(rows)) > 0).all()
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     blank = toxicity.fit_toxicity_model(nothing, spark.createDataFrame([], LABELS))
