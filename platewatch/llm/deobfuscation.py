@@ -7,6 +7,7 @@ the corpus's undisguised words.
 """
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -58,7 +59,6 @@ _ORDER = 5
 _SYMBOLS = 4096
 _BOUNDARY = 1
 _START = sum(_BOUNDARY * _SYMBOLS**place for place in range(_ORDER - 1))
-_CELLS = 1_999_993
 _TRUST = 0.9
 
 # Longer tokens are decoded in parts, and lattices are searched for this many characters at once.
@@ -66,6 +66,20 @@ _PART_CHARACTERS = 128
 _BATCH_CHARACTERS = 100_000
 
 
+class GramCounts(NamedTuple):
+    """The sorted ``grams`` of all orders that a corpus has, and the ``uses`` of each."""
+
+    grams: np.ndarray
+    uses: np.ndarray
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """How often each of ``grams`` was seen; zero if never."""
+        if not len(self.grams):
+            return np.zeros(len(grams), self.uses.dtype)
+        places = np.searchsorted(self.grams, grams).clip(max=len(self.grams) - 1)
+        return self.uses[places] * (self.grams[places] == grams)
+
+
 def _symbols(points: np.ndarray) -> np.ndarray:
     letters = points.astype(np.int64) % (_SYMBOLS - 2) + 2
     return np.where(is_letter(points), letters, _BOUNDARY)
@@ -113,22 +127,21 @@ def _count_grams(chunk: pa.RecordBatch) -> dict:
     return {"gram": distinct, "uses": np.bincount(kinds, uses[uses > 0]).astype(np.int64)}
 
 
-def count_character_grams(docs: DataFrame) -> np.ndarray:
-    """The character model of all ``docs``: gram counts of each order in a table of fixed size."""
+def count_character_grams(docs: DataFrame) -> GramCounts:
+    """The character model of all ``docs``, which takes 12 bytes per distinct gram or context."""
     grams = map_chunks(docs.select(text()), _count_grams, "gram bigint, uses bigint")
     suffixes = [F.col("gram") % _SYMBOLS**order for order in range(1, _ORDER + 1)]
     contexts = [suffix - F.col("gram") % _SYMBOLS for suffix in suffixes]
-    cells = (
+    counts = (
         grams.groupBy("gram")
         .agg(F.sum("uses").alias("uses"))
         .select(F.explode(F.array(*suffixes, *contexts)).alias("key"), "uses")
-        .groupBy((F.col("key") % _CELLS).alias("cell"))
+        .groupBy("key")
         .agg(F.sum("uses").alias("uses"))
         .toArrow()
+        .sort_by("key")
     )
-    counts = np.zeros(_CELLS, np.float32)
-    counts[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
-    return counts
+    return GramCounts(counts["key"].to_numpy(), counts["uses"].to_numpy().astype(np.float32))
 
 
 def _other_readings(points: np.ndarray, bounds: np.ndarray) -> list[tuple]:
@@ -177,7 +190,7 @@ def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Deobfuscator:
     """Restores texts under the ``counts`` of `count_character_grams`."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: GramCounts):
         self._counts = counts
         self._memo = WordMemo(self._restore_tokens)
 
@@ -187,8 +200,8 @@ class Deobfuscator:
         chances = np.full(len(distinct), 1 / _SYMBOLS)
         for order in range(1, _ORDER + 1):
             suffixes = distinct % _SYMBOLS**order
-            seen = self._counts[(suffixes - distinct % _SYMBOLS) % _CELLS]
-            followed = np.minimum(self._counts[suffixes % _CELLS], seen)
+            seen = self._counts.of(suffixes - distinct % _SYMBOLS)
+            followed = np.minimum(self._counts.of(suffixes), seen)
             chances += _TRUST * (followed - seen * chances) / (seen + 1)
         return -np.log(chances)[kinds]
 

@@ -26,7 +26,7 @@ from platewatch.llm.arrays import (
     sums,
 )
 from platewatch.llm.batches import PerWorker, map_chunks, texts_of
-from platewatch.llm.deobfuscation import Deobfuscator, count_character_grams
+from platewatch.llm.deobfuscation import Deobfuscator, GramCounts, count_character_grams
 from platewatch.llm.training import as_matrix, fit_logistic, hash_sample, labelled_texts, sigmoid
 from platewatch.llm.words import WordMemo, Words, code_points, is_letter, split_words
 from platewatch.sources.scratch import materialize, release
@@ -48,7 +48,7 @@ _MIN_POTENCY = 0.05
 class ToxicityModel(NamedTuple):
     """The character model, the hashed cues with their potencies, and a calibration."""
 
-    character_counts: np.ndarray
+    character_counts: GramCounts
     cues: np.ndarray
     potencies: np.ndarray
     calibration: np.ndarray
@@ -159,7 +159,7 @@ class _Evidence:
         return np.column_stack([np.ones(len(hits)), hits.clip(0, 1), np.log1p(hits), 10 * density])
 
 
-def _restored(texts: DataFrame, key: str, character_counts: np.ndarray) -> DataFrame:
+def _restored(texts: DataFrame, key: str, character_counts: GramCounts) -> DataFrame:
     decoder = PerWorker(texts.sparkSession, lambda: Deobfuscator(character_counts))
     return map_chunks(
         texts,

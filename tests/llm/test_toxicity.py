@@ -1,7 +1,9 @@
 import itertools
+import math
 import random
 import re
 import string
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -73,6 +75,28 @@ def test_the_viterbi_path_is_the_cheapest_of_all(model, token):
     assert decoder.restore(pa.array([token]))[0].as_py() == "".join(read for read, _ in cheapest)
 
 
+def test_each_gram_is_judged_by_its_own_counts(spark, dice):
+    def grams(words: list[str]) -> list[str]:
+        return [f"    {word} "[at : at + 5] for word in words for at in range(len(word) + 1)]
+
+    corpus = rare_words(dice, 20_000)
+    uses = Counter(gram[-order:] for gram in grams(corpus) for order in range(1, 6))
+    contexts = Counter(gram[:-1] for gram in uses.elements())
+
+    def surprise(gram: str) -> float:
+        chance = 1 / deobfuscation._SYMBOLS
+        for order in range(1, 6):
+            seen = contexts[gram[-order:-1]]
+            chance += deobfuscation._TRUST * (uses[gram[-order:]] - seen * chance) / (seen + 1)
+        return -math.log(chance)
+
+    docs = documents(spark, [(part, " ".join(corpus[part::10])) for part in range(10)])
+    decoder = deobfuscation.Deobfuscator(deobfuscation.count_character_grams(docs))
+    asked = corpus[:100] + rare_words(dice, 100) + ["ωωωωω"]
+    found = decoder.surprise(deobfuscation.word_grams(pa.array(asked))[0])
+    assert found.tolist() == pytest.approx([surprise(gram) for gram in grams(asked)])
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model, dice):
     def prose(words: int) -> str:
         return " ".join(invented_words(dice, words))
