@@ -12,7 +12,7 @@ from platewatch.operators.rollup import roll_up
 from platewatch.schema import ATTRIBUTES, CLEANED_ROW, COLUMNS
 from platewatch.sources import files, lookups
 from platewatch.sources.csv_exports import Export, land_exports, list_exports
-from platewatch.sources.keyed_table import saved_table
+from platewatch.sources.saved_tables import saved_table
 from platewatch.sources.scratch import materialize, new_folder
 from platewatch.sources.tables import completed_at, read_input, scan_store, table_path
 

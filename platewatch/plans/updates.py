@@ -1,6 +1,6 @@
 """Jobs that apply the inspection feed in batches. Each can be stopped and run again safely."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +13,40 @@ from platewatch.operators.cleaning import clean
 from platewatch.plans.inputs import Inputs
 from platewatch.plans.site import publish_restaurants
 from platewatch.schema import ROW_IDENTITY
-from platewatch.sources import files
-from platewatch.sources.keyed_table import KeyedTable, new_batch, saved_table
+from platewatch.sources.saved_tables import SavedTable, finish_batches, saved_table, staged_batch
 from platewatch.sources.scratch import materialize, new_folder, release
-from platewatch.sources.tables import completed_at, publish, scan_store, staged, table_path
+from platewatch.sources.tables import publish, staged
 
 _SITE_TABLES = ("restaurants", "histories", "cards", "pins", "reports")
 
+# Attached to the restaurants and to the cards, and handed on from each version to the next.
+_MERGED_IDS = "merged_ids"
+_STARTING_SITE = "starting_site"
+
 
 def _by_month(updates: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """A new batch name and the rows for each calendar month of the stored ``updates``."""
+    """A label and the rows for each calendar month of the stored ``updates``."""
     month = F.expr("trunc(date(sent_at), 'MM')")
     for (first_day,) in sorted(updates.select(month).distinct().collect()):
-        yield new_batch(f"{first_day:%Y-%m}"), updates.where(month == first_day)
+        yield f"{first_day:%Y-%m}", updates.where(month == first_day)
+
+
+def _resumed(spark: SparkSession, target: str | None) -> str:
+    """``target`` with no batch left half done, or a scratch folder if it is None."""
+    target = target or new_folder(spark)
+    finish_batches(spark, target)
+    return target
 
 
-def _starting_restaurants(inputs: Inputs, target: str) -> KeyedTable:
+def _starting_restaurants(inputs: Inputs, target: str) -> SavedTable:
     """The restaurants in ``target``, first replaced by the source's if those are newer."""
     table = saved_table(inputs.spark, target, "restaurants")
-    built = table_path(inputs.folder, "restaurants")
-    built_at = completed_at(inputs.spark, built)
-    if table.changed_at() < built_at >= inputs.rows_changed_at:
-        publish(scan_store(inputs.spark, built), target, "restaurants")
+    built = saved_table(inputs.spark, inputs.folder, "restaurants")
+    if table.changed_at() < built.changed_at() >= inputs.rows_changed_at:
+        with staged(inputs.spark, target) as draft:
+            publish(built.read(), draft, "restaurants")
+            if (merged := built.attached(_MERGED_IDS)) is not None:
+                saved_table(inputs.spark, draft, "restaurants").attach(_MERGED_IDS, merged)
     elif table.changed_at() < inputs.rows_changed_at:
         publish_restaurants(inputs.cleaned, target)
     return table
@@ -45,24 +57,28 @@ def merge_feed_into_restaurants(
 ) -> DataFrame:
     """Keep the saved restaurants current by merging in the feed, one month of it at a time.
 
-    Only the records that a batch touches are read and written, and no inspection row is. The ids
-    of a batch's updates are saved before the batch is applied, and count once it is. So a later
-    run merges only what is new, even if that belongs to a month it has seen before.
+    Only the records that a batch touches are computed anew, and no inspection row is read. The ids
+    of the merged updates are saved with the table. So a later run merges only what is new, even if
+    that belongs to a month it has seen before.
     """
+    target = _resumed(spark, target)
     inputs = Inputs(spark, source)
-    table = _starting_restaurants(inputs, target or new_folder(spark))
-    receipts = f"{table.folder}/receipts"
-    issued = {name.removesuffix(".parquet") for name in files.names_in(spark, receipts)}
+    table = _starting_restaurants(inputs, target)
     updates = feed.distinct_updates(inputs.table("inspection_feed"))
-    if applied := [table_path(receipts, batch) for batch in issued.intersection(table.batches())]:
-        updates = updates.join(spark.read.parquet(*applied), "update_id", "left_anti")
-    for batch, rows in _by_month(materialize(updates)):
-        publish(rows.select("update_id"), receipts, batch)
-        table.upsert(feed.merged_records(table.read(), rows), batch)
+    if (merged := table.attached(_MERGED_IDS)) is not None:
+        updates = updates.join(merged, "update_id", "left_anti")
+    for month, rows in _by_month(materialize(updates)):
+        ids = rows.select("update_id")
+        if (merged := table.attached(_MERGED_IDS)) is not None:
+            ids = ids.union(merged)
+        with staged_batch(spark, target, month) as draft:
+            records = feed.merged_records(table.read(), rows)
+            publish(table.upserted(records, rows), draft, "restaurants")
+            saved_table(spark, draft, "restaurants").attach(_MERGED_IDS, ids)
     return feed.with_merge_status(table.read())
 
 
-def _takes_corrections(store: KeyedTable, inputs: Inputs) -> bool:
+def _takes_corrections(store: SavedTable, inputs: Inputs) -> bool:
     """Whether ``store`` keeps the versions of its rows and was started from the current load."""
     return store.changed_at() >= inputs.rows_changed_at and "update_id" in store.read().columns
 
@@ -78,7 +94,7 @@ def upsert_inspection_rows(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Apply the feed's new and corrected rows to the saved store, the latest version winning."""
-    target = target or new_folder(spark)
+    target = _resumed(spark, target)
     inputs = Inputs(spark, source)
     if not _takes_corrections(saved_table(spark, target, "store"), inputs):
         publish(feed.unversioned_rows(inputs.cleaned), target, "store")
@@ -86,7 +102,8 @@ def upsert_inspection_rows(
     latest = materialize(feed.latest_versions(_placed_updates(inputs, target)))
     changes = materialize(feed.newer_than_stored(latest, store.read()))
     if not changes.isEmpty():
-        store.upsert(changes, new_batch("feed"))
+        with staged_batch(spark, target, "feed") as draft:
+            publish(store.upserted(changes, changes), draft, "store")
     return store.read().drop("sent_at")
 
 
@@ -100,7 +117,7 @@ def _pages_of(restaurants: DataFrame, rows: DataFrame, centroids: DataFrame) ->
     }
 
 
-def _republish(updates: DataFrame, batch: str, target: str, centroids: DataFrame) -> None:
+def _republish(updates: DataFrame, month: str, target: str, centroids: DataFrame) -> None:
     """Redo the restaurants that ``updates`` change. Recording the batch publishes all tables."""
     spark = updates.sparkSession
     store = saved_table(spark, target, "store")
@@ -113,23 +130,25 @@ def _republish(updates: DataFrame, batch: str, target: str, centroids: DataFrame
     rows = materialize(staying.unionByName(changes))
     restaurants = materialize(feed.loaded_records(rows))
     redone = {"restaurants": restaurants, **_pages_of(restaurants, rows, centroids)}
-    together(
-        spark,
-        *(
-            partial(saved_table(spark, target, name).prepare, table, batch, restaurants)
-            for name, table in redone.items()
-        ),
-    )
-    store.upsert(changes, batch)
+
+    def redo(name: str, draft: str) -> None:
+        publish(saved_table(spark, target, name).upserted(redone[name], restaurants), draft, name)
+
+    with staged_batch(spark, target, month) as draft:
+        # The store comes first, as a table that is older than it counts as stale.
+        publish(store.upserted(changes, changes), draft, "store")
+        together(spark, *(partial(redo, name, draft) for name in redone))
+        saved_table(spark, draft, "cards").attach(_STARTING_SITE, _starting_state(spark, target))
     release(latest, changes, rows, restaurants)
 
 
-def _site_state(read: Callable[[str], DataFrame]) -> DataFrame:
+def _site_state(spark: SparkSession, target: str) -> DataFrame:
     """What the site's tables show of each ``camis``, as the struct ``site``."""
-    cards = read("cards").selectExpr("camis", "struct(*) AS card")
-    pins = read("pins").selectExpr("camis", "struct(*) AS pin")
+    cards = saved_table(spark, target, "cards").read().selectExpr("camis", "struct(*) AS card")
+    pins = saved_table(spark, target, "pins").read().selectExpr("camis", "struct(*) AS pin")
     reports = (
-        read("reports")
+        saved_table(spark, target, "reports")
+        .read()
         .withColumn("hash", F.xxhash64(F.to_json(F.struct("*"))))
         .groupBy("camis")
         .agg(
@@ -142,6 +161,12 @@ def _site_state(read: Callable[[str], DataFrame]) -> DataFrame:
     return joined.selectExpr("camis", "struct(* EXCEPT (camis)) AS site")
 
 
+def _starting_state(spark: SparkSession, target: str) -> DataFrame:
+    """The `_site_state` as it was before the first batch."""
+    kept = saved_table(spark, target, "cards").attached(_STARTING_SITE)
+    return _site_state(spark, target) if kept is None else kept
+
+
 def republish_site_from_feed(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -150,7 +175,7 @@ def republish_site_from_feed(
     Only the restaurants that a batch touches are redone, and all tables show a batch at once.
     Returns each restaurant as it is now published, and how that differs from the starting site.
     """
-    target = target or new_folder(spark)
+    target = _resumed(spark, target)
     inputs = Inputs(spark, source)
     store, centroids = saved_table(spark, target, "store"), inputs.centroids
     oldest = min(saved_table(spark, target, name).changed_at() for name in _SITE_TABLES)
@@ -159,11 +184,10 @@ def republish_site_from_feed(
             rows = publish(feed.unversioned_rows(inputs.cleaned), draft, "store")
             tables = _pages_of(publish_restaurants(rows, draft), rows, centroids)
             together(spark, *(partial(publish, tables[name], draft, name) for name in tables))
-    for batch, updates in _by_month(_placed_updates(inputs, target)):
-        _republish(updates, batch, target, centroids)
+    for month, updates in _by_month(_placed_updates(inputs, target)):
+        _republish(updates, month, target, centroids)
 
-    now = _site_state(lambda name: saved_table(spark, target, name).read())
-    start = _site_state(lambda name: scan_store(spark, table_path(target, name)))
+    now, start = _site_state(spark, target), _starting_state(spark, target)
     return join_on(now, start.toDF("camis", "old"), ["camis"], "left").selectExpr(
         "camis",
         "CASE WHEN old IS NULL THEN 'added' WHEN old = site THEN 'unchanged'"

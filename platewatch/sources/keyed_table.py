@@ -1,8 +1,7 @@
-"""Saved tables that are kept current by upserts, without rewriting them for every batch."""
+"""The table of a streaming aggregate, kept current without rewriting it for every micro-batch."""
 
 import functools
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch.algorithms.joins import lookup_join
-from platewatch.schema import ROW_IDENTITY
 from platewatch.sources import files
 from platewatch.sources.journal import Journal
-from platewatch.sources.tables import UPDATES_FOLDER, completed_at, table_path, write_full_refresh
+from platewatch.sources.tables import write_full_refresh
 
 _VERSION = re.compile(r"[0-9]{8}-(?P<kind>changes|full)-(?P<batch>.+)")
-_REPLACED_KEYS = "_keys/replaced"
 
 
 class KeyedTable:
     """Parquet folders: a full copy of the table, followed by the rows that each batch changed.
 
-    A folder counts only once the ``journal`` lists its batch, so a write that was cut off is
-    invisible, and tables that share a journal change together. The first full copy may be a
-    ``base`` table elsewhere. After ``max_changes`` batches the next one writes a new full copy,
-    which keeps reads cheap. There must be one writer at a time. A reader sees the table as it was
-    when the reader was created, and has until the second full copy after that to finish: then
-    the writer frees the superseded folders that it wrote itself.
+    A folder counts only once the table's journal lists its batch, so a write that was cut off is
+    invisible. After ``max_changes`` batches the next one writes a new full copy, which keeps reads
+    cheap. There must be one writer at a time. A reader sees the table as it was when the reader was
+    created, and has until the second full copy after that to finish: then the writer frees the
+    superseded folders that it wrote itself.
     """
 
     def __init__(
@@ -37,16 +33,13 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str | None,
         max_changes: int = 8,
-        base: str | None = None,
-        journal: Journal | None = None,
     ):
         self.folder = folder
         self._spark = spark
         self._keys = list(keys)
         self._schema = schema
         self._max_changes = max_changes
-        self._base = base
-        self._journal = journal or Journal(spark, f"{folder}/journal")
+        self._journal = Journal(spark, f"{folder}/journal")
         self._written: set[str] = set()
         self._superseded: set[str] = set()
 
@@ -58,7 +51,7 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The newest full copy and the changes after it."""
-        live = [self._base] if self._base else []
+        live = []
         for version in self._versions():
             live = [*(live if version["kind"] == "changes" else ()), f"{self.folder}/{version[0]}"]
         return live
@@ -67,29 +60,18 @@ class KeyedTable:
         """The names of the batches that the journal lists."""
         return self._journal.finished()
 
-    def changed_at(self) -> int:
-        """When the table last changed, in milliseconds since 1970; 0 if there is none."""
-        if versions := self._versions():
-            return self._journal.recorded_at(versions[-1]["batch"])
-        return completed_at(self._spark, self._base) if self._base else 0
-
     def read(self) -> DataFrame:
         """The current rows. Filters reach the files."""
         live = self._live_folders()
         return self._overlay(live) if live else self._spark.createDataFrame([], self._schema)
 
-    def prepare(self, rows: DataFrame, batch: str, replaced: DataFrame | None = None) -> None:
-        """Write ``rows`` to stand for all stored rows of their keys once ``batch`` is recorded.
-
-        If the keys to be ``replaced`` are given, those among them without a new row are deleted.
-        """
+    def prepare(self, rows: DataFrame, batch: str) -> None:
+        """Write ``rows`` to stand for all stored rows of their keys once ``batch`` is recorded."""
         live = self._live_folders()
         numbered = f"{self.folder}/{len(self.batches()):08d}"
         changes, full = f"{numbered}-changes-{batch}", f"{numbered}-full-{batch}"
         self._written |= {changes, full}
         write_full_refresh(rows, changes if live else full)
-        if live and replaced is not None:
-            write_full_refresh(replaced.select(*self._keys), f"{changes}/{_REPLACED_KEYS}")
         if len(live) > self._max_changes:
             write_full_refresh(self._overlay([*live, changes]), full)
             for folder in self._superseded & self._written - {*live, changes}:
@@ -106,11 +88,6 @@ class KeyedTable:
         self._schema = self._schema or self._spark.read.parquet(folder).schema
         return self._spark.read.schema(self._schema).parquet(folder)
 
-    def _replaced_by(self, folder: str) -> DataFrame:
-        listed = f"{folder}/{_REPLACED_KEYS}"
-        holder = listed if files.exists(self._spark, listed) else folder
-        return self._scan(holder).select(self._keys)
-
     def _overlay(self, folders: list[str]) -> DataFrame:
         if len(folders) == 1:
             return self._scan(folders[0])
@@ -119,7 +96,7 @@ class KeyedTable:
             for age, folder in enumerate(folders)
         ]
         replaced = [
-            self._replaced_by(folder).withColumn("_age", F.lit(age))
+            self._scan(folder).select(self._keys).withColumn("_age", F.lit(age))
             for age, folder in enumerate(folders[1:], 1)
         ]
         rows, replaced = (functools.reduce(DataFrame.union, parts) for parts in (rows, replaced))
@@ -129,20 +106,3 @@ class KeyedTable:
             .where("_age >= coalesce(_newest, 0)")
             .drop("_age", "_line", "_newest")
         )
-
-
-def saved_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
-    """A Parquet table that a job saved, with the batches applied to it since.
-
-    The store is kept by row and all other tables by restaurant. The tables of a folder share one
-    journal, and replacing a table also ends its batches.
-    """
-    path = table_path(folder, name)
-    keys = ROW_IDENTITY if name == "store" else ["camis"]
-    journal = Journal(spark, f"{folder}/batches")
-    return KeyedTable(spark, f"{path}/{UPDATES_FOLDER}", keys, None, base=path, journal=journal)
-
-
-def new_batch(label: str) -> str:
-    """A name for one attempt at a batch, so that nothing left by a stopped attempt can count."""
-    return f"{label}-{uuid.uuid4().hex[:12]}"

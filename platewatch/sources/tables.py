@@ -101,6 +101,19 @@ def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
         undo.pop_all()
 
 
+def move_into_place(
+    spark: SparkSession, draft: str, names: Iterable[str], folder: str, run: str
+) -> None:
+    """Move tables from ``draft`` to ``folder``, keeping those they replace under ``run``."""
+    moves = []
+    for name in sorted(names, key=lambda name: completed_at(spark, f"{draft}/{name}")):
+        if files.exists(spark, f"{folder}/{name}"):
+            require_replaceable(spark, f"{folder}/{name}")
+            moves.append((f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}"))
+        moves.append((f"{draft}/{name}", f"{folder}/{name}"))
+    _move_all(spark, moves)
+
+
 @contextlib.contextmanager
 def staged(spark: SparkSession, folder: str) -> Iterator[str]:
     """A draft folder whose tables replace those in ``folder`` together, if the block succeeds."""
@@ -108,14 +121,7 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
     draft = f"{folder}/_draft-{run}"
     try:
         yield draft
-        names = list(files.names_in(spark, draft))
-        moves = []
-        for name in sorted(names, key=lambda name: completed_at(spark, f"{draft}/{name}")):
-            if files.exists(spark, f"{folder}/{name}"):
-                require_replaceable(spark, f"{folder}/{name}")
-                moves.append((f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}"))
-            moves.append((f"{draft}/{name}", f"{folder}/{name}"))
-        _move_all(spark, moves)
+        move_into_place(spark, draft, files.names_in(spark, draft), folder, run)
     finally:
         files.remove_folder(spark, draft)
 

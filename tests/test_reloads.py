@@ -5,9 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from platewatch.operators import history
+from platewatch.operators import history, pages
 from platewatch.plans import loading, searches, site, updates
-from platewatch.sources.keyed_table import saved_table
+from platewatch.sources import tables
+from platewatch.sources.files import move
+from platewatch.sources.saved_tables import saved_table
 from tests.support import (
     assert_matches_sql,
     csv_bytes,
@@ -113,7 +115,9 @@ def test_corrections_to_the_store_outdate_what_was_built_from_it(spark, tmp_path
     assert keyed(site.list_cards(spark, folder))[1]["grade_label"] == "A"
 
 
-def test_republishing_redoes_only_touched_restaurants_and_never_half_a_batch(spark, tmp_path):
+def test_republishing_redoes_only_touched_restaurants_and_never_half_a_batch(
+    spark, tmp_path, monkeypatch
+):
     rows = [inspection(camis, "10-03-2024", grade="C", boro="X") for camis in (1, 2, 3)]
     feed = [
         update(1, 1, 1, "10-03-2024", grade="A", boro="Unknown"),
@@ -127,6 +131,13 @@ def test_republishing_redoes_only_touched_restaurants_and_never_half_a_batch(spa
         updates.republish_site_from_feed(spark, source, target)
     assert keyed(saved_table(spark, target, "cards").read())[1]["grade_label"] == "C"
 
+    list_cards, redone = pages.list_cards, []
+
+    def noted_cards(restaurants):
+        redone.append(ids(restaurants))
+        return list_cards(restaurants)
+
+    monkeypatch.setattr(pages, "list_cards", noted_cards)
     result = updates.republish_site_from_feed(spark, source, target)
     assert_matches_sql(result, source, "republish_site_from_feed")
     assert {row.camis: (row.status, row.grade_label, row.lat) for row in result.collect()} == {
@@ -135,6 +146,45 @@ def test_republishing_redoes_only_touched_restaurants_and_never_half_a_batch(spa
         3: ("unchanged", "C", 1.0),
         4: ("added", "N/A", 1.0),
     }
-    assert spark.read.parquet(f"{target}/cards.parquet/_updates/*").where("camis = 3").isEmpty()
+    assert redone == [{1, 2}, {4}]
     assert ids(searches.search_restaurants(spark, target, grade="a")) == {1}
     assert keyed(site.restaurant_report(spark, target, camis="1"))[1]["badge"] == "A.jpeg"
+
+
+def regraded(folder) -> str:
+    """A source whose feed corrects restaurant 1 to an A, and adds restaurant 3 a month later."""
+    rows = [inspection(camis, "10-03-2024", boro="X") for camis in (1, 2)]
+    feed = [update(1, 1, 1, "10-03-2024", grade="A"), update(2, 2, 3, "01-02-2025", grade="A")]
+    return write_tables(folder, inspections=rows, inspection_feed=feed, centroids=CENTROIDS)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "grade"),
+    [
+        (updates.merge_feed_into_restaurants, "restaurants", "grade"),
+        (updates.upsert_inspection_rows, "store", "grade"),
+        (updates.republish_site_from_feed, "cards", "grade_label"),
+    ],
+)
+def test_a_plain_parquet_reader_sees_the_feed(spark, tmp_path, job, table, grade):
+    job(spark, regraded(tmp_path), str(tmp_path / "target"))
+    saved = spark.read.parquet(f"{tmp_path}/target/{table}.parquet")
+    assert (saved.count(), ids(saved.where(f"{grade} = 'A'"))) == (3, {1, 3})
+
+
+def test_a_merge_that_is_cut_off_or_moved_counts_each_update_once(spark, tmp_path, monkeypatch):
+    def cut_off(spark, moves):
+        move(spark, *moves[0])
+        raise OSError("cut off")
+
+    folder, move_all = regraded(tmp_path), tables._move_all
+    site.build_restaurants(spark, folder, folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(
+            tables, "_move_all", lambda _, moves: (cut_off if moves[1:] else move_all)(spark, moves)
+        )
+        updates.merge_feed_into_restaurants(spark, folder, folder)
+    for target in (folder, str(tmp_path / "elsewhere")):
+        merged = updates.merge_feed_into_restaurants(spark, folder, target)
+        assert_matches_sql(merged, folder, "merge_feed_into_restaurants")
+    assert len(list(tmp_path.glob("batches/*.json"))) == 2
