@@ -5,23 +5,48 @@ first *d* of them with a chance of about *s* to the power *d*, so in the order o
 copies tend to stand side by side (the idea of the LSH forest; Bawa, Condie and Ganesan, WWW 2005).
 Each hash function gives another order, and each order costs one comparison per name. That settles
 nearly all names in large families of copies, for which a join would be quadratic. The names still
-without a partner then get a join on their rarest trigrams, which misses nothing.
+without a partner then meet all others on their rarest trigrams, which misses nothing.
+
+There are only so many trigrams, so among a million names even a rare one has thousands of holders.
+Their pairs are therefore never made into rows. Each name has a sketch of 256 bits, in which every
+trigram flips one bit. Two sketches differ in no more bits than the names differ in trigrams, even
+when folded into one word, so counting bits rules out nearly all pairs and never a similar one. The
+rest are compared exactly.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.hints import spread
+from platewatch.algorithms.hints import spread, where_computed
 from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.ordered import SLICE, sliced
 from platewatch.algorithms.prefixes import rare_pieces
 from platewatch.functions.text import jaccard, trigrams
+from platewatch.settings import GROUP_ROWS, parallelism
 from platewatch.sources.scratch import materialize
 
 _ORDERS = 8
 # Names are sorted within buckets that agree on this many hashes.
 _BUCKET_HASHES = 2
 
+_SKETCH_WORDS = 4
+_SEEKERS_AT_ONCE = 32
+_TILE = ("piece", "low_block", "high_block")
+
+
+def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``pairs`` of names ``a`` and ``b`` whose exact similarity ``s`` is enough."""
+    return (
+        pairs.distinct()
+        .withColumns({f"in_{side}": trigrams(F.col(side)) for side in ("a", "b")})
+        .select("a", "b", jaccard("in_a", "in_b").alias("s"))
+        .transform(where_computed, f"s >= {threshold}D")
+    )
+
 
 def _neighbors(names: DataFrame, threshold: float) -> DataFrame:
     """Similar names that stand side by side in one of the orders, in both directions."""
@@ -41,26 +66,79 @@ def _neighbors(names: DataFrame, threshold: float) -> DataFrame:
         )
         .where(F.col("other").isNotNull() & (jaccard("hashes", "other_hashes") >= threshold))
         .selectExpr("least(name, other) AS a", "greatest(name, other) AS b")
-        .distinct()
         # Hashes can collide, so the similarity that is reported comes from the trigrams.
-        .withColumn("s", jaccard(trigrams(F.col("a")), trigrams(F.col("b"))))
+        .transform(_similar, threshold)
         .selectExpr("stack(2, a, b, s, b, a, s) AS (name, similar_name, similarity)")
-        .where(F.col("similarity") >= threshold)
     )
 
 
+def _tiles(prefixes: DataFrame) -> DataFrame:
+    """The holders of each sought piece, in groups of bounded size in which any two of them meet.
+
+    Too many for one task are dealt into blocks, and every two blocks make a `_TILE`.
+    """
+    spark = prefixes.sparkSession
+    sought = materialize(
+        prefixes.groupBy("piece")
+        .agg(F.expr("count(*) AS holders"), F.expr("bool_or(seeks) AS sought"))
+        .where("sought AND holders > 1")
+        .selectExpr("piece", f"int(ceil(holders / {GROUP_ROWS.of(spark)})) AS blocks")
+    )
+    return (
+        lookup_join(prefixes, sought, ["piece"], "inner", F.col("name"))
+        .selectExpr("*", "pmod(hash(name), blocks) AS own", "explode(sequence(0, blocks - 1)) met")
+        .withColumns({"low_block": F.least("own", "met"), "high_block": F.greatest("own", "met")})
+        .drop("blocks", "own", "met")
+        .repartition(parallelism(spark), *_TILE)
+    )
+
+
+def _candidates(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Each name ``a`` that ``seeks``, with the names ``b`` of its tiles that may be similar."""
+    # Similar names share at least this part of the sum of their sizes, with room for rounding.
+    least_shared = threshold / (1 + threshold) - 1e-9
+
+    def not_ruled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches))
+        names, size, rest = tile["name"], np.asarray(tile["size"]), np.asarray(tile["rest"])
+        sketch = np.asarray(tile["sketch"].flatten()).view(np.uint64).reshape(-1, _SKETCH_WORDS)
+        folded = np.bitwise_xor.reduce(sketch, axis=1)
+        seekers = np.flatnonzero(np.asarray(tile["seeks"]))
+        seekers = seekers[np.lexsort((rest[seekers], size[seekers]))]
+        for start in range(0, len(seekers), _SEEKERS_AT_ONCE):
+            # Seekers of about one size go together, first under the loosest bounds of any of them.
+            some = seekers[start : start + _SEEKERS_AT_ONCE]
+            at_best = np.minimum(rest, rest[some].max())
+            others = np.flatnonzero(at_best >= least_shared * (size + size[some[0]]))
+            may_differ = (1 - 2 * least_shared) * (size[others] + size[some[-1]])
+            differ = np.bitwise_count(folded[some, None] ^ folded[others])
+            close = np.flatnonzero(differ <= may_differ.clip(0, 64).astype(np.uint8))
+            a, b = some[close // len(others)], others[close % len(others)]
+            sizes = size[a] + size[b]
+            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int32)
+            at_best = np.minimum(np.minimum(rest[a], rest[b]), (sizes - differ) // 2)
+            kept = (at_best >= least_shared * sizes) & (a != b)
+            if kept.any():
+                yield pa.record_batch({"a": names.take(a[kept]), "b": names.take(b[kept])})
+
+    return tiles.groupBy(*_TILE).applyInArrow(not_ruled_out, "a string, b string")
+
+
 def _by_rare_trigrams(names: DataFrame, matched: DataFrame, threshold: float) -> DataFrame:
     """All similar names of the ``names`` that are not among the ``matched`` ones."""
-    prefixes = rare_pieces(names, "name", threshold)
-    seekers = prefixes.join(matched, "name", "left_anti").select("piece", "name", "pieces", "rest")
-    others = prefixes.select(seekers.columns).toDF("piece", "similar_name", "theirs", "left")
-    at_best = F.expr("least(rest, left) / (size(pieces) + size(theirs) - least(rest, left))")
-    return (
-        lookup_join(others, materialize(seekers), ["piece"], "inner", F.col("similar_name"))
-        .where((at_best >= threshold) & F.expr("name <> similar_name"))
-        .select("name", "similar_name", jaccard("pieces", "theirs").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    words = ", ".join(
+        f"aggregate(bits, 0L, (word, bit) -> word ^ shiftleft(bigint(bit DIV 64 = {at}), bit % 64))"
+        for at in range(_SKETCH_WORDS)
+    )
+    bits = f"transform(pieces, piece -> pmod(hash(piece), {64 * _SKETCH_WORDS}))"
+    sketched = (
+        names.join(matched.withColumn("matched", F.lit(True)), "name", "left")
+        .withColumn("bits", F.expr(bits))
+        .selectExpr("name", "pieces", "matched IS NULL AS seeks", f"array({words}) AS sketch")
     )
+    prefixes = rare_pieces(materialize(sketched), "name", threshold)
+    pairs = _candidates(_tiles(prefixes), threshold)
+    return _similar(pairs, threshold).toDF("name", "similar_name", "similarity")
 
 
 def _closest(pairs: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from platewatch.sources.scratch import materialize, stored
 def rare_pieces(sets: DataFrame, key: str, threshold: Column | float) -> DataFrame:
     """A stored table with a row of ``sets`` for each ``piece`` in the prefix of its ``pieces``.
 
-    ``sets`` is stored and its ``key`` is unique. ``rest`` counts the pieces from this one on.
+    ``sets`` is stored and its ``key`` is unique. ``rest`` counts the pieces from this one on, and
+    ``size``, which takes the place of ``pieces``, counts them all.
     """
     held = sets.select(key, F.explode("pieces").alias("piece"))
     holders = materialize(held.groupBy("piece").count())
     rest = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count"), "piece"))
     ranked = lookup_join(held, holders, ["piece"], "inner").select(key, "piece", rest.alias("rest"))
-    return ranked.join(sets, key).where(F.expr("rest / size(pieces)") >= threshold)
+    sized = sets.withColumn("size", F.size("pieces")).drop("pieces")
+    return ranked.join(sized, key).where(F.expr("rest / size") >= threshold)
