@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import broadcast_if_small, join_on, lookup_join
+from platewatch.algorithms.joins import join_on, lookup_join
 from platewatch.algorithms.ordered import running
+from platewatch.algorithms.screening import matching
 from platewatch.operators import rollup
 from platewatch.operators.cleaning import clean
 from platewatch.operators.pages import distinct_views
@@ -74,9 +75,9 @@ def latest_versions(cleaned_feed: DataFrame) -> DataFrame:
 
 def newer_than_stored(latest: DataFrame, store: DataFrame) -> DataFrame:
     """Those of the stored `latest_versions` that the store lacks, with what they do to it."""
-    touched = broadcast_if_small(latest.select(*ROW_IDENTITY))
+    versions = store.select(*ROW_IDENTITY, "sent_at", "update_id", "status")
     stored = (
-        join_on(store, touched, ROW_IDENTITY, "left_semi")
+        matching(versions, latest.select(*ROW_IDENTITY), ROW_IDENTITY, F.spark_partition_id())
         .groupBy(*ROW_IDENTITY)
         .agg(
             F.expr("max(struct(sent_at, update_id)) AS stored_version"),

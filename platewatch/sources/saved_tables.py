@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.algorithms.joins import lookup_join
+from platewatch.algorithms.screening import without
 from platewatch.schema import ROW_IDENTITY
 from platewatch.sources import files
 from platewatch.sources.journal import Journal
@@ -44,7 +44,7 @@ class SavedTable:
     def upserted(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """The table with ``rows`` instead of all rows whose keys the stored ``replaced`` has."""
         keys = replaced.select(*self._keys).distinct()
-        return lookup_join(self.read(), keys, self._keys, "left_anti").unionByName(rows)
+        return without(self.read(), keys, self._keys).unionByName(rows)
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Save ``rows`` that describe this version of the table and are replaced along with it."""

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch import settings
+from platewatch.algorithms import joins
 from platewatch.operators.cleaning import clean
 from platewatch.operators.rollup import roll_up
 from platewatch.plans import sql
@@ -97,6 +98,23 @@ def stopped_before_recording(step_number: int):
             yield
 
 
+@contextlib.contextmanager
+def shuffled_facts(spark: SparkSession) -> Iterator[list[int]]:
+    """Treat every lookup as too large to broadcast, and note how many rows each join shuffles."""
+    heavy_groups, counts = joins.heavy_groups, []
+
+    def counted(facts, *args):
+        counts.append(facts.count())
+        return heavy_groups(facts, *args)
+
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        configured(spark, {settings.BROADCAST_BYTES.key: -1}),
+    ):
+        patch.setattr(joins, "heavy_groups", counted)
+        yield counts
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     fields = [field.split() for field in ddl.split(", ")]
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
