@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from platewatch.algorithms.hints import where_computed
 from platewatch.algorithms.joins import join_on, lookup_join
 from platewatch.algorithms.ordered import medians, numbered
+from platewatch.algorithms.screening import screened
 from platewatch.functions.geo import distance_m
 from platewatch.functions.text import tidy
 from platewatch.operators import cleaning
 from platewatch.operators.maps import with_neighborhood
 from platewatch.operators.visits import VISIT, visit_rows
-from platewatch.schema import CATEGORY_COLUMNS, COLUMNS, DATE_COLUMNS
+from platewatch.schema import CATEGORY_COLUMNS, COLUMNS, DATE_COLUMNS, ROW_IDENTITY
 from platewatch.sources.scratch import materialize
 
 _PARSED_COLUMNS = (*DATE_COLUMNS, "score", "latitude", "longitude")
@@ -75,11 +76,21 @@ def faulty_rows(raw: DataFrame) -> DataFrame:
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
-    """Each distinct cleaned row, with its number of ``copies`` and of raw ``spellings``."""
+    """Each distinct cleaned row, with its number of ``copies`` and of raw ``spellings``.
+
+    Copies share a fingerprint of the violation that they record, and nearly all other rows are
+    alone with theirs. So only fingerprints are shuffled at first, and whole rows are compared only
+    where one may repeat. ``raw`` is read more than once, so it should be a stored table.
+    """
+    rows = cleaning.clean(raw.select(*COLUMNS, F.struct(*COLUMNS).alias("raw")))
+    rows = rows.withColumn("fingerprint", F.xxhash64(*ROW_IDENTITY, "violation_description"))
+    repeated = materialize(rows.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    suspects, singles = screened(rows, repeated, ["fingerprint"])
     return (
-        cleaning.clean(raw.groupBy(*COLUMNS).count())
+        cleaning.clean(suspects.select("raw.*").groupBy(*COLUMNS).count())
         .groupBy(*COLUMNS)
         .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS spellings"))
+        .unionByName(singles.selectExpr(*COLUMNS, "1L AS copies", "1L AS spellings"))
     )
 
 
