@@ -10,6 +10,7 @@ from platewatch.algorithms.joins import lookup_join
 from platewatch.algorithms.near_copies import near_copies
 from platewatch.algorithms.ordered import numbered
 from platewatch.algorithms.prefixes import rare_pieces
+from platewatch.algorithms.screening import matching
 from platewatch.functions.text import address_key, jaccard, phone_key, trigrams, words
 from platewatch.operators.search_index import name_counts
 from platewatch.schema import POOR_GRADES
@@ -18,6 +19,9 @@ from platewatch.sources.scratch import materialize
 # Words that a business adds to its name or drops from it when it registers again.
 REGISTRATION_WORDS = ("THE", "NEW", "II", "III", "INC", "LLC", "LTD", "CO", "CORP")
 
+# The attributes of a restaurant that `permits` reads.
+PERMIT_ATTRIBUTES = ("dba", "building", "street", "zipcode", "phone", "cuisine")
+
 # A phone that more permits than this share is a switchboard, and says less about any two of them.
 _PRIVATE_LINE = 4
 
@@ -99,7 +103,7 @@ def permits(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
 def _sharing_a_phone(permits: DataFrame, evidence: Evidence) -> DataFrame:
     """The pairs on phones that so few permits share that the phone can decide a link."""
     lacking = evidence.enough - evidence.succession - max(evidence.name, evidence.at_one_address)
-    lines = permits.where(F.col("sharing") <= _PRIVATE_LINE * evidence.phone / lacking)
+    lines = permits.where(F.col("sharing").between(2, _PRIVATE_LINE * evidence.phone / lacking))
     ends = [lines.selectExpr("phone", f"turn AS {side}") for side in ("one", "other")]
     return ends[0].join(ends[1], "phone").drop("phone")
 
@@ -109,11 +113,15 @@ def _sharing_a_place(permits: DataFrame, evidence: Evidence) -> DataFrame:
 
     Permits that agree in place, name and cuisine are paired with one of their kind, which links
     them. Toward other permits only their dates differ, so the first to end and the last to begin
-    stand in for them all. These meet on the rarest trigrams of their names.
+    stand in for them all. These meet on the rarest trigrams of their names. Most permits have
+    their address to themselves, and their names need not be taken apart.
     """
     kind = ["place", "name", "cuisine"]
     places = f"stack(2, address, 0D, address || phone, {_PRIVATE_LINE} / sharing) AS (place, line)"
-    placed = permits.selectExpr("*", "array_join(words, ' ') AS name", places)
+    addressed = permits.where("address IS NOT NULL")
+    shared = materialize(addressed.groupBy("address").count().where("count > 1").drop("count"))
+    neighbors = materialize(matching(addressed, shared, ["address"]))
+    placed = neighbors.selectExpr("*", "array_join(words, ' ') AS name", places)
     placed = placed.where("place IS NOT NULL AND name <> ''")
     kinds = materialize(
         placed.groupBy(*kind, "line").agg(
@@ -125,7 +133,8 @@ def _sharing_a_place(permits: DataFrame, evidence: Evidence) -> DataFrame:
 
     known = evidence.at_one_address + evidence.succession + evidence.phone * F.col("line")
     pieces = F.transform(trigrams(F.col("name")), lambda piece: F.xxhash64("place", piece))
-    named = kinds.withColumns({"kind": F.struct(*kind), "pieces": pieces})
+    named = kinds.withColumns({"kind": F.monotonically_increasing_id(), "pieces": pieces})
+    named = materialize(named.drop(*kind))
     prefixes = rare_pieces(named, "kind", (evidence.enough - known) / evidence.name - 1e-9)
     ends = [
         prefixes.selectExpr("piece", f"array_distinct(array(first_to_end, last_to_begin)) {side}")
@@ -143,7 +152,8 @@ def permit_links(permits: DataFrame, evidence: Evidence = Evidence()) -> DataFra
     The pairs connect the permits exactly as all pairs with enough evidence would.
     """
     sharing = permits.where("phone IS NOT NULL").groupBy("phone").agg(F.expr("count(*) AS sharing"))
-    permits = lookup_join(permits, materialize(sharing), ["phone"])
+    permits = lookup_join(permits, materialize(sharing.where("sharing > 1")), ["phone"])
+    permits = permits.withColumn("sharing", F.expr("nvl2(phone, coalesce(sharing, 1), NULL)"))
     permits = materialize(permits.withColumn("turn", F.struct("first_visit", "camis")))
     candidates = (
         _sharing_a_phone(permits, evidence)

@@ -31,10 +31,10 @@ def resolve_same_business(
     """
     target = target or new_folder(spark)
     inputs = Inputs(spark, source)
-    rows, restaurants = inputs.cleaned, inputs.restaurants()
+    rows, restaurants = inputs.cleaned, inputs.restaurants(linkage.PERMIT_ATTRIBUTES)
     if with_new_permits:
         rows = rows.unionByName(clean(inputs.table("new_permit_inspections")))
-        restaurants = roll_up(rows)
+        restaurants = roll_up(rows, linkage.PERMIT_ATTRIBUTES)
     all_visits = materialize(visits(findings(rows)))
     permits = linkage.permits(restaurants, all_visits)
     links = publish(linkage.permit_links(permits), target, "permit_links")
