@@ -128,11 +128,16 @@ def recency_sort(spark: SparkSession, source: str, target: str | None = None) ->
     return history.number_sorted(publish(ordered, target, "inspections_by_recency"))
 
 
-def rows_to_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write every inspection row as a JSON document for a document store, and read it back."""
+def rows_to_documents(
+    spark: SparkSession, source: str, target: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Write every inspection row as a JSON document for a document store, and read it back.
+
+    The files are UTF-8 JSON lines; with ``compression`` set to ``none`` they are plain text.
+    """
     path = table_path(target or new_folder(spark), "inspection_documents", "json")
     nulls = " + ".join(f"int({name} IS NULL)" for name in COLUMNS)
-    return documents.write_documents(Inputs(spark, source).cleaned, path).selectExpr(
+    return documents.write_documents(Inputs(spark, source).cleaned, path, compression).selectExpr(
         "camis",
         "dba",
         "inspection_date",

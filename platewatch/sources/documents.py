@@ -15,6 +15,8 @@ _NUMBER_TYPES = {"camis": "bigint", "score": "int", "latitude": "double", "longi
 _DOCUMENT_SCHEMA = ", ".join(
     f"`{header}` {_NUMBER_TYPES.get(name, 'string')}" for name, header in HEADERS.items()
 )
+# A gzip file is read by a single task, so a new one is begun after this many documents.
+_FILE_OPTIONS = {"maxRecordsPerFile": "250000", "zlib.compress.level": "BEST_SPEED"}
 
 
 def rows_to_documents(cleaned: DataFrame) -> DataFrame:
@@ -23,12 +25,14 @@ def rows_to_documents(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(F.to_json(F.expr(f"struct({fields})"), _JSON_OPTIONS).alias("document"))
 
 
-def write_documents(cleaned: DataFrame, path: str) -> DataFrame:
+def write_documents(cleaned: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
     """Replace the JSON lines at ``path`` with the rows' documents, checking their count.
 
-    Returns each ``document`` as read back, beside its twenty values.
+    Every line repeats the twenty keys, so the files are compressed unless ``compression`` is
+    ``none``. Returns each ``document`` as read back, beside its twenty values.
     """
-    stored, _ = write_counted(rows_to_documents(cleaned), path, "text")
+    lines = rows_to_documents(cleaned)
+    stored, _ = write_counted(lines, path, "text", compression=compression, **_FILE_OPTIONS)
     values = F.from_json("document", _DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
     return (
         stored.select("document", values.alias("values"))

@@ -1,6 +1,7 @@
 """JSON in and out. The malformed documents here are made up for the tests."""
 
 import datetime
+import gzip
 import json
 
 import pytest
@@ -94,3 +95,15 @@ def test_the_lookup_file_is_one_object_over_several_lines(spark, messy_city, tmp
     [written] = (tmp_path / "neighborhood_lookup.json").glob("part-*")
     assert json.loads(written.read_bytes()) == messy.NEIGHBORHOODS
     assert len(written.read_bytes().splitlines()) == len(messy.NEIGHBORHOODS) + 2
+
+
+def test_documents_are_compressed_json_lines_unless_asked_for_plain(spark, messy_city, tmp_path):
+    written = loading.rows_to_documents(spark, messy_city, f"{tmp_path}/packed")
+    packed = [part.read_bytes() for part in tmp_path.glob("packed/*.json/part-*")]
+    lines = b"".join(map(gzip.decompress, packed)).splitlines()
+    assert sorted(lines) == sorted(row["document"].encode() for row in rows_of(written))
+    assert 3 * sum(map(len, packed)) < sum(map(len, lines))
+
+    loading.rows_to_documents(spark, messy_city, f"{tmp_path}/plain", compression="none")
+    plain = b"".join(part.read_bytes() for part in tmp_path.glob("plain/*.json/part-*"))
+    assert sorted(plain.splitlines()) == sorted(lines)
