@@ -29,7 +29,7 @@ def loaded_records(cleaned: DataFrame) -> DataFrame:
 def of_restaurants(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The part of ``table`` that is about the restaurants in the stored ``rows``."""
     ids = rows.select("camis").distinct()
-    return lookup_join(table, ids, ["camis"], "left_semi", F.spark_partition_id())
+    return matching(table, ids, ["camis"], F.spark_partition_id())
 
 
 def merged_records(saved: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.algorithms.joins import join_on, lookup_join
+from platewatch.algorithms.joins import join_on
 from platewatch.concurrency import together
 from platewatch.operators import feed, history, maps, pages
 from platewatch.operators.cleaning import clean
@@ -109,11 +109,16 @@ def upsert_inspection_rows(
 
 def _pages_of(restaurants: DataFrame, rows: DataFrame, centroids: DataFrame) -> dict:
     """The site's other tables by name, for stored ``restaurants`` and all their stored ``rows``."""
+    histories, reports = together(
+        rows.sparkSession,
+        lambda: history.nest_history(rows),
+        lambda: pages.report(restaurants, rows),
+    )
     return {
-        "histories": history.nest_history(rows),
+        "histories": histories,
         "cards": pages.list_cards(restaurants),
         "pins": maps.map_pins(restaurants, centroids),
-        "reports": pages.report(restaurants, rows),
+        "reports": reports,
     }
 
 
@@ -125,21 +130,23 @@ def _republish(updates: DataFrame, month: str, target: str, centroids: DataFrame
     changes = materialize(feed.newer_than_stored(latest, stored))
     if changes.isEmpty():
         return
-    touched = feed.of_restaurants(stored, changes)
-    staying = lookup_join(touched, changes.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
-    rows = materialize(staying.unionByName(changes))
-    restaurants = materialize(feed.loaded_records(rows))
-    redone = {"restaurants": restaurants, **_pages_of(restaurants, rows, centroids)}
+    corrected = store.upserted(changes, changes)
+
+    def recompute() -> tuple[DataFrame, dict]:
+        rows = materialize(feed.of_restaurants(corrected, changes))
+        restaurants = materialize(feed.loaded_records(rows))
+        return rows, {"restaurants": restaurants, **_pages_of(restaurants, rows, centroids)}
 
     def redo(name: str, draft: str) -> None:
-        publish(saved_table(spark, target, name).upserted(redone[name], restaurants), draft, name)
+        table = saved_table(spark, target, name)
+        publish(table.upserted(redone[name], redone["restaurants"]), draft, name)
 
     with staged_batch(spark, target, month) as draft:
         # The store comes first, as a table that is older than it counts as stale.
-        publish(store.upserted(changes, changes), draft, "store")
+        _, (rows, redone) = together(spark, partial(publish, corrected, draft, "store"), recompute)
         together(spark, *(partial(redo, name, draft) for name in redone))
         saved_table(spark, draft, "cards").attach(_STARTING_SITE, _starting_state(spark, target))
-    release(latest, changes, rows, restaurants)
+    release(latest, changes, rows, redone["restaurants"])
 
 
 def _site_state(spark: SparkSession, target: str) -> DataFrame:

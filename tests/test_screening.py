@@ -9,7 +9,14 @@ from platewatch.algorithms.screening import matching, without
 from platewatch.plans import updates
 from platewatch.settings import BROADCAST_ROWS
 from platewatch.sources.scratch import materialize
-from tests.support import assert_matches_sql, configured, inspection, shuffled_facts, write_tables
+from tests.support import (
+    assert_matches_sql,
+    configured,
+    inspection,
+    shuffled_facts,
+    stopped_before_recording,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -39,3 +46,13 @@ def test_an_upsert_shuffles_little_more_than_the_corrected_rows(spark, few_corre
         store = updates.upsert_inspection_rows(spark, few_corrections)
     assert_matches_sql(store, few_corrections, "upsert_inspection_rows")
     assert max(shuffled) < 100
+
+
+def test_a_site_batch_shuffles_little_more_than_it_touches(spark, few_corrections, tmp_path):
+    target = str(tmp_path / "site")
+    with stopped_before_recording(1):
+        updates.republish_site_from_feed(spark, few_corrections, target)
+    with shuffled_facts(spark) as shuffled:
+        site = updates.republish_site_from_feed(spark, few_corrections, target)
+    assert_matches_sql(site, few_corrections, "republish_site_from_feed")
+    assert max(shuffled) < 100
